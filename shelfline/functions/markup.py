@@ -70,10 +70,11 @@ def _leading_element(html: Column) -> Column:
     start = F.expr("named_struct('open', 0, 'taken', 0)")
 
     def count(so_far: Column, piece: Column) -> Column:
-        still_open, taken = so_far["open"], so_far["taken"]
-        change = F.when(piece.startswith("</"), -1).otherwise(1)
-        advanced = F.struct((still_open + change).alias("open"), (taken + 1).alias("taken"))
-        return F.when((taken == 0) | (still_open > 0), advanced).otherwise(so_far)
+        taken = so_far["taken"]
+        now_open = so_far["open"] + F.when(piece.startswith("</"), -1).otherwise(1)
+        is_inside = (now_open > 0).cast("int")
+        advanced = F.struct(now_open.alias("open"), (taken + is_inside).alias("taken"))
+        return F.when((taken == 0) | (so_far["open"] > 0), advanced).otherwise(so_far)
 
     def until_closed(pieces: Column) -> Column:
         return F.array_join(F.slice(pieces, 1, F.aggregate(pieces, start, count)["taken"]), "")

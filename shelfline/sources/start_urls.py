@@ -31,16 +31,20 @@ def land_start_lists(start_url_lines: DataFrame, folder: str) -> DataFrame:
 
     A long file is cut into numbered parts, each with a header, so that no task writes all of it.
     """
+    urls = listed_urls(start_url_lines).select(
+        to_folder_name("file_path").alias("file"),
+        F.shiftright("place", _PART_BITS).alias("part"),
+        "place",
+        "url",
+    )
+    headers = urls.selectExpr("file", "part", "NULL AS place", "'url' AS url").distinct()
     (
-        listed_urls(start_url_lines)
-        .withColumn("file", to_folder_name("file_path"))
-        .withColumn("part", F.shiftright("place", _PART_BITS))
+        headers.unionByName(urls)
         .repartition("file", "part")
         .sortWithinPartitions("file", "part", "place")
-        .select("url", "file", "part")
-        .write.options(**_CSV)
-        .partitionBy("file", "part")
-        .csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .drop("place")
+        .write.partitionBy("file", "part")
+        .text(folder, lineSep="\n")
     )
     reader = start_url_lines.sparkSession.read.options(**_CSV)
     lines = reader.csv(folder, "url string, file string, part bigint")
