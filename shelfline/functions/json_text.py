@@ -5,8 +5,6 @@ doubled or half-overwritten body would pass. Here the text is placed inside a fr
 field is reached only if all of the text was well-formed.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,15 +16,17 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_rejected",
 }
+_SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
-def parse_object(text: Column, kind: str) -> Column:
+def parse_object(text: Column, kind: str, lenient: bool = True) -> Column:
     """The text as a ``kind`` struct or map, or null unless it is exactly one valid JSON object.
 
-    A field that does not fit its declared type becomes null and leaves the others intact.
+    A field that does not fit its declared type becomes null and leaves the others intact. If not
+    ``lenient``, it makes the whole result null.
     """
-    values = _parse_array(F.concat(F.lit("["), text, F.lit("]")), kind)
+    values = _parse_array(F.concat(F.lit("["), text, F.lit("]")), kind, lenient)
     return let(values, lambda found: F.when(F.size(found) == 1, found[0]))
 
 
@@ -37,13 +37,15 @@ def parse_list(text: Column, element_kind: str) -> Column:
     return F.when(is_array, _parse_array(text, element_kind)).otherwise(lone)
 
 
-def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
+def quote_numbers(text: Column, *fields: str) -> Column:
     """Turn the numbers of the named fields into JSON strings, so that they read as written.
 
     The parser would otherwise pass them through a double, and ``250.50`` would become ``250.5``.
     """
-    pattern = rf'("(?:{"|".join(fields)})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
-    return F.regexp_replace(text, pattern, '$1"$2"')
+    for field in fields:
+        pattern = rf'"{field}"{_SPACE}:{_SPACE}({_NUMBER})(?={_SPACE}[,}}])'
+        text = F.regexp_replace(text, pattern, f'"{field}":"$1"')
+    return text
 
 
 def string_value(value: Column) -> Column:
@@ -51,7 +53,7 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _parse_array(text: Column, element_kind: str) -> Column:
+def _parse_array(text: Column, element_kind: str, lenient: bool = True) -> Column:
     """Parse with the typed reader; only text that it rejects takes the slower, lenient way."""
     frame_kind = f"struct<_values:array<{element_kind}>,_complete:boolean,_rejected:string>"
 
@@ -60,8 +62,11 @@ def _parse_array(text: Column, element_kind: str) -> Column:
 
     def settle(frame: Column) -> Column:
         rejected = frame["_rejected"]
+        accepted = F.when(rejected.isNull(), values_of(frame))
+        if not lenient:
+            return accepted
         reread = F.try_variant_get(F.try_parse_json(rejected), "$", frame_kind)
-        return F.when(rejected.isNull(), values_of(frame)).otherwise(let(reread, values_of))
+        return accepted.otherwise(let(reread, values_of))
 
     framed = F.concat(F.lit('{"_values":'), text, F.lit(',"_complete":true}'))
     return let(F.from_json(framed, frame_kind, _STRICT), settle)

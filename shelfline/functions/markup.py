@@ -52,8 +52,8 @@ def elements_of_class(html: Column, token: str) -> Column:
     element, or to the end of the text.
     """
     value_start = r"""(?:"(?:[^"]*?\s)?|'(?:[^']*?\s)?|)"""
-    opening = rf"""<{_TAG_NAME}{_up_to("class")}{value_start}{re.escape(token)}[\s"'>]"""
-    pieces = F.filter(F.split(html, f"(?={opening})"), lambda piece: piece.rlike(f"^{opening}"))
+    opening = rf"""{_TAG_NAME}{_up_to("class")}{value_start}{re.escape(token)}[\s"'>]"""
+    pieces = F.filter(F.split(html, f"<(?={opening})"), lambda _, place: place > 0)
     return F.transform(pieces, _leading_element)
 
 
@@ -64,19 +64,20 @@ def _up_to(name: str) -> str:
 
 
 def _leading_element(html: Column) -> Column:
-    """The element that the text starts with, found by counting tags of the same name."""
-    name = F.regexp_extract(html, rf"^<({_TAG_NAME})", 1)
-    at_each_tag = F.concat(F.lit("(?i)(?=</?"), name, F.lit(r"[\s/>])"))
+    """The element whose ``<`` came just before the text, found by counting tags of its name."""
+    name = F.regexp_extract(html, rf"^{_TAG_NAME}", 0)
+    at_each_tag = F.concat(F.lit("<(?i)(?=/?"), name, F.lit(r"[\s/>])"))
     start = F.expr("named_struct('open', 0, 'taken', 0)")
 
     def count(so_far: Column, piece: Column) -> Column:
         taken = so_far["taken"]
-        now_open = so_far["open"] + F.when(piece.startswith("</"), -1).otherwise(1)
+        now_open = so_far["open"] + F.when(piece.startswith("/"), -1).otherwise(1)
         is_inside = (now_open > 0).cast("int")
         advanced = F.struct(now_open.alias("open"), (taken + is_inside).alias("taken"))
         return F.when((taken == 0) | (so_far["open"] > 0), advanced).otherwise(so_far)
 
     def until_closed(pieces: Column) -> Column:
-        return F.array_join(F.slice(pieces, 1, F.aggregate(pieces, start, count)["taken"]), "")
+        inside = F.slice(pieces, 1, F.aggregate(pieces, start, count)["taken"])
+        return F.concat_ws("<", F.lit(""), inside)
 
     return let(F.split(html, at_each_tag), until_closed)

@@ -13,7 +13,7 @@ def strip_space(text: Column | str) -> Column:
 
 def has_content(text: Column | str) -> Column:
     """True if the text holds more than white space; false, never null, otherwise."""
-    return F.coalesce(strip_space(text) != "", F.lit(False))
+    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) != "", F.lit(False))
 
 
 def null_if_empty(text: Column | str) -> Column:

@@ -33,7 +33,7 @@ def path_segment(url: Column | str, index: int) -> Column:
 
 def query_parameter(url: Column | str, name: str) -> Column:
     """The first value of a query parameter as written; empty if blank, null if absent."""
-    pattern = rf"^[^?#]*+\?(?:[^#]*?&)??{name}=([^&#]*)"
+    pattern = rf"^[^?#]*+\?(?:(?!{name}=)[^&#]*+&)*+{name}=([^&#]*)"
     return F.get(F.regexp_extract_all(url, F.lit(pattern)), 0)
 
 
@@ -46,7 +46,10 @@ def canonical_url(url: Column | str) -> Column:
 
 def resolve_url(base: Column, link: Column) -> Column:
     """The absolute url that ``link`` names on the page at ``base`` (RFC 3986, section 5.2)."""
-    return let(F.struct(_parts(base).alias("page"), _parts(link).alias("link")), _resolve)
+    origin = F.regexp_extract(base, rf"^(?:{_SCHEME})?(?://[^/?#]*)?", 0)
+    in_general = let(F.struct(_parts(base).alias("page"), _parts(link).alias("link")), _resolve)
+    is_plain_path = link.rlike("^/(?!/)") & ~link.contains("/.")
+    return F.when(is_plain_path, F.concat(origin, link)).otherwise(in_general)
 
 
 def _parts(url: Column) -> Column:

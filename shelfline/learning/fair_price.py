@@ -61,7 +61,7 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
     kept = [name for name in rows.columns if name not in _SHRINKAGE]
     levels = rows.unpivot(kept, list(_SHRINKAGE), "factor", "level")
     return (
-        Lookup(model, ["factor", "level"], "examples")
+        Lookup(model, ["factor", "level"], "examples", stored=True)
         .join(levels, "left")
         .groupBy(*kept)
         .agg(

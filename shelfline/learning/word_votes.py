@@ -66,7 +66,7 @@ def predict(model: DataFrame, rows: DataFrame, by: Sequence[str] = ()) -> DataFr
     kept = [name for name in rows.columns if name != "name"]
     word_rows = rows.select(*kept, F.explode(F.array_append(words("name"), _ANY_NAME)).alias("word"))
     tallies = (
-        Lookup(model, [*by, "word"], "names")
+        Lookup(model, [*by, "word"], "names", stored=True)
         .join(word_rows, "left")
         .groupBy(*kept, "vote")
         .agg(F.expr("coalesce(sum(weight), 0) AS score"))

@@ -63,8 +63,5 @@ def is_known_marketplace() -> Column:
 
 def site_setting(attribute: str) -> Column:
     """A :class:`Marketplace` attribute for each row's site; null for an unknown site."""
-    first, *others = MARKETPLACES
-    setting = F.when(first.owns_row(), getattr(first, attribute))
-    for site in others:
-        setting = setting.when(site.owns_row(), getattr(site, attribute))
-    return setting
+    cases = " ".join(f"WHEN '{site.code}' THEN {getattr(site, attribute)!r}" for site in MARKETPLACES)
+    return F.expr(f"CASE marketplace {cases} END")

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of input or output folders."""
+"""Transformations from DataFrames to DataFrames. They know nothing of input or output folders.
+
+Functions that build a large constant expression are cached, since each of its nodes costs a call
+into the JVM.
+"""

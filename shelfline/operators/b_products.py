@@ -1,5 +1,7 @@
 """B's product details: one summary per variant, which also names some of its siblings."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,11 +57,12 @@ _RECORD = {
 }
 
 
+@cache
 def reply_summary(summary: str = FULL_SUMMARY) -> Column:
     """The ``data`` object in a row's ``body``; null unless the reply is successful and valid."""
     body = F.col("body")
     if summary == FULL_SUMMARY:
-        body = quote_numbers(body, ["weight"])
+        body = quote_numbers(body, "weight")
     return F.when(is_ok(), parse_object(body, f"struct<data: {summary}>")["data"])
 
 

@@ -1,6 +1,8 @@
 """B's categories, as the links in its menu pages show them."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import markup
@@ -22,14 +24,19 @@ def category_links(
 
     ``pos`` is the link's place among those of its page. Repeated links stay.
     """
-    menus = markup.elements_of_class(markup.visible_markup("body"), container_class)
-    anchors = markup.start_tags(F.array_join(menus, ""), "a")
-    leaves = F.filter(anchors, lambda tag: markup.class_contains(tag, link_class))
-    hrefs = F.array_compact(F.transform(leaves, lambda tag: markup.attribute(tag, "href")))
-    urls = F.transform(hrefs, lambda href: resolve_url(F.col("url"), strip_space(href)))
     pages = category_pages.where(B.owns_row() & is_ok())
+    urls = _leaf_urls(container_class, link_class)
     return (
         once_per_capture(pages.select("capture_id", "run_ts", urls.alias("urls")))
         .select("capture_id", "run_ts", F.posexplode("urls").alias("pos", "url"))
         .select("capture_id", "pos", "run_ts", "url")
     )
+
+
+@cache
+def _leaf_urls(container_class: str, link_class: str) -> Column:
+    menus = markup.elements_of_class(markup.visible_markup("body"), container_class)
+    anchors = markup.start_tags(F.array_join(menus, ""), "a")
+    leaves = F.filter(anchors, lambda tag: markup.class_contains(tag, link_class))
+    hrefs = F.array_compact(F.transform(leaves, lambda tag: strip_space(markup.attribute(tag, "href"))))
+    return F.transform(hrefs, lambda href: resolve_url(F.col("url"), href))

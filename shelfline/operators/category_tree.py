@@ -13,19 +13,19 @@ from shelfline.functions.status import is_ok
 from shelfline.marketplaces import T
 from shelfline.operators.dedupe import once_per_capture
 from shelfline.operators.issues import CAPTURE_COLUMNS, Issue, failed_request, list_issues
-from shelfline.operators.joins import task_count
 from shelfline.operators.page_state import (
     count_dangling,
-    entry_text,
+    entry_type,
     first_entry,
     linked_keys,
     page_state,
     with_state,
 )
+from shelfline.session import task_count
 
 # A walk that goes deeper than this is taken for a cycle.
 MAX_DEPTH = 50
-_ROOT_LIST_KEY = r"\$ROOT_QUERY\.categoryAllList"
+_ROOT_LIST_KEY = "$ROOT_QUERY.categoryAllList"
 
 # Levels are kept as sets here, so that even a branching cycle cannot make them grow.
 _HEIGHT = """
@@ -82,18 +82,21 @@ def walk_menus(category_pages: DataFrame, max_depth: int = MAX_DEPTH) -> DataFra
         places = F.transform(keys, lambda key: F.array_position(F.map_keys(state), key) - 1)
         return F.filter(places, lambda place: place >= 0)
 
-    pages = category_pages.where(T.owns_row())
-    pages = compute_once(pages, state=F.when(is_ok(), page_state("body")))
+    root_list = first_entry(state, lambda key: key.contains(_ROOT_LIST_KEY))
+    pages = compute_once(
+        category_pages.where(T.owns_row()),
+        state=F.when(is_ok(), page_state("body", entry_type("categories", "child"))),
+    )
     pages = compute_once(
         pages,
-        root_keys=linked_keys(first_entry(state, _ROOT_LIST_KEY), "categories"),
+        root_keys=linked_keys(root_list, "categories"),
         child_keys=F.transform(entries, lambda entry: linked_keys(entry, "child")),
     )
     pages = compute_once(
         pages,
         roots=node_numbers(F.col("root_keys")),
         children=F.transform("child_keys", node_numbers),
-        slugs=F.transform(entries, lambda entry: t_category_slug(entry_text(entry, "url"))),
+        slugs=F.transform(entries, lambda entry: t_category_slug(entry["url"])),
     )
     pages = compute_once(pages, height=F.expr(_HEIGHT.format(limit=max_depth + 1)))
     all_keys = F.expr("flatten(array_compact(array_append(child_keys, root_keys)))")
@@ -132,7 +135,7 @@ def ancestor_pairs(category_pages: DataFrame) -> DataFrame:
     state = F.col("state")
 
     def slug(entry: Column) -> Column:
-        return t_category_slug(entry_text(entry, "url"))
+        return t_category_slug(entry["url"])
 
     def edges_from(entry: Column) -> Column:
         return F.transform(
@@ -143,7 +146,7 @@ def ancestor_pairs(category_pages: DataFrame) -> DataFrame:
     edges = F.flatten(F.array_compact(F.transform(F.map_values(state), edges_from)))
     edges = F.filter(edges, lambda edge: edge["parent"] != edge["child"])
     graphs = (
-        with_state(category_pages)
+        with_state(category_pages, entry_type("child"))
         .select("run_ts", F.sort_array(edges).alias("edges"))
         .distinct()
         .repartition(task_count(category_pages.sparkSession))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.session import task_count
 from shelfline.sources.scratch import materialize
 
 # Session settings, with their defaults.
@@ -16,25 +17,19 @@ TILE_ROWS = ("spark.shelfline.join.tileRows", 500)
 _SALTED_KEYS = 10_000
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for a step whose output is far larger than its input.
-
-    Adaptive execution sizes tasks by their input, and would give such a step too few.
-    """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 class Lookup:
     """The smaller side of a join, measured once so that each join can be planned to fit.
 
     It is broadcast only if its measured size allows. Otherwise the join shuffles, and the keys
     that ``load`` shows to be heavy are salted over several tasks. ``load`` says how many rows of
     the larger side a lookup row will meet; lookups are mostly aggregates of that side and know.
+    The table is checkpointed first, unless it is read from something ``stored`` already.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], load: Column | str | None = None):
-        self.table = materialize(table)
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], load: str | None = None, stored: bool = False
+    ):
+        self.table = table if stored else materialize(table)
         self._keys = list(keys)
         self._load = F.lit(1) if load is None else load
         row_bytes = F.octet_length(F.to_json(F.struct("*")))

@@ -4,6 +4,8 @@ A site shows only so many products per search. A price range above that cap is n
 but *split*: its halves are requested instead, and the page itself lists nothing.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from shelfline.operators.dedupe import first_per_key, once_per_capture
 from shelfline.operators.issues import CAPTURE_COLUMNS, Issue, failed_request, list_issues
 from shelfline.operators.page_state import (
     count_dangling,
-    entry_text,
+    entry_type,
     first_entry,
     linked_keys,
     page_state,
@@ -27,9 +29,9 @@ from shelfline.operators.page_state import (
 REQUEST_COLUMNS = ["run_ts", "marketplace", "category", "lo", "hi", "page"]
 
 # Where T's pages state their count and list their products, and the shape of B's search reply.
-_T_COUNT_SECTION = r'(?s)<section class="css-1dq1dix">.*?</section>'
+_T_COUNT_SECTION = r'<section class="css-1dq1dix">(?s:.*?)</section>'
 _T_COUNT_TEXT = r"(?s)<strong(?:\s[^>]*)?>(.*?)(?:</strong>|\z)"
-_T_SEARCH_KEY = r"^\$ROOT_QUERY\.searchProduct"
+_T_SEARCH_KEY = "$ROOT_QUERY.searchProduct"
 _B_SEARCH_REPLY = """struct<data: struct<
     paging: struct<total_item: bigint, total_page: bigint>,
     products: array<struct<formattedId: string, itemSku: string>>
@@ -45,36 +47,8 @@ def parse_listings(listing_pages: DataFrame) -> DataFrame:
       and ``dangling_links`` are null unless the page is counted.
     * ``over_cap``, ``is_split``, ``is_widened`` and ``has_next`` say how the crawl goes on.
     """
-    body = F.col("body")
-    content = F.when(T.owns_row(), _read_t_page(body)).otherwise(_read_b_page(body))
-    pages = compute_once(
-        listing_pages.where(is_known_marketplace()),
-        content=F.when(is_ok(), content),
-        **listing_parameters(),
-    )
-    count = F.col("content.result.product_count")
-    outcome = (
-        F.when(count.isNotNull(), "counted")
-        .when(is_empty() | F.col("content.nothing_found"), "empty")
-        .otherwise("failed")
-    )
-    is_checked = site_setting("checks_cap_on_every_page") | (F.col("page") == 1)
-    over_cap = F.coalesce(is_checked & (count > site_setting("cap")), F.lit(False))
-    is_split = over_cap & F.expr("hi IS NOT NULL AND hi > lo")
-    return pages.select(
-        *CAPTURE_COLUMNS,
-        "captured_at",
-        "category",
-        "lo",
-        "hi",
-        "page",
-        outcome.alias("outcome"),
-        "content.result.*",
-        over_cap.alias("over_cap"),
-        is_split.alias("is_split"),
-        (over_cap & F.isnull("hi") & site_setting("widens_open_range")).alias("is_widened"),
-        (~is_split & F.expr("(page < content.result.page_count) IS TRUE")).alias("has_next"),
-    )
+    pages = compute_once(listing_pages.where(is_known_marketplace()), **_parsed_columns())
+    return pages.select(*CAPTURE_COLUMNS, "captured_at", *_derived_columns())
 
 
 def page_facts(listings: DataFrame) -> DataFrame:
@@ -105,6 +79,7 @@ def discovered_urls(listings: DataFrame) -> DataFrame:
     return first_per_key(sightings, ["run_ts", "marketplace", "url"], ["capture_id", "pos"])
 
 
+@cache
 def requests_to_follow() -> Column:
     """What a :func:`parse_listings` row asks for next: structs of kind, lo, hi, page and url.
 
@@ -160,6 +135,38 @@ def listing_issues(listings: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _parsed_columns() -> dict[str, Column]:
+    body = F.col("body")
+    content = F.when(T.owns_row(), _read_t_page(body)).otherwise(_read_b_page(body))
+    return {"content": F.when(is_ok(), content), **listing_parameters()}
+
+
+@cache
+def _derived_columns() -> tuple[Column | str, ...]:
+    count = F.col("content.result.product_count")
+    outcome = (
+        F.when(count.isNotNull(), "counted")
+        .when(is_empty() | F.col("content.nothing_found"), "empty")
+        .otherwise("failed")
+    )
+    is_checked = site_setting("checks_cap_on_every_page") | F.expr("page = 1")
+    over_cap = F.coalesce(is_checked & (count > site_setting("cap")), F.lit(False))
+    is_split = over_cap & F.expr("hi IS NOT NULL AND hi > lo")
+    return (
+        "category",
+        "lo",
+        "hi",
+        "page",
+        outcome.alias("outcome"),
+        "content.result.*",
+        over_cap.alias("over_cap"),
+        is_split.alias("is_split"),
+        (over_cap & F.isnull("hi") & site_setting("widens_open_range")).alias("is_widened"),
+        (~is_split & F.expr("(page < content.result.page_count) IS TRUE")).alias("has_next"),
+    )
+
+
 def _content(
     nothing_found: Column, count: Column, page_count: Column, urls: Column, dangling: Column
 ) -> Column:
@@ -180,19 +187,20 @@ def _read_t_page(body: Column) -> Column:
         return F.struct(
             (F.array_size(texts) == 0).alias("nothing_found"),
             count.alias("count"),
-            F.when(count.isNotNull(), page_state(body)).alias("state"),
+            F.when(count.isNotNull(), page_state(body, entry_type("products"))).alias("state"),
         )
 
     def content(page: Column) -> Column:
         state = page["state"]
         count = F.when(state.isNotNull(), page["count"])
+        search = first_entry(state, lambda key: key.startswith(_T_SEARCH_KEY))
         return let(
-            linked_keys(first_entry(state, _T_SEARCH_KEY), "products"),
+            linked_keys(search, "products"),
             lambda keys: _content(
                 page["nothing_found"],
                 count,
                 F.ceil(count / T.page_size),
-                F.transform(keys, lambda key: entry_text(state[key], "url")),
+                F.transform(keys, lambda key: state[key]["url"]),
                 count_dangling(state, keys),
             ),
         )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.evaluation import compute_once
+from shelfline.functions.evaluation import compute_once, let
 from shelfline.functions.json_text import parse_object, string_value
 from shelfline.functions.text import null_if_empty, strip_space
 from shelfline.functions.urls import after_last_slash
@@ -33,17 +33,17 @@ def decode(messages: DataFrame) -> DataFrame:
 
     A JSON field counts only if it is a string and not empty.
     """
-    text = strip_space("payload")
-    is_json = text.startswith("{")
+    text = F.col("_text")
+    fields = parse_object(text, "struct<url: variant, category_slug: variant>", lenient=False)
+    parsed = compute_once(messages, _text=strip_space("payload"))
     parsed = compute_once(
-        messages,
-        _plain=F.when(~is_json, null_if_empty(text)),
-        _is_json=is_json,
-        _fields=F.when(is_json, parse_object(text, "struct<url: variant, category_slug: variant>")),
+        parsed.withColumn("_is_json", text.startswith("{")),
+        _plain=F.expr("if(_is_json OR _text = '', NULL, _text)"),
+        _fields=F.when(F.col("_is_json"), fields),
     )
-    url = F.coalesce("_plain", null_if_empty(string_value(F.col("_fields.url"))))
-    slug = null_if_empty(string_value(F.col("_fields.category_slug")))
-    return parsed.withColumns({"url": url, "category_slug": slug}).selectExpr(
+    url = F.coalesce("_plain", let(string_value(F.col("_fields.url")), null_if_empty))
+    slug = let(string_value(F.col("_fields.category_slug")), null_if_empty)
+    return compute_once(parsed, url=url, category_slug=slug).selectExpr(
         *messages.columns,
         """CASE WHEN _plain IS NOT NULL THEN 'plain'
                 WHEN coalesce(url, category_slug) IS NOT NULL THEN 'json'

@@ -5,11 +5,12 @@ row. That needs no join and no shuffle.
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.evaluation import compute_once
+from shelfline.functions.evaluation import compute_once, let
 from shelfline.functions.json_text import parse_object, string_value
 from shelfline.functions.status import is_ok
 from shelfline.marketplaces import T
@@ -19,18 +20,29 @@ STATE_MARKER = "window.__cache="
 LINK_LISTS = ("categories", "child", "products")
 
 
-def page_state(body: Column | str, marker: str = STATE_MARKER) -> Column:
-    """A page's entries as a map from key to variant, in text order; null if unreadable.
+def entry_type(*lists: str) -> str:
+    """The type under which to read entries for their ``url`` and the named lists of links."""
+    fields = ["url: string", *(f"{name}: array<struct<id: variant>>" for name in lists)]
+    return f"struct<{', '.join(fields)}>"
 
-    The state runs from the first marker through the braces of the first ``}};`` after it.
+
+def page_state(body: Column | str, entry: str = "variant", marker: str = STATE_MARKER) -> Column:
+    """A page's state as a map from key to ``entry`` type, in text order; null if unreadable.
+
+    The state runs from the first marker through the braces of the first ``}};`` after it. Parts of
+    an entry that do not fit the type are null.
     """
-    text = F.regexp_extract(body, rf"(?s){re.escape(marker)}(.*?\}}\}});", 1)
-    return parse_object(text, "map<string,variant>")
 
+    def parse(pieces: Column) -> Column:
+        text = F.when(F.size(pieces) == 2, F.concat(pieces[0], F.lit("}}")))
+        untyped = parse_object(text, "map<string,variant>", lenient=False)
+        if entry == "variant":
+            return untyped
+        kind = f"map<string,{entry}>"
+        return F.coalesce(parse_object(text, kind, lenient=False), untyped.try_cast(kind))
 
-def entry_text(entry: Column, field: str) -> Column:
-    """A field of an entry as text; null if the entry or the field is missing."""
-    return F.try_variant_get(entry, f"$.{field}", "string")
+    after_marker = F.get(F.split(body, re.escape(marker), 2), 1)
+    return let(F.split(after_marker, re.escape("}};"), 2), parse)
 
 
 def linked_keys(entry: Column, list_name: str) -> Column:
@@ -38,25 +50,27 @@ def linked_keys(entry: Column, list_name: str) -> Column:
 
     The result is null if the entry has no such list.
     """
-    links = F.try_variant_get(entry, f"$.{list_name}", "array<struct<id:variant>>")
-    return F.transform(links["id"], string_value)
+    return F.transform(entry[list_name]["id"], string_value)
+
+
+def first_entry(state: Column, has_key: Callable[[Column], Column]) -> Column:
+    """The first entry, in text order, whose key passes a test."""
+    return state[F.get(F.filter(F.map_keys(state), has_key), 0)]
 
 
-def first_entry(state: Column, key_pattern: str) -> Column:
-    """The first entry, in text order, whose key matches a regular expression."""
-    keys = F.filter(F.map_keys(state), lambda key: key.rlike(key_pattern))
-    return state[F.get(keys, 0)]
+def dangles(state: Column, key: Column) -> Column:
+    """True if the page has no entry under ``key``."""
+    return ~F.array_contains(F.map_keys(state), key)
 
 
 def count_dangling(state: Column, keys: Column) -> Column:
     """How many of ``keys`` name no entry of the page."""
-    dangling = F.filter(keys, lambda key: key.isNotNull() & state[key].isNull())
-    return F.coalesce(F.array_size(dangling), F.lit(0))
+    return F.coalesce(F.array_size(F.filter(keys, lambda key: dangles(state, key))), F.lit(0))
 
 
-def with_state(captures: DataFrame) -> DataFrame:
+def with_state(captures: DataFrame, entry: str = "variant") -> DataFrame:
     """T's successful captures, each with its ``state``."""
-    return compute_once(captures.where(T.owns_row() & is_ok()), state=page_state("body"))
+    return compute_once(captures.where(T.owns_row() & is_ok()), state=page_state("body", entry))
 
 
 def entries_by_page(captures: DataFrame) -> DataFrame:
@@ -66,12 +80,10 @@ def entries_by_page(captures: DataFrame) -> DataFrame:
     """
 
     def describe(item: Column) -> Column:
-        entry = item["value"]
         return F.struct(
-            item["key"].alias("entry_key"),
-            entry_text(entry, "__typename").alias("type_name"),
-            entry_text(entry, "url").alias("url"),
-            F.to_json(entry).alias("entry_json"),
+            item["key"].alias("key"),
+            item["value"].try_cast("struct<__typename: string, url: string>").alias("fields"),
+            F.to_json(item["value"]).alias("json"),
         )
 
     pages = with_state(captures).select(
@@ -88,7 +100,15 @@ def entries_by_page(captures: DataFrame) -> DataFrame:
 def state_entries(pages: DataFrame) -> DataFrame:
     """One row per entry of :func:`entries_by_page`, with its place ``pos`` in the text."""
     entries = pages.select("stage", "capture_id", F.posexplode("entries").alias("pos", "entry"))
-    return entries.select("stage", "capture_id", "pos", "entry.*")
+    return entries.selectExpr(
+        "stage",
+        "capture_id",
+        "pos",
+        "entry.key AS entry_key",
+        "entry.fields.__typename AS type_name",
+        "entry.fields.url AS url",
+        "entry.json AS entry_json",
+    )
 
 
 def resolve_links(captures: DataFrame) -> DataFrame:
@@ -102,8 +122,8 @@ def resolve_links(captures: DataFrame) -> DataFrame:
                 F.lit(list_name).alias("list_name"),
                 pos.alias("pos"),
                 key.alias("to_key"),
-                state[key].isNull().alias("dangling"),
-                entry_text(state[key], "url").alias("url"),
+                dangles(state, key).alias("dangling"),
+                state[key]["url"].alias("url"),
             )
 
         return F.transform(linked_keys(item["value"], list_name), resolve)
@@ -112,7 +132,8 @@ def resolve_links(captures: DataFrame) -> DataFrame:
         return F.flatten(F.array_compact(F.array(*[links_in(item, name) for name in LINK_LISTS])))
 
     links = F.flatten(F.transform(F.map_entries(state), links_of))
-    pages = with_state(captures).select("stage", "capture_id", links.alias("links"))
+    pages = with_state(captures, entry_type(*LINK_LISTS))
+    pages = pages.select("stage", "capture_id", links.alias("links"))
     return (
         once_per_capture(pages, "stage")
         .select("stage", "capture_id", F.inline("links"))

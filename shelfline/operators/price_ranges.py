@@ -1,29 +1,35 @@
 """Planning a crawl: price ranges small enough for a site to show all of their offers.
 
 A crawler finds these ranges by halving, one request after another. The tree of halves is the same
-whatever the data, so here it is cut into blocks of ``_BLOCK_LEVELS`` levels, and every block is
-halved on its own. That is exact: a block is reached if and only if it is over the cap, since
-everything above it holds at least as much. The work is a fixed handful of aggregations, and no
-row ever gathers more than ``2 ** _BLOCK_LEVELS`` counts, however large a category is.
+whatever the data, so here one aggregation counts its top ``_TOP_LEVELS`` levels at once. Only the
+distinct prices in pieces that are still too full are then followed to the bottom. The input is
+scanned twice and reduced before every shuffle, and no category has to fit in one task.
+
+Ranges are numbered like a heap: the whole range is node 1, and the halves of node k are 2k and
+2k + 1. The ancestors of a node are then a matter of shifting bits.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import halving
-from shelfline.functions.evaluation import let
+from shelfline.functions.evaluation import compute_once
 from shelfline.functions.site_urls import listing_url
 from shelfline.marketplaces import MAX_PRICE, is_known_marketplace, site_setting
-from shelfline.operators.joins import Lookup, task_count
+from shelfline.operators.joins import Lookup
+from shelfline.session import task_count
+from shelfline.sources.scratch import materialize
 
 CATEGORY = ["marketplace", "category"]
 
-_BLOCK_LEVELS = 12
+_TOP_LEVELS = 8
+_MOST_LEVELS = 62 - _TOP_LEVELS
 _LARGEST_BIGINT = 2**63 - 1
 _PAGES_PER_ROW = 10_000
+_CELLS_PER_RANGE = 4
 
 
 def halve_to_fit(
@@ -32,35 +38,34 @@ def halve_to_fit(
     """Halve ``[lo, hi]`` for each key until no piece holds more than ``cap`` rows.
 
     Returns the final ranges, empty ones too, as ``lo``, ``hi``, ``n``, ``depth`` (the number of
-    halvings), ``overflow`` (a single value above the cap) and ``clusters`` (the least and greatest
-    value of each stretch of the range that has rows). ``value`` is an integer column, and ``cap``
-    may depend on the keys. Rows outside ``[lo, hi]`` are ignored.
+    halvings) and ``overflow`` (a single value above the cap). ``value`` is an integer column, and
+    ``cap`` may depend on the keys, which must not be null. Rows outside ``[lo, hi]`` are ignored.
     """
-    cap, whole = F.lit(cap), halving.literal_span(lo, hi)
-    clusters = (
+    levels = (hi - lo).bit_length()
+    if hi < lo or levels > _MOST_LEVELS:
+        raise ValueError(f"the range is empty or wider than {_MOST_LEVELS} bits: [{lo}, {hi}]")
+    top = min(max(levels - 4, 1), _TOP_LEVELS)
+    starts = F.expr(f"array({', '.join(f'{start}L' for start in _piece_starts(lo, hi, top))})")
+    # Halving moves a start only a little above where equal pieces would put it.
+    guess = F.expr(f"int((value - {lo}L) * {2**top} div {hi - lo + 1}L)")
+    placed = (
         rows.where(F.col(value).between(lo, hi))
-        .groupBy(*keys, F.col(value).cast("bigint").alias("least"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("greatest", F.col("least"))
+        .selectExpr(*keys, f"bigint({value}) AS value", "1L AS n")
+        .withColumn("piece", guess - (F.col("value") < starts[guess]).cast("int"))
     )
-    pieces, ranges = F.inline(_halve_block(cap)), []
-    height = max(halving.halvings_to_single_values(lo, hi), 1)
-    for depth in reversed(range(0, height, _BLOCK_LEVELS)):
-        block = halving.piece_holding(whole, F.col("least"), F.lit(depth))
-        blocks = clusters.groupBy(*keys, block.alias("block")).agg(
-            F.sum("n").alias("n"),
-            F.min("least").alias("least"),
-            F.max("greatest").alias("greatest"),
-            F.collect_list(F.struct("least", "greatest", "n")).alias("clusters"),
-        )
-        reached = blocks.where(F.col("n") > cap) if depth else blocks
-        ranges.append(reached.withColumn("depth", F.lit(depth)).select(*keys, pieces))
-        clusters = blocks.drop("block", "clusters")
-    return (
-        reduce(DataFrame.unionByName, ranges)
-        .withColumn("overflow", F.col("n") > cap)
-        .where("NOT overflow OR lo = hi")
+    is_full, piece = F.col("n") > cap, F.col("piece")
+    pieces = materialize(_total(placed, *keys, "piece"))
+    full = Lookup(pieces.where(is_full), [*keys, "piece"], "n", stored=True)
+    values = _total(full.join(placed, "left_semi"), *keys, "piece", "value")
+    values = values.repartition(task_count(rows.sparkSession))
+
+    node, below = piece.cast("bigint") + 2**top, max(levels - top, 1)
+    bounds = halving.span(starts[piece], starts[piece + 1] - 1)
+    bottom_node = halving.node_below(node, bounds, F.col("value"), below)
+    counts = _seen_from_above(pieces, keys, node, top).unionByName(
+        _seen_from_above(values, keys, bottom_node, below)
     )
+    return _final_ranges(counts, keys, lo, hi, F.lit(cap)).withColumn("overflow", is_full)
 
 
 def double_while_over_cap(
@@ -140,25 +145,26 @@ def expand_pages(ranges: DataFrame) -> DataFrame:
 def assign_offers(offers: DataFrame) -> DataFrame:
     """Each plannable offer with the one range that lists it, and whether the cap may hide it.
 
-    The range condition becomes an equi-join on a fine price grid, of which each range claims only
-    the cells where it has offers.
+    The range condition becomes an equi-join on a price grid. A category's grid has a few cells for
+    each of its ranges, so it stays as small as the plan and an offer meets only nearby ranges.
     """
 
     def cell(price: str) -> str:
-        return f"shiftright(least({price}, {MAX_PRICE + 1}L), {_BLOCK_LEVELS})"
+        return f"least({price}, {MAX_PRICE + 1}L) div cell_width"
 
-    closed_cells = f"transform(clusters, c -> sequence({cell('c.least')}, {cell('c.greatest')}))"
-    claims = _disjoint_ranges(offers).selectExpr(
-        *CATEGORY,
-        f"explode(coalesce(array_distinct(flatten({closed_cells})), array({cell('lo')}))) AS cell",
-        "lo",
-        "hi",
-        "n",
+    ranges = materialize(_disjoint_ranges(offers))
+    widths = ranges.groupBy(*CATEGORY).agg(
+        F.expr(f"{MAX_PRICE} div ({_CELLS_PER_RANGE} * count(*)) + 1 AS cell_width"),
+        F.sum("n").alias("offers"),
+    )
+    grids = Lookup(widths, CATEGORY, "offers")
+    claims = grids.join(ranges).selectExpr(
+        *CATEGORY, f"explode(sequence({cell('lo')}, {cell('hi')})) AS cell", "lo", "hi", "n"
     )
-    placed = plannable(offers).selectExpr("offer_id", *CATEGORY, "price", f"{cell('price')} cell")
+    placed = grids.join(plannable(offers).select("offer_id", *CATEGORY, "price"))
     return (
         Lookup(claims, [*CATEGORY, "cell"], "n")
-        .join(placed)
+        .join(placed.selectExpr("offer_id", *CATEGORY, "price", f"{cell('price')} AS cell"))
         .where("price >= lo AND (hi IS NULL OR price <= hi)")
         .select(
             "offer_id",
@@ -210,36 +216,49 @@ def _disjoint_ranges(offers: DataFrame) -> DataFrame:
     return closed_ranges(offers).unionByName(above, allowMissingColumns=True)
 
 
-def _halve_block(cap: Column) -> Column:
-    """The pieces of a row's ``block`` after up to ``_BLOCK_LEVELS`` halvings."""
+def _total(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
 
-    def piece(bounds: Column, n: Column, depth: Column, clusters: Column) -> Column:
-        return F.struct(
-            bounds["lo"].alias("lo"),
-            bounds["hi"].alias("hi"),
-            n.alias("n"),
-            depth.alias("depth"),
-            clusters.alias("clusters"),
-        )
 
-    def split_if_full(whole: Column) -> Column:
-        lo, hi = whole["lo"], whole["hi"]
+def _piece_starts(lo: int, hi: int, levels: int) -> list[int]:
+    """Where each piece of ``[lo, hi]`` starts after so many halvings, and then ``hi + 1``."""
+    starts = [lo, hi + 1]
+    for _ in range(levels):
+        starts = sorted(starts + [(start + end + 1) // 2 for start, end in pairwise(starts)])
+    return starts
 
-        def half(bounds: Column) -> Column:
-            inside = F.filter(
-                whole["clusters"], lambda c: c["least"].between(bounds["lo"], bounds["hi"])
-            )
-            return let(inside, lambda kept: piece(bounds, total(kept), whole["depth"] + 1, kept))
 
-        mid = halving.midpoint(lo, hi)
-        halves = F.transform(F.array(halving.span(lo, mid), halving.span(mid + 1, hi)), half)
-        return F.when((whole["n"] > cap) & (lo < hi), halves).otherwise(F.array(whole))
+def _seen_from_above(counts: DataFrame, keys: Sequence[str], node: Column, levels: int) -> DataFrame:
+    """Each count once for every ``parent`` up to ``levels`` above its node, with its half there."""
+    return (
+        counts.select(*keys, "n", node.alias("node"))
+        .withColumn("up", F.expr(f"explode(sequence(0, {levels - 1}))"))
+        .selectExpr(*keys, "n", "node >> (up + 1) AS parent", "(node >> up) & 1 AS half")
+    )
 
-    def total(clusters: Column) -> Column:
-        return F.aggregate(clusters["n"], F.expr("0L"), lambda so_far, n: so_far + n)
 
-    return F.aggregate(
-        F.array_repeat(F.lit(0), _BLOCK_LEVELS),
-        F.array(piece(*map(F.col, ("block", "n", "depth", "clusters")))),
-        lambda pieces, _: F.flatten(F.transform(pieces, split_if_full)),
+def _final_ranges(
+    counts: DataFrame, keys: Sequence[str], lo: int, hi: int, cap: Column
+) -> DataFrame:
+    """The halves of full ranges that need no halving themselves, and the wholes that need none."""
+    above = (
+        counts.groupBy(*keys, "parent")
+        .agg(F.sum("n").alias("n"), F.expr("sum(n * half) AS upper_n"))
+        .where((F.col("n") > cap) | (F.col("parent") == 1))
+    )
+    bounds = halving.range_of_node(halving.literal_span(lo, hi), F.col("parent"))
+    nodes = compute_once(above, bounds=bounds).select("*", "bounds.*")
+    is_split = (F.col("n") > cap) & F.expr("lo < hi")
+    halves = """array(
+        struct(lo, mid AS hi, n - upper_n AS n, depth + 1 AS depth),
+        struct(mid + 1 AS lo, hi, upper_n AS n, depth + 1 AS depth)
+    )"""
+    pieces = F.when(is_split, F.expr(halves)).when(
+        F.col("parent") == 1, F.expr("array(struct(lo, hi, n, depth))")
+    )
+    return (
+        nodes.withColumn("mid", halving.midpoint(F.col("lo"), F.col("hi")))
+        .withColumn("depth", F.expr("length(bin(parent)) - 1"))
+        .select(*keys, F.inline(pieces))
+        .where(~is_split)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.marketplaces import site_setting
+from shelfline.operators.joins import Lookup
 from shelfline.operators.price_ranges import CATEGORY, plannable
 
 # 2^14 HyperLogLog registers: about 8 KB, and a standard error of 0.8%.
@@ -46,14 +47,15 @@ def estimate_counts(summaries: DataFrame) -> DataFrame:
 def price_deciles(offers: DataFrame) -> DataFrame:
     """Nine approximate price deciles for each category with more offers than its site shows."""
     shares = [decile / 10 for decile in range(1, 10)]
+    sizes = plannable(offers).groupBy(*CATEGORY).agg(F.count("*").alias("n"))
+    numbered = sizes.withColumn("number", F.monotonically_increasing_id())
+    large = Lookup(numbered.where(F.col("n") > site_setting("cap")), CATEGORY, "n")
+    # With many groups Spark sorts the rows by group, which is far cheaper by number than by name.
     return (
-        plannable(offers)
-        .groupBy(*CATEGORY)
-        .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx("price", shares, _QUANTILE_ACCURACY).alias("cuts"),
-        )
-        .where(F.col("n") > site_setting("cap"))
+        large.join(plannable(offers))
+        .groupBy("number")
+        .agg(F.percentile_approx("price", shares, _QUANTILE_ACCURACY).alias("cuts"))
+        .join(large.table, "number")
         .selectExpr(*CATEGORY, "n", "posexplode(cuts) AS (pos, cut_price)")
         .selectExpr(*CATEGORY, "pos + 1 AS decile", "n", "cut_price")
     )

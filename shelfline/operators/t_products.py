@@ -1,5 +1,7 @@
 """T's product details: replies that answer up to three requests, each with a product layout."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +81,7 @@ get(filter(get(product_detail.data, 0).content, part -> part.title = 'Deskripsi'
 _COMPONENTS = ("product_content", "product_media", "product_detail", "new_variant_options")
 
 
+@cache
 def reply_elements(layout: str = FULL_LAYOUT) -> Column:
     """The elements of a row's ``body``; null unless it is a successful reply with valid JSON."""
     element = f"struct<data: struct<pdpGetLayout: {layout}>>"

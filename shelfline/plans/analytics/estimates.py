@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators import sketches
 from shelfline.operators.feed_lines import count_urls
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import read_for_parsing, read_table
 from shelfline.sources.workspace import Workspace
 
 
@@ -46,5 +46,5 @@ def approx_seen_urls(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     known = Workspace(spark, out_dir).table("known_urls")
     known.replace(sketches.bloom_filter(read_table(spark, data_dir, "products"), "url"))
-    incoming = count_urls(read_table(spark, data_dir, "feed_lines"))
+    incoming = count_urls(read_for_parsing(spark, data_dir, "feed_lines"))
     return sketches.probe_bloom_filter(incoming, "url", known.read())

@@ -26,7 +26,7 @@ from shelfline.plans.crawl.stages import Stages
 from shelfline.schemas import PRODUCT_FIELDS
 from shelfline.sources.scratch import materialize
 from shelfline.sources.start_urls import listed_urls
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import read_for_parsing, read_table
 from shelfline.sources.warehouse import Warehouse
 from shelfline.sources.workspace import Workspace
 
@@ -82,7 +82,7 @@ def b_catalogue_run(
 
 
 def _t_categories(workspace: Workspace, data_dir: str) -> DataFrame:
-    pages = read_table(workspace.spark, data_dir, "category_pages")
+    pages = read_for_parsing(workspace.spark, data_dir, "category_pages")
     return queue_t_categories(workspace, pages).read()
 
 
@@ -103,7 +103,7 @@ def _t_discovery(workspace: Workspace, data_dir: str) -> DataFrame:
 
 
 def _t_products(workspace: Workspace, data_dir: str, workers: int | None) -> DataFrame:
-    replies = read_table(workspace.spark, data_dir, "detail_replies")
+    replies = read_for_parsing(workspace.spark, data_dir, "detail_replies")
     address = t_products.shop_and_key("url")
     found = workspace.queue("t_discovery:items").read().withColumns(address)
     layouts = (
@@ -125,7 +125,7 @@ def _b_start_urls(workspace: Workspace, data_dir: str) -> DataFrame:
 
 
 def _b_categories(workspace: Workspace, data_dir: str) -> DataFrame:
-    pages = read_table(workspace.spark, data_dir, "category_pages")
+    pages = read_for_parsing(workspace.spark, data_dir, "category_pages")
     return queue_b_categories(workspace, pages).read()
 
 
@@ -142,7 +142,7 @@ def _b_discovery(workspace: Workspace, data_dir: str) -> DataFrame:
 
 
 def _b_products(workspace: Workspace, data_dir: str, workers: int | None) -> DataFrame:
-    replies = read_table(workspace.spark, data_dir, "detail_replies")
+    replies = read_for_parsing(workspace.spark, data_dir, "detail_replies")
     summaries, request = b_products.product_summaries(replies), ["run_ts", "url"]
     discovered = workspace.queue("b_discovery:items").read()
     first_level = materialize(
@@ -160,7 +160,7 @@ def _b_products(workspace: Workspace, data_dir: str, workers: int | None) -> Dat
 
 
 def _listing_pages(workspace: Workspace, data_dir: str, site: Marketplace) -> DataFrame:
-    pages = read_table(workspace.spark, data_dir, "listing_pages")
+    pages = read_for_parsing(workspace.spark, data_dir, "listing_pages")
     return pages.where(site.owns_row()).withColumn("category", listing_category())
 
 

@@ -11,7 +11,7 @@ from shelfline.session import run_together
 from shelfline.sources.scratch import materialize
 from shelfline.sources.start_urls import listed_urls
 from shelfline.sources.store import Table
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import read_for_parsing, read_table
 from shelfline.sources.workspace import Workspace
 
 
@@ -45,19 +45,19 @@ def t_category_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Returns the queue. Failed, unreadable and cyclic pages give no slugs; they are listed in the
     report ``t_categories``, with the number of dangling links on each page.
     """
-    pages = read_table(spark, data_dir, "category_pages")
+    pages = read_for_parsing(spark, data_dir, "category_pages")
     return queue_t_categories(Workspace(spark, out_dir), pages).read()
 
 
 def b_category_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Queue the absolute url of every deepest category link in B's menus. Returns the queue."""
-    pages = read_table(spark, data_dir, "category_pages")
+    pages = read_for_parsing(spark, data_dir, "category_pages")
     return queue_b_categories(Workspace(spark, out_dir), pages).read()
 
 
 def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each run's T categories with all those below them, for filtering at any level."""
-    return category_tree.ancestor_pairs(read_table(spark, data_dir, "category_pages"))
+    return category_tree.ancestor_pairs(read_for_parsing(spark, data_dir, "category_pages"))
 
 
 def category_tree_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def category_tree_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A category whose only page failed counts as removed.
     """
-    pages = read_table(spark, data_dir, "category_pages")
+    pages = read_for_parsing(spark, data_dir, "category_pages")
     return menus.category_changes(menus.run_categories(pages))
 
 
@@ -74,5 +74,5 @@ def start_list_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = listed_urls(read_table(spark, data_dir, "start_url_lines"))
     return menus.compare_start_list(
         listed.select(after_last_slash("url").alias("category_code")),
-        category_links(read_table(spark, data_dir, "category_pages")),
+        category_links(read_for_parsing(spark, data_dir, "category_pages")),
     )

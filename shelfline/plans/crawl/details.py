@@ -11,7 +11,7 @@ from shelfline.operators.dedupe import once_per_capture
 from shelfline.session import run_together
 from shelfline.sources.feeds import read_feeds, write_feeds
 from shelfline.sources.scratch import materialize
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import read_for_parsing
 from shelfline.sources.workspace import Workspace
 
 
@@ -44,7 +44,7 @@ def t_product_job(
 
     Returns the feeds. A product that was fetched twice is in them twice.
     """
-    replies = read_table(spark, data_dir, "detail_replies")
+    replies = read_for_parsing(spark, data_dir, "detail_replies")
     layouts = once_per_capture(t_products.product_layouts(replies), "pos")
     return publish_feeds(Workspace(spark, out_dir), T, t_products.t_records(layouts), replies, files)
 
@@ -57,7 +57,7 @@ def b_product_job(
     Returns the feeds. The records also replace the queue ``b_products:items``.
     """
     workspace = Workspace(spark, out_dir)
-    replies = read_table(spark, data_dir, "detail_replies")
+    replies = read_for_parsing(spark, data_dir, "detail_replies")
     records = materialize(b_products.first_b_records(b_products.product_summaries(replies)))
     feeds, _ = run_together(
         spark,
@@ -72,7 +72,7 @@ def unpack_batch_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Requests that got no element and elements that nobody asked for have rows too.
     """
-    replies = read_table(spark, data_dir, "detail_replies")
+    replies = read_for_parsing(spark, data_dir, "detail_replies")
     pairs = t_products.pair_with_requests(replies, t_products.URL_ONLY_LAYOUT)
     pairs = pairs.withColumn("product_url", F.col("layout.basicInfo.url"))
     return once_per_capture(pairs.drop("run_ts", "layout"), "pos")
@@ -97,9 +97,9 @@ def detail_resume_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     pending urls.
     """
     workspace = Workspace(spark, out_dir)
-    parsed = listings.parse_listings(read_table(spark, data_dir, "listing_pages"))
+    parsed = listings.parse_listings(read_for_parsing(spark, data_dir, "listing_pages"))
     discovered = listings.product_sightings(parsed).select("run_ts", "marketplace", "url").distinct()
-    urls = materialize(details.fetch_status(discovered, read_table(spark, data_dir, "detail_replies")))
+    urls = materialize(details.fetch_status(discovered, read_for_parsing(spark, data_dir, "detail_replies")))
     counts = urls.groupBy("run_ts", "marketplace").agg(
         F.count("*").alias("discovered"),
         F.count_if("answered").alias("answered"),
@@ -120,5 +120,5 @@ def detail_resume_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _b_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    replies = read_table(spark, data_dir, "detail_replies")
+    replies = read_for_parsing(spark, data_dir, "detail_replies")
     return b_products.product_summaries(replies, b_products.OPTIONS_ONLY_SUMMARY)

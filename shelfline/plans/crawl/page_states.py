@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.operators import page_state
 from shelfline.session import run_together
 from shelfline.sources.scratch import materialize
-from shelfline.sources.tables import read_captures
+from shelfline.sources.tables import read_captures, read_for_parsing
 from shelfline.sources.workspace import Workspace
 
 
@@ -20,7 +20,7 @@ def page_state_entities(spark: SparkSession, data_dir: str, out_dir: str | None
     Successful captures without a readable state are quarantined with their bodies.
     """
     workspace = Workspace(spark, out_dir)
-    captures = read_captures(spark, data_dir, "category", "listing")
+    captures = read_captures(spark, data_dir, "category", "listing", reader=read_for_parsing)
     pages = materialize(page_state.entries_by_page(captures))
     entries = workspace.table("state_entries")
     unreadable = pages.where("entries IS NULL").drop("entries")
@@ -40,7 +40,7 @@ def resolve_state_refs(
     The report ``state_links`` counts the links that dangle. If there are any, ``strict`` raises
     :class:`DanglingLinksError`.
     """
-    captures = read_captures(spark, data_dir, "category", "listing")
+    captures = read_captures(spark, data_dir, "category", "listing", reader=read_for_parsing)
     links = materialize(page_state.resolve_links(captures))
     counts = links.groupBy("stage").agg(
         F.count("*").alias("links"), F.count_if("dangling").alias("dangling")

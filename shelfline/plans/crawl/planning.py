@@ -19,7 +19,7 @@ def split_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     offers than the cap, which no halving can help.
     """
     ranges = price_ranges.closed_ranges(read_table(spark, data_dir, "offers"))
-    return ranges.where("n > 0").drop("clusters")
+    return ranges.where("n > 0")
 
 
 def widen_open_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

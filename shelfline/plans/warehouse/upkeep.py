@@ -10,7 +10,7 @@ from shelfline.schemas import PRODUCT_FIELDS
 from shelfline.session import run_together
 from shelfline.sources.scratch import materialize
 from shelfline.sources.store import MergeTable
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import read_for_parsing, read_table
 from shelfline.sources.workspace import Workspace
 
 _NO_FEED_LINE = ["string(NULL) AS file_path", "bigint(NULL) AS line_no"]
@@ -88,7 +88,7 @@ def price_history_merge(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _good_lines(workspace: Workspace, data_dir: str) -> DataFrame:
     """The feed lines that can be merged, after the bad ones have been quarantined."""
-    lines = read_table(workspace.spark, data_dir, "feed_lines")
+    lines = read_for_parsing(workspace.spark, data_dir, "feed_lines")
     checked = materialize(feed_lines.check_lines(lines))
     workspace.quarantine("feed_lines").replace(feed_lines.bad_lines(checked))
     return feed_lines.mergeable_lines(checked)

@@ -31,6 +31,15 @@ def build_session(
     return builder.getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for a step that does far more work than its input suggests.
+
+    Adaptive execution sizes tasks by their input, and would give such a step too few.
+    """
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that a small write does not leave executors idle.
 

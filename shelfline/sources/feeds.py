@@ -63,7 +63,7 @@ def read_feeds(
 
     A line that does not fit the schema fails the read, unless ``mode`` is ``PERMISSIVE``.
     """
-    records = spark.read.json(list(folders), schema, mode=mode, timestampFormat=JSON_TIMESTAMPS)
+    records = spark.read.json(list(folders), schema, mode=mode)
     folder = F.concat(from_folder_name(F.substring_index(_feed_file(), "/", 3)), F.lit("/"))
     return records.select(folder.alias("folder"), "*")
 
@@ -84,9 +84,11 @@ def land_feed_lines(feed_lines: DataFrame, folder: str) -> DataFrame:
     landing = feed_lines.select(to_folder_name("file_path").alias("file"), one_line.alias("value"))
     landing.write.partitionBy("file").text(folder, lineSep="\n")
     reader = feed_lines.sparkSession.read.schema("value string, file string")
-    return reader.text(folder, lineSep="\n").select(
-        from_folder_name("file").alias("file_path"), F.col("value").alias("line")
-    )
+    landed = reader.text(folder, lineSep="\n")
+    if feed_lines.isEmpty():
+        # Without a single file there is no folder name to read the column `file` from.
+        landed = landing
+    return landed.select(from_folder_name("file").alias("file_path"), F.col("value").alias("line"))
 
 
 def _feed_file() -> Column:

@@ -36,6 +36,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match."""
         found = self._fs.globStatus(self._path(pattern)) or []

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import strip_space
+from shelfline.session import task_count
 from shelfline.sources.files import from_folder_name, source_file, to_folder_name
 
 # The whole line is the url, commas and quotes included, so the separator is one that no url has.
@@ -40,7 +41,7 @@ def land_start_lists(start_url_lines: DataFrame, folder: str) -> DataFrame:
     headers = urls.selectExpr("file", "part", "NULL AS place", "'url' AS url").distinct()
     (
         headers.unionByName(urls)
-        .repartition("file", "part")
+        .repartition(task_count(urls.sparkSession), "file", "part")
         .sortWithinPartitions("file", "part", "place")
         .drop("place")
         .write.partitionBy("file", "part")

@@ -25,7 +25,7 @@ from shelfline.sources.files import JSON_TIMESTAMPS, FileSystem
 
 _LABEL = r"[\w-]*"
 _COMMITTED = re.compile(rf"(.*/(\d+)\.(append|replace)\.({_LABEL})\.\w+)/_SUCCESS")
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampFormat": JSON_TIMESTAMPS}}
+_WRITE_OPTIONS = {"parquet": {}, "json": {"timestampFormat": JSON_TIMESTAMPS}}
 
 
 class Commit(NamedTuple):
@@ -88,7 +88,7 @@ class Table:
         """The rows that some of the writes stored."""
         if not commits and self._schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        reader = self.spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format])
+        reader = self.spark.read.format(self._format)
         if self._schema is not None:
             reader = reader.schema(self._schema)
         folders = [commit.folder for commit in commits]
@@ -118,7 +118,7 @@ class Table:
         (
             self._conform(rows)
             .write.format(self._format)
-            .options(**_FORMAT_OPTIONS[self._format])
+            .options(**_WRITE_OPTIONS[self._format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .option("maxRecordsPerFile", self._rows_per_file)
             .partitionBy(*self._partition_by)

@@ -1,11 +1,13 @@
 """The input tables: one Parquet file or folder each, read under a declared schema."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.schemas import TABLE_SCHEMAS
+from shelfline.sources.files import FileSystem
 
 CAPTURE_TABLES = {
     "category": "category_pages",
@@ -13,6 +15,8 @@ CAPTURE_TABLES = {
     "detail": "detail_replies",
 }
 
+_SMALL_BYTES_PER_CORE = 1 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in an input folder."""
@@ -24,10 +28,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_captures(spark: SparkSession, data_dir: str, *stages: str) -> DataFrame:
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table` for a job that parses the table's bodies or lines."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a table out to all cores, if it is too small to be split among them.
+
+    Text compresses so well that a file which Spark reads in one task can hold many seconds of
+    parsing. A large table is left alone, and its bodies are never shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if FileSystem(spark, path).size(path) >= cores * _SMALL_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores, "capture_id" if "capture_id" in rows.columns else "line_no")
+
+
+def read_captures(
+    spark: SparkSession, data_dir: str, *stages: str, reader: Callable[..., DataFrame] = read_table
+) -> DataFrame:
     """The captured responses of the given stages, or of all three, with a ``stage`` column."""
     tables = [
-        read_table(spark, data_dir, CAPTURE_TABLES[stage]).withColumn("stage", F.lit(stage))
+        reader(spark, data_dir, CAPTURE_TABLES[stage]).withColumn("stage", F.lit(stage))
         for stage in stages or CAPTURE_TABLES
     ]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -9,7 +9,7 @@ from shelfline.operators.t_products import RECORD_KEY
 from shelfline.schemas import PRODUCT_FIELDS
 from shelfline.sources.warehouse import Warehouse
 from shelfline.sources.workspace import Workspace
-from shelfline.streaming.runner import DEFAULT_BATCHES, drain, first_arrivals, read_stream
+from shelfline.streaming.runner import DEFAULT_BATCHES, drain, first_arrivals, read_stream, stream_for_parsing
 
 
 def stream_discovery(
@@ -21,7 +21,7 @@ def stream_discovery(
     in the report ``discovery_failures``.
     """
     workspace = Workspace(spark, out_dir)
-    pages = listings.parse_listings(read_stream(workspace, data_dir, "listing_pages", batches))
+    pages = listings.parse_listings(stream_for_parsing(workspace, data_dir, "listing_pages", batches))
     failed = F.expr("outcome = 'failed'")
 
     def finding(kind: str, urls: Column) -> Column:

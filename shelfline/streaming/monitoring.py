@@ -8,7 +8,7 @@ from shelfline.marketplaces import B
 from shelfline.operators import activity, listings
 from shelfline.sources.store import MergeTable
 from shelfline.sources.workspace import Workspace
-from shelfline.streaming.runner import DEFAULT_BATCHES, drain, read_stream
+from shelfline.streaming.runner import DEFAULT_BATCHES, drain, read_stream, stream_for_parsing
 
 
 def stream_error_windows(
@@ -69,7 +69,7 @@ def stream_fetch_lag(
     outer join would have to buffer rows and to drop late ones.
     """
     workspace = Workspace(spark, out_dir)
-    pages = read_stream(workspace, data_dir, "listing_pages", batches).where(B.owns_row())
+    pages = stream_for_parsing(workspace, data_dir, "listing_pages", batches).where(B.owns_row())
     replies = read_stream(workspace, data_dir, "detail_replies", batches).where(B.owns_row())
     key = ["run_ts", "url"]
     sightings = listings.product_sightings(listings.parse_listings(pages))

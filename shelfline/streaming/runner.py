@@ -13,7 +13,7 @@ from shelfline.schemas import TABLE_SCHEMAS
 from shelfline.session import run_together
 from shelfline.sources.files import FileSystem
 from shelfline.sources.store import Table
-from shelfline.sources.tables import read_table, table_path
+from shelfline.sources.tables import read_table, spread_if_small, table_path
 from shelfline.sources.workspace import Workspace
 
 DEFAULT_BATCHES = 3
@@ -48,6 +48,12 @@ def read_stream(workspace: Workspace, data_dir: str, name: str, batches: int) ->
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def stream_for_parsing(workspace: Workspace, data_dir: str, name: str, batches: int) -> DataFrame:
+    """:func:`read_stream` for a job that parses the table's bodies or lines."""
+    stream = read_stream(workspace, data_dir, name, batches)
+    return spread_if_small(stream, table_path(data_dir, name))
+
+
 def start(
     workspace: Workspace, name: str, stream: DataFrame, *sinks: Sink, mode: str = "append"
 ) -> StreamingQuery:

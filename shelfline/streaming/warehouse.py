@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.operators import feed_lines, merging
 from shelfline.sources.store import MergeTable
 from shelfline.sources.workspace import Workspace
-from shelfline.streaming.runner import DEFAULT_BATCHES, drain, read_stream
+from shelfline.streaming.runner import DEFAULT_BATCHES, drain, read_stream, stream_for_parsing
 
 
 def stream_feed_upsert(
@@ -17,7 +17,7 @@ def stream_feed_upsert(
     A late file never overwrites a newer row. Bad lines are quarantined.
     """
     workspace = Workspace(spark, out_dir)
-    checked = feed_lines.check_lines(read_stream(workspace, data_dir, "feed_lines", batches))
+    checked = feed_lines.check_lines(stream_for_parsing(workspace, data_dir, "feed_lines", batches))
     stored = workspace.table("newest_feed_lines", feed_lines.mergeable_lines(checked).schema)
     table = MergeTable(stored, merging.newest_per_url)
 

@@ -237,3 +237,12 @@ def b_catalogue_run(tables):
         if pick(row, "run_ts", "url") in (discovered if row["scrape_variants"] else frontier)
     ]
     return firsts(map(_b_record, used), "run_ts", "url")
+
+
+def stream_fetch_lag(tables):
+    fetches = grouped(filter(is_ok, distinct(tables["detail_replies"], "B")), "run_ts", "url")
+    for key, seen in grouped(listings.sightings(tables, "B"), "run_ts", "url").items():
+        discovered = min(row["captured_at"] for row in seen)
+        fetched = min((row["captured_at"] for row in fetches[key]), default=None)
+        lag = fetched and (fetched - discovered).total_seconds()
+        yield seen[0] | {"discovered_at": discovered, "fetched_at": fetched, "lag_seconds": lag}

@@ -6,11 +6,10 @@ from pathlib import Path
 import pytest
 
 from shelfline.session import build_session
+from shelfline.sources.workspace import Workspace
 from tests.support.awkward import awkward_tables
 from tests.support.tables import Tables, write_tables
 
-pytest.register_assert_rewrite("tests.support.compare")
-
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder in TEST_DATA_DIR to test on")
@@ -22,6 +21,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries gain nothing from the optimizing compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -94,3 +97,8 @@ def make_tables(tmp_path_factory):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def workspace(spark, out_dir):
+    return Workspace(spark, out_dir)

@@ -12,7 +12,7 @@ from tests.support import builders as build
 _T_CATEGORIES = ["home/cups", "home/pots", "toys", "büro/stifte", "a b/c%20d", "garden", "tools"]
 _B_CATEGORIES = ["CU-1", "PO-2", "TO-3", "ÄB-4", "GA-5", "XX-6"]
 _SHOPS = ["big-shop", "big-shop", "small", "Ünï", "other"]
-_WORDS = "red blue cup mug pot lid steel glass x100 x200 large set K İ".split()
+_WORDS = "red blue cup mug pot lid steel glass x100 x200 large set \u212a İ".split()
 _HUGE = 2**62 + 12_345
 
 
@@ -218,7 +218,7 @@ class _Maker(random.Random):
         odd = [None, "", "\r", "url", "OLD-9", '"a,b"/c,d', "#note/x", "a\\b/", "x\ry/z", "null"]
         for path in ("lists/b.csv", "lists/Z.csv", "lists/é =%2F+.csv", "lists/\U0001f600", "007"):
             lines = [f" {url}\t\r" for url in self.some_of(urls, 2)] + self.some_of(odd, 12)
-            yield from build.file_lines(path, self.one_of("﻿url\r", None, urls[0]), *lines)
+            yield from build.file_lines(path, self.one_of("\ufeffurl\r", None, urls[0]), *lines)
 
     def feed_lines(self):
         paths = [build.feed_path(run, n) for run in (2, 3, 4, 5) for n in (2, 10)]
@@ -289,7 +289,7 @@ class _Maker(random.Random):
         images = ["", None, f"{number}.jpg", f"{number + 1}.jpg", f"{number + 2}.jpg"]
         return {
             "name": self.one_of(" ", " - ", "_").join(name),
-            "description": self.one_of("", " \n", 'two\r\n"lines" \\   \U0001f600'),
+            "description": self.one_of("", " \n", 'two\r\n"lines" \\ \u2028 \U0001f600'),
             "options": self.some_of(options, 3),
             "url": f"https://shop.example/{number}",
             "marketplace": "TB"[number % 2],
