@@ -14,6 +14,9 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs dozens of queries, and the default cache of generated classes holds only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

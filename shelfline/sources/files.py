@@ -30,6 +30,10 @@ class FileSystem:
         self._path = self._hadoop.fs.Path
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def scheme(self) -> str:
+        return self._fs.getScheme()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -28,6 +28,13 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local or mounted disk, the default manager starts several processes for each rename.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def read_stream(workspace: Workspace, data_dir: str, name: str, batches: int) -> DataFrame:
@@ -68,7 +75,9 @@ def start(
         finally:
             batch.unpersist()
 
-    with _state_defaults(workspace.spark):
+    is_mounted = FileSystem(workspace.spark, workspace.root).scheme == "file"
+    defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if is_mounted else {})
+    with _unless_set(workspace.spark, defaults):
         return (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{workspace.root}/checkpoints/{name}")
@@ -102,11 +111,11 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *ids: str) -> DataFra
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back at once."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -7,6 +7,7 @@ import pytest
 
 from shelfline.session import build_session
 from shelfline.sources.workspace import Workspace
+from tests.support.ahead import AS_IF_LARGE
 from tests.support.awkward import awkward_tables
 from tests.support.tables import Tables, write_tables
 
@@ -21,10 +22,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # Thousands of tiny queries gain nothing from the optimizing compiler.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Compiling a query takes longer than running it on a few rows. test_results.py compiles.
+        "spark.sql.codegen.wholeStage": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -55,16 +55,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Make small tables take the paths of large ones: no broadcasts, many slices, salt and tiles."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.shelfline.join.broadcastBytes": "-1",
-            "spark.shelfline.join.rowsPerSalt": "5",
-            "spark.shelfline.join.tileRows": "3",
-        }
-    )
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

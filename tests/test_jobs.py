@@ -6,6 +6,8 @@ import pytest
 
 from shelfline import cli
 from shelfline.jobs import all_jobs
+from tests.support.ahead import jobs_ahead
+from tests.support.tables import write_tables
 
 JOBS = all_jobs()
 
@@ -14,9 +16,16 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(scope="module")
+def from_nothing(request, spark, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    with jobs_ahead(request, spark, empty.dir, {}) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, make_tables, name):
-    assert JOBS[name](spark, make_tables().dir).isEmpty()
+def test_empty_tables_give_an_empty_result(from_nothing, name):
+    assert from_nothing[name].result().isEmpty()
 
 
 @pytest.mark.parametrize("name", ["category_rollup", "top_sellers", "stockout_spells"])
