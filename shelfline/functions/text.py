@@ -39,6 +39,11 @@ def fold_label(text: Column | str) -> Column:
     return F.lower(null_if_empty(F.trim(text)))
 
 
+def without_tags(name: Column | str) -> Column:
+    """A product name without bracketed tags such as ``[PROMO]``."""
+    return F.regexp_replace(name, r"\[[^\[\]]*\]", " ")
+
+
 def ascii_words(text: Column | str) -> Column:
     """The distinct runs of ASCII letters and digits, in lower case and order of appearance."""
     spaced = F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " "))

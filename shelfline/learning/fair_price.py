@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import fold_label, words
+from shelfline.functions.text import fold_label, without_tags, words
 from shelfline.operators.joins import Lookup
 
 FEATURE_COLUMNS = ["marketplace", "name", "brand", "categories", "category_breadcrumb"]
@@ -21,8 +21,8 @@ _SHRINKAGE = {"overall": 0, "department": 2, "category": 0.5, "maker": 8}
 
 def with_levels(products: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns, and each product's level of every factor."""
-    # T names no brand, but a name starts with it once tags such as "[PROMO]" are gone.
-    first_word = F.get(words(F.regexp_replace("name", r"\[[^\[\]]*\]", " ")), 0)
+    # T names no brand, but a name usually starts with it.
+    first_word = F.get(words(without_tags("name")), 0)
     return products.select(
         *kept,
         F.lit("").alias("overall"),

@@ -31,8 +31,8 @@ def all_records(detail_replies: DataFrame) -> DataFrame:
     return union_products([on_t, on_b], *t_products.RECORD_KEY, "run_ts")
 
 
-def fetch_status(discovered: DataFrame, detail_replies: DataFrame) -> DataFrame:
-    """Each discovered url, whether its run has ``answered`` it, and the ``attempts`` made.
+def fetch_status(sightings: DataFrame, detail_replies: DataFrame) -> DataFrame:
+    """Each url among the product ``sightings``, whether it is ``answered``, and the ``attempts``.
 
     A reply that says there is no such product is an answer. T is asked by shop and product key,
     and B by url.
@@ -56,14 +56,21 @@ def fetch_status(discovered: DataFrame, detail_replies: DataFrame) -> DataFrame:
     asked = (
         asked_of_t.unionByName(asked_of_b)
         .groupBy(*keys)
-        .agg(F.countDistinct("capture_id").alias("attempts"), F.bool_or("answered").alias("answered"))
+        .agg(
+            F.countDistinct("capture_id").alias("attempts"),
+            F.bool_or("answered").alias("answered"),
+        )
+        # Adaptive execution can split a skewed join only if both sides are shuffled for it.
+        .hint("rebalance")
     )
     subject = F.when(T.owns_row(), F.array(*t_products.shop_and_key("url").values())).otherwise(
         F.array("url")
     )
     return (
-        discovered.withColumn("subject", subject)
-        .join(asked.hint("rebalance"), keys, "left")
+        sightings.select("run_ts", "marketplace", "url")
+        .distinct()
+        .withColumn("subject", subject)
+        .join(asked, keys, "left")
         .selectExpr(
             "run_ts",
             "marketplace",

@@ -1,11 +1,11 @@
 """Lasting ids for real goods, whichever shop, marketplace or run lists them.
 
 A listing's *core* is its name without bracketed tags and without the words of its own options, so
-all variants of a product have the same core. Listings with the same core and a like price form a
-*profile*. Two profiles are the same goods if
+all variants of a product have the same core. Prices are put in *bands*, each twice as high as the
+last. Listings with the same core and band form a *profile*. Two profiles are the same goods if
 
 * their model codes (words that mix letters and digits) are the same,
-* their prices are within a factor of ``_PRICE_SPREAD``, and
+* their bands are the same or adjacent, where both are known, and
 * their cores are similar. A model code or a common image lowers the similarity that is needed.
 
 The goods are the connected groups of profiles. Each takes its id from its founder, the listing
@@ -17,11 +17,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import fold_label, words
+from shelfline.functions.text import fold_label, without_tags, words
 from shelfline.operators.components import with_components
 from shelfline.operators.joins import Lookup
 from shelfline.operators.records import observations
-from shelfline.operators.similarity import rarest_first, similar_pairs
+from shelfline.operators.similarity import SET_COLUMNS, similar_pairs, word_sets
 from shelfline.sources.scratch import materialize
 
 IDENTITY_SCHEMA = (
@@ -29,10 +29,10 @@ IDENTITY_SCHEMA = (
     "listings bigint"
 )
 
-_PRICE_SPREAD = 3
 _SIMILAR_BY_NAME_ALONE = Fraction(3, 4)
 _SIMILAR_WITH_CODE = Fraction(1, 2)
 _SIMILAR_WITH_IMAGE = Fraction(2, 5)
+_LIKE_PRICES = "coalesce(abs(left.band - right.band), 0) <= 1"
 
 
 def identify_goods(products: DataFrame, known: DataFrame) -> DataFrame:
@@ -43,8 +43,8 @@ def identify_goods(products: DataFrame, known: DataFrame) -> DataFrame:
     listings = materialize(_listings(products))
     profiles = materialize(
         listings.where("size(core) > 0")
-        .groupBy("profile", "core")
-        .agg(F.exp(F.avg(F.log("price"))).alias("price"))
+        .select("profile", "core", "band")
+        .distinct()
         .withColumn("codes", F.filter("core", lambda word: word.rlike(r"\p{L}\p{N}|\p{N}\p{L}")))
     )
     links = _links_by_name(profiles).union(_links_by_image(profiles, listings))
@@ -88,46 +88,52 @@ def _listings(products: DataFrame) -> DataFrame:
             F.expr("median(price) FILTER (WHERE price > 0) AS price"),
         )
     )
-    untagged = F.regexp_replace(F.coalesce("name", F.lit("")), r"\[[^\[\]]*\]", " ")
+    name_words = words(without_tags(F.coalesce("name", F.lit(""))))
     option_words = words(F.concat_ws(" ", "options.value"))
-    variant = F.transform("options", lambda o: F.array(fold_label(o["key"]), fold_label(o["value"])))
+    variant = F.transform(
+        "options", lambda option: F.array(fold_label(option["key"]), fold_label(option["value"]))
+    )
     # A listing without a usable name is a profile of its own.
-    alone, band = F.expr("if(size(core) = 0, url, NULL)"), F.expr("floor(log2(price))")
+    alone = F.expr("if(size(core) = 0, url, NULL) AS alone")
     return latest.select(
         "url",
         "marketplace",
         "first_seen",
-        "price",
         "image_urls",
-        F.sort_array(F.array_except(words(untagged), option_words)).alias("core"),
+        F.expr("floor(log2(price)) AS band"),
+        F.sort_array(F.array_except(name_words, option_words)).alias("core"),
         F.coalesce(F.sort_array(F.array_distinct(variant)), F.array()).alias("variant"),
-    ).withColumn("profile", _digest("core", alone, band))
-
-
-def _compatible() -> Column:
-    spread = "greatest(left.price, right.price) / least(left.price, right.price)"
-    return F.expr(f"left.codes = right.codes AND coalesce({spread}, 1) <= {_PRICE_SPREAD}")
+    ).withColumn("profile", _digest("core", "band", alone))
 
 
 def _links_by_name(profiles: DataFrame) -> DataFrame:
+    """Links between the first profiles of matching word sets, and from the others to those."""
     # Marking each word with the profile's codes keeps profiles with other codes from ever meeting.
     word_rows = profiles.selectExpr(
         "profile",
-        "codes",
-        "price",
+        "band",
+        "size(codes) > 0 AS has_code",
         "size(core) AS size",
         "explode(transform(core, word -> concat_ws('/', codes, word))) AS word",
     )
-    repeated = word_rows.groupBy("word").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    ranked = materialize(rarest_first(word_rows, repeated))
-
-    def links_among(names: DataFrame, threshold: Fraction) -> DataFrame:
-        pairs = similar_pairs(names, names, threshold).where("left.profile < right.profile")
-        return pairs.where(_compatible()).selectExpr("left.profile one", "right.profile other")
-
-    return links_among(ranked.where("size(codes) > 0"), _SIMILAR_WITH_CODE).union(
-        links_among(ranked.where("size(codes) = 0"), _SIMILAR_BY_NAME_ALONE)
+    counted = word_rows.groupBy("word").agg(F.count("*").alias("frequency"))
+    members = materialize(word_sets(word_rows, counted.where("frequency > 1")))
+    members = members.withColumn("kind", F.struct(*SET_COLUMNS, "band", "has_code"))
+    sets = materialize(
+        members.groupBy("kind").agg(F.min("profile").alias("first"), F.count("*").alias("copies"))
+    ).select("kind.*", "*")
+
+    def pairs_where(condition: str, threshold: Fraction) -> DataFrame:
+        return similar_pairs(sets.where(condition), sets.where(condition), threshold)
+
+    pairs = materialize(
+        pairs_where("has_code", _SIMILAR_WITH_CODE)
+        .union(pairs_where("NOT has_code", _SIMILAR_BY_NAME_ALONE))
+        .where(_LIKE_PRICES)
+        .selectExpr("left.kind", "left.copies", "left.first", "right.first AS other")
     )
+    matched = Lookup(pairs.drop("other").distinct(), ["kind"], "copies")
+    return pairs.select("first", "other").union(matched.join(members).select("first", "profile"))
 
 
 def _links_by_image(profiles: DataFrame, listings: DataFrame) -> DataFrame:
@@ -137,17 +143,19 @@ def _links_by_image(profiles: DataFrame, listings: DataFrame) -> DataFrame:
         .where("image != ''")
         .distinct()
         .join(profiles, "profile")
-        .selectExpr("image", "codes", "struct(profile, core, codes, price) AS `left`")
+        .selectExpr("image", "codes", "struct(profile, core, band) AS `left`")
     )
     hubs = (
         uses.groupBy("image", "codes")
         .agg(F.min("left").alias("right"), F.count("*").alias("users"))
         .where("users > 1")
     )
-    common, either = F.array_intersect("left.core", "right.core"), F.array_union("left.core", "right.core")
+    cores = ("left.core", "right.core")
+    similarity = F.size(F.array_intersect(*cores)) / F.size(F.array_union(*cores))
     return (
         Lookup(hubs, ["image", "codes"], "users")
         .join(uses)
-        .where(_compatible() & (F.size(common) / F.size(either) >= float(_SIMILAR_WITH_IMAGE)))
-        .selectExpr("left.profile one", "right.profile other")
+        .where(_LIKE_PRICES)
+        .where(similarity >= float(_SIMILAR_WITH_IMAGE))
+        .selectExpr("left.profile AS one", "right.profile AS other")
     )

@@ -2,16 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.session import task_count
 from shelfline.sources.scratch import materialize
-
-# Session settings, with their defaults.
-BROADCAST_BYTES = ("spark.shelfline.join.broadcastBytes", 32 << 20)
-ROWS_PER_SALT = ("spark.shelfline.join.rowsPerSalt", 200_000)
-TILE_ROWS = ("spark.shelfline.join.tileRows", 500)
+from shelfline.tuning import BROADCAST_BYTES, ROWS_PER_SALT, TILE_ROWS
 
 # Any key beyond the heaviest so many holds less than one ten-thousandth of the rows.
 _SALTED_KEYS = 10_000
@@ -43,9 +39,9 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the lookup on its keys: inner, left, left_semi or left_anti."""
         spark = rows.sparkSession
-        if self._bytes <= _setting(spark, BROADCAST_BYTES):
+        if self._bytes <= BROADCAST_BYTES.of(spark):
             return rows.join(F.broadcast(self.table), self._keys, how)
-        rows_per_salt = _setting(spark, ROWS_PER_SALT)
+        rows_per_salt = ROWS_PER_SALT.of(spark)
         if self._heaviest <= rows_per_salt:
             return rows.join(self.table, self._keys, how)
         return self._salted_join(rows, how, rows_per_salt)
@@ -74,7 +70,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     so every pair still meets exactly once. The sides must share no column but the keys.
     """
     spark, keys = left.sparkSession, list(keys)
-    tile = _setting(spark, TILE_ROWS)
+    tile = TILE_ROWS.of(spark)
     crowded = Lookup(
         left.select(*keys, F.lit(True).alias("_is_left"))
         .unionByName(right.select(*keys, F.lit(False).alias("_is_left")))
@@ -97,8 +93,3 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         left, right, keys = tiled(left, "_x", "_y"), tiled(right, "_y", "_x"), [*keys, "_x", "_y"]
     left, right = (side.repartition(task_count(spark), *keys) for side in (left, right))
     return left.join(right.hint("merge"), keys).drop("_x", "_y")
-
-
-def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(spark.conf.get(name, str(default)))

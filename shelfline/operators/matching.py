@@ -11,7 +11,7 @@ from shelfline.operators.components import links_through, with_components
 from shelfline.operators.dedupe import first_per_key
 from shelfline.operators.joins import Lookup
 from shelfline.operators.records import current_rows
-from shelfline.operators.similarity import rarest_first, similar_pairs
+from shelfline.operators.similarity import SET_COLUMNS, similar_pairs, word_sets
 from shelfline.sources.scratch import materialize
 
 MATCH_THRESHOLD = Fraction(3, 5)
@@ -21,8 +21,8 @@ def best_name_matches(products: DataFrame, threshold: Fraction = MATCH_THRESHOLD
     """For each current B product, the T product with the most similar name, if any is similar.
 
     ``b`` and ``t`` are structs of url, price and category, and ``candidates`` counts all T
-    products that reach the threshold. Products whose names are alike in every word that the other
-    marketplace uses are matched once, as one name, however many they are.
+    products that reach the threshold. Products with equal word sets are matched once, however many
+    they are.
     """
     named = materialize(
         current_rows(products, "marketplace", "name", "price", "category_breadcrumb")
@@ -33,30 +33,36 @@ def best_name_matches(products: DataFrame, threshold: Fraction = MATCH_THRESHOLD
             ascii_words("name").alias("words"),
         )
     )
-    word_rows = named.selectExpr("marketplace", "product", "size(words) size", "explode(words) word")
+    word_rows = named.selectExpr(
+        "marketplace", "product", "size(words) AS size", "explode(words) AS word"
+    )
     on_both_sides = (
         word_rows.groupBy("word")
         .agg(F.count("*").alias("frequency"), F.count_if(T.owns_row()).alias("on_t"))
         .where("on_t > 0 AND on_t < frequency")
     )
-    ranked = materialize(rarest_first(word_rows, on_both_sides))
-    name = ["words", "size"]
-    names = materialize(
-        ranked.groupBy("marketplace", *name).agg(
+    members = materialize(word_sets(word_rows, on_both_sides))
+    sets = materialize(
+        members.groupBy("marketplace", *SET_COLUMNS).agg(
             F.min("product").alias("product"), F.count("*").alias("copies")
         )
     )
-    b_names = names.where(B.owns_row()).select(*name, "copies")
-    t_names = names.where(T.owns_row()).drop("marketplace")
-    pairs = similar_pairs(b_names, t_names, threshold).selectExpr(
-        "left.*", "right.product AS t", "similarity", "right.copies AS candidates"
+    b_sets = sets.where(B.owns_row()).select(*SET_COLUMNS, "copies")
+    t_sets = sets.where(T.owns_row()).drop("marketplace")
+    pairs = similar_pairs(b_sets, t_sets, threshold).selectExpr(
+        "left.*", "right.product AS t", "similarity", "if(is_new, right.copies, 0) AS candidates"
     )
-    best = first_per_key(pairs, name, [-F.col("similarity"), "t.url"], candidates=F.sum("candidates"))
-    return (
-        Lookup(best, name, "copies")
-        .join(ranked.where(B.owns_row()))
+
+    def best_for(matches: DataFrame, *keys: str) -> DataFrame:
+        order = [-F.col("similarity"), "t.url"]
+        return first_per_key(matches, keys, order, candidates=F.sum("candidates"))
+
+    matches = (
+        Lookup(best_for(pairs, *SET_COLUMNS), SET_COLUMNS, "copies")
+        .join(members.where(B.owns_row()))
         .selectExpr("product AS b", "t", "similarity", "candidates")
     )
+    return best_for(matches, "b")
 
 
 def vote_on_categories(matches: DataFrame) -> DataFrame:

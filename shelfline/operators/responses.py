@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.status import is_error, status_outcome
+from shelfline.functions.status import THROTTLED, is_error, status_outcome
 from shelfline.operators.joins import Lookup
 from shelfline.sources.scratch import materialize
 
@@ -37,6 +37,35 @@ def error_responses(captures: DataFrame) -> DataFrame:
     return errors.select(*_CRAWL, "capture_id", "captured_at", "worker", "url", "status").distinct()
 
 
+def worker_outcomes(captures: DataFrame) -> DataFrame:
+    """Each worker's responses and errors in a stage and run, beside those of the other workers."""
+    heads = captures.select(*_CRAWL, "worker", "capture_id", "captured_at", "status").distinct()
+    workers = materialize(
+        heads.groupBy(*_CRAWL, "worker").agg(
+            F.count("*").alias("responses"),
+            F.count_if(is_error()).alias("errors"),
+            F.count_if(F.col("status") == THROTTLED).alias("throttled"),
+            F.min("captured_at").alias("first_at"),
+            F.max("captured_at").alias("last_at"),
+        )
+    )
+    crawls = workers.groupBy(*_CRAWL).agg(
+        F.count("*").alias("workers"),
+        F.sum("responses").alias("all_responses"),
+        F.sum("errors").alias("all_errors"),
+    )
+    return (
+        Lookup(crawls, _CRAWL, "workers")
+        .join(workers)
+        .selectExpr(
+            *workers.columns,
+            "responses / all_responses * workers AS relative_load",
+            "errors / responses AS error_share",
+            "try_divide(all_errors - errors, all_responses - responses) AS peer_error_share",
+        )
+    )
+
+
 def retry_outcomes(captures: DataFrame) -> DataFrame:
     """Per stage, run and marketplace: requests that worked at once, after a retry, or never.
 

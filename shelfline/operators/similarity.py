@@ -1,9 +1,15 @@
 """An exact Jaccard join of word sets that never compares everything with everything.
 
-Order all words by rarity. Two sets that reach the threshold must share so many words that their
-first two common ones lie near the front of both (prefix filtering: Chaudhuri et al. 2006, Wang et
-al. 2012). So sets meet only through pairs of their rarest words, and no match is lost. Pairs are
-far more selective than single words, whose frequency grows with the catalogue.
+Two ideas keep it near linear.
+
+*Prefix filtering* (Chaudhuri et al. 2006, Xiao et al. 2008, Wang et al. 2012). Order all words by
+rarity. Two sets that reach the threshold share so many words that their first two common ones lie
+near the front of both. So sets need meet only through pairs of their rarest words.
+
+*Classes.* A million names may differ only in a serial number, and then all match each other. So
+each item is represented twice. Its *class* is its size and its common words: when two classes
+match, all their members do, and are never listed pair by pair. Its *exact set* meets others only
+through a rare word, which few items have.
 """
 
 import math
@@ -13,78 +19,111 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import Lookup, join_in_tiles
+from shelfline.tuning import RARE_WORD_NAMES
+
+SET_COLUMNS = ["words", "size", "rare"]
 
 # Larger sets meet through single words, because their word pairs would be too many.
 _LARGEST_PAIRED_SET = 32
 
 
-def rarest_first(word_rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Gather one row per ``word`` into one row per item, with ``words`` ordered by rarity.
+def word_sets(word_rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each item's class and, if it has rare words, its exact set, as ``SET_COLUMNS``.
 
-    All other columns of ``word_rows`` identify the item. ``vocabulary`` has ``word`` and
-    ``frequency``. Leave words out of it that can never be shared: items that differ only in those
-    then become equal, and can be matched as one.
+    ``word_rows`` has one row per ``word`` of an item. Its other columns identify the item and
+    include ``size``, the number of its words. ``vocabulary`` gives the ``frequency`` of every
+    ``word`` that two items could share. ``words`` lists those, rarest first, and the first
+    ``rare`` of them are rare.
     """
     item = [name for name in word_rows.columns if name != "word"]
-    ordered = F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"]
-    ranked = Lookup(vocabulary, ["word"], "frequency").join(word_rows)
-    return ranked.groupBy(*item).agg(ordered.alias("words"))
+    is_rare = F.col("frequency") <= RARE_WORD_NAMES.of(word_rows.sparkSession)
+    return (
+        Lookup(vocabulary, ["word"], "frequency")
+        .join(word_rows)
+        .groupBy(*item)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"].alias("words"),
+            F.count_if(is_rare).cast("int").alias("rare_words"),
+        )
+        .withColumn("rare", F.expr("explode(array_distinct(array(0, rare_words)))"))
+        .selectExpr(*item, "slice(words, rare_words - rare + 1, size(words)) AS words", "rare")
+    )
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pair of rows whose Jaccard similarity is at least ``threshold``, exactly once.
+    """Each pair of classes, and of exact sets with a common rare word, that reaches ``threshold``.
 
-    Both sides have ``words`` from :func:`rarest_first` and ``size``, the number of words before
-    any were left out. The result holds the rows as structs ``left`` and ``right``, and their
-    ``similarity``.
+    Both sides hold :func:`word_sets`, of which equal ones should have been merged into one row.
+    The result has the rows as structs ``left`` and ``right``, and their ``similarity``. That of two
+    classes is the least among their members. ``is_new`` is false for two exact sets whose classes
+    match as well, so counting only the new pairs counts each pair of items once.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie in (0, 1]: {threshold}")
-    top, bottom = threshold.numerator, threshold.denominator
-    # Smaller sets can match with a single common word.
-    smallest_paired = math.floor(1 / threshold) + 1
+    both_paired = " AND ".join(_is_paired(f"{side}.size", threshold) for side in ("left", "right"))
+    common_in_class = "size(array_except(common, slice(left.words, 1, left.rare)))"
 
-    def is_paired(size: str) -> str:
-        return f"{size} >= {smallest_paired} AND {size} <= {_LARGEST_PAIRED_SET}"
+    def enough(common: str) -> str:
+        return _enough(common, "left.size + right.size", threshold)
 
-    def reaches(common: str) -> str:
-        return f"({common}) * {top + bottom}L >= (left.size + right.size) * {top}L"
-
-    # How many of its words a set can fail to share and still match.
-    slack = f"size(words) - int((size * {top}L + {bottom - 1}) div {bottom})"
-    may_meet_unpaired = (
-        f"size * {top}L <= {(smallest_paired - 1) * bottom}"
-        f" OR size * {bottom}L >= {(_LARGEST_PAIRED_SET + 1) * top}"
+    # The smaller set of a match has a signature that would suffice against a set of its own size.
+    # Such strong signatures meet all others, and two weak ones never meet.
+    lefts = _signatures(left, "left", threshold).withColumnRenamed("strong", "left_strong")
+    rights = _signatures(right, "right", threshold).withColumn(
+        "left_strong", F.expr("explode(if(strong, array(true, false), array(true)))")
     )
-    # `reach` is the most words that two sets can share if these are their first common ones.
-    singles = """transform(sequence(0, slack), i ->
-        struct(words[i] AS signature, size(words) - i AS reach))"""
-    pairs = """flatten(transform(sequence(0, slack), i -> transform(sequence(i + 1, slack + 1), j ->
-        struct(concat(words[i], ' ', words[j]) AS signature, size(words) - j + 1 AS reach))))"""
-
-    def signed(rows: DataFrame, side: str) -> DataFrame:
-        return (
-            rows.selectExpr(f"struct(*) AS `{side}`", "words", "size", f"{slack} AS slack")
-            .where("slack >= 0")
-            .selectExpr(
-                f"`{side}`",
-                f"""inline(concat(
-                    if({may_meet_unpaired}, {singles}, array()),
-                    if({is_paired("size")}, {pairs}, array())
-                )) AS (signature, {side}_reach)""",
-            )
-        )
-
-    signature_words = f"if({is_paired('left.size')} AND {is_paired('right.size')}, 2, 1)"
     return (
-        join_in_tiles(signed(left, "left"), signed(right, "right"), ["signature"])
-        .where(reaches("least(left_reach, right_reach)"))
+        join_in_tiles(lefts, rights, ["signature", "left_strong"])
+        .where(enough("least(left_reach, right_reach)"))
         .withColumn("common", F.array_intersect("left.words", "right.words"))
-        .where(reaches("size(common)"))
-        .where(f"signature = array_join(slice(common, 1, {signature_words}), ' ')")
+        .where(enough("size(common)"))
+        .where(f"signature = array_join(slice(common, 1, if({both_paired}, 2, 1)), ' ')")
         .selectExpr(
             "`left`",
             "`right`",
             "size(common) / (left.size + right.size - size(common)) AS similarity",
+            f"left.rare = 0 OR NOT {enough(common_in_class)} AS is_new",
+        )
+    )
+
+
+def _enough(common: str, both_sizes: str, threshold: Fraction) -> str:
+    """SQL that says, in whole numbers, whether so many common words reach the threshold."""
+    top, bottom = threshold.as_integer_ratio()
+    return f"(({common}) * {top + bottom}L >= ({both_sizes}) * {top}L)"
+
+
+def _is_paired(size: str, threshold: Fraction) -> str:
+    """SQL that is true unless a set is huge, or so small that one common word can match it."""
+    return f"{size} > {math.floor(1 / threshold)} AND {size} <= {_LARGEST_PAIRED_SET}"
+
+
+def _signatures(sets: DataFrame, side: str, threshold: Fraction) -> DataFrame:
+    """One row for each word, or pair of words, that may be the first that a set shares.
+
+    Its reach is the most words that can then be shared in all.
+    """
+    top, bottom = threshold.as_integer_ratio()
+    can_miss = f"size(words) - int((size * {top}L + {bottom - 1}) div {bottom})"
+    may_meet_unpaired = (
+        f"size <= {math.floor(math.floor(1 / threshold) / threshold)}"
+        f" OR size >= {math.ceil((_LARGEST_PAIRED_SET + 1) * threshold)}"
+    )
+    # The place j of the second word; the first word's own place stands for none.
+    seconds = f"""concat(
+        if({may_meet_unpaired}, array(i), array()),
+        if({_is_paired("size", threshold)}, sequence(i + 1, can_miss + 1), array())
+    )"""
+    reach = "size(words) - j + int(j > i)"
+    return (
+        sets.withColumn("can_miss", F.expr(can_miss))
+        .where("can_miss >= 0")
+        .withColumn("i", F.expr("explode(sequence(0, least(can_miss, nullif(rare, 0) - 1)))"))
+        .withColumn("j", F.expr(f"explode({seconds})"))
+        .selectExpr(
+            f"struct({', '.join(sets.columns)}) AS `{side}`",
+            "concat_ws(' ', words[i], if(j > i, words[j], NULL)) AS signature",
+            f"{reach} AS {side}_reach",
+            f"{_enough(reach, '2 * size', threshold)} AS strong",
         )
     )

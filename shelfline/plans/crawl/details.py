@@ -98,8 +98,8 @@ def detail_resume_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     workspace = Workspace(spark, out_dir)
     parsed = listings.parse_listings(read_for_parsing(spark, data_dir, "listing_pages"))
-    discovered = listings.product_sightings(parsed).select("run_ts", "marketplace", "url").distinct()
-    urls = materialize(details.fetch_status(discovered, read_for_parsing(spark, data_dir, "detail_replies")))
+    replies = read_for_parsing(spark, data_dir, "detail_replies")
+    urls = materialize(details.fetch_status(listings.product_sightings(parsed), replies))
     counts = urls.groupBy("run_ts", "marketplace").agg(
         F.count("*").alias("discovered"),
         F.count_if("answered").alias("answered"),

@@ -1,9 +1,12 @@
-"""The health of a crawl, from the status of its captures."""
+"""The health of a crawl, over all of its stages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfline.operators import responses
-from shelfline.sources.tables import read_captures
+from shelfline.operators import details, listings, responses
+from shelfline.operators.menus import run_categories
+from shelfline.sources.scratch import materialize
+from shelfline.sources.tables import read_captures, read_for_parsing
 from shelfline.sources.workspace import Workspace
 
 
@@ -20,3 +23,36 @@ def route_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each stage's requests that worked at once, were saved by a retry, or were lost."""
     return responses.retry_outcomes(read_captures(spark, data_dir))
+
+
+def worker_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each worker's load and errors with its peers', to find a blocked or idle machine.
+
+    ``relative_load`` is 1 for a worker with an even share of its stage's responses.
+    """
+    return responses.worker_outcomes(read_captures(spark, data_dir))
+
+
+def crawl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what each run got through, stage by stage, to show where a crawl loses products.
+
+    One row per run and marketplace: the categories in its menus, those with a usable listing page,
+    the product urls found, and those of them whose details were answered.
+    """
+    shown = run_categories(read_for_parsing(spark, data_dir, "category_pages"))
+    pages = materialize(listings.parse_listings(read_for_parsing(spark, data_dir, "listing_pages")))
+    listed = pages.where("outcome != 'failed' AND category IS NOT NULL").select(*shown.columns)
+    replies = read_for_parsing(spark, data_dir, "detail_replies")
+    urls = details.fetch_status(listings.product_sightings(pages), replies)
+    return (
+        shown.withColumn("shown", F.lit(True))
+        .unionByName(listed.distinct().withColumn("listed", F.lit(True)), allowMissingColumns=True)
+        .unionByName(urls, allowMissingColumns=True)
+        .groupBy("run_ts", "marketplace")
+        .agg(
+            F.count("shown").alias("menu_categories"),
+            F.count("listed").alias("listed_categories"),
+            F.count("url").alias("discovered_urls"),
+            F.count_if("answered").alias("answered_urls"),
+        )
+    )

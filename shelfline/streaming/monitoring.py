@@ -70,11 +70,12 @@ def stream_fetch_lag(
     """
     workspace = Workspace(spark, out_dir)
     pages = stream_for_parsing(workspace, data_dir, "listing_pages", batches).where(B.owns_row())
-    replies = read_stream(workspace, data_dir, "detail_replies", batches).where(B.owns_row())
     key = ["run_ts", "url"]
+    columns = [*key, "marketplace", "captured_at", "status"]
+    replies = read_stream(workspace, data_dir, "detail_replies", batches, columns)
     sightings = listings.product_sightings(listings.parse_listings(pages))
     discovered = sightings.selectExpr(*key, "captured_at AS discovered_at")
-    fetched = replies.where(is_ok()).selectExpr(*key, "captured_at AS fetched_at")
+    fetched = replies.where(B.owns_row() & is_ok()).selectExpr(*key, "captured_at AS fetched_at")
     lag = F.expr("(unix_micros(fetched_at) - unix_micros(discovered_at)) / 1e6")
     waits = (
         discovered.unionByName(fetched, allowMissingColumns=True)
@@ -89,6 +90,6 @@ def stream_fetch_lag(
 
 
 def _distinct_captures(workspace: Workspace, data_dir: str, batches: int) -> DataFrame:
-    replies = read_stream(workspace, data_dir, "detail_replies", batches)
-    heads = replies.select("capture_id", "marketplace", "worker", "captured_at", "status")
-    return heads.dropDuplicates(["capture_id"])
+    columns = ["capture_id", "marketplace", "worker", "captured_at", "status"]
+    replies = read_stream(workspace, data_dir, "detail_replies", batches, columns)
+    return replies.dropDuplicates(["capture_id"])

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.schemas import TABLE_SCHEMAS
-from shelfline.session import run_together
+from shelfline.session import run_together, task_count
 from shelfline.sources.files import FileSystem
 from shelfline.sources.store import Table
 from shelfline.sources.tables import read_table, spread_if_small, table_path
 from shelfline.sources.workspace import Workspace
+from shelfline.tuning import BATCH_BYTES_PER_TASK
 
 DEFAULT_BATCHES = 3
 
@@ -37,22 +37,28 @@ _MOUNTED_DISK_DEFAULTS = {
 }
 
 
-def read_stream(workspace: Workspace, data_dir: str, name: str, batches: int) -> DataFrame:
-    """An input table as a stream, whose present content comes in about ``batches`` batches.
+def read_stream(
+    workspace: Workspace, data_dir: str, name: str, batches: int, columns: Sequence[str] = ()
+) -> DataFrame:
+    """An input table, or some of its ``columns``, as a stream.
 
-    A folder is streamed in place. A single file cannot be streamed, so it is first cut into
-    files in the workspace, once.
+    What it holds now comes in about ``batches`` batches, or in more if those would be too large for
+    the cluster. A folder is streamed in place. A single file cannot be streamed, so it is first cut
+    into files in the workspace, once.
     """
+    if batches < 1:
+        raise ValueError(f"there must be at least one batch: {batches}")
     spark, path = workspace.spark, table_path(data_dir, name)
-    table = read_table(spark, data_dir, name)
+    table = read_table(spark, data_dir, name).select(*columns or "*")
     if not FileSystem(spark, path).is_folder(path):
-        rows_per_file = max(math.ceil(table.count() / batches), 1)
-        pieces = Table(spark, f"{workspace.root}/inbox/{name}", rows_per_file=rows_per_file)
+        inbox = f"{workspace.root}/inbox/{'-'.join([name, *columns])}"
+        pieces = Table(spark, inbox, rows_per_file=math.ceil(table.count() / batches))
         pieces.replace(table, "pieces")
-        path, table = pieces.commits()[0].folder, pieces.read()
-    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        path = pieces.commits()[0].folder
+    largest_batch = BATCH_BYTES_PER_TASK.of(spark) * task_count(spark)
+    batch_bytes = min(FileSystem(spark, path).size(path) // batches + 1, largest_batch)
+    reader = spark.readStream.schema(table.schema)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def stream_for_parsing(workspace: Workspace, data_dir: str, name: str, batches: int) -> DataFrame:

@@ -40,12 +40,13 @@ def stream_price_drops(
     it holds, so a late row takes its place among them and may add, change or remove a drop.
     """
     workspace = Workspace(spark, out_dir)
-    rows = read_stream(workspace, data_dir, "products", batches).where("url IS NOT NULL")
+    columns = ["url", "run_ts", "row_id", "price"]
+    rows = read_stream(workspace, data_dir, "products", batches, columns).where("url IS NOT NULL")
     table = workspace.keyed_table("price_drops", merging.PRICE_TRAIL_SCHEMA, ["url"])
 
     def update_drops(batch: DataFrame, label: str) -> None:
         known = table.read_keys(batch).select("url", F.inline("observations"))
         table.upsert(merging.price_trails(known.unionByName(batch)), label)
 
-    drain(workspace, "price_drops", rows.select("url", "run_ts", "row_id", "price"), update_drops)
+    drain(workspace, "price_drops", rows, update_drops)
     return table.read().select("url", F.inline("drops"))

@@ -1,6 +1,6 @@
 """Detail replies, the records in them, and whole crawls."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import zip_longest
 from urllib.parse import urlsplit
 
@@ -246,3 +246,20 @@ def stream_fetch_lag(tables):
         fetched = min((row["captured_at"] for row in fetches[key]), default=None)
         lag = fetched and (fetched - discovered).total_seconds()
         yield seen[0] | {"discovered_at": discovered, "fetched_at": fetched, "lag_seconds": lag}
+
+
+def crawl_funnel(tables):
+    crawl = ("run_ts", "marketplace")
+    usable = [page for page in listings.listing_page_facts(tables) if page["outcome"] != "failed"]
+    usable = [page for page in usable if page["category"] is not None]
+    shown = Counter((run_ts, site) for site, run_ts, _ in pages.categories(tables))
+    searched = grouped(firsts(usable, *crawl, "category"), *crawl)
+    found = grouped(firsts(listings.sightings(tables), *crawl, "url"), *crawl)
+    pending = grouped(detail_resume_job(tables), *crawl)
+    for key in {*shown, *searched, *found}:
+        yield dict(zip(crawl, key)) | {
+            "menu_categories": shown[key],
+            "listed_categories": len(searched[key]),
+            "discovered_urls": len(found[key]),
+            "answered_urls": len(found[key]) - len(pending[key]),
+        }

@@ -15,6 +15,7 @@ AS_IF_LARGE = {
     "spark.shelfline.join.broadcastBytes": "-1",
     "spark.shelfline.join.rowsPerSalt": "5",
     "spark.shelfline.join.tileRows": "3",
+    "spark.shelfline.similarity.rareWordNames": "12",
 }
 
 

@@ -1,7 +1,7 @@
 """The general operators, each against the naive way on random input with a hot key."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from fractions import Fraction
 from itertools import accumulate, pairwise, product
 
@@ -16,7 +16,7 @@ from shelfline.operators.listings import opening_requests
 from shelfline.operators.ordering import number_rows, running_total
 from shelfline.operators.price_ranges import halve_to_fit
 from shelfline.operators.records import as_products
-from shelfline.operators.similarity import similar_pairs
+from shelfline.operators.similarity import SET_COLUMNS, similar_pairs, word_sets
 from tests.brute_force.common import distances
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -127,18 +127,36 @@ def test_components_of_chains_a_hub_and_random_links(frame):
     assert_same_rows(labelled, expected)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 4), Fraction(1, 2), Fraction(3, 5), Fraction(1)])
-def test_the_similarity_join_finds_every_pair_once(frame, threshold):
+def as_word_sets(frame, sets):
+    rows = [(n, len(words), word) for n, words in enumerate(sets) for word in words]
+    word_rows = frame(**dict(zip(("id", "size", "word"), map(list, zip(*rows)))))
+    vocabulary = word_rows.groupBy("word").agg(F.count("*").alias("frequency"))
+    return word_sets(word_rows, vocabulary).checkpoint()
+
+
+@pytest.mark.parametrize(
+    ("threshold", "rare_word_names"),
+    [("1/4", 20), ("1/2", 0), ("3/5", 0), ("3/5", 14), ("3/5", 38), ("3/5", 99), ("1", 30)],
+)
+def test_the_similarity_join_counts_every_pair_once(frame, settings, threshold, rare_word_names):
+    settings({"spark.shelfline.similarity.rareWordNames": str(rare_word_names)})
     chance = random.Random(3)
     sizes = [1, 2, 3, 4, 5, 7, 9, 16, 20, 31, 32, 33, 40, 56]
     sets = [{f"w{n}" for n in chance.sample(range(size + 2), size)} for size in sizes * 4]
-    frequency = Counter(word for words in sets for word in words)
-    ordered = [sorted(words, key=lambda word: (frequency[word], word)) for words in sets]
-    rows = frame(id=list(range(len(sets))), words=ordered, size=list(map(len, sets)))
     expected = [
-        {"a": i, "b": j, "similarity": len(a & b) / len(a | b)}
+        {"a": i, "b": j, "similarity": len(a & b) / len(a | b), "times": 1}
         for (i, a), (j, b) in product(enumerate(sets), repeat=2)
-        if Fraction(len(a & b), len(a | b)) >= threshold
+        if Fraction(len(a & b), len(a | b)) >= Fraction(threshold)
     ]
-    pairs = similar_pairs(rows, rows, threshold)
-    assert_same_rows(pairs.selectExpr("left.id a", "right.id b", "similarity"), expected)
+    members = as_word_sets(frame, sets)
+    pairs = similar_pairs(members, members, Fraction(threshold))
+    per_pair = pairs.groupBy(F.expr("left.id a"), F.expr("right.id b")).agg(
+        F.max("similarity").alias("similarity"), F.count_if("is_new").alias("times")
+    )
+    assert_same_rows(per_pair, expected)
+
+
+def test_names_that_differ_only_in_a_serial_number_are_not_paired_up(frame):
+    sets = [{"usb", "cable", "black", "long", f"n{n // 2}"} for n in range(2000)]
+    merged = as_word_sets(frame, sets).select(*SET_COLUMNS).distinct()
+    assert similar_pairs(merged, merged, Fraction(3, 5)).count() == 1 + 1000
