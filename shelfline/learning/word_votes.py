@@ -64,7 +64,8 @@ def predict(model: DataFrame, rows: DataFrame, by: Sequence[str] = ()) -> DataFr
     evidence does not look certain. Both are null where the model knows nothing of the group.
     """
     kept = [name for name in rows.columns if name != "name"]
-    word_rows = rows.select(*kept, F.explode(F.array_append(words("name"), _ANY_NAME)).alias("word"))
+    voters = F.array_append(words("name"), _ANY_NAME)
+    word_rows = rows.select(*kept, F.explode(voters).alias("word"))
     tallies = (
         Lookup(model, [*by, "word"], "names", stored=True)
         .join(word_rows, "left")

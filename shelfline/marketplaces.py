@@ -63,5 +63,6 @@ def is_known_marketplace() -> Column:
 
 def site_setting(attribute: str) -> Column:
     """A :class:`Marketplace` attribute for each row's site; null for an unknown site."""
-    cases = " ".join(f"WHEN '{site.code}' THEN {getattr(site, attribute)!r}" for site in MARKETPLACES)
+    values = {site.code: getattr(site, attribute) for site in MARKETPLACES}
+    cases = " ".join(f"WHEN {code!r} THEN {value!r}" for code, value in values.items())
     return F.expr(f"CASE marketplace {cases} END")

@@ -104,7 +104,9 @@ def brand_shares(products: DataFrame) -> DataFrame:
         observations(products, "marketplace", "category_breadcrumb", "brand", "shop_domain")
         .where("category_breadcrumb IS NOT NULL")
         .groupBy(*shelf, F.nullif(fold_label("brand"), F.lit(NO_BRAND)).alias("brand_key"))
-        .agg(F.count("*").alias("product_count"), F.countDistinct("shop_domain").alias("shop_count"))
+        .agg(
+            F.count("*").alias("product_count"), F.countDistinct("shop_domain").alias("shop_count")
+        )
     )
     whole_shelf = Window.partitionBy(*shelf)
     as_large = F.sum("brands").over(whole_shelf.orderBy(F.desc("product_count")))

@@ -38,5 +38,5 @@ def _leaf_urls(container_class: str, link_class: str) -> Column:
     menus = markup.elements_of_class(markup.visible_markup("body"), container_class)
     anchors = markup.start_tags(F.array_join(menus, ""), "a")
     leaves = F.filter(anchors, lambda tag: markup.class_contains(tag, link_class))
-    hrefs = F.array_compact(F.transform(leaves, lambda tag: strip_space(markup.attribute(tag, "href"))))
-    return F.transform(hrefs, lambda href: resolve_url(F.col("url"), href))
+    hrefs = F.transform(leaves, lambda tag: strip_space(markup.attribute(tag, "href")))
+    return F.transform(F.array_compact(hrefs), lambda href: resolve_url(F.col("url"), href))

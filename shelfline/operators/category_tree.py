@@ -49,7 +49,7 @@ aggregate(
         array(visit)
     ))),
     visits -> filter(
-        transform(visits, visit -> struct(slugs[visit.node] AS category_slug, visit.depth AS depth)),
+        transform(visits, v -> struct(slugs[v.node] AS category_slug, v.depth AS depth)),
         leaf -> leaf.category_slug IS NOT NULL
     )
 )"""

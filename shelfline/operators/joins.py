@@ -9,8 +9,10 @@ from shelfline.session import task_count
 from shelfline.sources.scratch import materialize
 from shelfline.tuning import BROADCAST_BYTES, ROWS_PER_SALT, TILE_ROWS
 
-# Any key beyond the heaviest so many holds less than one ten-thousandth of the rows.
+# This bounds the broadcast list of salted keys. Any other key joins unsalted, and holds less than
+# one ten-thousandth of the rows.
 _SALTED_KEYS = 10_000
+_SALTS_PER_TASK = 16
 
 
 class Lookup:
@@ -48,9 +50,11 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame, how: str, rows_per_salt: int) -> DataFrame:
         keys = self._keys
+        shares = F.ceil(F.sum(self._load) / rows_per_salt)
+        enough_for_all_tasks = F.lit(_SALTS_PER_TASK * task_count(rows.sparkSession))
         heavy = F.broadcast(
             self.table.groupBy(*keys)
-            .agg(F.ceil(F.sum(self._load) / rows_per_salt).alias("_salts"))
+            .agg(F.least(shares, enough_for_all_tasks).alias("_salts"))
             .where("_salts > 1")
             .orderBy(F.desc("_salts"), *keys)
             .limit(_SALTED_KEYS)

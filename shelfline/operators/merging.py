@@ -83,7 +83,12 @@ def repaired_intervals(history: DataFrame, candidates: DataFrame) -> DataFrame:
 def first_sightings(sightings: DataFrame) -> DataFrame:
     """Each run's first sighting of each product, which is a url without its query."""
     products = sightings.select(
-        "run_ts", "marketplace", without_query("url").alias("product_url"), "url", "capture_id", "pos"
+        "run_ts",
+        "marketplace",
+        without_query("url").alias("product_url"),
+        "url",
+        "capture_id",
+        "pos",
     )
     first = first_per_key(products, ["run_ts", *SEEN_KEY], ["capture_id", "pos"])
     return first.withColumn("runs", F.array("run_ts"))

@@ -228,7 +228,9 @@ def _piece_starts(lo: int, hi: int, levels: int) -> list[int]:
     return starts
 
 
-def _seen_from_above(counts: DataFrame, keys: Sequence[str], node: Column, levels: int) -> DataFrame:
+def _seen_from_above(
+    counts: DataFrame, keys: Sequence[str], node: Column, levels: int
+) -> DataFrame:
     """Each count once for every ``parent`` up to ``levels`` above its node, with its half there."""
     return (
         counts.select(*keys, "n", node.alias("node"))

@@ -15,7 +15,7 @@ def as_products(rows: DataFrame, *leading: str) -> DataFrame:
     """
     present = dict(rows.dtypes)
     wrong = {
-        name: present[name] for name, kind in PRODUCT_TYPES.items() if present.get(name, kind) != kind
+        name: kind for name, kind in present.items() if kind != PRODUCT_TYPES.get(name, kind)
     }
     if wrong:
         raise TypeError(f"fields that do not fit the product schema: {wrong}")

@@ -82,7 +82,7 @@ def heavy_shops(offers: DataFrame, share: float = 0.0045) -> DataFrame:
     )
     room_for = min(math.ceil(2 / share), _TRACKED_SHOPS)
     return (
-        merged.selectExpr("marketplace", "total", f"inline(approx_top_k_estimate(summary, {room_for}))")
+        merged.selectExpr("*", f"inline(approx_top_k_estimate(summary, {room_for}))")
         .selectExpr("marketplace", "item AS shop_domain", "total", "count AS offer_estimate")
         .where(F.col("offer_estimate") >= F.col("total") * share)
     )

@@ -25,7 +25,8 @@ best AS (
     QUALIFY row_number() OVER (PARTITION BY b_url ORDER BY similarity DESC, t_url) = 1
 ),
 tally AS (
-    SELECT b.category_breadcrumb AS b_category, t.category_breadcrumb AS t_category, count(*) AS votes
+    SELECT b.category_breadcrumb AS b_category, t.category_breadcrumb AS t_category,
+        count(*) AS votes
     FROM best JOIN latest AS b ON b.url = b_url JOIN latest AS t ON t.url = t_url
     WHERE b.category_breadcrumb IS NOT NULL AND t.category_breadcrumb IS NOT NULL
     GROUP BY ALL

@@ -15,7 +15,8 @@ links AS (
         ON earlier.url = later.url AND earlier.marketplace = later.marketplace
         AND earlier.run = later.run - 1
     WHERE later.price > 0 AND earlier.price > 0 AND later.categories[1] IS NOT NULL
-        AND later.price <= 10 * earlier.price::HUGEINT AND earlier.price <= 10 * later.price::HUGEINT
+        AND later.price <= 10 * earlier.price::HUGEINT
+        AND earlier.price <= 10 * later.price::HUGEINT
     GROUP BY ALL
 )
 SELECT *,

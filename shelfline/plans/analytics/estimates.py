@@ -19,7 +19,9 @@ def approx_catalogue_counts(
     """
     summaries = Workspace(spark, out_dir).table("run_summaries")
     products = read_table(spark, data_dir, "products")
-    summarized = summaries.read().agg(F.max("last_row_id")).first()[0] if summaries.exists() else None
+    summarized = None
+    if summaries.exists():
+        summarized = summaries.read().agg(F.max("last_row_id")).first()[0]
     if summarized is not None:
         products = products.where(F.col("row_id") > summarized)
     summaries.append(sketches.summarize_runs(products))

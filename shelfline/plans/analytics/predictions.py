@@ -34,7 +34,9 @@ def learn_top_category(spark: SparkSession, data_dir: str, out_dir: str | None =
     return predictions
 
 
-def learn_missing_brand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_missing_brand(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Learn brands from B's names, and predict them for T, which has none, and B's newcomers."""
     workspace = Workspace(spark, out_dir)
     label = F.when(B.owns_row(), F.coalesce(fold_label("brand"), F.lit(NO_BRAND))).alias("label")
@@ -63,7 +65,9 @@ def learn_fair_price(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return predictions.drop("baseline_price")
 
 
-def learn_stockout_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_stockout_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Predict which products in stock in the second-latest run are sold out in the latest.
 
     The latest run supplies only the outcome ``sold_out``. With fewer than three runs there is

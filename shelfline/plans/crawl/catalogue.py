@@ -5,9 +5,7 @@ queue asked for in the same run. The report ``t_catalogue`` or ``b_catalogue`` g
 row count, or says where the job failed.
 
 A job can be run again after a stop or when late captures have come: the load adds only records
-that the product table lacks. If both starts name the same ``attempt``, the stages that had
-finished are not computed again either. ``workers`` is the number of files in each feed; without
-it, every Spark task writes its own.
+that the product table lacks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +41,9 @@ def catalogue_run(
 ) -> DataFrame:
     """Run all of T's crawl, from menu pages to the product table, and return T's rows in it.
 
-    A ``dry_run`` follows only the last two category slugs of each run.
+    ``workers`` is the number of files in each feed; without it, every Spark task writes its own. A
+    ``dry_run`` follows only the last two category slugs of each run. A restart that names the same
+    ``attempt`` skips the stages that had finished. No record is ever loaded twice.
     """
     workspace = Workspace(spark, out_dir)
     with Stages(workspace.report("t_catalogue"), attempt) as stages:
@@ -70,7 +70,9 @@ def b_catalogue_run(
 ) -> DataFrame:
     """Run all of B's crawl, from start lists and menus to the product table; return B's rows in it.
 
-    Listed products lead on to their other variants, which lead no further.
+    Listed products lead on to their other variants, which lead no further. ``workers`` is the
+    number of files in each feed, and a restart that names the same ``attempt`` skips the stages
+    that had finished. No record is ever loaded twice.
     """
     workspace = Workspace(spark, out_dir)
     with Stages(workspace.report("b_catalogue"), attempt) as stages:
@@ -131,7 +133,8 @@ def _b_categories(workspace: Workspace, data_dir: str) -> DataFrame:
 
 def _b_discovery(workspace: Workspace, data_dir: str) -> DataFrame:
     """A category is wanted in every run if a start list has it, and in one if its menus do."""
-    listed = workspace.queue(B_START_QUEUE).read().selectExpr("category_code category", "true listed")
+    start_urls = workspace.queue(B_START_QUEUE).read()
+    listed = start_urls.selectExpr("category_code AS category", "true AS listed")
     links = workspace.queue("b_categories:items").read()
     shown = links.select("run_ts", b_category_code("url").alias("category"), F.expr("true shown"))
     pages = _listing_pages(workspace, data_dir, B)

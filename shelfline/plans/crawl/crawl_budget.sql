@@ -23,7 +23,10 @@ ranges AS (
     SELECT marketplace, category, cap, n, n > cap AND lo < hi AS split
     FROM (SELECT DISTINCT marketplace, category, cap, lo, hi, n FROM descent)
     UNION ALL
-    SELECT marketplace, category, cap, count(*), false FROM known WHERE price > 10000000 GROUP BY ALL
+    SELECT marketplace, category, cap, count(*), false
+    FROM known
+    WHERE price > 10000000
+    GROUP BY ALL
 ),
 shown AS (
     SELECT *, if(split, 0, least(n, cap)) AS visible FROM ranges

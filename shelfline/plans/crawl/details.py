@@ -46,7 +46,8 @@ def t_product_job(
     """
     replies = read_for_parsing(spark, data_dir, "detail_replies")
     layouts = once_per_capture(t_products.product_layouts(replies), "pos")
-    return publish_feeds(Workspace(spark, out_dir), T, t_products.t_records(layouts), replies, files)
+    records = t_products.t_records(layouts)
+    return publish_feeds(Workspace(spark, out_dir), T, records, replies, files)
 
 
 def b_product_job(

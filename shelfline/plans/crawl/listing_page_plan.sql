@@ -28,7 +28,8 @@ doubled AS (
 widened AS (
     SELECT * FROM doubled
     QUALIFY step = 0
-        OR marketplace = 'B' AND lag(n) OVER (PARTITION BY marketplace, category ORDER BY step) > cap
+        OR marketplace = 'B'
+        AND lag(n) OVER (PARTITION BY marketplace, category ORDER BY step) > cap
 ),
 ranges AS (
     SELECT DISTINCT marketplace, category, cap, lo, hi, n FROM descent WHERE n <= cap OR lo = hi

@@ -14,7 +14,9 @@ class DanglingLinksError(ValueError):
     """Some links name entries that their pages do not have."""
 
 
-def page_state_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def page_state_entities(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store one row per entry in the state of each T page, and return that table.
 
     Successful captures without a readable state are quarantined with their bodies.

@@ -1,7 +1,6 @@
 """The work queues between the stages of a crawl: filling, decoding and sharing them out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.functions.site_urls import listing_url
 from shelfline.marketplaces import T
@@ -52,7 +51,7 @@ def slug_handover_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = QueueStore(workspace)
     store.start_from(messages.distinct_messages(read_table(spark, data_dir, "queue_messages")))
     items = messages.decode(store.read().where("queue_name = 't_categories:items'"))
-    slugs = items.where("category_slug IS NOT NULL").selectExpr("message_id", "category_slug payload")
+    slugs = items.selectExpr("message_id", "category_slug AS payload").dropna()
     unreadable = items.where("category_slug IS NULL").select("message_id", "payload", "form")
     counts = items.selectExpr(
         "count(category_slug) AS handed_over", "count_if(category_slug IS NULL) AS quarantined"

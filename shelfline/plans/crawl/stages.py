@@ -42,22 +42,26 @@ class Stages:
 
     def run(self, stage: str, action: Callable[[], DataFrame]) -> None:
         """Run a stage whose ``action`` stores its output and returns it."""
-        rows = self._finished.get(stage)
+        if stage in self._finished:
+            log.info("stage %s: finished earlier", stage)
+            self._entries.append((self._attempt, stage, self._finished[stage], None))
+            return
         try:
-            if rows is None:
-                rows = action().count()
+            rows = action().count()
         except Exception as error:
             self._entries.append((self._attempt, stage, None, f"{type(error).__name__}: {error}"))
             raise StageFailedError(stage) from error
         log.info("stage %s: %d rows", stage, rows)
         self._entries.append((self._attempt, stage, rows, None))
-        if self._attempt and stage not in self._finished:
+        if self._attempt:
+            # A killed process never leaves the context, so progress is saved as it is made.
             self._save()
 
     def _save(self) -> None:
         def as_struct(entry: tuple) -> Column:
             fields = zip(entry, _REPORT_TYPES.items(), strict=True)
-            return F.struct(*[F.lit(value).cast(kind).alias(name) for value, (name, kind) in fields])
+            columns = [F.lit(value).cast(kind).alias(name) for value, (name, kind) in fields]
+            return F.struct(*columns)
 
         if self._entries:
             entries = F.inline(F.array(*map(as_struct, self._entries)))

@@ -13,6 +13,7 @@ doubled AS (
 widened AS (
     SELECT * FROM doubled
     QUALIFY step = 0
-        OR marketplace = 'B' AND lag(n) OVER (PARTITION BY marketplace, category ORDER BY step) > cap
+        OR marketplace = 'B'
+        AND lag(n) OVER (PARTITION BY marketplace, category ORDER BY step) > cap
 )
 SELECT marketplace, category, step, lo, n, n > cap AS overflow FROM widened

@@ -25,10 +25,11 @@ def dedupe_stored_products(
     """
     workspace = Workspace(spark, out_dir)
     products = read_table(spark, data_dir, "products")
-    firsts = first_per_key(products.where("url IS NOT NULL"), ["url"], ["row_id"], copies=F.count("*"))
+    with_url, without_url = products.where("url IS NOT NULL"), products.where("url IS NULL")
+    firsts = first_per_key(with_url, ["url"], ["row_id"], copies=F.count("*"))
     table = workspace.table("compacted_products")
     table.replace(firsts.select("row_id", "run_ts", "copies", *PRODUCT_FIELDS))
-    kept_or_not = table.read().select("copies").union(products.where("url IS NULL").selectExpr("NULL"))
+    kept_or_not = table.read().select("copies").union(without_url.selectExpr("NULL AS copies"))
     workspace.report("compaction").replace(
         kept_or_not.selectExpr(
             "count(copies) AS kept",
@@ -66,7 +67,9 @@ def product_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read().selectExpr("run_ts", action, *PRODUCT_FIELDS)
 
 
-def price_history_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def price_history_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each url's prices as validity intervals, merging in the good feed lines; return them.
 
     Only the urls in the feeds are rewritten. A late feed splits or extends the interval that its

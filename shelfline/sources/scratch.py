@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.session import is_single_machine
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all nodes share")
         folder = tempfile.mkdtemp(prefix="shelfline-")
     if not in_use:

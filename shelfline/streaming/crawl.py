@@ -9,7 +9,13 @@ from shelfline.operators.t_products import RECORD_KEY
 from shelfline.schemas import PRODUCT_FIELDS
 from shelfline.sources.warehouse import Warehouse
 from shelfline.sources.workspace import Workspace
-from shelfline.streaming.runner import DEFAULT_BATCHES, drain, first_arrivals, read_stream, stream_for_parsing
+from shelfline.streaming.runner import (
+    DEFAULT_BATCHES,
+    drain,
+    first_arrivals,
+    read_stream,
+    stream_for_parsing,
+)
 
 
 def stream_discovery(
@@ -21,7 +27,8 @@ def stream_discovery(
     in the report ``discovery_failures``.
     """
     workspace = Workspace(spark, out_dir)
-    pages = listings.parse_listings(stream_for_parsing(workspace, data_dir, "listing_pages", batches))
+    captures = stream_for_parsing(workspace, data_dir, "listing_pages", batches)
+    pages = listings.parse_listings(captures)
     failed = F.expr("outcome = 'failed'")
 
     def finding(kind: str, urls: Column) -> Column:
@@ -38,10 +45,12 @@ def stream_discovery(
         .select("run_ts", "marketplace", "failure", "kind", F.explode("urls").alias("url"))
         .where("url IS NOT NULL")
     )
-    products, requests = workspace.queue("discovery:products"), workspace.queue("discovery:listings")
+    products = workspace.queue("discovery:products")
+    requests = workspace.queue("discovery:listings")
 
     def report_failures(batch: DataFrame, label: str) -> None:
-        failures = batch.where("kind = 'failure'").select("run_ts", "marketplace", "url", "failure.*")
+        failures = batch.where("kind = 'failure'")
+        failures = failures.select("run_ts", "marketplace", "url", "failure.*")
         workspace.report("discovery_failures").append(failures, label)
 
     drain(

@@ -88,7 +88,8 @@ def stream_request_filter(
     """
     workspace = Workspace(spark, out_dir)
     requests = identify_requests(read_stream(workspace, data_dir, "request_log", batches))
-    unseen = first_arrivals(requests.where("NOT exempt"), [*REQUEST_IDENTITY, "exempt"], "request_id")
+    filtered = requests.where("NOT exempt")
+    unseen = first_arrivals(filtered, [*REQUEST_IDENTITY, "exempt"], "request_id")
     queue = workspace.queue("scheduler:requests")
     passing = unseen.unionByName(requests.where("exempt"))
     drain(workspace, "request_filter", passing, queue.append, mode="update")

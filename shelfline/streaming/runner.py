@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.session import run_together, task_count
+from shelfline.session import SHUFFLE_PARTITIONS, run_together, task_count
 from shelfline.sources.files import FileSystem
 from shelfline.sources.store import Table
 from shelfline.sources.tables import read_table, spread_if_small, table_path
@@ -81,9 +81,11 @@ def start(
         finally:
             batch.unpersist()
 
-    is_mounted = FileSystem(workspace.spark, workspace.root).scheme == "file"
-    defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if is_mounted else {})
-    with _unless_set(workspace.spark, defaults):
+    spark = workspace.spark
+    defaults = {SHUFFLE_PARTITIONS: str(task_count(spark)), **_STATE_DEFAULTS}
+    if FileSystem(spark, workspace.root).scheme == "file":
+        defaults |= _MOUNTED_DISK_DEFAULTS
+    with _unless_set(spark, defaults):
         return (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{workspace.root}/checkpoints/{name}")

@@ -29,7 +29,8 @@ _ADDRESS = ("run_ts", "shop_domain", "product_key")
 def unpack_batch_replies(tables):
     for row in distinct(tables["detail_replies"], "T"):
         elements = as_list(row["body"]) if is_ok(row) else []
-        for pos, (request, element) in enumerate(zip_longest(as_list(row["request_body"]), elements)):
+        requests = as_list(row["request_body"])
+        for pos, (request, element) in enumerate(zip_longest(requests, elements)):
             layout = dig(element, "data", "pdpGetLayout")
             if pos >= len(elements):
                 outcome = "unanswered"
@@ -180,7 +181,10 @@ def b_variant_families(tables):
     for name in siblings:
         family = distances([name], siblings)
         yield dict(
-            option_id=name, family_id=min(family), family_size=len(family), captured=name in captured
+            option_id=name,
+            family_id=min(family),
+            family_size=len(family),
+            captured=name in captured,
         )
 
 

@@ -47,7 +47,7 @@ def _read_t(body):
     count, state = integer(texts[-1].replace(".", "")), pages.state_of(body)
     if count is None or state is None:
         return {}
-    searches = [entry for key, entry in state.items() if key.startswith("$ROOT_QUERY.searchProduct")]
+    searches = [state[key] for key in state if key.startswith("$ROOT_QUERY.searchProduct")]
     urls = [dig(state.get(dig(link, "id")), "url") for link in listed(searches, 0, "products")]
     return dict(outcome="counted", product_count=count, page_count=math.ceil(count / 60), urls=urls)
 
@@ -71,7 +71,8 @@ def listing_page_facts(tables):
         page["outcome"] = "empty" if row["status"] == 422 else "failed"
         if is_ok(row):
             page |= (_read_t if site == "T" else _read_b)(row["body"] or "")
-        page["over"] = (page["product_count"] or 0) > _CAP[site] and (site == "B" or page["page"] == 1)
+        is_checked = site == "B" or page["page"] == 1
+        page["over"] = is_checked and (page["product_count"] or 0) > _CAP[site]
         page["split"] = page["over"] and page["hi"] is not None and page["hi"] > page["lo"]
         yield page
 
@@ -79,7 +80,8 @@ def listing_page_facts(tables):
 def sightings(tables, marketplaces="TB", categories=None):
     """Every product on a page that is not split, earliest first."""
     for page in listing_page_facts(tables):
-        is_wanted = categories is None or pick(page, "marketplace", "run_ts", "category") in categories
+        category = pick(page, "marketplace", "run_ts", "category")
+        is_wanted = categories is None or category in categories
         if page["marketplace"] in marketplaces and is_wanted and not page["split"]:
             for pos, url in enumerate(page["urls"]):
                 if url is not None:

@@ -47,7 +47,7 @@ def feed_salvage_load(tables):
         record = load(row["line"])
         given = record if isinstance(record, dict) else {}
         values = {name: _converted(given.get(name), kind) for name, kind in PRODUCT_TYPES.items()}
-        bad = sorted(name for name in values if values[name] is None and given.get(name) is not None)
+        bad = sorted(n for n in values if values[n] is None and given.get(n) is not None)
         verdict = "malformed" if given is not record else "mistyped" if bad else "good"
         yield row | values | dict(run_ts=_run_of(row["file_path"]), verdict=verdict, bad_fields=bad)
 
@@ -86,7 +86,8 @@ def product_upsert_job(tables):
 def price_history_merge(tables):
     observed = firsts(_stored(tables) + _good_lines(tables), "url", "run_ts")
     for rows in grouped(sorted(observed, key=lambda row: row["run_ts"]), "url").values():
-        stretches = [list(same) for _, same in groupby(rows, lambda r: pick(r, "price", "strike_price"))]
+        by_prices = groupby(rows, lambda row: pick(row, "price", "strike_price"))
+        stretches = [list(same) for _, same in by_prices]
         for stretch, following in zip_longest(stretches, stretches[1:]):
             yield stretch[0] | {
                 "valid_from": stretch[0]["run_ts"],

@@ -102,20 +102,22 @@ class _Maker(random.Random):
         state["low"]["child"] += self.some_of([None, {}, {"id": 7}, "toys"], 2)
         state[self.choice(list(children))]["url"] = self.one_of(None, "https://t.example/p/top")
         state |= {"7": {"url": "seven"}, "version": self.one_of("1.2", 3, None, [1], {"a": 1.5})}
-        entries = self.shuffled(state.items()) + [("last", {"note": self.one_of(*"abcdefg", "}};")})]
+        note = "}};" if self.chance(1 / 8) else ""
+        entries = [*self.shuffled(state.items()), ("last", {"note": note})]
         return build.t_page(dict(entries), indent=self.one_of(None, 1))
 
     def _b_menu(self):
         def anchor():
             path = f"c4/name/{self.choice(_B_CATEGORIES)}"
             href = self.one_of("/", "", "./", "../", "../../../", "x/../", "//m.b.example/") + path
-            href = self.one_of(href, href, f"{href}?a=1&amp;b=/2", f"http://o.example/{path}", "?p=2")
+            absolute = f"http://o.example/{path}"
+            href = self.one_of(href, href, f"{href}?a=1&amp;b=/2", absolute, "?p=2")
             return self.one_of(
                 f'<a class="category__name-level-4" href="{href}">x</a>',
                 f"<a href='{href}'\n class='link category__name-level-4--new'>x</a>",
-                f'<a data-href="/no" title="a > href=b" class=category__name-level-4 href = "{href}">',
+                f'<a data-href=/no title="a > href=b" class=category__name-level-4 href ="{href}">',
                 f'<A CLASS="category__name-level-4" HREF="{href}">x</A>',
-                f'<a class="category__name-level-3" id="category__name-level-4" href="{href}">x</a>',
+                f'<a class="category__name-level-3" id="category__name-level-4" href="{href}">',
                 f'<abbr class="category__name-level-4" href="{href}">x</abbr>',
                 f'<!-- <a class="category__name-level-4" href="{href}">x</a> -->',
                 '<a class="category__name-level-4" data-href="/no">x</a>',
@@ -140,7 +142,8 @@ class _Maker(random.Random):
                 for category in categories:
                     for lo, hi in ((0, 10_000_000), (10_000_000, None)):
                         yield from self._crawl(run, site, category, lo, hi, self.randint(0, 3))
-                for lo, hi in ((99_000, 99_000), (0, 1), (-7, 2), (_HUGE, None), (_HUGE, 2**63 - 1)):
+                extremes = (99_000, 99_000), (0, 1), (-7, 2), (_HUGE, None), (_HUGE, 2**63 - 1)
+                for lo, hi in extremes:
                     yield from self._crawl(run, site, categories[0], lo, hi, 1)
                 plain = build.listing_url(site, categories[1])
                 for url in (
@@ -161,7 +164,8 @@ class _Maker(random.Random):
             if not self.chance(0.08):
                 url = build.listing_url(site, category, lo, hi, page)
                 status = {"status": 422} if site == "B" and count is None else {}
-                yield site, url, self._listing(site, shown, pages + self.randint(-1, 1)), run, status
+                body = self._listing(site, shown, pages + self.randint(-1, 1))
+                yield site, url, body, run, status
         if crowded and hi is None and lo < _HUGE:
             yield from self._crawl(run, site, category, 2 * lo, None, splits - 1)
         elif crowded and hi is not None and lo < hi:
@@ -175,7 +179,8 @@ class _Maker(random.Random):
         queries = ("", "", "?src=ad/1")
         urls = [f"https://t.example/{_SHOPS[n % 5]}/k{n}{self.choice(queries)}" for n in numbers]
         state = build.t_search_state(urls + self.some_of([None, "https://t.example/keyless"], 1))
-        state["$ROOT_QUERY.searchProduct({})"]["products"][:0] = self.some_of(build.links("gone"), 1)
+        search = state["$ROOT_QUERY.searchProduct({})"]
+        search["products"][:0] = self.some_of(build.links("gone"), 1)
         decoys = {f"{key}$ROOT_QUERY.searchProduct(2)": {"products": []} for key in ("ads.", "")}
         entries = [*list(decoys.items())[:1], *state.items(), *list(decoys.items())[1:]]
         text = self.one_of("many", "", "1,2") if self.chance(0.03) else count
@@ -189,8 +194,9 @@ class _Maker(random.Random):
                 family = [f"P{n}-{k:02}" for k in self.shuffled(range(self.one_of(1, 2, 3, 12)))]
                 for k, own in enumerate(family):
                     brand = {"name": self.one_of("no brand", "No Brand", "Acme")}
+                    nearest = family[max(k - 1, 0) : k + 2]
                     body = json.dumps(
-                        self.eroded(build.b_summary(own, family[max(k - 1, 0) : k + 2], brand=brand))
+                        self.eroded(build.b_summary(own, nearest, brand=brand))
                     ).replace("250.0", self.one_of("250.0", "12345678.50", "1e3", "7"))
                     url = build.b_url(own, False) if k else build.b_url(f"P{n}")
                     flag = self.one_of(False, False, None) if k else True
@@ -240,7 +246,7 @@ class _Maker(random.Random):
                 line = json.dumps(record | mistake, ensure_ascii=self.chance(0.5))
                 line = line.replace('"250.0"', self.one_of("250.00", "-0", "1E+3", "12345678.5"))
                 if number % 4 == 2 and self.chance(0.3):
-                    line = self.one_of(self.damaged(line), f"[{line}]", "12", "null", "{'url': 'a'}")
+                    line = self.one_of(self.damaged(line), f"[{line}]", "12", "null", "{'url': 1}")
                 lines.append(line)
             yield from build.file_lines(path, *self.shuffled(lines + lines[-2:] + ["{}"]))
 
@@ -268,7 +274,7 @@ class _Maker(random.Random):
                 "worker": "vm-0",
                 "queued_at": build.RUNS[0],
                 "http_method": self.one_of("GET", "GET", "POST"),
-                "url": "https://t.example/p" + self.one_of("", f"?{query}") + self.one_of("", "#x?b"),
+                "url": "https://t.example/" + self.one_of("", f"?{query}", f"?{query}#x", "#x?b"),
                 "body": self.one_of(None, "", "", "{}"),
                 "dont_filter": self.one_of(None, False, False, True),
             }
@@ -296,7 +302,7 @@ class _Maker(random.Random):
             "category_breadcrumb": self.one_of("cups", "cups", "Cups", "pots"),
             "price": self.one_of(100, 100, 100, 90, 110, 1000, 1001, 10, 9, 0, -5, 2**61),
             "strike_price": self.one_of(None, None, 0, 100, 120, 5000),
-            "weight": self.one_of("250.0", "2 KILOGRAM", " 1.5  kilogram ", " GRAM", "3 ", "0", "1."),
+            "weight": self.one_of("250.0", "2 KILOGRAM", " 1.5  kg ", " GRAM", "3 ", "0", "1."),
             "brand": self.one_of("Acme", " ACME ", "Bolt", "Ölé", "Zed", "No Brand", "", None),
             "stock": self.one_of(0, 0, -1, 1, 5),
             "shop_name": self.one_of("Old name", "New name"),
@@ -325,5 +331,5 @@ class _Maker(random.Random):
         offers = [(*where, price) for where, listed in prices.items() for price in listed]
         for offer_id, (site, category, price) in enumerate(offers):
             shop = self.one_of(None, "", "big", f"shop-{int(self.paretovariate(0.6))}")
-            fields = {"marketplace": site, "category": category, "shop_domain": shop, "price": price}
+            fields = dict(marketplace=site, category=category, shop_domain=shop, price=price)
             yield {"offer_id": offer_id, **fields}

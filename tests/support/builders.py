@@ -176,4 +176,4 @@ def file_lines(path, *lines):
 def message(message_id, queue_name, payload):
     pushed_at = RUNS[0] + timedelta(microseconds=message_id)
     text = json.dumps(payload) if isinstance(payload, dict) else payload
-    return {"message_id": message_id, "queue_name": queue_name, "pushed_at": pushed_at, "payload": text}
+    return dict(message_id=message_id, queue_name=queue_name, pushed_at=pushed_at, payload=text)

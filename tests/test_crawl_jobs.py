@@ -28,7 +28,7 @@ def t_menu_capture(capture_id, roots, children, **fields):
 
 
 def test_t_menus_are_walked_depth_first_and_their_faults_reported(spark, make_tables, workspace):
-    tree = {"top": ["mid", "gone", "b", "bare"], "mid": ["b", "a"], "a": None, "b": None, "bare": []}
+    tree = dict(top=["mid", "gone", "b", "bare"], mid=["b", "a"], a=None, b=None, bare=[])
     pages = [
         t_menu_capture(1, ["top", "gone", "a"], tree),
         t_menu_capture(2, ["a", "loop"], {"a": None, "loop": ["loop", "loop"]}),
@@ -99,7 +99,8 @@ def test_only_products_that_no_earlier_run_saw_are_queued(spark, make_tables, wo
 
     pages = [page(0, "old?ad=1"), page(1, "old", "new")]
     for so_far in (pages[:1], pages, pages):
-        seen = discovery.new_product_urls(spark, make_tables(listing_pages=so_far).dir, workspace.root)
+        data = make_tables(listing_pages=so_far).dir
+        seen = discovery.new_product_urls(spark, data, workspace.root)
     assert column_of(seen, "runs_seen") == [1, 2]
     queued = [
         {"run_ts": build.RUNS[0], "url": "https://t.example/shop/old?ad=1"},
@@ -111,7 +112,8 @@ def test_only_products_that_no_earlier_run_saw_are_queued(spark, make_tables, wo
 def test_a_resumed_crawl_owes_less_each_time(spark, make_tables, workspace):
     def page(number, status=200):
         url = build.listing_url("B", "A-1", page=number)
-        return build.capture(status + number, "B", url, build.b_listing(50, [f"P{number}"], 2), status)
+        body = build.b_listing(50, [f"P{number}"], pages=2)
+        return build.capture(status + number, "B", url, body, status)
 
     menu = [build.capture(1, "B", "https://b.example/", build.b_menu("/c4/a/A-1"))]
     stopped = make_tables(category_pages=menu, listing_pages=[page(1), page(2, 500)])
@@ -124,7 +126,8 @@ def test_a_resumed_crawl_owes_less_each_time(spark, make_tables, workspace):
         listing_pages=[page(1), page(2, 500), page(2)],
         detail_replies=[build.capture(1, "B", build.b_url("P1"), None, 422)],
     )
-    assert column_of(discovery.listing_resume_job(spark, resumed.dir, workspace.root), "hi") == [None]
+    owed = discovery.listing_resume_job(spark, resumed.dir, workspace.root)
+    assert column_of(owed, "hi") == [None]
     counts = workspace.report("listing_resume").read().drop("run_ts")
     assert rows_of(counts) == [{"wanted": 3, "done": 2, "pending": 1}]
     pending = details.detail_resume_job(spark, resumed.dir, workspace.root)
@@ -169,7 +172,8 @@ def test_start_lists_replace_the_queue_or_add_to_it(spark, make_tables, tmp_path
     queues.start_url_queue_job(spark, data, out_dir)
     queue = queues.start_url_queue_job(spark, data, out_dir, add=True, csv_path=str(more))
     rows = sorted(rows_of(queue), key=lambda row: row["pos"])
-    assert [(r["pos"], r["category_code"]) for r in rows] == list(enumerate(["2", "1", '"9,8"', "3"]))
+    assert [row["pos"] for row in rows] == [0, 1, 2, 3]
+    assert [row["category_code"] for row in rows] == ["2", "1", '"9,8"', "3"]
     assert rows[-1]["file_path"].endswith("/more list.csv")
 
 
@@ -192,10 +196,11 @@ def product_addresses(tables):
     for row in distinct(tables["queue_messages"], key="message_id"):
         text = (row["payload"] or "").strip(" \t\r\n")
         url = dig(load(text), "url") if text.startswith("{") else text
-        pieces = f"{url}/".replace("https://t.example/", "").split("/") if isinstance(url, str) else []
-        address = pieces and (pieces[0], pieces[1].split("?")[0])
+        path = url.replace("https://t.example/", "") if isinstance(url, str) else ""
+        shop, key, *_ = f"{path}/".split("/")
+        address = shop, key.split("?")[0]
         if row["queue_name"] in ("t_discovery:items", "t_products:start_urls"):
-            yield row | {"address": address if address and all(address) else None}
+            yield row | {"address": address if all(address) else None}
 
 
 @pytest.mark.parametrize(("size", "drop_short"), [(3, False), (7, True)])

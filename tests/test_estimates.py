@@ -15,7 +15,8 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
     assert sorted(pick(row, "marketplace", "run_ts") for row in rows) == sorted(runs)
     for row in rows:
         site, run_ts = pick(row, "marketplace", "run_ts")
-        to_date = [p for key, run in runs.items() if key[0] == site and key[1] <= run_ts for p in run]
+        so_far = [key for key in runs if key[0] == site and key[1] <= run_ts]
+        to_date = [product for key in so_far for product in runs[key]]
         assert row["row_count"] == len(runs[site, run_ts])
         for suffix, products in (("", runs[site, run_ts]), ("_to_date", to_date)):
             for name, field in (("urls", "url"), ("shops", "shop_domain")):
@@ -28,7 +29,8 @@ def test_only_newly_loaded_rows_are_summarized(spark, make_tables, out_dir):
     new = [build.product(3, "a", run=1), build.product(4, "late")]
     estimates.approx_catalogue_counts(spark, make_tables(products=old).dir, out_dir)
     for products in (new, old + new):
-        counts = estimates.approx_catalogue_counts(spark, make_tables(products=products).dir, out_dir)
+        data = make_tables(products=products).dir
+        counts = estimates.approx_catalogue_counts(spark, data, out_dir)
         rows = rows_of(counts.orderBy("run_ts"))
         assert [pick(row, "row_count", "urls", "urls_to_date", "shops") for row in rows] == [
             (3, 3, 3, 0),
@@ -37,7 +39,8 @@ def test_only_newly_loaded_rows_are_summarized(spark, make_tables, out_dir):
 
 
 def test_price_cuts_are_within_one_percent_of_their_rank(spark, tables):
-    cuts = grouped(rows_of(estimates.approx_price_cuts(spark, tables.dir)), "marketplace", "category")
+    result = estimates.approx_price_cuts(spark, tables.dir)
+    cuts = grouped(rows_of(result), "marketplace", "category")
     priced = [o for o in tables["offers"] if o["category"] is not None and (o["price"] or 0) >= 0]
     large = set()
     for (site, category), offers in grouped(priced, "marketplace", "category").items():
@@ -73,7 +76,8 @@ def test_heavy_shops_are_all_found_and_light_ones_never(spark, tables):
 
 def test_heavy_shops_are_found_among_more_shops_than_a_summary_holds(spark):
     shop = "CASE WHEN id < 1000 THEN 'early' WHEN id % 251 = 0 THEN 'light' ELSE string(id) END"
-    offers = spark.range(200_000, numPartitions=3).selectExpr("'T' marketplace", f"{shop} shop_domain")
+    ids = spark.range(200_000, numPartitions=3)
+    offers = ids.selectExpr("'T' AS marketplace", f"{shop} AS shop_domain")
     found = sketches.heavy_shops(offers)
     assert column_of(found, "shop_domain") == ["early"]
     assert abs(found.first().offer_estimate - 1000) <= 200
@@ -91,7 +95,7 @@ def test_no_known_url_is_missed_and_few_unknown_ones_pass(spark, tables):
 
 
 def test_the_bloom_filter_takes_two_bytes_per_key(spark):
-    keys = spark.range(100_000).selectExpr("'https://t.example/' || id AS url", "id < 50000 AS known")
+    keys = spark.range(100_000).selectExpr("'https://t.example/' || id url", "id < 50000 known")
     bloom = sketches.bloom_filter(keys.where("known"), "url")
     assert bloom.count() * 64 < 2.5 * 50_000
     passed = sketches.probe_bloom_filter(keys, "url", bloom).where("maybe_seen")

@@ -64,7 +64,8 @@ def main(spark, monkeypatch):
 
 def test_a_result_can_be_saved(spark, awkward, out_dir, main):
     assert main(["widen_open_ranges", awkward.dir, "--save", out_dir]) == 0
-    assert spark.read.parquet(out_dir).count() == JOBS["widen_open_ranges"](spark, awkward.dir).count()
+    result = JOBS["widen_open_ranges"](spark, awkward.dir)
+    assert spark.read.parquet(out_dir).count() == result.count()
 
 
 def test_a_failure_ends_in_one_line_of_json_and_status_1(tmp_path, capsys, main):

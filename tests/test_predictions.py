@@ -26,7 +26,8 @@ def reported_accuracy(workspace, name):
 
 def test_top_categories_of_newcomers(spark, sample, workspace):
     result = predictions.learn_top_category(spark, sample.dir, workspace.root)
-    labelled = [row for row in first_rows(sample)[1] if row["name"] is not None and row["categories"]]
+    _, newcomers = first_rows(sample)
+    labelled = [row for row in newcomers if row["name"] is not None and row["categories"]]
     expected = [row | {"actual": row["categories"][0]} for row in labelled]
     assert_same_rows(result.select("url", "marketplace", "actual"), expected)
     rows = rows_of(result)
@@ -86,7 +87,8 @@ def test_fair_prices_beat_the_median(spark, sample, workspace):
     error = median(abs(math.log(row["predicted_price"] / row["price"])) for row in rows_of(result))
     assert error <= 0.5 * baseline
     report = workspace.report("fair_price").read().first()
-    assert (report.median_error, report.baseline_error) == pytest.approx((error, baseline), abs=0.05)
+    assert report.median_error == pytest.approx(error, abs=0.05)
+    assert report.baseline_error == pytest.approx(baseline, abs=0.05)
 
 
 @pytest.mark.parametrize(("known_price", "predicted"), [(500, pytest.approx(500)), (0, None)])
@@ -96,17 +98,21 @@ def test_a_newcomers_own_price_teaches_nothing(spark, make_tables, known_price,
     assert column_of(result, "predicted_price") == [predicted]
 
 
-def test_stockout_risk_ranks_the_held_out_run_without_seeing_it(spark, sample, make_tables, workspace):
+def test_stockout_risk_ranks_the_held_out_run_without_seeing_it(
+    spark, sample, make_tables, workspace
+):
     result = predictions.learn_stockout_risk(spark, sample.dir, workspace.root)
     products = sorted(sample["products"], key=lambda row: row["row_id"])
     *_, scored, latest = sorted({row["run_ts"] for row in products})
     seen = [r for r in firsts(products, "url", "run_ts") if None not in pick(r, "url", "stock")]
     outcomes = {row["url"]: row["stock"] <= 0 for row in seen if row["run_ts"] == latest}
     in_stock = [row for row in seen if row["run_ts"] == scored and row["stock"] > 0]
-    assert_same_rows(result.drop("risk"), [r | {"sold_out": outcomes.get(r["url"])} for r in in_stock])
+    expected = [row | {"sold_out": outcomes.get(row["url"])} for row in in_stock]
+    assert_same_rows(result.drop("risk"), expected)
 
     rows = rows_of(result)
-    gone, left = ([r["risk"] for r in rows if r["sold_out"] is outcome] for outcome in (True, False))
+    gone = [row["risk"] for row in rows if row["sold_out"]]
+    left = [row["risk"] for row in rows if row["sold_out"] is False]
     ranked_right = mean((a > b) + (a == b) / 2 for a in gone for b in left)
     assert ranked_right >= 0.8 and all(0 <= row["risk"] <= 1 for row in rows)
     report = workspace.report("stockout_risk").read().first()
@@ -121,7 +127,8 @@ def test_stockout_risk_ranks_the_held_out_run_without_seeing_it(spark, sample, m
 @pytest.mark.parametrize(("runs", "scores"), [(2, 0), (3, 1)])
 def test_stockout_risk_needs_three_runs(spark, make_tables, runs, scores):
     products = [build.product(run, "u", run, stock=5) for run in range(runs)]
-    risks = column_of(predictions.learn_stockout_risk(spark, make_tables(products=products).dir), "risk")
+    result = predictions.learn_stockout_risk(spark, make_tables(products=products).dir)
+    risks = column_of(result, "risk")
     assert len(risks) == scores and all(0 < risk < 0.5 for risk in risks)
 
 
@@ -129,7 +136,7 @@ def test_stockout_risk_needs_three_runs(spark, make_tables, runs, scores):
     ("job", "predicted"),
     [
         (predictions.learn_top_category, "marketplace = 'X' OR confidence BETWEEN 0 AND 1"),
-        (predictions.learn_missing_brand, "predicted IN ('acme', 'bolt', 'ölé', 'zed', 'no brand')"),
+        (predictions.learn_missing_brand, "predicted RLIKE '^(acme|bolt|ölé|zed|no brand)$'"),
         (predictions.learn_fair_price, "predicted_price > 0 AND predicted_price < 1e300"),
         (predictions.learn_stockout_risk, "risk BETWEEN 0 AND 1"),
     ],

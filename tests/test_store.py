@@ -38,7 +38,8 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, workspace):
     table = workspace.table("numbers")
     table.append(numbers(spark, 1))
     with pytest.raises(Exception, match="lost"):
-        table.replace(numbers(spark, 4).selectExpr("if(id < 3, id, raise_error('lost')) id"), "next")
+        failing = numbers(spark, 4).selectExpr("if(id < 3, id, raise_error('lost')) AS id")
+        table.replace(failing, "next")
     assert column_of(table.read(), "id") == [0]
     table.replace(numbers(spark, 2, 4), "next")
     assert column_of(table.read(), "id") == [2, 3]

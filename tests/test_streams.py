@@ -56,7 +56,8 @@ def test_a_stream_that_dies_after_writing_a_batch_loses_and_repeats_nothing(
 
     def deliver(part):
         for table in inputs:
-            write_file(data / f"{table}.parquet" / f"{part}.parquet", table, awkward[table][part::3])
+            rows = awkward[table][part::3]
+            write_file(data / f"{table}.parquet" / f"{part}.parquet", table, rows)
 
     written = []
 
@@ -72,7 +73,8 @@ def test_a_stream_that_dies_after_writing_a_batch_loses_and_repeats_nothing(
         job(spark, str(data), out_dir)
     deliver(2)
     expected = brute_force(awkward) if brute_force else awkward.sql(sql_of(job)).to_pylist()
-    assert assert_same_rows(job(spark, str(data), out_dir).drop("message_id", "request_id"), expected)
+    result = job(spark, str(data), out_dir)
+    assert assert_same_rows(result.drop("message_id", "request_id"), expected)
     assert not spark.streams.active
 
 
@@ -104,9 +106,10 @@ def test_intake_hands_on_each_message_once(spark, awkward, workspace):
 def test_streams_keep_what_they_could_not_use(spark, make_tables, workspace):
     url = build.listing_url("B", "A-1")
     # Made-up bodies that are cut short.
-    captures = [build.capture(n, "B", url, '{"da', status) for n, status in enumerate((200, 422, 500))]
+    statuses = enumerate((200, 422, 500))
+    captures = [build.capture(n, "B", url, '{"da', status) for n, status in statuses] * 2
     lines = build.file_lines(build.feed_path(0), {"url": "a"}, '{"ur')
-    data = make_tables(listing_pages=captures * 2, detail_replies=captures * 2, feed_lines=lines).dir
+    data = make_tables(listing_pages=captures, detail_replies=captures, feed_lines=lines).dir
     for job in (crawl.stream_discovery, crawl.stream_products, warehouse.stream_feed_upsert):
         job(spark, data, workspace.root, batches=2)
     assert column_of(workspace.report("discovery_failures").read(), "capture_id") == [0, 2]
@@ -123,5 +126,6 @@ def test_a_late_capture_joins_two_spells_at_exactly_the_idle_limit(spark, make_t
 def test_a_late_row_can_take_a_price_drop_back(spark, make_tables):
     rows = [(5, 0, 100), (6, 1, 80), (4, 1, 100)]
     products = [build.product(row_id, "u", run, price=price) for row_id, run, price in rows]
-    assert warehouse.stream_price_drops(spark, make_tables(products=products).dir, batches=2).isEmpty()
+    data = make_tables(products=products).dir
+    assert warehouse.stream_price_drops(spark, data, batches=2).isEmpty()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

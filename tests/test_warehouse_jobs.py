@@ -50,7 +50,9 @@ def test_salvage_keeps_what_is_readable_and_quarantines_the_rest(spark, make_tab
     assert verdicts == ["good", "malformed", "mistyped"]
 
 
-def test_both_marketplaces_load_once_and_set_aside_records_without_url(spark, make_tables, workspace):
+def test_both_marketplaces_load_once_and_set_aside_records_without_url(
+    spark, make_tables, workspace
+):
     replies = [
         build.capture(1, "T", "u", [build.t_element("shop", "cup")] * 2),
         build.capture(2, "B", "u", build.b_summary("P1", url="old")),
@@ -106,7 +108,7 @@ def test_compaction_reports_what_it_dropped(spark, make_tables, workspace):
 def test_an_upsert_that_stops_between_runs_is_finished_by_a_restart(
     spark, make_tables, workspace, monkeypatch
 ):
-    lines = build.file_lines(build.feed_path(2), {"url": "old", "price": 2}, {"url": "b", "price": 3})
+    lines = build.file_lines(build.feed_path(2), dict(url="old", price=2), dict(url="b", price=3))
     tables = make_tables(products=STORED, feed_lines=FLAWED + lines)
     upsert = MergeTable.upsert
 
