@@ -74,9 +74,8 @@ def price_intervals(candidates: DataFrame) -> DataFrame:
 
 
 def repaired_intervals(history: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The :func:`price_intervals` of just those urls that the new ``candidates`` speak of."""
-    touched = history.join(candidates.select("url").distinct(), "url", "left_semi")
-    known = touched.select("url", "price", "strike_price", F.inline("members"))
+    """The :func:`price_intervals` of a ``history`` once new ``candidates`` are merged into it."""
+    known = history.select("url", "price", "strike_price", F.inline("members"))
     return price_intervals(known.unionByName(candidates))
 
 

@@ -45,8 +45,9 @@ def halve_to_fit(
     if hi < lo or levels > _MOST_LEVELS:
         raise ValueError(f"the range is empty or wider than {_MOST_LEVELS} bits: [{lo}, {hi}]")
     top = min(max(levels - 4, 1), _TOP_LEVELS)
-    starts = F.expr(f"array({', '.join(f'{start}L' for start in _piece_starts(lo, hi, top))})")
-    # Halving moves a start only a little above where equal pieces would put it.
+    starts = _piece_starts(lo, hi, top)
+    # Halving puts a start less than one piece above where equal pieces would have it, as long as
+    # a piece is some values wide. So division finds a value's piece, or the one after it.
     guess = F.expr(f"int((value - {lo}L) * {2**top} div {hi - lo + 1}L)")
     placed = (
         rows.where(F.col(value).between(lo, hi))
@@ -220,12 +221,12 @@ def _total(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def _piece_starts(lo: int, hi: int, levels: int) -> list[int]:
+def _piece_starts(lo: int, hi: int, levels: int) -> Column:
     """Where each piece of ``[lo, hi]`` starts after so many halvings, and then ``hi + 1``."""
     starts = [lo, hi + 1]
     for _ in range(levels):
         starts = sorted(starts + [(start + end + 1) // 2 for start, end in pairwise(starts)])
-    return starts
+    return F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
 
 
 def _seen_from_above(

@@ -58,7 +58,7 @@ def product_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         lines = _good_lines(workspace, data_dir).withColumn("was_stored", F.lit(False))
         return list(merging.run_by_run(lines, "file_path", "line_no"))
 
-    runs, _ = run_together(spark, runs_in_feeds, lambda: table.upsert(stored, "initial"))
+    runs, _ = run_together(spark, runs_in_feeds, lambda: table.start_from(stored))
     for label, lines in runs:
         table.upsert(merging.newest_per_url(lines), label)
     action = """CASE WHEN NOT was_stored THEN 'inserted'
@@ -81,10 +81,10 @@ def price_history_merge(
     initial = merging.price_intervals(stored.selectExpr(*prices, *_NO_FEED_LINE))
     history = workspace.keyed_table("price_history", initial.schema, ["url"])
     lines, _ = run_together(
-        spark, lambda: _good_lines(workspace, data_dir), lambda: history.upsert(initial, "initial")
+        spark, lambda: _good_lines(workspace, data_dir), lambda: history.start_from(initial)
     )
     arriving = lines.select(*prices, "file_path", "line_no")
-    history.upsert(merging.repaired_intervals(history.read(), arriving))
+    history.upsert(merging.repaired_intervals(history.read_keys(arriving), arriving))
     observed = F.expr("bigint(size(members))")
     return history.read().withColumn("observations", observed).drop("members")
 

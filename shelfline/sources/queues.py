@@ -1,36 +1,51 @@
 """A store of raw messages in named queues, one of which can be replaced without the others."""
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.sources.files import FileSystem
+from shelfline.sources.store import Table
 from shelfline.sources.workspace import Workspace
 
 _SCHEMA = "queue_name string, message_id bigint, payload string"
-_INITIAL = "initial"
 
 
 class QueueStore:
-    """Messages by queue. A replacement is appended, and hides the messages that it supersedes."""
+    """Messages by queue. A replaced queue gets a table of its own, which hides its old messages."""
 
     def __init__(self, workspace: Workspace):
-        self._table = workspace.table("queue_store", _SCHEMA)
+        self._spark = workspace.spark
+        self._folder = f"{workspace.root}/queues/store"
+        self._initial = Table(self._spark, f"{self._folder}/initial", _SCHEMA)
 
     def start_from(self, messages: DataFrame) -> None:
         """Fill a new store. Doing so again changes nothing."""
-        self._table.append(messages, _INITIAL)
+        if not self._initial.exists():
+            self._initial.replace(messages)
 
     def replace(self, queue_name: str, messages: DataFrame) -> None:
         """Empty every queue whose name starts with ``queue_name``, and put messages in that one."""
-        # The label records which queue was replaced, even if there are no messages to show it.
-        label = f"{len(self._table.commits())}-{queue_name.encode().hex()}"
-        self._table.append(messages.withColumn("queue_name", F.lit(queue_name)), label)
+        messages = messages.withColumn("queue_name", F.lit(queue_name))
+        for other in self._replaced_queues():
+            if other != queue_name and other.startswith(queue_name):
+                self._replacement(other).replace(messages.limit(0))
+        self._replacement(queue_name).replace(messages)
 
     def read(self) -> DataFrame:
         """The ``queue_name``, ``message_id`` and ``payload`` of every message."""
-        messages = self._table.read_commits([])
-        for commit in self._table.commits():
-            if commit.label != _INITIAL:
-                replaced = bytes.fromhex(commit.label.partition("-")[2]).decode()
-                messages = messages.where(~F.col("queue_name").startswith(replaced))
-            messages = messages.unionByName(self._table.read_commits([commit]))
+        messages, replaced = self._initial.read(), self._replaced_queues()
+        for name in replaced:
+            messages = messages.where(~F.col("queue_name").startswith(name))
+        for name in replaced:
+            messages = messages.unionByName(self._replacement(name).read())
         return messages
+
+    def _replacement(self, queue_name: str) -> Table:
+        return Table(self._spark, f"{self._folder}/replaced/{quote(queue_name, safe='')}", _SCHEMA)
+
+    def _replaced_queues(self) -> list[str]:
+        folders = FileSystem(self._spark, self._folder).glob(f"{self._folder}/replaced/*")
+        names = [unquote(folder.rpartition("/")[2]) for folder in folders]
+        return [name for name in names if self._replacement(name).exists()]

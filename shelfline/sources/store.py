@@ -76,10 +76,6 @@ class Table:
         """Whether anything was ever written, if only an empty set of rows."""
         return bool(self.commits())
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
-
     def read(self) -> DataFrame:
         """The rows of the table as it is now. Later writes do not change the result."""
         return self.read_commits(self.live_commits())
@@ -141,6 +137,11 @@ class MergeTable:
         self._combine = combine
         self._max_pending = max_pending
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Fill a new table with rows that are already combined. Doing so again changes nothing."""
+        if not self.table.exists():
+            self.upsert(rows)
+
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Merge in rows that are already combined among themselves."""
         if len(self.table.live_commits()) > self._max_pending:
