@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.session import task_count
 from shelfline.sources.scratch import materialize
-from shelfline.tuning import BROADCAST_BYTES, ROWS_PER_SALT, TILE_ROWS
+from shelfline.tuning import BROADCAST_BYTES, ROWS_PER_KEY, TILE_ROWS
 
 # This bounds the broadcast list of salted keys. Any other key joins unsalted, and holds less than
 # one ten-thousandth of the rows.
@@ -43,14 +43,14 @@ class Lookup:
         spark = rows.sparkSession
         if self._bytes <= BROADCAST_BYTES.of(spark):
             return rows.join(F.broadcast(self.table), self._keys, how)
-        rows_per_salt = ROWS_PER_SALT.of(spark)
-        if self._heaviest <= rows_per_salt:
+        rows_per_key = ROWS_PER_KEY.of(spark)
+        if self._heaviest <= rows_per_key:
             return rows.join(self.table, self._keys, how)
-        return self._salted_join(rows, how, rows_per_salt)
+        return self._salted_join(rows, how, rows_per_key)
 
-    def _salted_join(self, rows: DataFrame, how: str, rows_per_salt: int) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, how: str, rows_per_key: int) -> DataFrame:
         keys = self._keys
-        shares = F.ceil(F.sum(self._load) / rows_per_salt)
+        shares = F.ceil(F.sum(self._load) / rows_per_key)
         enough_for_all_tasks = F.lit(_SALTS_PER_TASK * task_count(rows.sparkSession))
         heavy = F.broadcast(
             self.table.groupBy(*keys)

@@ -15,7 +15,7 @@ from shelfline.functions.json_text import parse_object
 from shelfline.functions.site_urls import b_detail_url, listing_parameters, listing_url
 from shelfline.functions.status import is_empty, is_ok
 from shelfline.functions.text import remove, to_integer
-from shelfline.marketplaces import MAX_PRICE, T, is_known_marketplace, site_setting
+from shelfline.marketplaces import MAX_PRICE, B, T, is_known_marketplace, site_setting
 from shelfline.operators.dedupe import first_per_key, once_per_capture
 from shelfline.operators.issues import CAPTURE_COLUMNS, Issue, failed_request, list_issues
 from shelfline.operators.page_state import (
@@ -32,28 +32,40 @@ REQUEST_COLUMNS = ["run_ts", "marketplace", "category", "lo", "hi", "page"]
 _T_COUNT_SECTION = r'<section class="css-1dq1dix">(?s:.*?)</section>'
 _T_COUNT_TEXT = r"(?s)<strong(?:\s[^>]*)?>(.*?)(?:</strong>|\z)"
 _T_SEARCH_KEY = "$ROOT_QUERY.searchProduct"
-_B_SEARCH_REPLY = """struct<data: struct<
-    paging: struct<total_item: bigint, total_page: bigint>,
-    products: array<struct<formattedId: string, itemSku: string>>
->>"""
+_B_PAGING = "paging: struct<total_item: bigint, total_page: bigint>"
+_B_PRODUCTS = "products: array<struct<formattedId: string, itemSku: string>>"
 
 
-def parse_listings(listing_pages: DataFrame) -> DataFrame:
-    """One row per T or B row of ``listing_pages``, read in one pass; also works on a stream.
+def page_facts(listing_pages: DataFrame) -> DataFrame:
+    """One row per T or B capture, with what its url and its count say.
 
     * ``category``, ``lo``, ``hi`` (null if open) and ``page`` come from the url.
     * ``outcome`` is ``counted``, ``empty`` or ``failed``.
-    * ``product_count``, ``page_count``, ``product_urls`` (null where an element names no product)
-      and ``dangling_links`` are null unless the page is counted.
+    * ``product_count`` and ``page_count`` are null unless the page is counted.
     * ``over_cap``, ``is_split``, ``is_widened`` and ``has_next`` say how the crawl goes on.
     """
-    pages = compute_once(listing_pages.where(is_known_marketplace()), **_parsed_columns())
-    return pages.select(*CAPTURE_COLUMNS, "captured_at", *_derived_columns())
+    return once_per_capture(_read_pages(listing_pages, with_products=False).select(*_facts()))
+
 
+def parse_listings(listing_pages: DataFrame) -> DataFrame:
+    """Like :func:`page_facts`, with repeats left in and products added; also works on a stream.
 
-def page_facts(listings: DataFrame) -> DataFrame:
-    """:func:`parse_listings` rows without their products, once per capture."""
-    return once_per_capture(listings.drop("product_urls", "dangling_links"))
+    ``product_urls`` is null unless the page is counted, and has a null for each element that names
+    no product. ``dangling_links`` counts those that name an entry which the page lacks.
+    """
+    state, keys, is_counted = F.col("state"), F.col("keys"), F.isnotnull("product_count")
+    search = first_entry(state, lambda key: key.startswith(_T_SEARCH_KEY))
+    pages = compute_once(
+        _read_pages(listing_pages, with_products=True),
+        keys=F.when(is_counted, linked_keys(search, "products")),
+    )
+    on_t = F.transform(keys, lambda key: state[key]["url"])
+    on_b = F.transform("reply.products", lambda p: b_detail_url(p["formattedId"], p["itemSku"]))
+    return pages.select(
+        *_facts(),
+        F.when(is_counted, F.coalesce(on_t, on_b)).alias("product_urls"),
+        count_dangling(state, keys).alias("dangling_links"),
+    )
 
 
 def listed_products() -> Column:
@@ -81,7 +93,7 @@ def discovered_urls(listings: DataFrame) -> DataFrame:
 
 @cache
 def requests_to_follow() -> Column:
-    """What a :func:`parse_listings` row asks for next: structs of kind, lo, hi, page and url.
+    """What a :func:`page_facts` row asks for next: structs of kind, lo, hi, page and url.
 
     A split page asks for its ``lower`` and ``upper`` half. Any other asks for its ``next`` page
     while there is one. On B, an open range above the cap also asks to ``widen``: to start again
@@ -135,91 +147,57 @@ def listing_issues(listings: DataFrame) -> DataFrame:
     )
 
 
+def _read_pages(listing_pages: DataFrame, with_products: bool) -> DataFrame:
+    """Add the url's parameters, T's ``count_texts`` and ``state``, B's ``reply``, and the count."""
+    pages = compute_once(listing_pages.where(is_known_marketplace()), **_parsers(with_products))
+    count_text = remove(F.expr("try_element_at(count_texts, -1)"), ".")
+    on_t = F.when(F.isnotnull("state"), to_integer(count_text))
+    return compute_once(pages, product_count=F.coalesce(on_t, "reply.paging.total_item"))
+
+
 @cache
-def _parsed_columns() -> dict[str, Column]:
-    body = F.col("body")
-    content = F.when(T.owns_row(), _read_t_page(body)).otherwise(_read_b_page(body))
-    return {"content": F.when(is_ok(), content), **listing_parameters()}
+def _parsers(with_products: bool) -> dict[str, Column]:
+    t_entry = entry_type("products") if with_products else entry_type()
+    b_fields = f"{_B_PAGING}, {_B_PRODUCTS}" if with_products else _B_PAGING
+    t_body, b_body = (F.when(site.owns_row() & is_ok(), F.col("body")) for site in (T, B))
+
+    def count_texts(section: Column) -> Column:
+        return F.when(section != "", F.regexp_extract_all(section, F.lit(_T_COUNT_TEXT)))
+
+    return {
+        **listing_parameters(),
+        "count_texts": let(F.regexp_extract(t_body, _T_COUNT_SECTION, 0), count_texts),
+        "state": page_state(t_body, t_entry),
+        "reply": parse_object(b_body, f"struct<data: struct<{b_fields}>>")["data"],
+    }
 
 
 @cache
-def _derived_columns() -> tuple[Column | str, ...]:
-    count = F.col("content.result.product_count")
+def _facts() -> tuple[Column | str, ...]:
+    count = F.col("product_count")
     outcome = (
         F.when(count.isNotNull(), "counted")
-        .when(is_empty() | F.col("content.nothing_found"), "empty")
+        .when(is_empty() | F.expr("array_size(count_texts) = 0"), "empty")
         .otherwise("failed")
     )
+    page_count = F.when(T.owns_row(), F.ceil(count / T.page_size)).when(
+        count.isNotNull(), F.col("reply.paging.total_page")
+    )
     is_checked = site_setting("checks_cap_on_every_page") | F.expr("page = 1")
     over_cap = F.coalesce(is_checked & (count > site_setting("cap")), F.lit(False))
     is_split = over_cap & F.expr("hi IS NOT NULL AND hi > lo")
     return (
+        *CAPTURE_COLUMNS,
+        "captured_at",
         "category",
         "lo",
         "hi",
         "page",
         outcome.alias("outcome"),
-        "content.result.*",
+        "product_count",
+        page_count.alias("page_count"),
         over_cap.alias("over_cap"),
         is_split.alias("is_split"),
         (over_cap & F.isnull("hi") & site_setting("widens_open_range")).alias("is_widened"),
-        (~is_split & F.expr("(page < content.result.page_count) IS TRUE")).alias("has_next"),
+        F.coalesce(~is_split & (F.col("page") < page_count), F.lit(False)).alias("has_next"),
     )
-
-
-def _content(
-    nothing_found: Column, count: Column, page_count: Column, urls: Column, dangling: Column
-) -> Column:
-    result = F.struct(
-        count.alias("product_count"),
-        page_count.alias("page_count"),
-        urls.alias("product_urls"),
-        dangling.alias("dangling_links"),
-    )
-    return F.struct(
-        nothing_found.alias("nothing_found"), F.when(count.isNotNull(), result).alias("result")
-    )
-
-
-def _read_t_page(body: Column) -> Column:
-    def count_and_state(texts: Column) -> Column:
-        count = to_integer(remove(F.try_element_at(texts, F.lit(-1)), "."))
-        return F.struct(
-            (F.array_size(texts) == 0).alias("nothing_found"),
-            count.alias("count"),
-            F.when(count.isNotNull(), page_state(body, entry_type("products"))).alias("state"),
-        )
-
-    def content(page: Column) -> Column:
-        state = page["state"]
-        count = F.when(state.isNotNull(), page["count"])
-        search = first_entry(state, lambda key: key.startswith(_T_SEARCH_KEY))
-        return let(
-            linked_keys(search, "products"),
-            lambda keys: _content(
-                page["nothing_found"],
-                count,
-                F.ceil(count / T.page_size),
-                F.transform(keys, lambda key: state[key]["url"]),
-                count_dangling(state, keys),
-            ),
-        )
-
-    def count_texts(section: Column) -> Column:
-        return F.when(section != "", F.regexp_extract_all(section, F.lit(_T_COUNT_TEXT)))
-
-    texts = let(F.regexp_extract(body, _T_COUNT_SECTION, 0), count_texts)
-    return let(let(texts, count_and_state), content)
-
-
-def _read_b_page(body: Column) -> Column:
-    def content(data: Column) -> Column:
-        return _content(
-            F.lit(False),
-            data["paging"]["total_item"],
-            data["paging"]["total_page"],
-            F.transform(data["products"], lambda p: b_detail_url(p["formattedId"], p["itemSku"])),
-            F.lit(0),
-        )
-
-    return let(parse_object(body, _B_SEARCH_REPLY)["data"], content)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.sources.scratch import materialize
+from shelfline.tuning import ROWS_PER_KEY
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,8 +36,16 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
 def running_total(rows: DataFrame, by: Sequence[str], order: str, weight: str) -> DataFrame:
     """Add ``running_total``, the group's ``weight`` up to and with each row, and ``group_size``.
 
-    The ``by`` columns must not be null, and ``order`` must tell a group's rows apart.
+    The ``by`` columns must not be null, and ``order`` must tell a group's rows apart. If every
+    group turns out to be small, the groups are their own slices.
     """
+    rows, group = materialize(rows), Window.partitionBy(*by)
+    is_hot = F.col("count") > ROWS_PER_KEY.of(rows.sparkSession)
+    if rows.groupBy(*by).count().where(is_hot).isEmpty():
+        total = F.sum(weight)
+        return rows.withColumns(
+            {"running_total": total.over(group.orderBy(order)), "group_size": total.over(group)}
+        )
     sliced = materialize(
         rows.repartitionByRange(*by, order).withColumn("_slice", F.spark_partition_id())
     )

@@ -13,6 +13,7 @@ from shelfline.operators.ordering import number_rows
 
 # The name of T's product query, and the variables that every such query carries.
 T_OPERATION = "PDPGetLayoutQuery"
+T_QUERY = f"query {T_OPERATION}"
 T_DEFAULT_VARIABLES = {
     "layoutID": "",
     "apiVersion": 1,
@@ -42,7 +43,7 @@ def pack_requests(
     products: DataFrame,
     batch_size: int = T.details_per_request,
     drop_short_batch: bool = False,
-    query: str = f"query {T_OPERATION}",
+    query: str = T_QUERY,
     variables: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Pack each queue's products, in ``message_id`` order, into request bodies.

@@ -85,11 +85,12 @@ def t_request_batch_job(
     out_dir: str | None = None,
     batch_size: int = T.details_per_request,
     drop_short_batch: bool = False,
+    query: str = requests.T_QUERY,
 ) -> DataFrame:
     """Pack queued T product urls into detail requests, ``batch_size`` to a body, in queue order.
 
-    Returns the queue ``t_products:requests``. Messages that name no shop and product key are
-    quarantined.
+    Returns the queue ``t_products:requests``. Each request carries the GraphQL text ``query``.
+    Messages that name no shop and product key are quarantined.
     """
     workspace = Workspace(spark, out_dir)
     queued = read_table(spark, data_dir, "queue_messages")
@@ -109,7 +110,7 @@ def t_request_batch_job(
     run_together(
         spark,
         lambda: queue.replace(
-            requests.pack_requests(addressed.where("usable"), batch_size, drop_short_batch)
+            requests.pack_requests(addressed.where("usable"), batch_size, drop_short_batch, query)
         ),
         lambda: workspace.quarantine("product_messages").replace(unusable),
     )

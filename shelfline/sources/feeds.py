@@ -80,7 +80,7 @@ def land_feed_lines(feed_lines: DataFrame, folder: str) -> DataFrame:
     Each source file becomes a folder of parts, so that a huge one is still written in parallel.
     """
     # To JSON, CR is the same white space as LF, but it does not end a line of the file.
-    one_line = F.translate("line", "\n", "\r")
+    one_line = F.replace("line", F.lit("\n"), F.lit("\r"))
     landing = feed_lines.select(to_folder_name("file_path").alias("file"), one_line.alias("value"))
     landing.write.partitionBy("file").text(folder, lineSep="\n")
     reader = feed_lines.sparkSession.read.schema("value string, file string")

@@ -40,9 +40,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of bytes and of files at or under a path."""
+        summary = self._fs.getContentSummary(self._path(path))
+        return summary.getLength(), summary.getFileCount()
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match."""

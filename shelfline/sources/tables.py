@@ -41,7 +41,8 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if FileSystem(spark, path).size(path) >= cores * _SMALL_BYTES_PER_CORE:
+    size, _ = FileSystem(spark, path).usage(path)
+    if size >= cores * _SMALL_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, "capture_id" if "capture_id" in rows.columns else "line_no")
 

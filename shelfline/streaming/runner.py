@@ -17,6 +17,7 @@ from shelfline.sources.workspace import Workspace
 from shelfline.tuning import BATCH_BYTES_PER_TASK
 
 DEFAULT_BATCHES = 3
+_FEWEST_ROWS_PER_CORE = 1_000
 
 # A sink takes a batch and a label that is the same whenever that batch is replayed.
 Sink = Callable[[DataFrame, str], None]
@@ -43,8 +44,8 @@ def read_stream(
     """An input table, or some of its ``columns``, as a stream.
 
     What it holds now comes in about ``batches`` batches, or in more if those would be too large for
-    the cluster. A folder is streamed in place. A single file cannot be streamed, so it is first cut
-    into files in the workspace, once.
+    the cluster. A folder is streamed in place, and may gain files between starts. A single file
+    cannot be streamed, so it is first cut into files in the workspace, and must not change after.
     """
     if batches < 1:
         raise ValueError(f"there must be at least one batch: {batches}")
@@ -52,13 +53,12 @@ def read_stream(
     table = read_table(spark, data_dir, name).select(*columns or "*")
     if not FileSystem(spark, path).is_folder(path):
         inbox = f"{workspace.root}/inbox/{'-'.join([name, *columns])}"
-        pieces = Table(spark, inbox, rows_per_file=math.ceil(table.count() / batches))
-        pieces.replace(table, "pieces")
-        path = pieces.commits()[0].folder
+        path = _cut_into_files(table, inbox, batches)
+    size, files = FileSystem(spark, path).usage(path)
     largest_batch = BATCH_BYTES_PER_TASK.of(spark) * task_count(spark)
-    batch_bytes = min(FileSystem(spark, path).size(path) // batches + 1, largest_batch)
+    files_per_batch = max(files // max(batches, math.ceil(size / largest_batch)), 1)
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path).select(table.columns)
 
 
 def stream_for_parsing(workspace: Workspace, data_dir: str, name: str, batches: int) -> DataFrame:
@@ -118,6 +118,19 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *ids: str) -> DataFra
     )
 
 
+def _cut_into_files(table: DataFrame, folder: str, batches: int) -> str:
+    """Store a table with a file per batch or, if it has the rows for that, per batch and core."""
+    spark, rows = table.sparkSession, table.count()
+    batch_rows = math.ceil(rows / batches)
+    core_rows = math.ceil(batch_rows / spark.sparkContext.defaultParallelism)
+    rows_per_file = core_rows if core_rows >= _FEWEST_ROWS_PER_CORE else batch_rows
+    pieces, label = Table(spark, folder, rows_per_file=rows_per_file), f"{rows}-rows"
+    if any(commit.label != label for commit in pieces.commits()):
+        raise ValueError("the file has changed since it was first streamed; use a folder of files")
+    pieces.replace(table, label)
+    return pieces.commits()[0].folder
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back at once."""

@@ -17,8 +17,8 @@ class Setting(NamedTuple):
 
 # The largest lookup table that is broadcast, measured as JSON.
 BROADCAST_BYTES = Setting("spark.shelfline.join.broadcastBytes", 32 << 20)
-# A join key with more rows than this is salted, into shares of this size.
-ROWS_PER_SALT = Setting("spark.shelfline.join.rowsPerSalt", 200_000)
+# A key with more rows than this is hot: it is salted in a join, and sliced for a running total.
+ROWS_PER_KEY = Setting("spark.shelfline.skew.rowsPerKey", 200_000)
 # The side of one tile of a many-to-many join.
 TILE_ROWS = Setting("spark.shelfline.join.tileRows", 500)
 # Names are compared one by one only through words that at most so many of them have.

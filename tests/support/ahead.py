@@ -13,7 +13,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.shelfline.join.broadcastBytes": "-1",
-    "spark.shelfline.join.rowsPerSalt": "5",
+    "spark.shelfline.skew.rowsPerKey": "5",
     "spark.shelfline.join.tileRows": "3",
     "spark.shelfline.similarity.rareWordNames": "12",
 }

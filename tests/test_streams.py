@@ -129,3 +129,10 @@ def test_a_late_row_can_take_a_price_drop_back(spark, make_tables):
     data = make_tables(products=products).dir
     assert warehouse.stream_price_drops(spark, data, batches=2).isEmpty()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_single_file_that_has_grown_is_refused_rather_than_ignored(make_tables, workspace):
+    products = [build.product(1, "a"), build.product(2, "b")]
+    runner.read_stream(workspace, make_tables(products=products[:1]).dir, "products", 1)
+    with pytest.raises(ValueError, match="changed"):
+        runner.read_stream(workspace, make_tables(products=products).dir, "products", 1)

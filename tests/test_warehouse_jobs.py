@@ -112,7 +112,7 @@ def test_an_upsert_that_stops_between_runs_is_finished_by_a_restart(
     tables = make_tables(products=STORED, feed_lines=FLAWED + lines)
     upsert = MergeTable.upsert
 
-    def stop_after_first_run(table, rows, label):
+    def stop_after_first_run(table, rows, label=""):
         if len(table.table.commits()) == 2:
             raise OSError("stopped")
         upsert(table, rows, label)
