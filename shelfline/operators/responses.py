@@ -6,11 +6,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.status import THROTTLED, is_error, status_outcome
+from shelfline.functions.status import THROTTLED, is_empty, is_error, is_ok, status_outcome
 from shelfline.operators.joins import Lookup
 from shelfline.sources.scratch import materialize
 
 _CRAWL = ["stage", "run_ts", "marketplace"]
+_MINUTE_COUNTS = ["responses", "ok", "empty", "errors", "throttled"]
 
 
 def outcome_counts(captures: DataFrame) -> DataFrame:
@@ -37,6 +38,23 @@ def error_responses(captures: DataFrame) -> DataFrame:
     return errors.select(*_CRAWL, "capture_id", "captured_at", "worker", "url", "status").distinct()
 
 
+def minute_counts(captures: DataFrame) -> DataFrame:
+    """Distinct captures counted by outcome, per marketplace and minute of ``captured_at``."""
+    tests = (F.lit(True), is_ok(), is_empty(), is_error(), F.col("status").eqNullSafe(THROTTLED))
+    ones = [test.cast("int").alias(name) for name, test in zip(_MINUTE_COUNTS, tests, strict=True)]
+    minute = F.window("captured_at", "1 minute")["start"].alias("window_start")
+    return merge_minutes(captures.select("marketplace", minute, *ones))
+
+
+def merge_minutes(minutes: DataFrame) -> DataFrame:
+    """Add up the :func:`minute_counts` of different sets of captures."""
+    return (
+        minutes.groupBy("marketplace", "window_start")
+        .agg(*[F.sum(name).alias(name) for name in _MINUTE_COUNTS])
+        .withColumn("error_share", F.expr("errors / responses"))
+    )
+
+
 def worker_outcomes(captures: DataFrame) -> DataFrame:
     """Each worker's responses and errors in a stage and run, beside those of the other workers."""
     heads = captures.select(*_CRAWL, "worker", "capture_id", "captured_at", "status").distinct()

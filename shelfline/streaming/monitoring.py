@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.status import THROTTLED, is_empty, is_error, is_ok
+from shelfline.functions.status import is_ok
 from shelfline.marketplaces import B
-from shelfline.operators import activity, listings
+from shelfline.operators import activity, listings, responses
 from shelfline.sources.store import MergeTable
 from shelfline.sources.workspace import Workspace
-from shelfline.streaming.runner import DEFAULT_BATCHES, drain, read_stream, stream_for_parsing
+from shelfline.streaming.runner import (
+    DEFAULT_BATCHES,
+    drain,
+    first_arrivals,
+    read_stream,
+    stream_for_parsing,
+)
 
 
 def stream_error_windows(
@@ -19,20 +25,16 @@ def stream_error_windows(
     A reply counts in the minute in which it was captured, however late it arrives.
     """
     workspace = Workspace(spark, out_dir)
-    minutes = (
-        _distinct_captures(workspace, data_dir, batches)
-        .groupBy("marketplace", F.window("captured_at", "1 minute")["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(is_ok()).alias("ok"),
-            F.count_if(is_empty()).alias("empty"),
-            F.count_if(is_error()).alias("errors"),
-            F.count_if(F.col("status") == THROTTLED).alias("throttled"),
-        )
-        .withColumn("error_share", F.expr("errors / responses"))
+    captures = _new_captures(workspace, data_dir, batches)
+    stored = workspace.table("error_windows", responses.minute_counts(captures).schema)
+    table = MergeTable(stored, responses.merge_minutes)
+    drain(
+        workspace,
+        "error_windows",
+        captures,
+        lambda batch, label: table.upsert(responses.minute_counts(batch), label),
+        mode="update",
     )
-    table = workspace.keyed_table("error_windows", minutes.schema, ["marketplace", "window_start"])
-    drain(workspace, "error_windows", minutes, table.upsert, mode="update")
     return table.read()
 
 
@@ -52,8 +54,9 @@ def stream_worker_spells(
     drain(
         workspace,
         "worker_spells",
-        _distinct_captures(workspace, data_dir, batches),
+        _new_captures(workspace, data_dir, batches),
         lambda batch, label: days.upsert(activity.daily_spells(batch), label),
+        mode="update",
     )
     spells = workspace.table("worker_spells")
     spells.replace(activity.merge_across_days(days.read()))
@@ -89,7 +92,7 @@ def stream_fetch_lag(
     return table.read()
 
 
-def _distinct_captures(workspace: Workspace, data_dir: str, batches: int) -> DataFrame:
+def _new_captures(workspace: Workspace, data_dir: str, batches: int) -> DataFrame:
     columns = ["capture_id", "marketplace", "worker", "captured_at", "status"]
     replies = read_stream(workspace, data_dir, "detail_replies", batches, columns)
-    return replies.dropDuplicates(["capture_id"])
+    return first_arrivals(replies, columns)

@@ -21,7 +21,7 @@ def stream_queue_intake(
     """
     workspace = Workspace(spark, out_dir)
     deliveries = read_stream(workspace, data_dir, "queue_messages", batches)
-    messages = decode(deliveries.dropDuplicates(["message_id"])).drop("url", "category_slug")
+    messages = decode(first_arrivals(deliveries, deliveries.columns)).drop("url", "category_slug")
     work = workspace.table("work", messages.drop("payload").schema)
     unusable = workspace.quarantine("messages", messages.drop("work_value").schema)
 
@@ -40,6 +40,7 @@ def stream_queue_intake(
             messages,
             lambda batch, label: work.append(batch.where("work_value IS NOT NULL"), label),
             lambda batch, label: unusable.append(batch.where("work_value IS NULL"), label),
+            mode="update",
         ),
         start(
             workspace,
