@@ -1,6 +1,7 @@
 """Reading tables as streams, and writing each batch exactly once."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -36,6 +37,8 @@ _MOUNTED_DISK_DEFAULTS = {
         "FileSystemBasedCheckpointFileManager"
     ),
 }
+# Starting a query changes the session's settings for a moment, so queries start one at a time.
+_STARTING = threading.Lock()
 
 
 def read_stream(
@@ -85,7 +88,7 @@ def start(
     defaults = {SHUFFLE_PARTITIONS: str(task_count(spark)), **_STATE_DEFAULTS}
     if FileSystem(spark, workspace.root).scheme == "file":
         defaults |= _MOUNTED_DISK_DEFAULTS
-    with _unless_set(spark, defaults):
+    with _STARTING, _unless_set(spark, defaults):
         return (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{workspace.root}/checkpoints/{name}")

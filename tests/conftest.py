@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         # Compiling a query takes longer than running it on a few rows. test_results.py compiles.
         "spark.sql.codegen.wholeStage": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

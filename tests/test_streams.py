@@ -63,7 +63,7 @@ def test_a_stream_that_dies_after_writing_a_batch_loses_and_repeats_nothing(
 
     def die_after_second_batch(_, *writes):
         written.append([write() for write in writes])
-        if len(written) == 2:
+        if len(written) >= 2:
             raise OSError("stopped")
 
     deliver(0)
