@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from shelfline.session import task_count
 from shelfline.sources.scratch import materialize
@@ -21,18 +22,22 @@ class Lookup:
     It is broadcast only if its measured size allows. Otherwise the join shuffles, and the keys
     that ``load`` shows to be heavy are salted over several tasks. ``load`` says how many rows of
     the larger side a lookup row will meet; lookups are mostly aggregates of that side and know.
-    The table is checkpointed first, unless it is read from something ``stored`` already.
+    The table is measured while it is checkpointed, or by a scan if it is ``stored`` already.
     """
 
     def __init__(
         self, table: DataFrame, keys: Sequence[str], load: str | None = None, stored: bool = False
     ):
-        self.table = table if stored else materialize(table)
         self._keys = list(keys)
         self._load = F.lit(1) if load is None else load
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        size, heaviest = self.table.agg(F.sum(row_bytes), F.max(self._load)).first()
-        self._bytes, self._heaviest = size or 0, heaviest or 0
+        measures = F.sum(_row_bytes(table)).alias("bytes"), F.max(self._load).alias("heaviest")
+        if stored:
+            self.table, measured = table, table.agg(*measures).first()
+        else:
+            observation = Observation()
+            self.table = materialize(table.observe(observation, *measures))
+            measured = observation.get
+        self._bytes, self._heaviest = measured["bytes"] or 0, measured["heaviest"] or 0
 
     @property
     def is_empty(self) -> bool:
@@ -97,3 +102,14 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         left, right, keys = tiled(left, "_x", "_y"), tiled(right, "_y", "_x"), [*keys, "_x", "_y"]
     left, right = (side.repartition(task_count(spark), *keys) for side in (left, right))
     return left.join(right.hint("merge"), keys).drop("_x", "_y")
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """A row's size in memory: a word per column, plus its texts. Nested values count as JSON."""
+    sizes = [f"{8 * (len(table.columns) + 1)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"ifnull(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"octet_length(to_json(array(`{field.name}`)))")
+    return F.expr(" + ".join(sizes))

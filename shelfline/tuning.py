@@ -15,7 +15,7 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The largest lookup table that is broadcast, measured as JSON.
+# The largest lookup table that is broadcast, by the measured size of its rows.
 BROADCAST_BYTES = Setting("spark.shelfline.join.broadcastBytes", 32 << 20)
 # A key with more rows than this is hot: it is salted in a join, and sliced for a running total.
 ROWS_PER_KEY = Setting("spark.shelfline.skew.rowsPerKey", 200_000)
