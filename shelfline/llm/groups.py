@@ -1,6 +1,7 @@
 """Comparing rows that share a key inside tasks, when one key may hold much of the data."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from shelfline.session import task_count
 
 GroupWork = Callable[[pa.RecordBatch, np.ndarray], Iterable[Mapping[str, np.ndarray]]]
 
+_BUCKET_BYTES = 2 << 20
+
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: GroupWork, fields: str) -> DataFrame:
     """Call ``work(batch, bounds)`` on many whole groups at a time; it yields arrays by field name.
@@ -33,6 +36,39 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: GroupWork, fields: st
     return dealt.sortWithinPartitions(*keys).mapInArrow(map_partition, schema)
 
 
+def map_record_groups(
+    rows: DataFrame,
+    expand: Callable[[pa.RecordBatch], np.ndarray],
+    record: np.dtype,
+    count: int,
+    work: Callable[[np.ndarray, np.ndarray], Mapping[str, np.ndarray]],
+    fields: str,
+) -> DataFrame:
+    """:func:`map_groups` for about ``count`` small records, which ``expand`` makes of the rows.
+
+    They are grouped by their hashed field ``key``. Records travel packed, in one block per bucket
+    of keys, because Spark would spend far more on each as a row than the work on it takes.
+    """
+    schema = StructType.fromDDL(fields)
+    arrow_schema = to_arrow_schema(schema)
+    tasks = task_count(rows.sparkSession)
+    buckets = tasks * (count * record.itemsize // (tasks * _BUCKET_BYTES) + 1)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in map(expand, batches):
+            records, bounds = _sorted_groups(records, records["key"] % buckets)
+            blocks = [records[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
+            own = (records["key"][bounds[:-1]] % buckets).astype(np.int32)
+            yield pa.record_batch({"bucket": own, "block": pa.array(blocks, pa.binary())})
+
+    def unpack(bucket: pa.Table) -> pa.Table:
+        records = np.frombuffer(b"".join(bucket["block"].to_pylist()), record)
+        return pa.Table.from_pydict(work(*_sorted_groups(records, records["key"])), arrow_schema)
+
+    blocks = rows.mapInArrow(pack, "bucket int, block binary")
+    return blocks.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(unpack, schema)
+
+
 def in_tiles(rows: DataFrame, key: str, identity: Sequence[str], share: Column) -> DataFrame:
     """Add ``tile``, so that each probe meets each member of its key in exactly one tile.
 
@@ -79,6 +115,12 @@ def connect(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
             roots[:] = higher
 
 
+def _sorted_groups(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = keys.argsort()
+    starts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] - 1))
+    return records.take(order), np.append(starts, len(keys))
+
+
 def _whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -13,28 +13,20 @@ A line needs only one earlier match, so each first tries just its closest candid
 a family of near copies in linear work. Lines still in doubt then meet all their candidates.
 """
 
-import string
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.frames import TEXT_KEY, text_key, unwrap, wrap
-from shelfline.llm.groups import arrays_of, in_tiles, map_groups
+from shelfline.llm.groups import in_tiles, map_groups, map_record_groups
 from shelfline.llm.rarity import by_rarity, count_levels, occurs_once
-from shelfline.llm.words import (
-    WORD_PATTERN,
-    Ragged,
-    batches_of,
-    bounds_of,
-    ranges,
-    text_chunks,
-    word_hashes,
-)
+from shelfline.llm.words import Ragged, batches_of, bounds_of, mix, ranges, text_chunks, word_hashes
 from shelfline.operators.joins import Lookup
 from shelfline.sources.scratch import stage_table
 from shelfline.tuning import Setting
@@ -49,8 +41,18 @@ _SUMMARY = ["bag", "size", "bits_0", "bits_1", "first_place", "prefix"]
 _LINE_FIELDS = "id long, checksum int, line_no int"
 _SUMMARY_FIELDS = "bag long, size int, bits_0 long, bits_1 long, first_place int, prefix array<int>"
 _PAIR_FIELDS = f"{_LINE_FIELDS}, earlier_id long, earlier_checksum int, earlier_line_no int"
-_PAIRS_AT_ONCE = 1 << 18
+# A line under one word of its prefix. `rest` counts the line's words from that one on.
+_POSTING = np.dtype(
+    [(name, "i8") for name in ("id", "bits_0", "bits_1")]
+    + [(name, "i4") for name in ("key", "checksum", "line_no", "size", "rest")]
+)
+Postings = np.ndarray | dict[str, np.ndarray]
+
+_PAIRS_AT_ONCE = 1 << 16
 _GAUGES_PER_TILE = 32
+_WORD_SLOTS = 1 << 22
+# A line with no more candidates under a word than these tries all of them at once.
+_FEW_CANDIDATES = 4
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -134,15 +136,14 @@ def _with_earlier_match(lines: DataFrame, texts: DataFrame, least: Fraction) ->
     matched, in_doubt = [], []
     contenders, crowding = lines, float("inf")
     while True:
-        crowded = _crowded_words(contenders)
-        closest = stage_table(_closest_candidates(contenders, crowded, least))
-        matched.append(_verified(closest, texts, least))
-        in_doubt.append(closest.where("has_more").select(*_LINE))
-        if crowded.is_empty:
+        halvings = lines.sparkSession.sparkContext.broadcast(_halvings(contenders))
+        likely = stage_table(_likely_candidates(contenders, halvings, least))
+        matched.append(_verified(likely, texts, least))
+        in_doubt.append(likely.where("has_more").select(*_LINE))
+        if not halvings.value.any():
             break
-        sliced = crowded.join(_postings(contenders), "left_semi").select(*_LINE).distinct()
-        unmatched = sliced.join(matched[-1], _LINE, "left_anti")
-        contenders = stage_table(Lookup(unmatched, _LINE).join(contenders))
+        sliced = _sliced(contenders, halvings)
+        contenders = stage_table(sliced.join(matched[-1], _LINE, "left_anti"))
         in_doubt.append(contenders.select(*_LINE))
         before, crowding = crowding, contenders.count()
         if crowding <= LINES_PER_TILE.of(lines.sparkSession) or crowding > before / 2:
@@ -156,72 +157,111 @@ def _with_earlier_match(lines: DataFrame, texts: DataFrame, least: Fraction) ->
     return settled.union(_verified(candidates, texts, least))
 
 
-def _postings(lines: DataFrame) -> DataFrame:
-    """One row per line and word of its prefix. ``rest`` counts the line's words from there on."""
-    exploded = lines.select("*", F.posexplode("prefix").alias("place", "word"))
-    rest = "size - first_place - place AS rest"
-    return exploded.selectExpr("word", *_LINE, "size", rest, "bits_0", "bits_1")
+def _halvings(lines: DataFrame) -> np.ndarray:
+    """How often to halve a word's list so that a slice fits a tile, in a table of fixed size.
 
-
-def _crowded_words(lines: DataFrame) -> Lookup:
-    """The words in more prefixes than fit a tile. The estimate spreads work and decides nothing."""
+    The lists' lengths are estimated. That only spreads the work, and decides no match.
+    """
     tile = LINES_PER_TILE.of(lines.sparkSession)
     stride = max(tile // _GAUGES_PER_TILE, 1)
-    gauges = _postings(lines.where(F.pmod("bag", F.lit(stride)) == 0))
-    loads = gauges.groupBy("word").agg((F.count("*") * stride).alias("load"))
-    crowded = loads.where(loads.load > tile).withColumn("slices", F.ceil(loads.load / tile))
-    return Lookup(crowded, ["word"], "load")
+    crowded = (
+        lines.where(F.pmod("bag", F.lit(stride)) == 0)
+        .select(F.explode("prefix").alias("word"))
+        .groupBy("word")
+        .agg((F.count("*") * stride / tile).alias("tiles"))
+        .where("tiles > 1")
+        .groupBy(F.pmod("word", F.lit(_WORD_SLOTS)))
+        .agg(F.ceil(F.log2(F.max("tiles"))))
+        .toArrow()
+    )
+    halvings = np.zeros(_WORD_SLOTS, np.uint8)
+    halvings[crowded[0].to_numpy()] = crowded[1].to_numpy()
+    return halvings
+
+
+def _sliced(lines: DataFrame, halvings: Broadcast) -> DataFrame:
+    """The lines that have met only a slice of one of their words' lists."""
+
+    def is_sliced(prefixes: pa.Array) -> pa.Array:
+        words = _ragged(prefixes)
+        return pa.array(words.where(halvings.value[words.values % _WORD_SLOTS]).sizes > 0)
+
+    return lines.where(F.arrow_udf(is_sliced, "boolean")("prefix"))
+
 
+def _likely_candidates(lines: DataFrame, halvings: Broadcast, least: Fraction) -> DataFrame:
+    """Each line's few earlier candidates under each word, or the closest if it ``has_more``."""
 
-def _closest_candidates(lines: DataFrame, crowded: Lookup, least: Fraction) -> DataFrame:
-    """For each line, its closest earlier candidate in its slice of each of its words' lists."""
+    def expand(batch: pa.RecordBatch) -> np.ndarray:
+        words = _ragged(batch["prefix"])
+        owners, postings = words.owners(), np.empty(len(words.values), _POSTING)
+        for name in (*_LINE, "size", "bits_0", "bits_1"):
+            postings[name] = batch[name].to_numpy()[owners]
+        skipped = batch["first_place"].to_numpy()[owners] + words.places()
+        postings["rest"] = postings["size"] - skipped
+        slices = np.uint64(1) << halvings.value[words.values % _WORD_SLOTS]
+        own_slice = mix(batch["bag"].to_numpy().view(np.uint64))[owners] & slices - 1
+        postings["key"] = words.values ^ mix(own_slice).astype(np.int32)
+        return postings
 
-    def closest(postings: pa.RecordBatch, bounds: np.ndarray) -> Iterator[dict]:
-        best = np.full(len(postings), np.iinfo(np.int64).max)
-        seen = np.zeros(len(postings), np.int64)
+    def choose(postings: np.ndarray, bounds: np.ndarray) -> dict:
+        seen, closest = np.zeros(len(postings), np.int64), np.full(len(postings), 1 << 62)
+        few = [np.zeros((2, 0), np.int64)]
         for later, earlier, distance in _filtered_pairs(postings, bounds, least):
-            np.minimum.at(best, later, distance << 32 | earlier)
             np.add.at(seen, later, 1)
-        later = np.flatnonzero(seen)
-        yield {**_pair(postings, later, best[later] & 0xFFFFFFFF), "has_more": seen[later] > 1}
-
-    postings = _postings(lines)
-    own_slice = F.pmod(F.xxhash64(*_LINE), F.coalesce("slices", F.lit(1))).alias("slice")
-    sliced = crowded.join(postings, "left").select(*postings.columns, own_slice)
-    pairs = map_groups(sliced, ["word", "slice"], closest, f"{_PAIR_FIELDS}, has_more boolean")
+            np.minimum.at(closest, later, distance << 32 | earlier)
+            few.append(np.stack([later, earlier])[:, seen[later] <= _FEW_CANDIDATES])
+        has_more, few = seen > _FEW_CANDIDATES, np.hstack(few)
+        best = np.flatnonzero(has_more), closest[has_more] & 0xFFFFFFFF
+        later, earlier = np.hstack([few[:, ~has_more[few[0]]], best])
+        return {**_pair(postings, later, earlier), "has_more": has_more[later]}
+
+    count = lines.agg(F.sum(F.col("size") * float(1 - least) + 1)).first()[0] or 0
+    fields = f"{_PAIR_FIELDS}, has_more boolean"
+    pairs = map_record_groups(lines, expand, _POSTING, int(count), choose, fields)
     return pairs.groupBy(*_LINE, *_EARLIER).agg(F.max("has_more").alias("has_more"))
 
 
 def _all_candidates(probes: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
     """Every earlier line that passes the filters with one of the ``probes``."""
-    asking = _postings(probes).selectExpr("*", "true AS is_probe", "false AS is_member")
-    asked = Lookup(asking.select("word").distinct(), ["word"]).join(_postings(lines), "left_semi")
-    postings = asking.unionByName(asked.selectExpr("*", "false AS is_probe", "true AS is_member"))
-    share = F.lit(1 / LINES_PER_TILE.of(lines.sparkSession))
-    tiles = in_tiles(stage_table(postings), "word", _LINE, share)
-    probe = partial(_probe_tiles, least=least)
-    return map_groups(tiles, ["word", "tile"], probe, _PAIR_FIELDS).distinct()
-
 
-def _probe_tiles(postings: pa.RecordBatch, bounds: np.ndarray, least: Fraction) -> Iterator[dict]:
-    is_probe, is_member = arrays_of(postings, "is_probe", "is_member")
-    for later, earlier, _ in _filtered_pairs(postings, bounds, least):
-        asked = is_probe[later] & is_member[earlier]
-        yield _pair(postings, later[asked], earlier[asked])
+    def postings_of(own: DataFrame, is_probe: bool) -> DataFrame:
+        roles = f"{is_probe} AS is_probe", f"NOT {is_probe} AS is_member"
+        exploded = own.select("*", F.posexplode("prefix").alias("place", "key"))
+        rest = F.expr("size - first_place - place")
+        return exploded.withColumn("rest", rest).selectExpr(*_POSTING.names, *roles)
+
+    def probe(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[dict]:
+        postings = {name: np.asarray(batch[name]) for name in batch.column_names}
+        for later, earlier, _ in _filtered_pairs(postings, bounds, least):
+            asked = postings["is_probe"][later] & postings["is_member"][earlier]
+            yield _pair(postings, later[asked], earlier[asked])
+
+    asking = postings_of(probes, is_probe=True)
+    reach = [F.min("size").alias("low"), F.max("size").alias("high"), F.max("id").alias("last")]
+    top, bottom = least.as_integer_ratio()
+    asked = (
+        Lookup(asking.groupBy("key").agg(*reach), ["key"])
+        .join(postings_of(lines, is_probe=False))
+        .where(f"size * {bottom}L >= low * {top}L AND size * {top}L <= high * {bottom}L")
+        .where("id <= last")
+    )
+    share = F.lit(1 / LINES_PER_TILE.of(lines.sparkSession))
+    tiles = in_tiles(stage_table(asking.union(asked.select(asking.columns))), "key", _LINE, share)
+    return map_groups(tiles, ["key", "tile"], probe, _PAIR_FIELDS).distinct()
 
 
 def _filtered_pairs(
-    postings: pa.RecordBatch, bounds: np.ndarray, least: Fraction
+    postings: Postings, bounds: np.ndarray, least: Fraction
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The (later row, earlier row, differing bits) of the pairs of a group that pass all filters.
 
     Sets of sizes a and b need an overlap of (a + b) t / (1 + t). If the word they meet under is
     the first that they share, the overlap is at most the ``rest`` of either.
     """
-    size, rest = (column.astype(np.int64) for column in arrays_of(postings, "size", "rest"))
-    bits = [column.view(np.uint64) for column in arrays_of(postings, "bits_0", "bits_1")]
-    places = arrays_of(postings, *_LINE)
-    top, bottom = least.numerator, least.denominator
+    size, rest = (postings[name].astype(np.int64) for name in ("size", "rest"))
+    bits = [postings[name].astype(np.uint64) for name in ("bits_0", "bits_1")]
+    top, bottom = least.as_integer_ratio()
     by_length, by_position = size * bottom // top, rest * (top + bottom) // top - size
     largest_partner = np.minimum(by_length, by_position).clip(0, size.max())
 
@@ -239,50 +279,45 @@ def _filtered_pairs(
         fits = distance * (top + bottom) <= (size[small] + size[large]) * (bottom - top)
         small, large, distance = small[fits], large[fits], distance[fits]
         for later, earlier in ((small, large), (large, small)):
-            follows = _follows(places, later, earlier)
+            follows = _follows(postings, later, earlier)
             yield later[follows], earlier[follows], distance[follows]
 
 
-def _follows(places: list[np.ndarray], ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _follows(postings: Postings, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     follows = np.zeros(len(ones), bool)
-    for column in reversed(places):
-        follows = np.where(column[ones] == column[others], follows, column[ones] > column[others])
+    for name in reversed(_LINE):
+        one, other = postings[name][ones], postings[name][others]
+        follows = np.where(one == other, follows, one > other)
     return follows
 
 
-def _pair(postings: pa.RecordBatch, later: np.ndarray, earlier: np.ndarray) -> dict:
-    places = arrays_of(postings, *_LINE)
-    columns = [column[rows] for rows in (later, earlier) for column in places]
+def _pair(postings: Postings, later: np.ndarray, earlier: np.ndarray) -> dict:
+    columns = [postings[name][rows] for rows in (later, earlier) for name in _LINE]
     return dict(zip([*_LINE, *_EARLIER], columns))
 
 
+def _ragged(lists: pa.Array) -> Ragged:
+    return Ragged(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
     """The places of the later lines of those pairs whose words are similar enough."""
-    ends = pairs.select(*_LINE, F.lit(0).alias("uses")).union(pairs.select(*_EARLIER, F.lit(1)))
-    uses = ends.groupBy(*_LINE).agg(F.sum("uses").alias("uses"))
-    wanted = uses.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("line_no", "uses")).alias("own"))
-    picked = "inline(transform(own, it -> struct(it.line_no, it.uses, lines[it.line_no])))"
-    lines = stage_table(
-        Lookup(wanted, TEXT_KEY)
-        .join(texts)
-        .withColumn("lines", F.split("text", "\n"))
-        .selectExpr(*TEXT_KEY, f"{picked} AS (line_no, uses, line)")
-    )
-    earlier = lines.where("uses > 0").toDF(*_EARLIER, "uses", "earlier_line")
-    both = Lookup(earlier, _EARLIER, "uses", stored=True).join(
-        pairs.join(lines.drop("uses"), _LINE)
-    )
-    sets = both.select(*_LINE, _word_set("line").alias("a"), _word_set("earlier_line").alias("b"))
-    overlap, total = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")
-    top, bottom = least.numerator, least.denominator
-    similar = overlap.cast("long") * (top + bottom) >= total.cast("long") * top
-    verdicts = sets.groupBy(*_LINE).agg(F.max(similar).alias("is_match"))
-    return stage_table(verdicts.where("is_match").select(*_LINE))
-
 
-def _word_set(line: str) -> Column:
-    lower = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_distinct(F.regexp_extract_all(lower, F.lit(WORD_PATTERN), 0))
+    def is_similar(one: bytes, other: bytes) -> bool:
+        a, b = set(one.lower().split()), set(other.lower().split())
+        return len(a & b) * least.denominator >= len(a | b) * least.numerator
+
+    def are_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(map(is_similar, ones.to_pylist(), others.to_pylist()), pa.bool_())
+
+    ends = pairs.select(*_LINE).union(pairs.select(*_EARLIER))
+    wanted = ends.groupBy(*TEXT_KEY).agg(F.collect_set("line_no").alias("numbers"))
+    picked = "inline(transform(numbers, n -> struct(n, binary(lines[n])))) AS (line_no, line)"
+    split = Lookup(wanted, TEXT_KEY).join(texts).withColumn("lines", F.split("text", "\n"))
+    lines = stage_table(split.selectExpr(*TEXT_KEY, picked).distinct())
+    both = pairs.join(lines, _LINE).join(lines.toDF(*_EARLIER, "earlier_line"), _EARLIER)
+    similar = F.arrow_udf(are_similar, "boolean")("line", "earlier_line")
+    return stage_table(both.where(similar).select(*_LINE))
 
 
 def _rewrite(texts: pa.Array, staying: pa.Array) -> pa.Array:
