@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -11,7 +11,18 @@ from pyspark.sql.types import StructType
 from shelfline.llm.words import text_chunks
 
 TEXT_KEY = ["id", "checksum"]
+
 _LAST_ID = (1 << 63) - 1
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session has a limit of its own.
+
+    Both sides hold several copies of a batch outside the heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def wrap(rows: DataFrame, *working: Column | str) -> DataFrame:
@@ -44,8 +55,11 @@ def unit_hash(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def per_text(compute: Callable[[list[bytes]], Sequence], fields: str) -> Column:
+def per_text(
+    spark: SparkSession, compute: Callable[[list[bytes]], Sequence], fields: str
+) -> Column:
     """A struct of ``fields`` for each ``text``. ``compute`` gives their arrays for some texts."""
+    limit_batches(spark)
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 

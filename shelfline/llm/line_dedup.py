@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import TEXT_KEY, text_key, unwrap, wrap
+from shelfline.llm.frames import TEXT_KEY, limit_batches, text_key, unwrap, wrap
 from shelfline.llm.groups import in_tiles, map_groups, map_record_groups
 from shelfline.llm.rarity import by_rarity, count_levels, occurs_once
 from shelfline.llm.words import Ragged, batches_of, bounds_of, mix, ranges, text_chunks, word_hashes
@@ -68,6 +68,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and be at most 1")
+    limit_batches(docs.sparkSession)
     least = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(*text_key(), F.col("text").cast("string"))
     firsts = _first_occurrences(texts, least)

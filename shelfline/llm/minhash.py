@@ -37,6 +37,7 @@ DOCS_PER_TILE = Setting("spark.shelfline.minhash.tileRows", 256)
 # The buckets of a first half are formed inside one task if at most so many documents have it.
 DOCS_PER_HALF = Setting("spark.shelfline.minhash.halfRows", 1024)
 
+_SIGNATURE_FIELDS = "n_shingles long, digest binary, firsts array<long>, seconds binary"
 _ORDINARY_SHINGLES = 2000
 _LIKELY_HUBS = 2
 _SHINGLES_AT_ONCE = 4096
@@ -74,7 +75,7 @@ def find_near_duplicates(
         raise ValueError("threshold must lie in (0, 1], and a shingle needs a word")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     sign = partial(_signatures, shingle_words=shingle_words, banding=banding)
-    signature = per_text(sign, "n_shingles long, digest binary, firsts array<long>, seconds binary")
+    signature = per_text(docs.sparkSession, sign, _SIGNATURE_FIELDS)
     signed = texts.select("id", F.xxhash64("text").alias("text_hash"), signature.alias("signature"))
     signed = stage_table(signed.select("id", "text_hash", "signature.*"))
 

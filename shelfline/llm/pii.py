@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfline.llm.frames import TEXT_KEY, text_key, unwrap, wrap
+from shelfline.llm.frames import TEXT_KEY, limit_batches, text_key, unwrap, wrap
 from shelfline.llm.mentions import BASE_KINDS, CANDIDATE, find_mentions
 from shelfline.llm.words import text_chunks
 from shelfline.operators.joins import Lookup
@@ -73,6 +73,7 @@ def find_personal_data(
 
 def extract_mentions(docs: DataFrame) -> DataFrame:
     """One row per seed or candidate in a text, with the patterns around it."""
+    limit_batches(docs.sparkSession)
     schema = StructType.fromDDL(_MENTION_FIELDS)
     arrow_schema = to_arrow_schema(schema)
 

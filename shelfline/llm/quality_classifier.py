@@ -55,9 +55,10 @@ def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
 
     A null or wordless text gets the score of the bias. Equal texts get equal scores.
     """
+    spark = docs.sparkSession
     # The mean and the output layer are both linear, so executors need only their product.
-    shared = docs.sparkSession.sparkContext.broadcast((model.embeddings @ model.output, model.bias))
-    scored = per_text(lambda texts: [_scores(texts, *shared.value)], "score double")
+    shared = spark.sparkContext.broadcast((model.embeddings @ model.output, model.bias))
+    scored = per_text(spark, lambda texts: [_scores(texts, *shared.value)], "score double")
     return docs.withColumn("score", scored["score"])
 
 

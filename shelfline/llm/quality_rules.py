@@ -78,7 +78,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     the words inside any run of five that occurs twice in the text.
     """
     fields = ", ".join(f"{name} long" for name in COUNTS)
-    measured = wrap(docs, per_text(_counts, fields).alias("counts"))
+    measured = wrap(docs, per_text(docs.sparkSession, _counts, fields).alias("counts"))
     return unwrap(measured, {name: F.col("counts")[name] for name in COUNTS})
 
 

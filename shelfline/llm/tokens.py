@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shelfline.llm.frames import limit_batches
 from shelfline.llm.words import (
     Ragged,
     bounds_of,
@@ -49,6 +50,7 @@ def tokenize_into_pieces(
     """
     if max_tokens < 1:
         raise ValueError("a piece needs room for a token")
+    limit_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 

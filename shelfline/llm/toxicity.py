@@ -72,7 +72,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
     """The score of the column ``text``. The model has a fixed size of about 5 MB."""
     shared = spark.sparkContext.broadcast((_slot_table(model.terms), *model))
-    return per_text(lambda texts: [_scores(texts, *shared.value)], "score double")["score"]
+    return per_text(spark, lambda texts: [_scores(texts, *shared.value)], "score double")["score"]
 
 
 def train(

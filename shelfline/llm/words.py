@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # A word is a run of anything but blank, tab, line feed, vertical tab, form feed and return.
@@ -89,9 +90,9 @@ def batches_of(sizes: np.ndarray, total: int) -> Iterator[slice]:
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """Whole texts as UTF-8, a few at a time, with their rows. A null is an empty text."""
-    encoded = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
-    sizes = np.array([len(text) + 1 for text in encoded], np.int64)
-    return ((rows, encoded[rows]) for rows in batches_of(sizes, _CHUNK_BYTES))
+    encoded = texts.cast(pa.large_binary())
+    for rows in batches_of(pc.binary_length(encoded).fill_null(0).to_numpy() + 1, _CHUNK_BYTES):
+        yield rows, [text or b"" for text in encoded[rows].to_pylist()]
 
 
 def joined_bytes(texts: Sequence[bytes]) -> Ragged:
