@@ -1,10 +1,17 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    NumericType,
+    StructType,
+    TimestampType,
+)
 
 from shelfline.session import task_count
 from shelfline.sources.scratch import materialize
@@ -43,16 +50,29 @@ class Lookup:
     def is_empty(self) -> bool:
         return self._bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        return self._bytes <= BROADCAST_BYTES.of(self.table.sparkSession)
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the lookup on its keys: inner, left, left_semi or left_anti."""
-        spark = rows.sparkSession
-        if self._bytes <= BROADCAST_BYTES.of(spark):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self._keys, how)
-        rows_per_key = ROWS_PER_KEY.of(spark)
+        rows_per_key = ROWS_PER_KEY.of(rows.sparkSession)
         if self._heaviest <= rows_per_key:
             return rows.join(self.table, self._keys, how)
         return self._salted_join(rows, how, rows_per_key)
 
+    def parse_matching(self, rows: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``parse`` of the rows whose keys are in the lookup, without shuffling an unparsed row.
+
+        A small lookup filters in the scan, so that the other rows are never parsed. A large one
+        filters what ``parse`` has left of the rows, which must include the keys.
+        """
+        if self.is_small:
+            return parse(self.join(rows, "left_semi"))
+        return self.join(parse(rows), "left_semi")
+
     def _salted_join(self, rows: DataFrame, how: str, rows_per_key: int) -> DataFrame:
         keys = self._keys
         shares = F.ceil(F.sum(self._load) / rows_per_key)
@@ -72,6 +92,12 @@ class Lookup:
         return spread.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
+def wanted_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The keys of ``rows`` that are ``wanted``, as a lookup that knows how many rows each has."""
+    keys = list(keys)
+    return Lookup(rows.groupBy(*keys).count().join(wanted, keys, "left_semi"), keys, "count")
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join in which no task gets all the pairs of a crowded key.
 
@@ -104,12 +130,44 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return left.join(right.hint("merge"), keys).drop("_x", "_y")
 
 
+def pairs_within(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """Each two rows of a key once, as the keys and their ``lower`` and ``upper`` member.
+
+    A key with one row is dropped before the shuffle. The rows of a crowded key are cut into
+    slices, and each slice meets itself and the later ones in a task of its own.
+    """
+    spark, keys = rows.sparkSession, list(keys)
+    slices = F.ceil(F.col("count") / TILE_ROWS.of(spark))
+    tiles = (
+        Lookup(rows.groupBy(*keys).count().where("count > 1"), keys, "count")
+        .join(rows)
+        .withColumn("own", F.pmod(F.xxhash64(member), slices))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
+        .repartition(task_count(spark), *keys, "x", "y")
+        .groupBy(*keys, "x", "y")
+        .agg(*[F.expr(f"collect_list(if(own = {at}, {member}, NULL)) AS {at}s") for at in "xy"])
+    )
+    return (
+        tiles.selectExpr("*", "posexplode(xs) AS (place, one)")
+        .withColumn("other", F.expr("explode(if(x = y, slice(ys, place + 2, size(ys)), ys))"))
+        .selectExpr(*keys, "least(one, other) AS lower", "greatest(one, other) AS upper")
+    )
+
+
 def _row_bytes(table: DataFrame) -> Column:
-    """A row's size in memory: a word per column, plus its texts. Nested values count as JSON."""
-    sizes = [f"{8 * (len(table.columns) + 1)}L"]
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(f"ifnull(octet_length(`{field.name}`), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            sizes.append(f"octet_length(to_json(array(`{field.name}`)))")
-    return F.expr(" + ".join(sizes))
+    sizes = [_bytes(f"`{field.name}`", field.dataType) for field in table.schema]
+    return F.expr(" + ".join(["8L", *sizes]))
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for a value's size in memory: a word for it and each of its parts, plus their texts."""
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        total = f"aggregate({value}, 0L, (sum, part) -> sum + {_bytes('part', kind.elementType)})"
+    elif isinstance(kind, (NumericType, BooleanType, TimestampType)):
+        return "8L"
+    else:
+        total = f"octet_length(string({value}))"
+    return f"8L + ifnull({total}, 0)"
