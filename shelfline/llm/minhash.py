@@ -35,7 +35,7 @@ from shelfline.tuning import Setting
 # The side of a tile, in documents of ordinary length. A longer one counts as several.
 DOCS_PER_TILE = Setting("spark.shelfline.minhash.tileRows", 256)
 # The buckets of a first half are formed inside one task if at most so many documents have it.
-DOCS_PER_HALF = Setting("spark.shelfline.minhash.halfRows", 1024)
+DOCS_PER_HALF = Setting("spark.shelfline.minhash.halfRows", 50_000)
 
 _SIGNATURE_FIELDS = "n_shingles long, digest binary, firsts array<long>, seconds binary"
 _ORDINARY_SHINGLES = 2000
