@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.frames import unit_hash
+from shelfline.sources.scratch import materialize
 
 
 class Sample(NamedTuple):
@@ -36,21 +37,18 @@ def labelled_sample(
     sample does not depend on how the table is split. Copies of a text count once. Only the chosen
     texts leave the executors that read them.
     """
-    labels = binary_labels(labels, label)
-    counts = dict(labels.groupBy("label").count().collect())
-    class_size = F.when(F.col("label") == 1, counts.get(1, 0)).otherwise(counts.get(0, 0))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    drawn = (
+    distinct = materialize(
         texts.select("doc_id", "text_hash", F.octet_length("text").alias("bytes"))
         .where(F.col("bytes") <= max_bytes)
-        .join(labels, "doc_id")
+        .join(binary_labels(labels, label), "doc_id")
         .groupBy("text_hash", "bytes", "label")
         .agg(F.min("doc_id").alias("doc_id"))
-        .orderBy(unit_hash("text_hash") * class_size, "text_hash", "label")
-        .limit(max_rows)
-        .toArrow()
     )
+    zeros, ones = distinct.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    turn = unit_hash("text_hash") * F.when(F.col("label") == 1, ones).otherwise(zeros)
+    drawn = distinct.orderBy(turn, "text_hash", "label").limit(max_rows).toArrow()
     fitting = np.searchsorted(np.cumsum(drawn["bytes"].to_numpy()), max_bytes, side="right")
     if not fitting:
         return Sample(pa.array([], pa.string()), np.zeros(0, np.int32))
