@@ -1,10 +1,16 @@
 """Strict parsing of JSON text under a declared type.
 
 ``from_json`` alone accepts single quotes and ignores whatever follows the first value, so a
-doubled or half-overwritten body would pass. Here the text is placed inside a frame whose last
-field is reached only if all of the text was well-formed.
+doubled or half-overwritten body would pass. Here the text becomes the first value of an object that
+must turn out to have just two keys. Anything after that value either adds a key or closes the
+object before the second. The keys are random, so no text can supply them itself.
+
+Of a field that is repeated, the last value counts. For values of type ``variant`` that takes
+:func:`shelfline.session.accept_repeated_fields`, which reading an input table calls.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +22,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_rejected",
 }
+_FRAME, _END = (f"_{secrets.token_hex(8)}" for _ in range(2))
 _SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
@@ -26,15 +33,14 @@ def parse_object(text: Column, kind: str, lenient: bool = True) -> Column:
     A field that does not fit its declared type becomes null and leaves the others intact. If not
     ``lenient``, it makes the whole result null.
     """
-    values = _parse_array(F.concat(F.lit("["), text, F.lit("]")), kind, lenient)
-    return let(values, lambda found: F.when(F.size(found) == 1, found[0]))
+    return _parse_value(text, kind, lenient)
 
 
 def parse_list(text: Column, element_kind: str) -> Column:
     """The elements of a JSON array, or a lone object as one element; null for anything else."""
     lone = let(parse_object(text, element_kind), lambda one: F.when(one.isNotNull(), F.array(one)))
     is_array = F.ltrim(text, F.lit(WHITE_SPACE)).startswith("[")
-    return F.when(is_array, _parse_array(text, element_kind)).otherwise(lone)
+    return F.when(is_array, _parse_value(text, f"array<{element_kind}>")).otherwise(lone)
 
 
 def quote_numbers(text: Column, *fields: str) -> Column:
@@ -53,20 +59,21 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _parse_array(text: Column, element_kind: str, lenient: bool = True) -> Column:
+def _parse_value(text: Column, kind: str, lenient: bool = True) -> Column:
     """Parse with the typed reader; only text that it rejects takes the slower, lenient way."""
-    frame_kind = f"struct<_values:array<{element_kind}>,_complete:boolean,_rejected:string>"
+    frame_kind = f"struct<{_FRAME}:map<string,{kind}>,_rejected:string>"
 
-    def values_of(frame: Column) -> Column:
-        return F.when(frame["_complete"], frame["_values"])
+    def value_of(frame: Column) -> Column:
+        is_intact = (F.size(frame[_FRAME]) == 2) & F.map_contains_key(frame[_FRAME], _END)
+        return F.when(is_intact, frame[_FRAME][_FRAME])
 
     def settle(frame: Column) -> Column:
         rejected = frame["_rejected"]
-        accepted = F.when(rejected.isNull(), values_of(frame))
+        accepted = F.when(rejected.isNull(), value_of(frame))
         if not lenient:
             return accepted
         reread = F.try_variant_get(F.try_parse_json(rejected), "$", frame_kind)
-        return accepted.otherwise(let(reread, values_of))
+        return accepted.otherwise(let(reread, value_of))
 
-    framed = F.concat(F.lit('{"_values":'), text, F.lit(',"_complete":true}'))
+    framed = F.concat(F.lit(f'{{"{_FRAME}":{{"{_FRAME}":'), text, F.lit(f',"{_END}":null}}}}'))
     return let(F.from_json(framed, frame_kind, _STRICT), settle)

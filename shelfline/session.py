@@ -8,8 +8,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_REPEATED_FIELDS = "spark.sql.variant.allowDuplicateKeys"
 
 _SETTINGS = {
+    _REPEATED_FIELDS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -36,6 +38,14 @@ def build_session(
     return builder.getOrCreate()
 
 
+def accept_repeated_fields(spark: SparkSession) -> None:
+    """Make the session's variant parser keep a repeated field's last value, as the typed one does.
+
+    By default it rejects the whole text, and Spark offers this choice only per session.
+    """
+    spark.conf.set(_REPEATED_FIELDS, "true")
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.startswith("local")

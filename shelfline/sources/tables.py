@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.schemas import TABLE_SCHEMAS
+from shelfline.session import accept_repeated_fields
 from shelfline.sources.files import FileSystem
 
 CAPTURE_TABLES = {
@@ -25,6 +26,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in :data:`shelfline.schemas.TABLE_SCHEMAS`."""
+    accept_repeated_fields(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

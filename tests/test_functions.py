@@ -1,5 +1,7 @@
 """Column expressions, on the inputs that are easy to get wrong. The broken text is made up."""
 
+import json
+import random
 from datetime import datetime, timezone
 from urllib.parse import urljoin
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfline.functions import halving, json_text, markup, measures, stamps, text, urls
 from shelfline.functions.evaluation import compute_once
 from shelfline.operators.page_state import entry_type, page_state
+from tests.brute_force.common import load
 from tests.support.compare import rows_of
 
 
@@ -33,6 +36,22 @@ def test_an_object_must_be_the_whole_text_and_strictly_valid(check):
     check(lambda given: json_text.parse_object(given, kind), valid | dict.fromkeys(invalid))
 
 
+@pytest.mark.parametrize("lenient", [True, False])
+def test_cut_and_spliced_lines_are_valid_just_when_python_reads_them(check, lenient):
+    chance = random.Random(1)
+    line = json.dumps({"url": "a]}", "x": [{"y": [1, {}]}, None], "z": {}})
+    joints = ["", "]", "}", "}}", '],"x":[', ',"x":', '},"x":{"y":', '],"_complete":true} ']
+    cuts = [0, len(line)] * 20 + list(range(len(line)))
+    lines = {
+        line[: chance.choice(cuts)] + chance.choice(joints) + line[chance.choice(cuts) :]
+        for _ in range(3000)
+    } | {'{"url":"a"}],"x":[1', '{"url":"a"}],"_complete":true} junk'}
+    check(
+        lambda given: json_text.parse_object(given, "struct<url: string>", lenient).isNotNull(),
+        {own: isinstance(load(own), dict) for own in lines},
+    )
+
+
 def test_a_mistyped_value_leaves_its_neighbours_intact(check):
     kind = "struct<b: array<struct<c: int>>, a: bigint>"
     cases = {
