@@ -1,7 +1,7 @@
 """T's category graph, as the state of each menu page shows it.
 
 A page holds its whole graph, so the walks below run level by level on arrays within the row.
-Their cost follows the number of pages, and the depth of the tree adds no shuffles.
+Nodes are numbered once, so a step costs the same on a page of any size, and depth adds no shuffles.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.evaluation import compute_once
 from shelfline.functions.site_urls import t_category_slug
+from shelfline.functions.sorted_arrays import count_leading
 from shelfline.functions.status import is_ok
 from shelfline.marketplaces import T
 from shelfline.operators.dedupe import once_per_capture
 from shelfline.operators.issues import CAPTURE_COLUMNS, Issue, failed_request, list_issues
 from shelfline.operators.page_state import (
     count_dangling,
+    entry_at,
     entry_type,
     first_entry,
+    key_index,
     linked_keys,
     page_state,
+    place_of,
     with_state,
 )
 from shelfline.session import task_count
@@ -54,19 +58,23 @@ aggregate(
     )
 )"""
 
-# Breadth-first levels below `ancestor`, deepest first. No shortest path repeats an inner node.
+# Breadth-first levels below `ancestor`, deepest first. A fold cannot stop early, so the steps come
+# in stretches of doubling length, and a finished walk skips whole stretches.
 _LEVELS = """
 aggregate(
-    array_distinct(edges.parent),
+    sequence(0, int(log2(size(nodes)))),
     array(array(ancestor)),
-    (levels, _) -> if(size(levels[0]) = 0, levels, concat(
-        array(array_except(
-            filter(edges, edge -> array_contains(levels[0], edge.parent)).child,
-            flatten(levels)
-        )),
-        levels
+    (walked, stretch) -> if(size(walked[0]) = 0, walked, aggregate(
+        sequence(1, shiftleft(1, stretch)),
+        walked,
+        (levels, _) -> if(size(levels[0]) = 0, levels, concat(
+            array(array_except(flatten(transform(levels[0], n -> children[n])), flatten(levels))),
+            levels
+        ))
     ))
 )"""
+# The pairs of one page are made in so many parts, to keep each array small.
+_PARTS = 16
 
 
 def walk_menus(category_pages: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -75,20 +83,19 @@ def walk_menus(category_pages: DataFrame, max_depth: int = MAX_DEPTH) -> DataFra
     A leaf is a node without a ``child`` list; one that two paths lead to is there twice. A page
     whose walk goes deeper than ``max_depth`` is ``cyclic`` and has no leaves.
     """
-    state = F.col("state")
+    state, index = F.col("state"), F.col("index")
     entries = F.map_values(state)
 
     def node_numbers(keys: Column) -> Column:
-        places = F.transform(keys, lambda key: F.array_position(F.map_keys(state), key) - 1)
-        return F.filter(places, lambda place: place >= 0)
+        return F.array_compact(F.transform(keys, lambda key: place_of(index, key)))
 
-    root_list = first_entry(state, lambda key: key.contains(_ROOT_LIST_KEY))
+    root_list = first_entry(state, index, lambda key: key.contains(_ROOT_LIST_KEY))
     pages = compute_once(
         category_pages.where(T.owns_row()),
         state=F.when(is_ok(), page_state("body", entry_type("categories", "child"))),
     )
     pages = compute_once(
-        pages,
+        compute_once(pages, index=key_index(state)),
         root_keys=linked_keys(root_list, "categories"),
         child_keys=F.transform(entries, lambda entry: linked_keys(entry, "child")),
     )
@@ -100,11 +107,12 @@ def walk_menus(category_pages: DataFrame, max_depth: int = MAX_DEPTH) -> DataFra
     )
     pages = compute_once(pages, height=F.expr(_HEIGHT.format(limit=max_depth + 1)))
     all_keys = F.expr("flatten(array_compact(array_append(child_keys, root_keys)))")
+    all_places = F.expr("flatten(array_compact(array_append(children, roots)))")
     walked = pages.select(
         *CAPTURE_COLUMNS,
         F.expr("roots IS NOT NULL AS readable"),
         F.expr(f"height > {max_depth} AS cyclic"),
-        count_dangling(state, all_keys).alias("dangling_links"),
+        count_dangling(all_keys, all_places).alias("dangling_links"),
         F.expr(f"if(height >= 1 AND height <= {max_depth}, {_LEAVES}, NULL) AS leaves"),
     )
     return once_per_capture(walked)
@@ -132,28 +140,41 @@ def ancestor_pairs(category_pages: DataFrame) -> DataFrame:
 
     A path never leaves its page. Cycles and second parents are fine, and depth is not limited.
     """
-    state = F.col("state")
-
-    def slug(entry: Column) -> Column:
-        return t_category_slug(entry["url"])
+    state, nodes, edges = F.col("state"), F.col("nodes"), F.col("edges")
 
     def edges_from(entry: Column) -> Column:
-        return F.transform(
-            linked_keys(entry, "child"),
-            lambda key: F.struct(slug(entry).alias("parent"), slug(state[key]).alias("child")),
-        )
+        def edge(key: Column) -> Column:
+            ends = {"parent": entry, "child": entry_at(state, place_of(F.col("index"), key))}
+            return F.struct(*[t_category_slug(it["url"]).alias(end) for end, it in ends.items()])
+
+        return F.transform(linked_keys(entry, "child"), edge)
+
+    def children_of(node: Column) -> Column:
+        before = count_leading(edges, lambda edge: edge["parent"] < node)
+        through = count_leading(edges, lambda edge: edge["parent"] <= node)
+        # Edges are taken by number, since slice would copy the whole array each time.
+        own = F.transform(F.array_remove(F.sequence(before, through), through), lambda n: edges[n])
+        return F.transform(own, lambda edge: count_leading(nodes, lambda it: it < edge["child"]))
 
-    edges = F.flatten(F.array_compact(F.transform(F.map_values(state), edges_from)))
-    edges = F.filter(edges, lambda edge: edge["parent"] != edge["child"])
+    links = F.flatten(F.array_compact(F.transform(F.map_values(state), edges_from)))
+    links = F.filter(links, lambda edge: edge["parent"] != edge["child"])
     graphs = (
-        with_state(category_pages, entry_type("child"))
-        .select("run_ts", F.sort_array(edges).alias("edges"))
+        compute_once(with_state(category_pages, entry_type("child")), index=key_index(state))
+        .select("run_ts", F.sort_array(links).alias("edges"))
         .distinct()
         .repartition(task_count(category_pages.sparkSession))
     )
+    graphs = compute_once(graphs, nodes=F.sort_array(F.array_union("edges.parent", "edges.child")))
+    graphs = compute_once(graphs, children=F.transform(nodes, children_of))
+    walks = f"""transform(sequence(part, size(nodes) - 1, {_PARTS}), ancestor -> struct(
+        nodes[ancestor] AS ancestor,
+        transform(reverse({_LEVELS}), level -> transform(level, n -> nodes[n])) AS levels
+    ))"""
     return (
-        graphs.selectExpr("run_ts", "edges", "explode(array_distinct(edges.parent)) AS ancestor")
-        .selectExpr("run_ts", "ancestor", f"posexplode(reverse({_LEVELS})) AS (distance, level)")
+        graphs.withColumn("part", F.expr(f"explode(sequence(0, {_PARTS - 1}))"))
+        .where("part < size(nodes)")
+        .selectExpr("run_ts", f"inline({walks})")
+        .selectExpr("run_ts", "ancestor", "posexplode(levels) AS (distance, level)")
         .where("distance > 0")
         .selectExpr("run_ts", "ancestor", "explode(level) AS descendant", "distance")
         .groupBy("run_ts", "ancestor", "descendant")

@@ -20,10 +20,13 @@ from shelfline.operators.dedupe import first_per_key, once_per_capture
 from shelfline.operators.issues import CAPTURE_COLUMNS, Issue, failed_request, list_issues
 from shelfline.operators.page_state import (
     count_dangling,
+    entry_at,
     entry_type,
     first_entry,
+    key_index,
     linked_keys,
     page_state,
+    place_of,
 )
 
 REQUEST_COLUMNS = ["run_ts", "marketplace", "category", "lo", "hi", "page"]
@@ -53,18 +56,17 @@ def parse_listings(listing_pages: DataFrame) -> DataFrame:
     ``product_urls`` is null unless the page is counted, and has a null for each element that names
     no product. ``dangling_links`` counts those that name an entry which the page lacks.
     """
-    state, keys, is_counted = F.col("state"), F.col("keys"), F.isnotnull("product_count")
-    search = first_entry(state, lambda key: key.startswith(_T_SEARCH_KEY))
-    pages = compute_once(
-        _read_pages(listing_pages, with_products=True),
-        keys=F.when(is_counted, linked_keys(search, "products")),
-    )
-    on_t = F.transform(keys, lambda key: state[key]["url"])
+    state, index, is_counted = F.col("state"), F.col("index"), F.isnotnull("product_count")
+    search = first_entry(state, index, lambda key: key.startswith(_T_SEARCH_KEY))
+    pages = compute_once(_read_pages(listing_pages, with_products=True), index=key_index(state))
+    pages = compute_once(pages, keys=F.when(is_counted, linked_keys(search, "products")))
+    pages = compute_once(pages, places=F.transform("keys", lambda key: place_of(index, key)))
+    on_t = F.transform("places", lambda place: entry_at(state, place)["url"])
     on_b = F.transform("reply.products", lambda p: b_detail_url(p["formattedId"], p["itemSku"]))
     return pages.select(
         *_facts(),
         F.when(is_counted, F.coalesce(on_t, on_b)).alias("product_urls"),
-        count_dangling(state, keys).alias("dangling_links"),
+        count_dangling(F.col("keys"), F.col("places")).alias("dangling_links"),
     )
 
 

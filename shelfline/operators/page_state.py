@@ -1,7 +1,7 @@
 """The state that T embeds in its pages: a JSON object of entries that point at each other.
 
 A link ``{"id": key}`` only ever names an entry of its own page, so links are followed within the
-row. That needs no join and no shuffle.
+row, by binary search in a sorted index of its keys. That needs no join and no shuffle.
 """
 
 import re
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.evaluation import compute_once, let
 from shelfline.functions.json_text import parse_object, string_value
+from shelfline.functions.sorted_arrays import count_leading
 from shelfline.functions.status import is_ok
 from shelfline.marketplaces import T
 from shelfline.operators.dedupe import once_per_capture
@@ -53,19 +54,40 @@ def linked_keys(entry: Column, list_name: str) -> Column:
     return F.transform(entry[list_name]["id"], string_value)
 
 
-def first_entry(state: Column, has_key: Callable[[Column], Column]) -> Column:
-    """The first entry, in text order, whose key passes a test."""
-    return state[F.get(F.filter(F.map_keys(state), has_key), 0)]
+def key_index(state: Column) -> Column:
+    """A state's keys in sorted order, each with the ``place`` of its entry in the text."""
+    places = F.transform(F.map_keys(state), lambda key, place: _struct(key=key, place=place))
+    return F.sort_array(places)
 
 
-def dangles(state: Column, key: Column) -> Column:
-    """True if the page has no entry under ``key``."""
-    return ~F.array_contains(F.map_keys(state), key)
+def place_of(index: Column, key: Column) -> Column:
+    """Where the entry under ``key`` stands, by a :func:`key_index`; null if there is none.
 
+    Of two entries under one key the last counts, as with any repeated field.
+    """
+
+    def place_before(passed: Column) -> Column:
+        nearest = F.get(index, passed - 1)
+        return F.when(nearest["key"] == key, nearest["place"])
+
+    return let(count_leading(index, lambda known: known["key"] <= key), place_before)
+
+
+def entry_at(state: Column, place: Column) -> Column:
+    """The entry at a :func:`place_of`."""
+    return F.get(F.map_values(state), place)
 
-def count_dangling(state: Column, keys: Column) -> Column:
-    """How many of ``keys`` name no entry of the page."""
-    return F.coalesce(F.array_size(F.filter(keys, lambda key: dangles(state, key))), F.lit(0))
+
+def first_entry(state: Column, index: Column, has_key: Callable[[Column], Column]) -> Column:
+    """The entry under the first key, in text order, that passes a test."""
+    first_key = F.get(F.filter(F.map_keys(state), has_key), 0)
+    return entry_at(state, let(first_key, lambda key: place_of(index, key)))
+
+
+def count_dangling(keys: Column, places: Column) -> Column:
+    """How many of ``keys`` name no entry, given the place of each."""
+    named, found = (F.array_size(F.array_compact(values)) for values in (keys, places))
+    return F.coalesce(named - found, F.lit(0))
 
 
 def with_state(captures: DataFrame, entry: str = "variant") -> DataFrame:
@@ -117,14 +139,17 @@ def resolve_links(captures: DataFrame) -> DataFrame:
 
     def links_in(item: Column, list_name: str) -> Column:
         def resolve(key: Column, pos: Column) -> Column:
-            return F.struct(
-                item["key"].alias("from_key"),
-                F.lit(list_name).alias("list_name"),
-                pos.alias("pos"),
-                key.alias("to_key"),
-                dangles(state, key).alias("dangling"),
-                state[key]["url"].alias("url"),
-            )
+            def describe(place: Column) -> Column:
+                return _struct(
+                    from_key=item["key"],
+                    list_name=F.lit(list_name),
+                    pos=pos,
+                    to_key=key,
+                    dangling=place.isNull(),
+                    url=entry_at(state, place)["url"],
+                )
+
+            return let(place_of(F.col("index"), key), describe)
 
         return F.transform(linked_keys(item["value"], list_name), resolve)
 
@@ -132,10 +157,14 @@ def resolve_links(captures: DataFrame) -> DataFrame:
         return F.flatten(F.array_compact(F.array(*[links_in(item, name) for name in LINK_LISTS])))
 
     links = F.flatten(F.transform(F.map_entries(state), links_of))
-    pages = with_state(captures, entry_type(*LINK_LISTS))
+    pages = compute_once(with_state(captures, entry_type(*LINK_LISTS)), index=key_index(state))
     pages = pages.select("stage", "capture_id", links.alias("links"))
     return (
         once_per_capture(pages, "stage")
         .select("stage", "capture_id", F.inline("links"))
         .where("to_key IS NOT NULL")
     )
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
