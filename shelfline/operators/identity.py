@@ -4,15 +4,19 @@ A listing's *core* is its name without bracketed tags and without the words of i
 all variants of a product have the same core. Prices are put in *bands*, each twice as high as the
 last. Listings with the same core and band form a *profile*. Two profiles are the same goods if
 
-* their model codes (words that mix letters and digits) are the same,
+* their model codes are the same: the words that mix letters and digits, but for quantities,
 * their bands are the same or adjacent, where both are known, and
 * their cores are similar. A model code or a common image lowers the similarity that is needed.
 
+Sellers often leave a code out. So a group also joins the profiles that it matches in this way and
+that have one code more, provided that those do not conflict in their codes among themselves.
+
 The goods are the connected groups of profiles. Each takes its id from its founder, the listing
 that held the id before or else the one seen first, so ids outlast new listings and new runs.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,26 +32,30 @@ IDENTITY_SCHEMA = (
     "url string, marketplace string, goods_id string, variant_id string, founder_url string, "
     "listings bigint"
 )
+SUCCESSOR_SCHEMA = "retired_id string, founder_url string, goods_id string"
 
-_SIMILAR_BY_NAME_ALONE = Fraction(3, 4)
-_SIMILAR_WITH_CODE = Fraction(1, 2)
-_SIMILAR_WITH_IMAGE = Fraction(2, 5)
+# The similarity that two cores need, by what else their profiles have in common.
+_SIMILAR = {"name": Fraction(3, 4), "code": Fraction(1, 2), "image": Fraction(2, 5)}
+# Units that turn a number into a quantity rather than a model code.
+_UNITS = "mg g gr gram kg oz lb ml cl l ltr mm cm m inch mb gb tb mah v w watt hz pc pcs pack x"
+_QUANTITY = rf"^\d+(x\d+)*({'|'.join(_UNITS.split())})?$"
 _LIKE_PRICES = "coalesce(abs(left.band - right.band), 0) <= 1"
+_ONE_CODE_SET = "min(right.code_range[0]) = max(right.code_range[1])"
 
 
 def identify_goods(products: DataFrame, known: DataFrame) -> DataFrame:
     """One row per url under ``IDENTITY_SCHEMA``; ``known`` is the previous result, or empty.
 
-    ``variant_id`` is shared by the listings of the same goods that also have the same options.
+    ``variant_id`` is shared by the listings of the same goods with the same options and quantities.
     """
     listings = materialize(_listings(products))
     profiles = materialize(
         listings.where("size(core) > 0")
         .select("profile", "core", "band")
         .distinct()
-        .withColumn("codes", F.filter("core", lambda word: word.rlike(r"\p{L}\p{N}|\p{N}\p{L}")))
+        .withColumn("codes", F.filter("core", lambda word: _is_mixed(word) & ~_is_quantity(word)))
     )
-    links = _links_by_name(profiles).union(_links_by_image(profiles, listings))
+    links = _links(profiles, listings)
     founders = known.where("url = founder_url").select("url", F.lit(True).alias("has_id"))
     members = materialize(
         with_components(listings.drop("core", "image_urls"), "profile", links, "goods").join(
@@ -65,13 +73,36 @@ def identify_goods(products: DataFrame, known: DataFrame) -> DataFrame:
             "url",
             "marketplace",
             _digest("founder_url").alias("goods_id"),
-            _digest("founder_url", "variant").alias("variant_id"),
+            _digest("founder_url", "variant", "quantities").alias("variant_id"),
             "founder_url",
             "listings",
         )
     )
 
 
+def successors(retired: DataFrame, known: DataFrame, current: DataFrame) -> DataFrame:
+    """Every id that a merge has retired, with the ``goods_id`` that now stands for it.
+
+    ``retired`` is the previous result of this function, and ``known`` that of
+    :func:`identify_goods`. An id follows its founder, so one step always leads to a current id.
+    """
+    founded = known.where("url = founder_url").selectExpr("goods_id AS retired_id", "founder_url")
+    return (
+        founded.unionByName(retired.drop("goods_id"))
+        .distinct()
+        .join(current.selectExpr("url AS founder_url", "goods_id"), "founder_url")
+        .where("retired_id != goods_id")
+    )
+
+
+def _is_mixed(word: Column) -> Column:
+    return word.rlike(r"\p{L}\p{N}|\p{N}\p{L}")
+
+
+def _is_quantity(word: Column) -> Column:
+    return _is_mixed(word) & word.rlike(_QUANTITY)
+
+
 def _digest(*columns: Column | str) -> Column:
     return F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32)
 
@@ -89,7 +120,7 @@ def _listings(products: DataFrame) -> DataFrame:
         )
     )
     name_words = words(without_tags(F.coalesce("name", F.lit(""))))
-    option_words = words(F.concat_ws(" ", "options.value"))
+    core = F.array_except(name_words, words(F.concat_ws(" ", "options.value")))
     variant = F.transform(
         "options", lambda option: F.array(fold_label(option["key"]), fold_label(option["value"]))
     )
@@ -101,61 +132,77 @@ def _listings(products: DataFrame) -> DataFrame:
         "first_seen",
         "image_urls",
         F.expr("floor(log2(price)) AS band"),
-        F.sort_array(F.array_except(name_words, option_words)).alias("core"),
+        F.sort_array(core).alias("core"),
+        F.nullif(F.sort_array(F.filter(core, _is_quantity)), F.array()).alias("quantities"),
         F.coalesce(F.sort_array(F.array_distinct(variant)), F.array()).alias("variant"),
     ).withColumn("profile", _digest("core", "band", alone))
 
 
-def _links_by_name(profiles: DataFrame) -> DataFrame:
-    """Links between the first profiles of matching word sets, and from the others to those."""
-    # Marking each word with the profile's codes keeps profiles with other codes from ever meeting.
-    word_rows = profiles.selectExpr(
-        "profile",
-        "band",
-        "size(codes) > 0 AS has_code",
-        "size(core) AS size",
-        "explode(transform(core, word -> concat_ws('/', codes, word))) AS word",
-    )
-    counted = word_rows.groupBy("word").agg(F.count("*").alias("frequency"))
-    members = materialize(word_sets(word_rows, counted.where("frequency > 1")))
-    members = members.withColumn("kind", F.struct(*SET_COLUMNS, "band", "has_code"))
-    sets = materialize(
-        members.groupBy("kind").agg(F.min("profile").alias("first"), F.count("*").alias("copies"))
+def _links(profiles: DataFrame, listings: DataFrame) -> DataFrame:
+    """Links between profiles of the same goods. Equal word sets are matched once, as a *kind*."""
+    members = materialize(_marked_sets(profiles, listings))
+    members = members.withColumn("kind", F.struct(*SET_COLUMNS, "band", "evidence", "is_whole"))
+    kinds = materialize(
+        members.groupBy("kind").agg(
+            F.min("profile").alias("first"),
+            F.count("*").alias("copies"),
+            F.array(F.min("codes"), F.max("codes")).alias("code_range"),
+        )
     ).select("kind.*", "*")
 
-    def pairs_where(condition: str, threshold: Fraction) -> DataFrame:
-        return similar_pairs(sets.where(condition), sets.where(condition), threshold)
-
-    pairs = materialize(
-        pairs_where("has_code", _SIMILAR_WITH_CODE)
-        .union(pairs_where("NOT has_code", _SIMILAR_BY_NAME_ALONE))
-        .where(_LIKE_PRICES)
-        .selectExpr("left.kind", "left.copies", "left.first", "right.first AS other")
+    def pairs_by(evidence: str) -> DataFrame:
+        own = kinds.where(F.col("evidence") == evidence)
+        return similar_pairs(own.where("is_whole"), own, _SIMILAR[evidence])
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Links between the first profiles of paired kinds, and from the others to those."""
+        sides = pairs.selectExpr("inline(array(`left`, `right`))").select("kind", "copies", "first")
+        within = Lookup(sides.distinct(), ["kind"], "copies").join(members)
+        return within.select("first", "profile").union(pairs.select("left.first", "right.first"))
+
+    pairs = materialize(reduce(DataFrame.union, map(pairs_by, _SIMILAR)).where(_LIKE_PRICES))
+    same_codes = linked(pairs.where("right.is_whole"))
+    upward = pairs.where("NOT right.is_whole").withColumn("profile", F.col("left.first"))
+    if upward.isEmpty():
+        return same_codes
+    upward = materialize(with_components(upward, "profile", same_codes, "family"))
+    undisputed = (
+        upward.groupBy("family")
+        .agg(F.count("*").alias("load"), F.expr(f"{_ONE_CODE_SET} AS agreed"))
+        .where("agreed")
     )
-    matched = Lookup(pairs.drop("other").distinct(), ["kind"], "copies")
-    return pairs.select("first", "other").union(matched.join(members).select("first", "profile"))
+    return same_codes.union(linked(Lookup(undisputed, ["family"], "load").join(upward)))
+
 
+def _marked_sets(profiles: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each profile's core as :func:`word_sets`, once for every way in which it can match.
 
-def _links_by_image(profiles: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each user of an image is compared with one of them, so a placeholder costs no pairs."""
-    uses = materialize(
-        listings.select("profile", F.explode("image_urls").alias("image"))
-        .where("image != ''")
+    The words are marked with an image or none, and with all of the codes (``is_whole``) or all but
+    one. Only sets with the same mark ever meet, so a placeholder image or a common name costs no
+    pairs between profiles whose codes conflict.
+    """
+    images = "explode(array_append(filter(ifnull(image_urls, array()), url -> url != ''), NULL))"
+    shown = "explode(array_append(transform(codes, code -> array_remove(codes, code)), codes))"
+    evidence = "CASE WHEN image IS NOT NULL THEN 'image' WHEN size(shown) > 0 THEN 'code'"
+    word_rows = materialize(
+        listings.selectExpr("profile", f"{images} AS image")
         .distinct()
         .join(profiles, "profile")
-        .selectExpr("image", "codes", "struct(profile, core, band) AS `left`")
-    )
-    hubs = (
-        uses.groupBy("image", "codes")
-        .agg(F.min("left").alias("right"), F.count("*").alias("users"))
-        .where("users > 1")
+        .withColumn("shown", F.expr(shown))
+        .withColumn("mark", _digest("shown", "image"))
+    ).selectExpr(
+        "profile",
+        "band",
+        "mark",
+        "array_join(codes, ' ') AS codes",
+        "size(shown) = size(codes) AS is_whole",
+        f"{evidence} ELSE 'name' END AS evidence",
+        "size(core) AS size",
+        "explode(transform(core, word -> mark || word)) AS word",
     )
-    cores = ("left.core", "right.core")
-    similarity = F.size(F.array_intersect(*cores)) / F.size(F.array_union(*cores))
-    return (
-        Lookup(hubs, ["image", "codes"], "users")
-        .join(uses)
-        .where(_LIKE_PRICES)
-        .where(similarity >= float(_SIMILAR_WITH_IMAGE))
-        .selectExpr("left.profile AS one", "right.profile AS other")
+    vocabulary = (
+        word_rows.groupBy("word")
+        .agg(F.count("*").alias("frequency"), F.bool_or("is_whole").alias("is_sought"))
+        .where("frequency > 1 AND is_sought")
     )
+    return word_sets(word_rows, vocabulary.drop("is_sought"))

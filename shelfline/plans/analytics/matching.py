@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import identity, matching
+from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_table
 from shelfline.sources.workspace import Workspace
 
@@ -37,8 +38,16 @@ def shared_image_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_identity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give one lasting ``goods_id`` to all listings of the same goods; return one row per url.
 
-    The result is kept as the table ``product_identity``, whose ids the next run carries on.
+    The result is kept as the table ``product_identity``, whose ids the next run carries on. When
+    two goods turn out to be one, the table ``goods_successors`` says which id replaced the other.
     """
-    table = Workspace(spark, out_dir).table("product_identity", identity.IDENTITY_SCHEMA)
-    table.replace(identity.identify_goods(read_table(spark, data_dir, "products"), table.read()))
+    workspace = Workspace(spark, out_dir)
+    table = workspace.table("product_identity", identity.IDENTITY_SCHEMA)
+    retired = workspace.table("goods_successors", identity.SUCCESSOR_SCHEMA)
+    goods = identity.identify_goods(read_table(spark, data_dir, "products"), table.read())
+    if table.exists():
+        # The successors are stored first, so that a stop in between cannot lose an id.
+        goods = materialize(goods)
+        retired.replace(identity.successors(retired.read(), table.read(), goods))
+    table.replace(goods)
     return table.read()

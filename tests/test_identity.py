@@ -40,6 +40,44 @@ def test_each_kind_of_evidence_counts(spark, make_tables):
     assert groups(result, "variant_id") == ["ab", "c", "d", "e", "fg", "h", "i", "j", "k"]
 
 
+def test_hand_labelled_listings_are_grouped_by_their_labels(spark, make_tables):
+    """Each listing starts with the letter of its true goods. All of them show one placeholder."""
+    listed = [
+        "a Acme steel cup X100",
+        "a Acme steel cup X100 500ml",
+        "a Acme steel cup X100 SKU77",
+        "b Acme steel cup X200 500ml",
+        # This one could be either of the two, and so must not join them.
+        "c Acme steel cup",
+        "d Large wool picnic blanket",
+        "d Soft wool picnic blanket deluxe",
+        "e Bolt cordless drill D18 18v",
+        "e Bolt cordless drill",
+        "f Garden hose 20m",
+        "g Desk lamp",
+        "h Tea towel 2pcs",
+        "i Rubber duck 2pcs",
+        "j Wall clock",
+    ]
+    rows = [listing(n, own, own[2:], image_urls=["blank.jpg"]) for n, own in enumerate(listed)]
+    found = grouped(rows_of(product_identity(spark, make_tables(products=rows).dir)), "goods_id")
+    labels = sorted("".join(row["url"][0] for row in group) for group in found.values())
+    assert labels == ["aaa", "b", "c", "dd", "ee", *"fghij"]
+
+
+def test_an_id_that_a_merge_retires_leads_to_its_successor(spark, make_tables, workspace):
+    products = [listing(n, str(n), "Cup X100", price) for n, price in enumerate((100, 400, 200))]
+
+    def ids(rows):
+        result = product_identity(spark, make_tables(products=rows).dir, workspace.root)
+        return [row["goods_id"] for row in rows_of(result.orderBy("url"))]
+
+    cheap, dear = ids(products[:2])
+    assert ids(products) == [cheap] * 3
+    retired = rows_of(workspace.table("goods_successors").read())
+    assert retired == [{"retired_id": dear, "founder_url": "1", "goods_id": cheap}]
+
+
 def test_an_id_outlasts_a_listing_that_turns_up_from_an_earlier_run(spark, make_tables, out_dir):
     products = [listing(1, "m", "Acme steel cup X100")]
     (before,) = rows_of(product_identity(spark, make_tables(products=products).dir, out_dir))
