@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.ordering import running_total
 from shelfline.operators.runs import with_neighbouring_runs
 
 # Each is known when the observation is made. `depletion` is the mean fall in stock per run so far.
@@ -65,22 +66,12 @@ def risk(model: DataFrame) -> Column:
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """One row: how often a ``sold_out`` product had the higher ``risk``, ties counting half.
-
-    Risks are compared to three decimals, which leaves 1,001 rows at most to rank.
-    """
-    bands = scored.groupBy(F.round("risk", 3).alias("band")).agg(
+    """One row: how often a ``sold_out`` product had the higher ``risk``, ties counting half."""
+    ties = scored.groupBy(F.lit("all").alias("products"), "risk").agg(
         F.expr("count_if(sold_out) AS sold_out"), F.expr("count_if(NOT sold_out) AS lasted")
     )
-    wins = """aggregate(
-        sort_array(collect_list(struct(band, sold_out, lasted))),
-        struct(0D AS below, 0D AS wins),
-        (so_far, b) -> struct(
-            so_far.below + b.lasted AS below,
-            so_far.wins + b.sold_out * (so_far.below + b.lasted / 2) AS wins
-        )
-    ).wins"""
-    return bands.selectExpr(
+    wins = "sum(sold_out * (running_total - lasted / 2))"
+    return running_total(ties, ["products"], "risk", "lasted").selectExpr(
         "sum(sold_out) AS sold_out",
         "sum(lasted) AS lasted",
         f"try_divide({wins}, double(sum(sold_out)) * sum(lasted)) AS area_under_roc",

@@ -1,18 +1,21 @@
 """Small summaries of large tables: distinct counts, deciles, heavy hitters and membership."""
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.marketplaces import site_setting
 from shelfline.operators.joins import Lookup
+from shelfline.operators.ordering import quantile, running_total
 from shelfline.operators.price_ranges import CATEGORY, plannable
 
 # 2^14 HyperLogLog registers: about 8 KB, and a standard error of 0.8%.
 _HLL_BITS = 14
 # Greenwald-Khanna summaries with a rank error of at most 1/400.
 _QUANTILE_ACCURACY = 400
+_EXACT_AS_DOUBLE = 2**53
 # A frequent-items summary of this size is off by less than 0.05% of the total.
 _TRACKED_SHOPS = 6_000
 _MERGE_TASKS = 256
@@ -45,17 +48,25 @@ def estimate_counts(summaries: DataFrame) -> DataFrame:
 
 
 def price_deciles(offers: DataFrame) -> DataFrame:
-    """Nine approximate price deciles for each category with more offers than its site shows."""
-    shares = [decile / 10 for decile in range(1, 10)]
-    sizes = plannable(offers).groupBy(*CATEGORY).agg(F.count("*").alias("n"))
+    """Nine approximate price deciles for each category with more offers than its site shows.
+
+    The summaries hold doubles. A category with a price too high for those is ranked exactly.
+    """
+    shares, offers = [Fraction(decile, 10) for decile in range(1, 10)], plannable(offers)
+    sizes = offers.groupBy(*CATEGORY).agg(
+        F.count("*").alias("n"), (F.max("price") <= _EXACT_AS_DOUBLE).alias("fits")
+    )
     numbered = sizes.withColumn("number", F.monotonically_increasing_id())
     large = Lookup(numbered.where(F.col("n") > site_setting("cap")), CATEGORY, "n")
     # With many groups Spark sorts the rows by group, which is far cheaper by number than by name.
+    estimated = F.percentile_approx("price", [float(share) for share in shares], _QUANTILE_ACCURACY)
+    cuts = large.join(offers).where("fits").groupBy("number").agg(estimated.alias("cuts"))
+    if not large.table.where("NOT fits").isEmpty():
+        prices = large.join(offers).where("NOT fits").groupBy("number", "price").count()
+        ranked = running_total(prices, ["number"], "price", "count").groupBy("number")
+        cuts = cuts.union(ranked.agg(F.array(*[quantile("price", share) for share in shares])))
     return (
-        large.join(plannable(offers))
-        .groupBy("number")
-        .agg(F.percentile_approx("price", shares, _QUANTILE_ACCURACY).alias("cuts"))
-        .join(large.table, "number")
+        cuts.join(large.table, "number")
         .selectExpr(*CATEGORY, "n", "posexplode(cuts) AS (pos, cut_price)")
         .selectExpr(*CATEGORY, "pos + 1 AS decile", "n", "cut_price")
     )

@@ -57,6 +57,12 @@ def test_price_cuts_are_within_one_percent_of_their_rank(spark, tables):
     assert large and set(cuts) == large
 
 
+def test_cuts_among_prices_too_high_for_doubles_are_real_prices(spark, make_tables):
+    offers = [dict(offer_id=n, marketplace="B", category="c", price=2**62 + n) for n in range(1000)]
+    cuts = rows_of(estimates.approx_price_cuts(spark, make_tables(offers=offers).dir))
+    assert sorted(row["cut_price"] - 2**62 for row in cuts) == list(range(99, 900, 100))
+
+
 def assert_heavy_shops(found, counts):
     totals = Counter()
     for (site, _), count in counts.items():

@@ -116,7 +116,7 @@ def test_stockout_risk_ranks_the_held_out_run_without_seeing_it(
     ranked_right = mean((a > b) + (a == b) / 2 for a in gone for b in left)
     assert ranked_right >= 0.8 and all(0 <= row["risk"] <= 1 for row in rows)
     report = workspace.report("stockout_risk").read().first()
-    assert report.area_under_roc == pytest.approx(ranked_right, abs=0.01)
+    assert report.area_under_roc == pytest.approx(ranked_right)
 
     altered = [row | {"stock": 0} if row["run_ts"] == latest else row for row in products]
     again = rows_of(predictions.learn_stockout_risk(spark, make_tables(products=altered).dir))
