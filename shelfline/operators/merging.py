@@ -6,18 +6,18 @@ rows and feed lines compete, a stored row has a null ``file_path``, and so wins
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.evaluation import let
 from shelfline.functions.measures import reduction
 from shelfline.functions.urls import without_query
 from shelfline.operators.dedupe import first_per_key, newest_first
 from shelfline.sources.scratch import stage_table
 
 SEEN_KEY = ["marketplace", "product_url"]
-PRICE_TRAIL_SCHEMA = """
+PRICE_DROPS_SCHEMA = """
     url string,
-    observations array<struct<run_ts: timestamp, row_id: bigint, price: bigint>>,
     drops array<struct<
         run_ts: timestamp, price: bigint,
         previous_run_ts: timestamp, previous_price: bigint, drop_share: double
@@ -99,25 +99,27 @@ def seen_products(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, SEEN_KEY, ["run_ts", "capture_id", "pos"], runs=runs)
 
 
-def price_trails(rows: DataFrame) -> DataFrame:
-    """One row per url: its ``observations``, one per run, and the price ``drops`` among them."""
-    history = Window.partitionBy("url").orderBy("run_ts")
-    priced = F.expr("if(price > 0, struct(run_ts, price), NULL)")
-    price, previous_price = F.col("price"), F.col("previous.price")
-    drop = F.struct(
-        "run_ts",
-        "price",
-        F.col("previous.run_ts").alias("previous_run_ts"),
-        previous_price.alias("previous_price"),
-        reduction(previous_price, price).alias("drop_share"),
-    )
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        first_per_key(rows, ["url", "run_ts"], ["row_id"])
-        .withColumn("previous", F.last(priced, ignorenulls=True).over(earlier))
-        .groupBy("url")
-        .agg(
-            F.collect_list(F.struct("run_ts", "row_id", "price")).alias("observations"),
-            F.collect_list(F.when((price > 0) & (price < previous_price), drop)).alias("drops"),
-        )
-    )
+def price_drops(trail: Column) -> Column:
+    """The drops in one url's ``trail`` of (run_ts, row_id, price); a run's first row counts."""
+
+    def priced_firsts(rows: Column) -> Column:
+        def counts(row: Column, place: Column) -> Column:
+            return (row["price"] > 0) & ~row["run_ts"].eqNullSafe(F.get(rows, place - 1)["run_ts"])
+
+        return F.filter(rows, counts)
+
+    def steps(seen: Column) -> Column:
+        def step(now: Column, place: Column) -> Column:
+            before = F.get(seen, place - 1)
+            return F.struct(
+                now["run_ts"].alias("run_ts"),
+                now["price"].alias("price"),
+                before["run_ts"].alias("previous_run_ts"),
+                before["price"].alias("previous_price"),
+                reduction(before["price"], now["price"]).alias("drop_share"),
+            )
+
+        return F.transform(seen, step)
+
+    all_steps = let(let(F.sort_array(trail), priced_firsts), steps)
+    return F.filter(all_steps, lambda step: step["price"] < step["previous_price"])

@@ -60,6 +60,7 @@ class Table:
         self._partition_by = list(partition_by)
         self._rows_per_file = rows_per_file
         self._files = FileSystem(spark, path)
+        self._sizes: dict[Commit, int] = {}
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
@@ -72,6 +73,12 @@ class Table:
         start = max((i for i, c in enumerate(commits) if c.mode == "replace"), default=0)
         return commits[start:]
 
+    def size_of(self, commit: Commit) -> int:
+        """The bytes that a write stored."""
+        if commit not in self._sizes:
+            self._sizes[commit], _ = self._files.usage(commit.folder)
+        return self._sizes[commit]
+
     def exists(self) -> bool:
         """Whether anything was ever written, if only an empty set of rows."""
         return bool(self.commits())
@@ -126,16 +133,17 @@ class MergeTable:
     """A table that takes upserts at the cost of the change rather than of the whole table.
 
     ``combine`` reduces any mix of stored and new rows to the rows that should stand, with the
-    same columns. Changes are appended and combined when the table is read; after
-    ``max_pending`` of them they are folded into a new snapshot.
+    same columns. Changes are appended and combined when the table is read. They are folded into a
+    new snapshot once there are ``min_pending`` of them and they are as large as the last one, so
+    all folding together writes at most twice the changes.
     """
 
     def __init__(
-        self, table: Table, combine: Callable[[DataFrame], DataFrame], max_pending: int = 8
+        self, table: Table, combine: Callable[[DataFrame], DataFrame], min_pending: int = 8
     ):
         self.table = table
         self._combine = combine
-        self._max_pending = max_pending
+        self._min_pending = min_pending
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill a new table with rows that are already combined. Doing so again changes nothing."""
@@ -144,7 +152,7 @@ class MergeTable:
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Merge in rows that are already combined among themselves."""
-        if len(self.table.live_commits()) > self._max_pending:
+        if self._is_worth_folding():
             self.table.replace(self._combine(self.table.read().unionByName(rows)), label)
         else:
             self.table.append(rows, label)
@@ -155,6 +163,13 @@ class MergeTable:
         rows = self.table.read_commits(commits)
         return self._combine(rows) if len(commits) > 1 else rows
 
+    def _is_worth_folding(self) -> bool:
+        commits = self.table.live_commits()
+        if len(commits) <= self._min_pending:
+            return False
+        snapshot, *pending = map(self.table.size_of, commits)
+        return sum(pending) >= snapshot
+
 
 class KeyedTable(MergeTable):
     """A merge table in which a write replaces all earlier rows of the keys that it holds.

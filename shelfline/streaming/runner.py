@@ -71,11 +71,20 @@ def stream_for_parsing(workspace: Workspace, data_dir: str, name: str, batches:
 
 
 def start(
-    workspace: Workspace, name: str, stream: DataFrame, *sinks: Sink, mode: str = "append"
+    workspace: Workspace,
+    name: str,
+    stream: DataFrame,
+    *sinks: Sink,
+    mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start a query that hands each batch to all sinks, and ends when the input is drained."""
+    """Start a query that hands each batch to all sinks, and ends when the input is drained.
+
+    ``prepare`` is work on the whole batch that is done once for all sinks.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = prepare(batch) if prepare else batch
         # Counting runs the whole batch, so state advances even if every sink has it already.
         batch.persist().count()
         try:
@@ -98,11 +107,9 @@ def start(
         )
 
 
-def drain(
-    workspace: Workspace, name: str, stream: DataFrame, *sinks: Sink, mode: str = "append"
-) -> None:
+def drain(workspace: Workspace, name: str, stream: DataFrame, *sinks: Sink, **options) -> None:
     """:func:`start` a query and wait for it to end."""
-    start(workspace, name, stream, *sinks, mode=mode).awaitTermination()
+    start(workspace, name, stream, *sinks, **options).awaitTermination()
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], *ids: str) -> DataFrame:
@@ -122,12 +129,16 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *ids: str) -> DataFra
 
 
 def _cut_into_files(table: DataFrame, folder: str, batches: int) -> str:
-    """Store a table with a file per batch or, if it has the rows for that, per batch and core."""
-    spark, rows = table.sparkSession, table.count()
+    """Store a table with a file per batch or, if it has the rows for that, per batch and core.
+
+    A digest of the rows tells a restart whether it was given the same table.
+    """
+    spark = table.sparkSession
+    rows, digest = table.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first()
     batch_rows = math.ceil(rows / batches)
     core_rows = math.ceil(batch_rows / spark.sparkContext.defaultParallelism)
     rows_per_file = core_rows if core_rows >= _FEWEST_ROWS_PER_CORE else batch_rows
-    pieces, label = Table(spark, folder, rows_per_file=rows_per_file), f"{rows}-rows"
+    pieces, label = Table(spark, folder, rows_per_file=rows_per_file), f"{rows}-rows-{digest}"
     if any(commit.label != label for commit in pieces.commits()):
         raise ValueError("the file has changed since it was first streamed; use a folder of files")
     pieces.replace(table, label)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import feed_lines, merging
+from shelfline.session import task_count
 from shelfline.sources.store import MergeTable
 from shelfline.sources.workspace import Workspace
 from shelfline.streaming.runner import DEFAULT_BATCHES, drain, read_stream, stream_for_parsing
@@ -36,17 +37,33 @@ def stream_price_drops(
 ) -> DataFrame:
     """Keep a table of price drops as product rows are loaded, and return the drops.
 
-    The table holds each url's observations beside its drops. A batch rewrites only the urls that
-    it holds, so a late row takes its place among them and may add, change or remove a drop.
+    Two aggregations keep their state by key, so a batch touches only its own urls. The first
+    reduces a url's rows, however many, to one per run. The second follows the first's changes after
+    each batch and gathers each url's trail, in which a late row may add, change or remove a drop.
     """
     workspace = Workspace(spark, out_dir)
     columns = ["url", "run_ts", "row_id", "price"]
-    rows = read_stream(workspace, data_dir, "products", batches, columns).where("url IS NOT NULL")
-    table = workspace.keyed_table("price_drops", merging.PRICE_TRAIL_SCHEMA, ["url"])
+    observations = (
+        read_stream(workspace, data_dir, "products", batches, columns)
+        .where("url IS NOT NULL")
+        .groupBy("url", "run_ts")
+        .agg(F.min(F.struct(*columns[1:])).alias("observation"))
+        .drop("run_ts")
+    )
+    changes = workspace.table("price_observations", observations.schema)
+    table = workspace.keyed_table("price_drops", merging.PRICE_DROPS_SCHEMA, ["url"])
 
     def update_drops(batch: DataFrame, label: str) -> None:
-        known = table.read_keys(batch).select("url", F.inline("observations"))
-        table.upsert(merging.price_trails(known.unionByName(batch)), label)
+        changes.append(batch, label)
+        # A trail is a set, so reading the files of a write that was stopped and redone is harmless.
+        changed = spark.readStream.schema(observations.schema).parquet(f"{changes.path}/*")
+        trails = changed.groupBy("url").agg(F.collect_set("observation").alias("trail"))
+        drops = trails.select("url", merging.price_drops(F.col("trail")).alias("drops"))
+        drain(workspace, "price_drops", drops, table.upsert, mode="update")
 
-    drain(workspace, "price_drops", rows, update_drops)
+    def unsorted(batch: DataFrame) -> DataFrame:
+        # Spark 4.1 cannot cache a batch that remembers the sort order of its aggregation.
+        return batch.coalesce(task_count(spark))
+
+    drain(workspace, "prices", observations, update_drops, mode="update", prepare=unsorted)
     return table.read().select("url", F.inline("drops"))

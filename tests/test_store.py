@@ -58,13 +58,16 @@ def test_a_queue_keeps_microseconds(spark, workspace):
     assert_same_rows(queue.read(), rows_of(message))
 
 
-def test_a_merge_table_folds_its_changes_into_a_snapshot(spark, workspace):
-    table = MergeTable(workspace.table("numbers"), lambda rows: rows.distinct(), max_pending=1)
-    for start in range(4):
-        table.upsert(numbers(spark, start, start + 2), f"from-{start}")
-        assert len(table.table.live_commits()) <= 2
-    table.upsert(numbers(spark, 90, 91), "from-0")
-    assert column_of(table.read(), "id") == [0, 1, 2, 3, 4]
+def test_folding_a_merge_table_costs_no_more_than_twice_its_changes(spark, workspace):
+    table = MergeTable(workspace.table("numbers"), lambda rows: rows.distinct(), min_pending=1)
+    for batch in range(40):
+        changes = spark.range(batch * 5000, batch * 5000 + 5001, numPartitions=1)
+        table.upsert(changes.selectExpr("xxhash64(id) AS id"), f"batch-{batch}")
+    table.upsert(numbers(spark, 90, 91), "batch-0")
+    assert table.read().count() == 200_001
+    commits = table.table.commits()
+    assert 3 <= sum(commit.mode == "replace" for commit in commits) <= 6
+    assert sum(map(table.table.size_of, commits)) < 3 * 40 * table.table.size_of(commits[0])
 
 
 def test_a_keyed_table_replaces_all_rows_of_a_key(spark, workspace):

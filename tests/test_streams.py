@@ -131,8 +131,15 @@ def test_a_late_row_can_take_a_price_drop_back(spark, make_tables):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_single_file_that_has_grown_is_refused_rather_than_ignored(make_tables, workspace):
-    products = [build.product(1, "a"), build.product(2, "b")]
-    runner.read_stream(workspace, make_tables(products=products[:1]).dir, "products", 1)
-    with pytest.raises(ValueError, match="changed"):
+@pytest.mark.parametrize("changed", ["abc", "cd"])
+def test_a_single_file_that_has_changed_is_refused_rather_than_ignored(
+    make_tables, workspace, changed
+):
+    def read(urls):
+        products = [build.product(n, url) for n, url in enumerate(urls)]
         runner.read_stream(workspace, make_tables(products=products).dir, "products", 1)
+
+    read("ab")
+    read("ab")
+    with pytest.raises(ValueError, match="changed"):
+        read(changed)
