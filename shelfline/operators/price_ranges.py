@@ -26,47 +26,60 @@ from shelfline.sources.scratch import materialize
 CATEGORY = ["marketplace", "category"]
 
 _TOP_LEVELS = 8
-_MOST_LEVELS = 62 - _TOP_LEVELS
-_LARGEST_BIGINT = 2**63 - 1
+LARGEST_PRICE = 2**63 - 1
 _PAGES_PER_ROW = 10_000
 _CELLS_PER_RANGE = 4
 
 
 def halve_to_fit(
-    rows: DataFrame, keys: Sequence[str], value: str, lo: int, hi: int, cap: Column | int
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    lo: int,
+    hi: int,
+    cap: Column | int,
+    with_rest: bool = False,
 ) -> DataFrame:
     """Halve ``[lo, hi]`` for each key until no piece holds more than ``cap`` rows.
 
     Returns the final ranges, empty ones too, as ``lo``, ``hi``, ``n``, ``depth`` (the number of
     halvings) and ``overflow`` (a single value above the cap). ``value`` is an integer column, and
-    ``cap`` may depend on the keys, which must not be null. Rows outside ``[lo, hi]`` are ignored.
+    ``cap`` may depend on the keys, which must not be null. Rows outside ``[lo, hi]`` are ignored,
+    unless ``with_rest`` asks for those above it as one open range, which costs no further scan.
     """
     levels = (hi - lo).bit_length()
-    if hi < lo or levels > _MOST_LEVELS:
-        raise ValueError(f"the range is empty or wider than {_MOST_LEVELS} bits: [{lo}, {hi}]")
+    if not 0 <= hi - lo <= LARGEST_PRICE:
+        raise ValueError(f"the range is empty or wider than 63 bits: [{lo}, {hi}]")
     top = min(max(levels - 4, 1), _TOP_LEVELS)
-    starts = _piece_starts(lo, hi, top)
+    starts, ends = _piece_bounds(lo, hi, top)
     # Halving puts a start less than one piece above where equal pieces would have it, as long as
     # a piece is some values wide. So division finds a value's piece, or the one after it.
-    guess = F.expr(f"int((value - {lo}L) * {2**top} div {hi - lo + 1}L)")
+    wide_enough = "bigint" if levels + top < 63 else "decimal(20)"
+    guess = F.expr(f"int(CAST(value - {lo}L AS {wide_enough}) * {2**top} div {hi - lo + 1})")
+    own_piece = guess - (F.col("value") < starts[guess]).cast("int")
     placed = (
-        rows.where(F.col(value).between(lo, hi))
+        rows.where(F.col(value) >= lo if with_rest else F.col(value).between(lo, hi))
         .selectExpr(*keys, f"bigint({value}) AS value", "1L AS n")
-        .withColumn("piece", guess - (F.col("value") < starts[guess]).cast("int"))
+        .withColumn("piece", F.when(F.col("value") <= hi, own_piece))
     )
     is_full, piece = F.col("n") > cap, F.col("piece")
-    pieces = materialize(_total(placed, *keys, "piece"))
+    counted = materialize(_total(placed, *keys, "piece"))
+    pieces = counted.where("piece IS NOT NULL")
     full = Lookup(pieces.where(is_full), [*keys, "piece"], "n", stored=True)
     values = _total(full.join(placed, "left_semi"), *keys, "piece", "value")
     values = values.repartition(task_count(rows.sparkSession))
 
     node, below = piece.cast("bigint") + 2**top, max(levels - top, 1)
-    bounds = halving.span(starts[piece], starts[piece + 1] - 1)
+    bounds = halving.span(starts[piece], ends[piece])
     bottom_node = halving.node_below(node, bounds, F.col("value"), below)
     counts = _seen_from_above(pieces, keys, node, top).unionByName(
         _seen_from_above(values, keys, bottom_node, below)
     )
-    return _final_ranges(counts, keys, lo, hi, F.lit(cap)).withColumn("overflow", is_full)
+    ranges = _final_ranges(counts, keys, lo, hi, F.lit(cap))
+    if with_rest and hi < LARGEST_PRICE:
+        rest = counted.where("piece IS NULL").selectExpr(*keys, "n", f"{hi + 1}L AS lo")
+        ranges = ranges.unionByName(rest, allowMissingColumns=True)
+    return ranges.withColumn("overflow", is_full)
 
 
 def double_while_over_cap(
@@ -82,7 +95,9 @@ def double_while_over_cap(
     Returns ``step``, ``lo``, ``n`` (the rows at ``lo`` or above) and ``overflow``. Where ``widen``
     holds, each range above the cap is followed by the next, as long as ``lo`` fits 64 bits.
     """
-    cap, last_step = F.lit(cap), (_LARGEST_BIGINT // start).bit_length() - 1
+    if start < 1:
+        raise ValueError(f"only a start above 0 grows by doubling: {start}")
+    cap, last_step = F.lit(cap), (LARGEST_PRICE // start).bit_length() - 1
     top_step = F.expr(f"length(bin({value} div {start})) - 1 AS top_step")
     return (
         rows.where(F.col(value) >= start)
@@ -107,15 +122,18 @@ def plannable(offers: DataFrame) -> DataFrame:
     return offers.where(is_known_marketplace() & F.expr("category IS NOT NULL AND price >= 0"))
 
 
-def closed_ranges(offers: DataFrame) -> DataFrame:
-    """:func:`halve_to_fit` for each category's offers up to ``MAX_PRICE``, under its site's cap."""
-    return halve_to_fit(plannable(offers), CATEGORY, "price", 0, MAX_PRICE, site_setting("cap"))
+def closed_ranges(
+    offers: DataFrame, max_price: int = MAX_PRICE, with_rest: bool = False
+) -> DataFrame:
+    """:func:`halve_to_fit` for each category's offers up to ``max_price``, under its site's cap."""
+    cap = site_setting("cap")
+    return halve_to_fit(plannable(offers), CATEGORY, "price", 0, max_price, cap, with_rest)
 
 
-def open_ranges(offers: DataFrame) -> DataFrame:
-    """:func:`double_while_over_cap` for each category's offers from ``MAX_PRICE`` up."""
+def open_ranges(offers: DataFrame, max_price: int = MAX_PRICE) -> DataFrame:
+    """:func:`double_while_over_cap` for each category's offers from ``max_price`` up."""
     cap, widen = site_setting("cap"), site_setting("widens_open_range")
-    return double_while_over_cap(plannable(offers), CATEGORY, "price", MAX_PRICE, cap, widen)
+    return double_while_over_cap(plannable(offers), CATEGORY, "price", max_price, cap, widen)
 
 
 def expand_pages(ranges: DataFrame) -> DataFrame:
@@ -143,7 +161,7 @@ def expand_pages(ranges: DataFrame) -> DataFrame:
     )
 
 
-def assign_offers(offers: DataFrame) -> DataFrame:
+def assign_offers(offers: DataFrame, max_price: int = MAX_PRICE) -> DataFrame:
     """Each plannable offer with the one range that lists it, and whether the cap may hide it.
 
     The range condition becomes an equi-join on a price grid. A category's grid has a few cells for
@@ -151,11 +169,11 @@ def assign_offers(offers: DataFrame) -> DataFrame:
     """
 
     def cell(price: str) -> str:
-        return f"least({price}, {MAX_PRICE + 1}L) div cell_width"
+        return f"least({price}, {max_price}L) div cell_width"
 
-    ranges = materialize(_disjoint_ranges(offers))
+    ranges = materialize(closed_ranges(offers, max_price, with_rest=True))
     widths = ranges.groupBy(*CATEGORY).agg(
-        F.expr(f"{MAX_PRICE} div ({_CELLS_PER_RANGE} * count(*)) + 1 AS cell_width"),
+        F.expr(f"{max_price}L div ({_CELLS_PER_RANGE} * count(*)) + 1 AS cell_width"),
         F.sum("n").alias("offers"),
     )
     grids = Lookup(widths, CATEGORY, "offers")
@@ -179,11 +197,11 @@ def assign_offers(offers: DataFrame) -> DataFrame:
     )
 
 
-def request_budget(offers: DataFrame) -> DataFrame:
+def request_budget(offers: DataFrame, max_price: int = MAX_PRICE) -> DataFrame:
     """The requests that a full crawl of each category takes, and the offers that the cap hides."""
     shown = F.least("n", site_setting("cap"))
     totals = (
-        _disjoint_ranges(offers)
+        closed_ranges(offers, max_price, with_rest=True)
         .groupBy(*CATEGORY)
         .agg(
             F.sum("n").alias("offer_count"),
@@ -205,28 +223,17 @@ def request_budget(offers: DataFrame) -> DataFrame:
     )
 
 
-def _disjoint_ranges(offers: DataFrame) -> DataFrame:
-    """The closed ranges, and one undivided open range where a category has dearer offers."""
-    above = (
-        plannable(offers)
-        .where(F.col("price") > MAX_PRICE)
-        .groupBy(*CATEGORY)
-        .agg(F.count("*").alias("n"))
-        .withColumn("lo", F.lit(MAX_PRICE + 1))
-    )
-    return closed_ranges(offers).unionByName(above, allowMissingColumns=True)
-
-
 def _total(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def _piece_starts(lo: int, hi: int, levels: int) -> Column:
-    """Where each piece of ``[lo, hi]`` starts after so many halvings, and then ``hi + 1``."""
-    starts = [lo, hi + 1]
+def _piece_bounds(lo: int, hi: int, levels: int) -> list[Column]:
+    """Where each piece of ``[lo, hi]`` starts after so many halvings, and where each ends."""
+    cuts = [lo, hi + 1]
     for _ in range(levels):
-        starts = sorted(starts + [(start + end + 1) // 2 for start, end in pairwise(starts)])
-    return F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+        cuts = sorted(cuts + [(start + end + 1) // 2 for start, end in pairwise(cuts)])
+    bounds = cuts[:-1], [cut - 1 for cut in cuts[1:]]
+    return [F.split(F.lit(",".join(map(str, own))), ",").cast("array<bigint>") for own in bounds]
 
 
 def _seen_from_above(
@@ -236,7 +243,7 @@ def _seen_from_above(
     return (
         counts.select(*keys, "n", node.alias("node"))
         .withColumn("up", F.expr(f"explode(sequence(0, {levels - 1}))"))
-        .selectExpr(*keys, "n", "node >> (up + 1) AS parent", "(node >> up) & 1 AS half")
+        .selectExpr(*keys, "n", "node >>> (up + 1) AS parent", "(node >>> up) & 1 AS half")
     )
 
 

@@ -1,44 +1,50 @@
-"""Planning a crawl from the offers that the sites are known to hold."""
+"""Planning a crawl from the offers that the sites are known to hold.
+
+A category is listed as the closed range up to ``max_price``, which can be halved, and the open
+range above it, which cannot. Raise that bound when an open range passes a site's cap.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.marketplaces import MARKETPLACES, Marketplace
-from shelfline.operators import price_ranges
+from shelfline.marketplaces import MARKETPLACES, MAX_PRICE, Marketplace
+from shelfline.operators import price_bounds, price_ranges
 from shelfline.session import run_together
 from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_table
 from shelfline.sources.workspace import Workspace
 
 
-def split_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_price_ranges(spark: SparkSession, data_dir: str, max_price: int = MAX_PRICE) -> DataFrame:
     """Halve each category's price range until the site would show every piece in full.
 
     One row per final range that holds offers. ``overflow`` marks a single price that has more
     offers than the cap, which no halving can help.
     """
-    ranges = price_ranges.closed_ranges(read_table(spark, data_dir, "offers"))
+    ranges = price_ranges.closed_ranges(read_table(spark, data_dir, "offers"), max_price)
     return ranges.where("n > 0")
 
 
-def widen_open_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def widen_open_ranges(spark: SparkSession, data_dir: str, max_price: int = MAX_PRICE) -> DataFrame:
     """Count the offers in each category's open price range, and flag it if it passes the cap.
 
     On B a flagged range is followed by one that starts at twice the price.
     """
-    return price_ranges.open_ranges(read_table(spark, data_dir, "offers"))
+    return price_ranges.open_ranges(read_table(spark, data_dir, "offers"), max_price)
 
 
-def listing_page_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listing_page_plan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_price: int = MAX_PRICE
+) -> DataFrame:
     """Queue the url of every page of every planned range, in one queue per marketplace.
 
     Pages that the site will refuse to show stay in the plan, marked ``beyond_cap``.
     """
     workspace = Workspace(spark, out_dir)
     ranges = materialize(
-        split_price_ranges(spark, data_dir).unionByName(
-            widen_open_ranges(spark, data_dir), allowMissingColumns=True
+        split_price_ranges(spark, data_dir, max_price).unionByName(
+            widen_open_ranges(spark, data_dir, max_price), allowMissingColumns=True
         )
     )
 
@@ -51,14 +57,32 @@ def listing_page_plan(spark: SparkSession, data_dir: str, out_dir: str | None =
     return on_t.unionByName(on_b)
 
 
-def offer_range_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_range_assignment(
+    spark: SparkSession, data_dir: str, max_price: int = MAX_PRICE
+) -> DataFrame:
     """Give each offer the one planned price range that will list it.
 
     An offer is ``at_risk`` if that range holds more than the site shows.
     """
-    return price_ranges.assign_offers(read_table(spark, data_dir, "offers"))
+    return price_ranges.assign_offers(read_table(spark, data_dir, "offers"), max_price)
 
 
-def crawl_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_budget(spark: SparkSession, data_dir: str, max_price: int = MAX_PRICE) -> DataFrame:
     """Count the requests that crawling each category takes, and the offers it would still miss."""
-    return price_ranges.request_budget(read_table(spark, data_dir, "offers"))
+    return price_ranges.request_budget(read_table(spark, data_dir, "offers"), max_price)
+
+
+def price_bound_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raise each marketplace's price bound until no open range passes the cap, and plan anew.
+
+    Returns each category's needs and its plan before and after. The closed and open ranges under
+    the new bounds replace the table ``planned_ranges``.
+    """
+    offers = read_table(spark, data_dir, "offers")
+    needs = materialize(price_bounds.needed_bounds(offers))
+    bounds = price_bounds.site_bounds(needs)
+    plan = Workspace(spark, out_dir).table("planned_ranges")
+    plan.replace(price_bounds.plan_under(offers, bounds))
+    is_raised = set(bounds.values()) != {MAX_PRICE}
+    before = split_price_ranges(spark, data_dir) if is_raised else plan.read()
+    return price_bounds.compare_plans(needs, bounds, before, plan.read())

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from fractions import Fraction
-from itertools import accumulate, pairwise, product
+from itertools import accumulate, combinations, pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.components import with_components
 from shelfline.operators.dedupe import first_per_key
-from shelfline.operators.joins import Lookup, join_in_tiles
+from shelfline.operators.joins import Lookup, join_in_tiles, pairs_within
 from shelfline.operators.listings import opening_requests
 from shelfline.operators.ordering import number_rows, running_total
 from shelfline.operators.price_ranges import halve_to_fit
@@ -39,7 +39,9 @@ def halved(values, lo, hi, cap, depth=0):
         yield from halved(inside, (lo + hi) // 2 + 1, hi, cap, depth + 1)
 
 
-@pytest.mark.parametrize(("lo", "hi"), [(5, 5), (0, 2), (-40, 36), (-1000, 1048), (7, 2**53 + 9)])
+@pytest.mark.parametrize(
+    ("lo", "hi"), [(5, 5), (0, 2), (-40, 36), (-1000, 1048), (7, 2**53 + 9), (0, 2**63 - 1)]
+)
 def test_halving_matches_recursion_on_any_range(frame, lo, hi):
     chance = random.Random(hi)
     values = {
@@ -52,7 +54,7 @@ def test_halving_matches_recursion_on_any_range(frame, lo, hi):
     assert_same_rows(halve_to_fit(rows, ["key"], "value", lo, hi, 3), expected)
 
 
-@pytest.mark.parametrize(("lo", "hi"), [(1, 0), (0, 2**60)])
+@pytest.mark.parametrize(("lo", "hi"), [(1, 0), (-1, 2**63 - 1)])
 def test_halving_refuses_a_range_that_it_cannot_number(frame, lo, hi):
     with pytest.raises(ValueError):
         halve_to_fit(frame(key=["a"], value=[1]), ["key"], "value", lo, hi, 3)
@@ -97,6 +99,21 @@ def test_tiles_give_each_pair_once_and_spread_a_crowded_key(frame, as_if_large):
     assert largest_partition(pairs) < 450
 
 
+def test_the_pairs_within_a_key_come_once_and_from_many_tasks(frame, as_if_large):
+    rows = frame(key=["hot"] * 40 + ["two", "two", "alone"], member=list(range(43)))
+    pairs = pairs_within(rows, ["key"], "member")
+    expected = [dict(key="hot", lower=a, upper=b) for a, b in combinations(range(40), 2)]
+    assert_same_rows(pairs, [*expected, dict(key="two", lower=40, upper=41)])
+    assert largest_partition(pairs) < 400
+
+
+def test_a_lookup_is_sized_by_all_that_its_rows_hold(frame, settings):
+    settings({"spark.shelfline.join.broadcastBytes": "1000"})
+    for length, is_small in ((10, True), (1000, False)):
+        table = frame(key=[1, None], nested=[[{"texts": ["x" * length, None]}], None])
+        assert Lookup(table, ["key"]).is_small == is_small
+
+
 def test_numbers_and_totals_carry_across_slices(frame, as_if_large):
     chance = random.Random(1)
     ids = chance.sample(range(-(10**15), 10**15), 600)
