@@ -83,7 +83,7 @@ def b_records(summaries: DataFrame) -> DataFrame:
     """
     fields = [f"{source} AS {name}" for name, source in _RECORD.items()]
     origin = ["capture_id", "run_ts"]
-    return as_products(summaries.selectExpr(*origin, *fields), *origin)
+    return as_products(summaries.where("summary IS NOT NULL").selectExpr(*origin, *fields), *origin)
 
 
 def first_b_records(summaries: DataFrame) -> DataFrame:

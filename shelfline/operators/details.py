@@ -4,29 +4,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.evaluation import compute_once
-from shelfline.functions.status import is_empty, is_ok
-from shelfline.marketplaces import B, T
+from shelfline.functions.status import is_empty, is_error, is_ok
+from shelfline.marketplaces import B, Marketplace, T
 from shelfline.operators import b_products, t_products
 from shelfline.operators.issues import Issue, failed_request, list_issues
 from shelfline.operators.records import union_products
 
 
-def is_unreadable() -> Column:
-    """True for a successful detail reply whose body is not the JSON that its site sends."""
-    return is_ok() & F.when(
-        T.owns_row(), t_products.reply_elements(t_products.URL_ONLY_LAYOUT).isNull()
-    ).otherwise(b_products.reply_summary(b_products.OPTIONS_ONLY_SUMMARY).isNull())
+def parse_replies(detail_replies: DataFrame, site: Marketplace | None = None) -> DataFrame:
+    """Parse each body once, for the records and the reports alike; also works on a stream.
+
+    Adds T's ``layouts``, B's ``summary``, or those of one ``site`` alone. ``unreadable`` marks a
+    successful reply that is not the JSON its site sends. Only those and failures keep their bodies.
+    """
+    parsers = {}
+    if site in (None, T):
+        layouts = t_products.reply_elements()["data"]["pdpGetLayout"]
+        parsers["layouts"] = F.when(T.owns_row(), layouts)
+    if site in (None, B):
+        parsers["summary"] = F.when(B.owns_row(), b_products.reply_summary())
+    replies = detail_replies.where(site.owns_row()) if site else detail_replies
+    unreadable = is_ok() & F.expr(" AND ".join(f"{name} IS NULL" for name in parsers))
+    bodies = {name: F.when(is_unusable(), F.col(name)) for name in ("body", "request_body")}
+    return compute_once(replies, **parsers).withColumn("unreadable", unreadable).withColumns(bodies)
+
+
+def is_unusable() -> Column:
+    """True for the failed and the unreadable rows of :func:`parse_replies`."""
+    return is_error() | F.col("unreadable")
 
 
-def reply_issues(detail_replies: DataFrame) -> DataFrame:
-    """The failed and the unreadable detail replies."""
-    return list_issues(detail_replies, failed_request(), Issue("unreadable_reply", is_unreadable()))
+def reply_issues(parsed: DataFrame) -> DataFrame:
+    """The failed and the unreadable rows of :func:`parse_replies`, as issues."""
+    return list_issues(parsed, failed_request(), Issue("unreadable_reply", F.col("unreadable")))
 
 
-def all_records(detail_replies: DataFrame) -> DataFrame:
-    """Every product record in the replies, with no repeats removed; also works on a stream."""
-    on_t = t_products.t_records(t_products.product_layouts(detail_replies))
-    on_b = b_products.b_records(b_products.product_summaries(detail_replies))
+def all_records(parsed: DataFrame) -> DataFrame:
+    """Every product record in the rows of :func:`parse_replies`, with no repeats removed."""
+    on_t = t_products.t_records(t_products.product_layouts(parsed.where(T.owns_row())))
+    on_b = b_products.b_records(parsed.where(B.owns_row()))
     on_b = on_b.withColumns({"pos": F.lit(0), "variant_pos": F.lit(0)})
     return union_products([on_t, on_b], *t_products.RECORD_KEY, "run_ts")
 

@@ -5,20 +5,28 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfline.functions.text import null_if_empty, remove
 from shelfline.functions.urls import canonical_url
 from shelfline.marketplaces import T
 from shelfline.operators.ordering import number_rows
+from shelfline.operators.t_products import FULL_LAYOUT
 
-# The name of T's product query, and the variables that every such query carries.
+# The name of T's product query, the variables that every such query carries, and all types.
 T_OPERATION = "PDPGetLayoutQuery"
-T_QUERY = f"query {T_OPERATION}"
 T_DEFAULT_VARIABLES = {
     "layoutID": "",
     "apiVersion": 1,
     "userLocation": {"addressID": "0", "districtID": "2274", "postalCode": "", "latlon": ""},
 }
+_T_VARIABLE_TYPES = {
+    "shopDomain": "String",
+    "productKey": "String",
+    "layoutID": "String",
+    "apiVersion": "Float",
+    "userLocation": "pdpUserLocation",
+}
 
 REQUEST_IDENTITY = ["stage", "http_method", "canonical_url", "body"]
 
@@ -39,11 +47,28 @@ def query_object(operation: str, query: str, variables: Mapping[str, Any]) -> Co
     return _as_struct({"operationName": operation, "variables": variables, "query": query})
 
 
+def layout_query() -> str:
+    """The GraphQL document that asks for just those fields of a product that the parser reads."""
+    declared = ", ".join(f"${name}: {kind}" for name, kind in _T_VARIABLE_TYPES.items())
+    passed = ", ".join(f"{name}: ${name}" for name in _T_VARIABLE_TYPES)
+    fields = _selection(DataType.fromDDL(FULL_LAYOUT))
+    return f"query {T_OPERATION}({declared}) {{ pdpGetLayout({passed}){fields} }}"
+
+
+def product_request(
+    product: Column, query: str | None = None, variables: Mapping[str, Any] | None = None
+) -> Column:
+    """The request for a struct's ``shop_domain`` and ``product_key``."""
+    own = {"shopDomain": product["shop_domain"], "productKey": product["product_key"]}
+    all_variables = {**T_DEFAULT_VARIABLES, **(variables or {}), **own}
+    return query_object(T_OPERATION, query or layout_query(), all_variables)
+
+
 def pack_requests(
     products: DataFrame,
     batch_size: int = T.details_per_request,
     drop_short_batch: bool = False,
-    query: str = T_QUERY,
+    query: str | None = None,
     variables: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Pack each queue's products, in ``message_id`` order, into request bodies.
@@ -54,8 +79,7 @@ def pack_requests(
         raise ValueError(f"a batch holds at least one request: {batch_size}")
 
     def request(member: Column) -> Column:
-        own = {"shopDomain": member["shop_domain"], "productKey": member["product_key"]}
-        return query_object(T_OPERATION, query, {**T_DEFAULT_VARIABLES, **(variables or {}), **own})
+        return product_request(member, query, variables)
 
     member = ["message_id", "shop_domain", "product_key"]
     batches = (
@@ -102,6 +126,15 @@ def drop_repeated_requests(request_log: DataFrame) -> DataFrame:
     )
 
 
+def _selection(kind: DataType) -> str:
+    """The selection set for a field of some type; nothing for a scalar."""
+    if isinstance(kind, ArrayType):
+        return _selection(kind.elementType)
+    if not isinstance(kind, StructType):
+        return ""
+    return f" {{ {' '.join(field.name + _selection(field.dataType) for field in kind)} }}"
+
+
 def _as_struct(value: Any) -> Column:
     if isinstance(value, Mapping):
         return F.struct(*[_as_struct(inner).alias(name) for name, inner in value.items()])

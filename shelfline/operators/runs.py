@@ -20,6 +20,15 @@ def with_neighbouring_runs(rows: DataFrame) -> DataFrame:
     return Lookup(calendar, ["marketplace", "run_ts"]).join(rows)
 
 
+def with_later_runs(rows: DataFrame, runs: DataFrame, run_column: str) -> DataFrame:
+    """Add ``later_runs``: how many distinct ``run_ts`` of ``runs`` follow the row's own."""
+    later = F.row_number().over(Window.partitionBy("marketplace").orderBy(F.desc("run_ts"))) - 1
+    calendar = runs.select("marketplace", "run_ts").distinct()
+    calendar = calendar.withColumn("later_runs", later.cast("long"))
+    keys = ["marketplace", run_column]
+    return Lookup(calendar.withColumnRenamed("run_ts", run_column), keys).join(rows)
+
+
 def compare_runs(rows: DataFrame, key: str, *values: str) -> DataFrame:
     """Set each run beside the one before it: one row per ``key`` that is in either.
 

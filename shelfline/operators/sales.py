@@ -56,6 +56,39 @@ def shop_sales(products: DataFrame) -> DataFrame:
     )
 
 
+def discount_lift(products: DataFrame) -> DataFrame:
+    """Per category, the units sold under discounts over those that the regular pace would give.
+
+    A period runs from one observation to the next, and is discounted if the later one is. Only
+    products with periods of both kinds count, so each is compared with itself.
+    """
+    category, history = ["marketplace", "category_breadcrumb"], _history()
+    micros, total = F.unix_micros("run_ts"), F.col("sale_count")
+    kinds = {"discounted": "IS TRUE", "regular": "IS NOT TRUE"}
+    sums = [
+        f"sum({what}) FILTER (WHERE units >= 0 AND (strike_price > price) {test}) AS {kind}_{what}"
+        for kind, test in kinds.items()
+        for what in ("units", "time")
+    ]
+    return (
+        observations(products, *category, "price", "strike_price", "sale_count")
+        .where("price > 0 AND sale_count > 0")
+        .withColumn("units", total - F.lag(total).over(history))
+        .withColumn("time", micros - F.lag(micros).over(history))
+        .groupBy("url")
+        .agg(F.max_by(F.struct(*category), "run_ts").alias("latest"), *map(F.expr, sums))
+        .where("discounted_time > 0 AND regular_time > 0")
+        .where("latest.category_breadcrumb IS NOT NULL")
+        .groupBy(*[f"latest.{name}" for name in category])
+        .agg(
+            F.count("*").alias("urls"),
+            F.sum("discounted_units").alias("discounted_units"),
+            F.expr("sum(double(regular_units) * discounted_time / regular_time) AS expected_units"),
+        )
+        .withColumn("lift", F.try_divide("discounted_units", "expected_units"))
+    )
+
+
 def sold_out_spells(products: DataFrame) -> DataFrame:
     """Each stretch of observations without stock, with the stock before and after it."""
     history = _history()

@@ -118,21 +118,35 @@ def pair_with_requests(detail_replies: DataFrame, layout: str = FULL_LAYOUT) ->
     )
 
 
-def product_layouts(detail_replies: DataFrame) -> DataFrame:
-    """One row per ``layout`` in each T row, whatever was asked for; also works on a stream."""
-    layouts = reply_elements()["data"]["pdpGetLayout"]
+def requested_products(detail_replies: DataFrame) -> DataFrame:
+    """The ``shop_domain`` and ``product_key`` at each ``pos`` of T's requests. No body is read."""
+    asked = F.posexplode(parse_list(F.col("request_body"), _REQUEST)["variables"])
     return (
-        detail_replies.where(T.owns_row() & is_ok())
-        .select("capture_id", "run_ts", F.posexplode(layouts).alias("pos", "layout"))
-        .where("layout IS NOT NULL")
+        detail_replies.where(T.owns_row())
+        .select("capture_id", "run_ts", asked.alias("pos", "asked"))
+        .selectExpr("*", "asked.shopDomain AS shop_domain", "asked.productKey AS product_key")
+        .drop("asked")
     )
 
 
+def product_layouts(parsed_replies: DataFrame) -> DataFrame:
+    """One row per ``layout`` in the ``layouts`` of parsed replies, whatever was asked for."""
+    layouts = parsed_replies.select("*", F.posexplode("layouts").alias("pos", "layout"))
+    return layouts.where("layout IS NOT NULL").select("capture_id", "run_ts", "pos", "layout")
+
+
 def shop_and_key(url: Column | str) -> dict[str, Column]:
     """The ``shop_domain`` and ``product_key`` that a T product url names."""
     return {"shop_domain": path_segment(url, 0), "product_key": path_segment(url, 1)}
 
 
+def record_count() -> Column:
+    """How many :func:`t_records` a row's ``layout`` gives."""
+    variants = _component("new_variant_options")
+    children = F.array_size(F.get(variants["data"], 0)["children"])
+    return F.when(variants.isNull(), 1).otherwise(F.coalesce(children, F.lit(0)))
+
+
 def t_records(layouts: DataFrame) -> DataFrame:
     """Product records from layouts: one per variant, or one for a product without variants.
 
@@ -142,10 +156,7 @@ def t_records(layouts: DataFrame) -> DataFrame:
     parts = compute_once(
         layouts.where("layout IS NOT NULL"),
         info=F.col("layout.basicInfo"),
-        **{
-            name: F.expr(f"get(filter(layout.components, c -> c.name = '{name}'), 0)")
-            for name in _COMPONENTS
-        },
+        **{name: _component(name) for name in _COMPONENTS},
     )
     products = parts.select(
         "capture_id",
@@ -178,3 +189,7 @@ def t_records(layouts: DataFrame) -> DataFrame:
         }
     )
     return as_products(records, *RECORD_KEY, "run_ts")
+
+
+def _component(name: str) -> Column:
+    return F.expr(f"get(filter(layout.components, c -> c.name = '{name}'), 0)")

@@ -21,6 +21,11 @@ def shop_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.shop_sales(read_table(spark, data_dir, "products"))
 
 
+def discount_sales_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per category how much faster the same products sell while they are discounted."""
+    return sales.discount_lift(read_table(spark, data_dir, "products"))
+
+
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every period in which a product was sold out, and when it came back."""
     return sales.sold_out_spells(read_table(spark, data_dir, "products"))

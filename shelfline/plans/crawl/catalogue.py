@@ -5,17 +5,20 @@ queue asked for in the same run. The report ``t_catalogue`` or ``b_catalogue`` g
 row count, or says where the job failed.
 
 A job can be run again after a stop or when late captures have come: the load adds only records
-that the product table lacks.
+that this job has not loaded before. Other jobs' rows in the product table are left alone.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.site_urls import b_category_code, listing_category
 from shelfline.marketplaces import B, Marketplace, T
-from shelfline.operators import b_products, t_products
+from shelfline.operators import b_products, category_tree, listings, reach, t_products
 from shelfline.operators.dedupe import once_per_capture, top_per_key
-from shelfline.operators.joins import Lookup
+from shelfline.operators.details import parse_replies
+from shelfline.operators.joins import Lookup, wanted_keys
 from shelfline.operators.messages import B_START_QUEUE, T_START_QUEUE, start_messages
 from shelfline.plans.crawl.categories import queue_b_categories, queue_t_categories
 from shelfline.plans.crawl.details import publish_feeds
@@ -30,6 +33,8 @@ from shelfline.sources.workspace import Workspace
 
 DRY_RUN_SLUGS = 2
 
+_RUN_CATEGORY = ["run_ts", "category"]
+
 
 def catalogue_run(
     spark: SparkSession,
@@ -38,20 +43,25 @@ def catalogue_run(
     workers: int | None = None,
     dry_run: bool = False,
     attempt: str | None = None,
+    start_url: str | None = None,
 ) -> DataFrame:
-    """Run all of T's crawl, from menu pages to the product table, and return T's rows in it.
+    """Run all of T's crawl, from menu pages to the product table, and return its rows there.
 
     ``workers`` is the number of files in each feed; without it, every Spark task writes its own. A
-    ``dry_run`` follows only the last two category slugs of each run. A restart that names the same
-    ``attempt`` skips the stages that had finished. No record is ever loaded twice.
+    ``dry_run`` follows only the last two category slugs of each run, and a ``start_url`` only the
+    menu page at that address. Such a partial crawl returns just the rows that it reaches, and never
+    displaces a feed. A restart with the same ``attempt``, input and options skips the stages that
+    had finished. No record is ever loaded twice.
     """
     workspace = Workspace(spark, out_dir)
-    with Stages(workspace.report("t_catalogue"), attempt) as stages:
-        stages.run("categories", lambda: _t_categories(workspace, data_dir))
+    scope = {"data_dir": data_dir, "dry_run": dry_run, "start_url": start_url}
+    is_partial = dry_run or start_url is not None
+    with Stages(workspace.report("t_catalogue"), attempt, **scope) as stages:
+        stages.run("categories", lambda: _t_categories(workspace, data_dir, start_url))
         stages.run("handover", lambda: _hand_over_slugs(workspace, dry_run))
         stages.run("discovery", lambda: _t_discovery(workspace, data_dir))
-        stages.run("products", lambda: _t_products(workspace, data_dir, workers))
-    return _loaded(workspace, T, *t_products.RECORD_KEY)
+        stages.run("products", lambda: _t_products(workspace, data_dir, workers, is_partial))
+    return _t_result(workspace, is_partial)
 
 
 def catalogue_dry_run(
@@ -61,6 +71,25 @@ def catalogue_dry_run(
     return catalogue_run(spark, data_dir, out_dir, workers, dry_run=True)
 
 
+def start_page_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the slugs, urls and product rows that T's crawl reaches from each possible start page.
+
+    This shows which page to give :func:`catalogue_run` as its ``start_url``. The report
+    ``start_pages`` lists those that lead to no category.
+    """
+    menu_pages, listing_pages, replies = (
+        read_for_parsing(spark, data_dir, name).where(T.owns_row())
+        for name in ("category_pages", "listing_pages", "detail_replies")
+    )
+    menus = materialize(category_tree.walk_menus(menu_pages))
+    sightings = listings.product_sightings(listings.parse_listings(listing_pages))
+    answers = t_products.pair_with_requests(replies)
+    reached = materialize(reach.start_page_reach(menus, sightings, answers))
+    dead_ends = reached.where("slugs = 0").select("run_ts", "start_url")
+    Workspace(spark, out_dir).report("start_pages").replace(dead_ends)
+    return reached
+
+
 def b_catalogue_run(
     spark: SparkSession,
     data_dir: str,
@@ -68,14 +97,14 @@ def b_catalogue_run(
     workers: int | None = None,
     attempt: str | None = None,
 ) -> DataFrame:
-    """Run all of B's crawl, from start lists and menus to the product table; return B's rows in it.
+    """Run all of B's crawl, from start lists and menus to the product table; return its rows.
 
     Listed products lead on to their other variants, which lead no further. ``workers`` is the
     number of files in each feed, and a restart that names the same ``attempt`` skips the stages
     that had finished. No record is ever loaded twice.
     """
     workspace = Workspace(spark, out_dir)
-    with Stages(workspace.report("b_catalogue"), attempt) as stages:
+    with Stages(workspace.report("b_catalogue"), attempt, data_dir=data_dir) as stages:
         stages.run("start_urls", lambda: _b_start_urls(workspace, data_dir))
         stages.run("categories", lambda: _b_categories(workspace, data_dir))
         stages.run("discovery", lambda: _b_discovery(workspace, data_dir))
@@ -83,8 +112,10 @@ def b_catalogue_run(
     return _loaded(workspace, B, "capture_id")
 
 
-def _t_categories(workspace: Workspace, data_dir: str) -> DataFrame:
+def _t_categories(workspace: Workspace, data_dir: str, start_url: str | None) -> DataFrame:
     pages = read_for_parsing(workspace.spark, data_dir, "category_pages")
+    if start_url is not None:
+        pages = pages.where(F.col("url") == start_url)
     return queue_t_categories(workspace, pages).read()
 
 
@@ -99,24 +130,43 @@ def _hand_over_slugs(workspace: Workspace, dry_run: bool) -> DataFrame:
 
 def _t_discovery(workspace: Workspace, data_dir: str) -> DataFrame:
     slugs = workspace.queue(T_START_QUEUE).read().selectExpr("run_ts", "category_slug AS category")
-    wanted = Lookup(slugs.distinct(), ["run_ts", "category"])
-    pages = wanted.join(_listing_pages(workspace, data_dir, T), "left_semi")
-    return queue_discoveries(workspace, T, pages.drop("category")).read()
+    wanted = wanted_keys(_searched(workspace, data_dir, T), slugs, _RUN_CATEGORY)
+    pages = read_for_parsing(workspace.spark, data_dir, "listing_pages")
+    return queue_discoveries(workspace, T, pages, wanted).read()
 
 
-def _t_products(workspace: Workspace, data_dir: str, workers: int | None) -> DataFrame:
-    replies = read_for_parsing(workspace.spark, data_dir, "detail_replies")
+def _t_products(
+    workspace: Workspace, data_dir: str, workers: int | None, is_partial: bool
+) -> DataFrame:
+    """The requests alone decide which replies, and which ``positions`` in them, are wanted."""
     address = t_products.shop_and_key("url")
     found = workspace.queue("t_discovery:items").read().withColumns(address)
-    layouts = (
-        t_products.pair_with_requests(replies)
-        .where("layout IS NOT NULL")
-        .join(found, ["run_ts", *address], "left_semi")
+    asked = t_products.requested_products(read_table(workspace.spark, data_dir, "detail_replies"))
+    captures = (
+        wanted_keys(asked, found, ["run_ts", *address])
+        .join(asked, "left_semi")
+        .groupBy("capture_id")
+        .agg(F.collect_set("pos").alias("positions"), F.count("*").alias("load"))
     )
-    records = t_products.t_records(once_per_capture(layouts, "pos"))
-    feeds = publish_feeds(workspace, T, records, replies, workers)
-    Warehouse(workspace).load(feeds, once_per=["marketplace", *t_products.RECORD_KEY])
-    return _loaded(workspace, T)
+    wanted = Lookup(captures, ["capture_id"], "load")
+    replies = read_for_parsing(workspace.spark, data_dir, "detail_replies")
+    parsed = materialize(wanted.parse_matching(replies, partial(parse_replies, site=T)))
+    layouts = wanted.join(once_per_capture(t_products.product_layouts(parsed), "pos"))
+    records = t_products.t_records(layouts.where("array_contains(positions, pos)"))
+
+    feeds = publish_feeds(workspace, T, records, parsed, workers, is_partial)
+    _warehouse(workspace, T).load(feeds, once_per=t_products.RECORD_KEY)
+    if is_partial:
+        workspace.table("t_catalogue_reached").replace(feeds.select(t_products.RECORD_KEY))
+    return _t_result(workspace, is_partial)
+
+
+def _t_result(workspace: Workspace, is_partial: bool) -> DataFrame:
+    loaded = _loaded(workspace, T, *t_products.RECORD_KEY)
+    if not is_partial:
+        return loaded
+    reached = workspace.table("t_catalogue_reached").read()
+    return loaded.join(reached, t_products.RECORD_KEY, "left_semi")
 
 
 def _b_start_urls(workspace: Workspace, data_dir: str) -> DataFrame:
@@ -133,40 +183,41 @@ def _b_categories(workspace: Workspace, data_dir: str) -> DataFrame:
 
 def _b_discovery(workspace: Workspace, data_dir: str) -> DataFrame:
     """A category is wanted in every run if a start list has it, and in one if its menus do."""
-    start_urls = workspace.queue(B_START_QUEUE).read()
-    listed = start_urls.selectExpr("category_code AS category", "true AS listed")
+    listed = workspace.queue(B_START_QUEUE).read().selectExpr("category_code AS category")
     links = workspace.queue("b_categories:items").read()
-    shown = links.select("run_ts", b_category_code("url").alias("category"), F.expr("true shown"))
-    pages = _listing_pages(workspace, data_dir, B)
-    pages = Lookup(listed.distinct(), ["category"]).join(pages, "left")
-    pages = Lookup(shown.distinct(), ["run_ts", "category"]).join(pages, "left")
-    pages = pages.where("listed OR shown").drop("category", "listed", "shown")
-    return queue_discoveries(workspace, B, pages).read()
+    shown = links.select("run_ts", b_category_code("url").alias("category"))
+    searched = _searched(workspace, data_dir, B)
+    in_every_run = searched.distinct().join(listed, "category", "left_semi")
+    wanted = wanted_keys(searched, shown.unionByName(in_every_run), _RUN_CATEGORY)
+    pages = read_for_parsing(workspace.spark, data_dir, "listing_pages")
+    return queue_discoveries(workspace, B, pages, wanted).read()
 
 
 def _b_products(workspace: Workspace, data_dir: str, workers: int | None) -> DataFrame:
-    replies = read_for_parsing(workspace.spark, data_dir, "detail_replies")
-    summaries, request = b_products.product_summaries(replies), ["run_ts", "url"]
-    discovered = workspace.queue("b_discovery:items").read()
-    first_level = materialize(
-        summaries.where("scrape_variants").join(discovered, request, "left_semi")
-    )
-    frontier = workspace.queue("b_products:requests")
-    frontier.replace(b_products.variant_requests(first_level))
-    variants = summaries.where("scrape_variants IS NOT TRUE").join(
-        frontier.read(), request, "left_semi"
-    )
-    records = b_products.first_b_records(first_level.unionByName(variants))
-    feeds = publish_feeds(workspace, B, records, replies, workers)
-    Warehouse(workspace).load(feeds, once_per=["marketplace", "run_ts", "url"])
+    replies = read_for_parsing(workspace.spark, data_dir, "detail_replies").where(B.owns_row())
+
+    def answers(level: str, queue_name: str) -> DataFrame:
+        own = replies.where(level)
+        wanted = wanted_keys(own, workspace.queue(queue_name).read(), ["run_ts", "url"])
+        return materialize(wanted.parse_matching(own, partial(parse_replies, site=B)))
+
+    first_level = answers("scrape_variants", "b_discovery:items")
+    workspace.queue("b_products:requests").replace(b_products.variant_requests(first_level))
+    parsed = first_level.unionByName(answers("scrape_variants IS NOT TRUE", "b_products:requests"))
+    feeds = publish_feeds(workspace, B, b_products.first_b_records(parsed), parsed, workers)
+    _warehouse(workspace, B).load(feeds, once_per=["run_ts", "url"])
     return _loaded(workspace, B)
 
 
-def _listing_pages(workspace: Workspace, data_dir: str, site: Marketplace) -> DataFrame:
-    pages = read_for_parsing(workspace.spark, data_dir, "listing_pages")
-    return pages.where(site.owns_row()).withColumn("category", listing_category())
+def _searched(workspace: Workspace, data_dir: str, site: Marketplace) -> DataFrame:
+    """The run and category of each of a site's listing pages, from its url."""
+    pages = read_table(workspace.spark, data_dir, "listing_pages").where(site.owns_row())
+    return pages.select("run_ts", listing_category().alias("category"))
+
+
+def _warehouse(workspace: Workspace, site: Marketplace) -> Warehouse:
+    return Warehouse(workspace, site.stage("catalogue"))
 
 
 def _loaded(workspace: Workspace, site: Marketplace, *origin: str) -> DataFrame:
-    rows = Warehouse(workspace).loaded().where(site.owns_row())
-    return rows.select(*origin, "run_ts", *PRODUCT_FIELDS)
+    return _warehouse(workspace, site).loaded().select(*origin, "run_ts", *PRODUCT_FIELDS)

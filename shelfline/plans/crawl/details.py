@@ -19,8 +19,9 @@ def publish_feeds(
     workspace: Workspace,
     site: Marketplace,
     records: DataFrame,
-    detail_replies: DataFrame,
+    parsed_replies: DataFrame,
     files: int | None = None,
+    is_partial: bool = False,
 ) -> DataFrame:
     """Write records as feeds while the site's failed and unreadable replies are reported.
 
@@ -28,10 +29,10 @@ def publish_feeds(
     schema in a mode that fails on any line that does not fit it.
     """
     spark = workspace.spark
-    issues = details.reply_issues(detail_replies.where(site.owns_row()))
+    issues = details.reply_issues(parsed_replies)
     folders, _ = run_together(
         spark,
-        lambda: write_feeds(records, workspace.root, records.columns, files),
+        lambda: write_feeds(records, workspace.root, records.columns, files, is_partial),
         lambda: workspace.report(site.stage("products")).replace(issues),
     )
     return read_feeds(spark, folders, records.schema).drop("folder")
@@ -44,7 +45,7 @@ def t_product_job(
 
     Returns the feeds. A product that was fetched twice is in them twice.
     """
-    replies = read_for_parsing(spark, data_dir, "detail_replies")
+    replies = _parsed_replies(spark, data_dir, T)
     layouts = once_per_capture(t_products.product_layouts(replies), "pos")
     records = t_products.t_records(layouts)
     return publish_feeds(Workspace(spark, out_dir), T, records, replies, files)
@@ -58,8 +59,8 @@ def b_product_job(
     Returns the feeds. The records also replace the queue ``b_products:items``.
     """
     workspace = Workspace(spark, out_dir)
-    replies = read_for_parsing(spark, data_dir, "detail_replies")
-    records = materialize(b_products.first_b_records(b_products.product_summaries(replies)))
+    replies = _parsed_replies(spark, data_dir, B)
+    records = materialize(b_products.first_b_records(replies))
     feeds, _ = run_together(
         spark,
         lambda: publish_feeds(workspace, B, records, replies, files),
@@ -120,6 +121,11 @@ def detail_resume_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return on_t.unionByName(on_b)
 
 
+def _parsed_replies(spark: SparkSession, data_dir: str, site: Marketplace) -> DataFrame:
+    replies = read_for_parsing(spark, data_dir, "detail_replies")
+    return materialize(details.parse_replies(replies, site))
+
+
 def _b_options(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = read_for_parsing(spark, data_dir, "detail_replies")
     return b_products.product_summaries(replies, b_products.OPTIONS_ONLY_SUMMARY)

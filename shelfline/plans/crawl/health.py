@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import details, listings, responses
+from shelfline.operators import details, listings, reply_shapes, responses
 from shelfline.operators.menus import run_categories
 from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_captures, read_for_parsing
@@ -33,6 +33,15 @@ def worker_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.worker_outcomes(read_captures(spark, data_dir))
 
 
+def reply_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track every field path and JSON type in the detail replies, to catch a change of format.
+
+    ``change`` says whether a path and type is ``new`` in a run, ``kept`` or ``gone``.
+    """
+    replies = read_for_parsing(spark, data_dir, "detail_replies")
+    return reply_shapes.shape_changes(reply_shapes.count_shapes(replies))
+
+
 def crawl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each run got through, stage by stage, to show where a crawl loses products.
 

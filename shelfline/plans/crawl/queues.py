@@ -1,11 +1,13 @@
 """The work queues between the stages of a crawl: filling, decoding and sharing them out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.functions.site_urls import listing_url
-from shelfline.marketplaces import T
+from shelfline.marketplaces import MAX_PRICE, T
 from shelfline.operators import messages, requests
 from shelfline.operators.listings import opening_requests
+from shelfline.operators.runs import with_later_runs
 from shelfline.session import run_together
 from shelfline.sources import start_urls
 from shelfline.sources.queues import QueueStore
@@ -71,10 +73,12 @@ def decode_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode(queued).select("message_id", "queue_name", "form", "work_value")
 
 
-def seed_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_listing_requests(
+    spark: SparkSession, data_dir: str, max_price: int = MAX_PRICE
+) -> DataFrame:
     """Make the two opening listing requests, one closed and one open, for each queued category."""
     categories = messages.queued_categories(read_table(spark, data_dir, "queue_messages"))
-    return opening_requests(categories).select(
+    return opening_requests(categories, max_price).select(
         "message_id", "lo", "hi", "marketplace", "category", listing_url().alias("url")
     )
 
@@ -85,12 +89,12 @@ def t_request_batch_job(
     out_dir: str | None = None,
     batch_size: int = T.details_per_request,
     drop_short_batch: bool = False,
-    query: str = requests.T_QUERY,
+    query: str | None = None,
 ) -> DataFrame:
     """Pack queued T product urls into detail requests, ``batch_size`` to a body, in queue order.
 
-    Returns the queue ``t_products:requests``. Each request carries the GraphQL text ``query``.
-    Messages that name no shop and product key are quarantined.
+    Returns the queue ``t_products:requests``. Each request carries the GraphQL text ``query``, by
+    default one for all that the parser reads. Messages that name no product are quarantined.
     """
     workspace = Workspace(spark, out_dir)
     queued = read_table(spark, data_dir, "queue_messages")
@@ -117,6 +121,34 @@ def t_request_batch_job(
     return queue.read()
 
 
+def product_recheck_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Ask directly for the stored T products that the latest crawl missed; return one row each.
+
+    Their requests replace the queue ``t_products:recheck``, three to a body. The report
+    ``product_recheck`` lists the stored rows whose url names no shop and product key.
+    """
+    workspace, address = Workspace(spark, out_dir), ["shop_domain", "product_key"]
+    stored = read_table(spark, data_dir, "products").where(T.owns_row())
+    addressed = requests.with_product_address(stored)
+    last_seen = addressed.where("usable").groupBy("marketplace", *address)
+    last_seen = last_seen.agg(F.max("run_ts").alias("last_run_ts"))
+    missed = materialize(
+        with_later_runs(last_seen, stored, "last_run_ts")
+        .where("later_runs > 0")
+        .selectExpr(*address, "last_run_ts", "later_runs AS runs_missed")
+    )
+    queued = missed.withColumns({"queue_name": F.lit("recheck"), "message_id": F.array(*address)})
+    set_aside = addressed.where("NOT usable").select("row_id", "run_ts", "url")
+    run_together(
+        spark,
+        lambda: workspace.queue("t_products:recheck").replace(requests.pack_requests(queued)),
+        lambda: workspace.report("product_recheck").replace(set_aside),
+    )
+    return missed.withColumn("request", F.to_json(requests.product_request(F.struct(*address))))
+
+
 def distribute_work(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, workers: int = 50
 ) -> DataFrame:

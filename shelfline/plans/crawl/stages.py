@@ -1,5 +1,6 @@
 """Running the stages of a long job in turn, with a stored record of how far it got."""
 
+import json
 import logging
 from collections.abc import Callable
 
@@ -10,7 +11,13 @@ from shelfline.sources.store import Table
 
 log = logging.getLogger(__name__)
 
-_REPORT_TYPES = {"attempt": "string", "stage": "string", "rows": "bigint", "error": "string"}
+_REPORT_TYPES = {
+    "attempt": "string",
+    "scope": "string",
+    "stage": "string",
+    "rows": "bigint",
+    "error": "string",
+}
 
 
 class StageFailedError(RuntimeError):
@@ -24,15 +31,17 @@ class StageFailedError(RuntimeError):
 class Stages:
     """A context in which stages run. On leaving it, their row counts or failure are reported.
 
-    If the report already shows a stage as finished under the same ``attempt``, it is skipped.
+    A stage is skipped if the report shows it as finished under the same ``attempt`` and ``scope``,
+    which is every argument that decides what the stages produce.
     """
 
-    def __init__(self, report: Table, attempt: str | None = None):
+    def __init__(self, report: Table, attempt: str | None = None, **scope: object):
         self._report = report
         self._attempt = attempt
+        self._key = attempt, json.dumps(scope, sort_keys=True, default=str)
         self._entries: list[tuple] = []
         earlier = report.read().collect() if attempt and report.exists() else []
-        self._finished = {e.stage: e.rows for e in earlier if e.attempt == attempt and not e.error}
+        self._finished = {e.stage: e.rows for e in earlier if e[:2] == self._key and not e.error}
 
     def __enter__(self) -> "Stages":
         return self
@@ -44,15 +53,15 @@ class Stages:
         """Run a stage whose ``action`` stores its output and returns it."""
         if stage in self._finished:
             log.info("stage %s: finished earlier", stage)
-            self._entries.append((self._attempt, stage, self._finished[stage], None))
+            self._entries.append((*self._key, stage, self._finished[stage], None))
             return
         try:
             rows = action().count()
         except Exception as error:
-            self._entries.append((self._attempt, stage, None, f"{type(error).__name__}: {error}"))
+            self._entries.append((*self._key, stage, None, f"{type(error).__name__}: {error}"))
             raise StageFailedError(stage) from error
         log.info("stage %s: %d rows", stage, rows)
-        self._entries.append((self._attempt, stage, rows, None))
+        self._entries.append((*self._key, stage, rows, None))
         if self._attempt:
             # A killed process never leaves the context, so progress is saved as it is made.
             self._save()

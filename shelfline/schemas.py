@@ -79,6 +79,9 @@ QUEUE_SCHEMAS = {
         "queue_name string, batch_no bigint, message_ids array<bigint>, "
         "shop_domains array<string>, product_keys array<string>, body string"
     ),
+    "t_products:recheck": (
+        "batch_no bigint, shop_domains array<string>, product_keys array<string>, body string"
+    ),
     "b_products:requests": "run_ts timestamp, url string, capture_id bigint, askers bigint",
     "t_products:pending": _PENDING_DETAIL,
     "b_products:pending": _PENDING_DETAIL,

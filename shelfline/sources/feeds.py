@@ -20,7 +20,11 @@ from shelfline.sources.files import (
 
 
 def write_feeds(
-    records: DataFrame, root: str, fields: Sequence[str] = PRODUCT_FIELDS, files: int | None = None
+    records: DataFrame,
+    root: str,
+    fields: Sequence[str] = PRODUCT_FIELDS,
+    files: int | None = None,
+    partial: bool = False,
 ) -> list[str]:
     """Write the ``fields`` of each record to the feed of its marketplace and run.
 
@@ -28,6 +32,9 @@ def write_feeds(
     there before is kept under ``_superseded``; feeds of other runs are not touched. ``files`` is
     the number of files in a feed. Without it nothing is shuffled, and every task writes its own.
 
+    ``partial`` records are only some of their run's. They never displace a feed; where there is
+    one, they are kept under ``partial`` instead.
+
     Returns the folders written.
     """
     file_system = FileSystem(records.sparkSession, root)
@@ -46,7 +53,9 @@ def write_feeds(
     for staged in file_system.glob(f"{staging}/feed=*"):
         feed = unquote(staged.rpartition("feed=")[2])
         folder = f"{root}/feeds/{feed}"
-        if file_system.exists(folder):
+        if partial and file_system.exists(folder):
+            folder = f"{root}/partial/{attempt}/feeds/{feed}"
+        elif file_system.exists(folder):
             file_system.move(folder, f"{root}/_superseded/{attempt}/{feed}")
         file_system.move(staged, folder)
         folders.append(folder)
@@ -64,14 +73,18 @@ def read_feeds(
     A line that does not fit the schema fails the read, unless ``mode`` is ``PERMISSIVE``.
     """
     records = spark.read.json(list(folders), schema, mode=mode)
-    folder = F.concat(from_folder_name(F.substring_index(_feed_file(), "/", 3)), F.lit("/"))
+    feed = F.substring_index(F.substring_index(source_file(), "/", -4), "/", 3)
+    folder = F.concat(from_folder_name(feed), F.lit("/"))
     return records.select(folder.alias("folder"), "*")
 
 
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The raw ``file_path`` and ``line`` of every feed file under ``root``, for checking."""
+    """The raw ``line`` of every feed file at any depth, with its ``file_path`` below ``root``."""
     lines = spark.read.text(f"{root}/feeds", lineSep="\n", recursiveFileLookup=True)
-    return lines.select(_feed_file().alias("file_path"), F.col("value").alias("line"))
+    path = F.regexp_replace(source_file(), "^[^/]*:(//[^/]*)?", "")
+    prefix = FileSystem(spark, root).absolute(root).rstrip("/") + "/"
+    below_root = F.substr(path, F.lit(len(prefix) + 1))
+    return lines.select(below_root.alias("file_path"), F.col("value").alias("line"))
 
 
 def land_feed_lines(feed_lines: DataFrame, folder: str) -> DataFrame:
@@ -89,8 +102,3 @@ def land_feed_lines(feed_lines: DataFrame, folder: str) -> DataFrame:
         # Without a single file there is no folder name to read the column `file` from.
         landed = landing
     return landed.select(from_folder_name("file").alias("file_path"), F.col("value").alias("line"))
-
-
-def _feed_file() -> Column:
-    """The path of the file that a row was read from, from ``feeds/`` on."""
-    return F.substring_index(source_file(), "/", -4)

@@ -34,6 +34,10 @@ class FileSystem:
     def scheme(self) -> str:
         return self._fs.getScheme()
 
+    def absolute(self, path: str) -> str:
+        """The path from the root of its file system, without scheme and host."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

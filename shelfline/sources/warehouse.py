@@ -1,5 +1,6 @@
 """The append-only product table."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.records import as_products
 from shelfline.schemas import PRODUCT_SCHEMA
+from shelfline.sources.store import Commit
 from shelfline.sources.workspace import Workspace
 
 # Where a row came from: a line of a feed file, or a place in a captured reply.
@@ -23,10 +25,15 @@ _INITIAL = "initial"
 
 
 class Warehouse:
-    """A workspace's product table. Rows keep their origin, which makes it its own load ledger."""
+    """A workspace's product table, as one ``loader`` uses it.
 
-    def __init__(self, workspace: Workspace):
+    Several jobs may feed one table. Every write names its loader and every row keeps its origin,
+    which makes the table each loader's own ledger.
+    """
+
+    def __init__(self, workspace: Workspace, loader: str = "load"):
         self.table = workspace.table("products", _SCHEMA)
+        self._signature = f"{loader}--"
 
     def start_from(self, products: DataFrame) -> None:
         """Begin the table with a copy of existing rows. Doing so again changes nothing."""
@@ -35,24 +42,27 @@ class Warehouse:
     def load(self, records: DataFrame, once_per: Sequence[str] = (), label: str = "") -> None:
         """Append all of the records or none, with ``row_id`` values above those of earlier loads.
 
-        Records that an earlier load has matched in the ``once_per`` columns are left out, so a
+        Records that match one of this loader's in the ``once_per`` columns are left out, so a
         load can be repeated after a stop, or with more input, and adds only what is missing.
         """
-        if once_per and any(commit.label != _INITIAL for commit in self.table.commits()):
+        if once_per and self._own_commits():
             origin = F.struct(*once_per).alias("_origin")
             done = self.loaded().select(origin).distinct().hint("rebalance")
             records = records.select("*", origin).join(done, "_origin", "left_anti")
         row_id = F.monotonically_increasing_id() + (self._last_row_id() + 1)
-        self.table.append(_as_stored(records.withColumn("row_id", row_id)), label)
+        signed = self._signature + (label or uuid.uuid4().hex)
+        self.table.append(_as_stored(records.withColumn("row_id", row_id)), signed)
 
     def read(self) -> DataFrame:
         """All rows, fit for every operator that takes ``products``."""
         return self.table.read()
 
     def loaded(self) -> DataFrame:
-        """The rows added by :meth:`load`."""
-        commits = self.table.commits()
-        return self.table.read_commits([commit for commit in commits if commit.label != _INITIAL])
+        """The rows that this loader has added."""
+        return self.table.read_commits(self._own_commits())
+
+    def _own_commits(self) -> list[Commit]:
+        return [c for c in self.table.commits() if c.label.startswith(self._signature)]
 
     def _last_row_id(self) -> int:
         for commit in reversed(self.table.commits()):

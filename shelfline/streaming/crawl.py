@@ -3,19 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.status import is_error
 from shelfline.operators import details, listings
 from shelfline.operators.t_products import RECORD_KEY
 from shelfline.schemas import PRODUCT_FIELDS
 from shelfline.sources.warehouse import Warehouse
 from shelfline.sources.workspace import Workspace
-from shelfline.streaming.runner import (
-    DEFAULT_BATCHES,
-    drain,
-    first_arrivals,
-    read_stream,
-    stream_for_parsing,
-)
+from shelfline.streaming.runner import DEFAULT_BATCHES, drain, first_arrivals, stream_for_parsing
 
 
 def stream_discovery(
@@ -71,17 +64,32 @@ def stream_products(
     """Append the records in arriving detail replies to the product table, and return them all.
 
     A capture that is delivered twice is appended once; the state holds only its id. Failed and
-    unreadable replies are quarantined.
+    unreadable replies are quarantined. Each body is parsed once, and kept only for that.
     """
     workspace = Workspace(spark, out_dir)
-    warehouse = Warehouse(workspace)
-    replies = read_stream(workspace, data_dir, "detail_replies", batches)
-    unusable = is_error() | details.is_unreadable()
+    warehouse = Warehouse(workspace, "stream")
+    replies = stream_for_parsing(workspace, data_dir, "detail_replies", batches)
+    parsed = details.parse_replies(replies).selectExpr("capture_id", "struct(*) AS reply")
+    # Only the ids pass through the state. They meet the replies again within each batch.
+    new_ids = first_arrivals(replies, ["capture_id"]).withColumn("is_new", F.lit(True))
+
+    def new_replies(batch: DataFrame) -> DataFrame:
+        met = batch.groupBy("capture_id").agg(
+            F.first("reply", ignorenulls=True).alias("reply"), F.bool_or("is_new").alias("is_new")
+        )
+        return met.where("is_new").select("reply.*")
+
+    def quarantine(batch: DataFrame, label: str) -> None:
+        unusable = batch.where(details.is_unusable()).select(replies.columns)
+        workspace.quarantine("replies").append(unusable, label)
+
     drain(
         workspace,
         "products",
-        replies.dropDuplicates(["capture_id"]),
+        parsed.unionByName(new_ids, allowMissingColumns=True),
         lambda batch, label: warehouse.load(details.all_records(batch), label=label),
-        lambda batch, label: workspace.quarantine("replies").append(batch.where(unusable), label),
+        quarantine,
+        mode="update",
+        prepare=new_replies,
     )
     return warehouse.loaded().select(*RECORD_KEY, "run_ts", *PRODUCT_FIELDS)

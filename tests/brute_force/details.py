@@ -227,6 +227,55 @@ def catalogue_dry_run(tables):
     return _t_crawl(tables, [leaf for leaves in runs for leaf in leaves[-2:]])
 
 
+def start_page_job(tables):
+    leaves = grouped(pages.t_category_job(tables), "run_ts", "url")
+    seen = grouped(listings.sightings(tables, "T"), "run_ts", "category")
+    answers = [element for element in unpack_batch_replies(tables) if element["layout"] is not None]
+    records = Counter(pick(element, *_ADDRESS) for element in answers for _ in _t_records(element))
+    crawls = []
+    for run_ts, url in grouped(distinct(tables["category_pages"], "T"), "run_ts", "url"):
+        slugs = {leaf["category_slug"] for leaf in leaves[run_ts, url]}
+        urls = {row["url"] for slug in slugs for row in seen[run_ts, slug]}
+        counts = dict(run_ts=run_ts, start_url=url, slugs=len(slugs), urls=len(urls))
+        crawls.append((counts, {(run_ts, *_segments(own)[:2]) for own in urls}))
+    reached = Counter(address for _, addresses in crawls for address in addresses)
+    for counts, addresses in crawls:
+        yield counts | {
+            "product_rows": sum(records[address] for address in addresses),
+            "exclusive_rows": sum(records[own] for own in addresses if reached[own] == 1),
+        }
+
+
+def _shapes(value, path):
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    inside = [(f"{path}[]", item) for item in listed(value)]
+    if isinstance(value, dict):
+        inside = [(f"{path}.{name}", item) for name, item in value.items()]
+    for own, item in inside:
+        yield own, kinds.get(type(item), "number")
+        yield from _shapes(item, own)
+
+
+def reply_schema_drift(tables):
+    documents, before = defaultdict(list), {}
+    for row in filter(is_ok, distinct(tables["detail_replies"])):
+        for document in as_list(row["body"]):
+            if isinstance(document, dict):
+                documents[row["marketplace"], row["run_ts"]].append(list(_shapes(document, "$")))
+    for (site, run_ts), own in sorted(documents.items()):
+        values = Counter(shape for shapes in own for shape in shapes)
+        holders = Counter(shape for shapes in own for shape in set(shapes))
+        for shape in {*values, *before.get(site, ())}:
+            change = "first" if site not in before else "kept" if shape in before[site] else "new"
+            yield dict(zip(("field_path", "json_type"), shape), marketplace=site, run_ts=run_ts) | {
+                "occurrences": values[shape],
+                "documents": holders[shape],
+                "share": holders[shape] / len(own),
+                "change": change if values[shape] else "gone",
+            }
+        before[site] = values
+
+
 def b_catalogue_run(tables):
     runs = {row["run_ts"] for row in tables["listing_pages"]}
     categories = pages.categories(tables)

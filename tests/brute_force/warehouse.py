@@ -72,6 +72,18 @@ def _newest(rows):
     return [max(same, key=lambda row: row["run_ts"]) for same in grouped(rows, "url").values()]
 
 
+def feed_reconcile_job(tables):
+    stored = grouped(_stored(tables), "url", "run_ts")
+    for line in _good_lines(tables):
+        compared = [
+            (sorted(name for name in PRODUCT_TYPES if line[name] != row[name]), row["row_id"])
+            for row in stored[pick(line, "url", "run_ts")]
+        ]
+        fields, row_id = min(compared, key=lambda pair: len(pair[0]), default=([], None))
+        verdict = "conflict" if fields else "stored" if compared else "new"
+        yield line | {"verdict": verdict, "row_id": row_id, "differing_fields": fields}
+
+
 def stream_feed_upsert(tables):
     return _newest(_good_lines(tables))
 

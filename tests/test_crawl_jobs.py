@@ -1,11 +1,13 @@
 """What the crawl jobs store beside their results, and their options. All captures are made up."""
 
 import json
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from shelfline.operators.requests import layout_query
 from shelfline.plans.crawl import categories, details, discovery, health, page_states, queues
 from tests.brute_force.common import dig, distinct, grouped, load
 from tests.support import builders as build
@@ -217,11 +219,12 @@ def test_requests_are_packed_in_queue_order(spark, tables, workspace, size, drop
 
     location = {"addressID": "0", "districtID": "2274", "postalCode": "", "latlon": ""}
     defaults = {"layoutID": "", "apiVersion": 1, "userLocation": location}
+    query = layout_query()
     for batch in rows_of(batches):
         assert json.loads(batch["body"]) == [
             {
                 "operationName": "PDPGetLayoutQuery",
-                "query": "query PDPGetLayoutQuery",
+                "query": query,
                 "variables": defaults | {"shopDomain": shop, "productKey": key},
             }
             for shop, key in zip(batch["shop_domains"], batch["product_keys"])
@@ -241,3 +244,58 @@ def test_workers_get_even_shares_in_folders_of_their_own(spark, tables, out_dir,
         assert sum(sizes) == len(queue) and max(sizes) - min(sizes) <= 1
     folders = {folder.name for folder in Path(out_dir).rglob("worker_no=*")}
     assert folders == {f"worker_no={row['worker_no']}" for row in rows}
+
+
+def selection(tokens):
+    """The fields up to the closing brace, each with its own selection or None."""
+    fields = {}
+    while (token := next(tokens)) != "}":
+        name = next(reversed(fields)) if token == "{" else token
+        fields[name] = selection(tokens) if token == "{" else None
+    return fields
+
+
+def answer(value, fields):
+    """What a server would send of a value for a selection."""
+    if isinstance(value, list):
+        return [answer(item, fields) for item in value]
+    assert isinstance(value, dict) == bool(fields)
+    return {k: answer(value[k], fields[k]) for k in fields if k in value} if fields else value
+
+
+def test_the_default_query_declares_its_variables_and_selects_a_whole_product(spark):
+    form = r"query PDPGetLayoutQuery\((.*?)\) \{ pdpGetLayout\((.*?)\) \{(.*)\}"
+    declared, passed, fields = re.fullmatch(form, layout_query()).groups()
+    types = dict(re.findall(r"\$(\w+): (\w+)", declared))
+    texts = dict.fromkeys(["shopDomain", "productKey", "layoutID"], "String")
+    assert types == texts | {"apiVersion": "Float", "userLocation": "pdpUserLocation"}
+    assert re.findall(r"(\w+): \$\1", passed) == list(types)
+    layout = build.t_element("shop", "cup", [[1, 3]])["data"]["pdpGetLayout"]
+    assert answer(layout, selection(tokens := iter(fields.split()))) == layout
+    assert list(tokens) == []
+
+
+def test_products_that_the_latest_run_missed_are_asked_for(spark, make_tables, workspace):
+    seen = [(0, "s/a"), (1, "s/a?ad"), (0, "s/b"), (0, "s/c"), (0, "s/d"), (0, "s/e"), (2, "s/")]
+    seen += [(3, "s/e/more")]
+    rows = [build.product(n, f"https://t.example/{url}", run) for n, (run, url) in enumerate(seen)]
+    data = make_tables(products=[*rows, build.product(99, "b/b", 4, "B")]).dir
+    missed = rows_of(queues.product_recheck_job(spark, data, workspace.root).orderBy("product_key"))
+    assert {row["product_key"]: row["runs_missed"] for row in missed} == dict(a=2, b=3, c=3, d=3)
+    assert missed[0]["last_run_ts"] == build.RUNS[1]
+    requests = [json.loads(row["request"]) for row in missed]
+    assert [request["variables"]["productKey"] for request in requests] == list("abcd")
+    bodies = rows_of(workspace.queue("t_products:recheck").read().orderBy("batch_no"))
+    assert [json.loads(row["body"]) for row in bodies] == [requests[:3], requests[3:]]
+    assert column_of(workspace.report("product_recheck").read(), "row_id") == [6]
+
+
+def test_all_state_jobs_take_the_last_value_of_a_repeated_field(spark, make_tables, settings):
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    page = build.t_page({"version": 3, **build.t_menu(["cups"], {"cups": None})})
+    page = page.replace('"url"', '"url": "overwritten", "url"')
+    data = make_tables(category_pages=[build.capture(1, "T", "u", page)]).dir
+    url = "https://t.example/p/cups"
+    assert column_of(page_states.page_state_entities(spark, data), "url") == [url, None, None]
+    assert column_of(page_states.resolve_state_refs(spark, data), "url") == [url]
+    assert column_of(categories.t_category_job(spark, data), "category_slug") == ["cups"]

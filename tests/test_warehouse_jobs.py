@@ -40,6 +40,32 @@ def test_feed_files_load_straight_from_a_folder(spark, make_tables, tmp_path):
     assert_same_rows(loaded.select(*expected), [expected])
 
 
+def test_nested_feed_files_are_told_apart_by_their_whole_paths(spark, make_tables, tmp_path):
+    lines = {"a": '{"url": "a"}', "b": '{"url": "b"}],"x":[1', "c": '{"url": "c"}'}
+    for crawler, line in lines.items():
+        feed = tmp_path / "a +%" / "feeds" / crawler / build.feed_path(0)
+        feed.parent.mkdir(parents=True)
+        feed.write_text(line)
+    loaded = loading.feed_load_job(spark, make_tables().dir, feed_root=str(tmp_path / "a +%"))
+    assert column_of(loaded, "file_path") == [f"feeds/{own}/{build.feed_path(0)}" for own in "ac"]
+
+
+def test_a_line_is_set_against_its_closest_stored_row(spark, make_tables, workspace):
+    stored = [dict(price=1, stock=1), dict(price=2, stock=2), *[dict(price=2, categories=[])] * 2]
+    lines = [stored[2], dict(price=2), dict(url="other"), dict(url=None), dict(price="2")]
+    lines = [{"url": "u", "marketplace": "T"} | line for line in lines]
+    data = make_tables(
+        products=[build.product(n, "u", **fields) for n, fields in enumerate(stored)],
+        feed_lines=build.file_lines(build.feed_path(0), *lines),
+    )
+    rows = rows_of(loading.feed_reconcile_job(spark, data.dir, workspace.root).orderBy("line_no"))
+    found = [(row["verdict"], row["row_id"], row["differing_fields"]) for row in rows]
+    assert found == [("stored", 2, []), ("conflict", 1, ["stock"]), ("new", None, [])]
+    uncompared = workspace.report("uncompared_lines").read()
+    assert column_of(uncompared, "reason") == ["mistyped", "no_url"]
+    assert column_of(workspace.report("feed_reconcile").read(), "lines") == [1, 1, 1]
+
+
 def test_salvage_keeps_what_is_readable_and_quarantines_the_rest(spark, make_tables, workspace):
     for _ in range(2):
         loading.feed_salvage_load(spark, make_tables(feed_lines=FLAWED).dir, workspace.root)
