@@ -1,6 +1,9 @@
 """What holds for all jobs, and the command line that starts them."""
 
 import json
+import re
+from configparser import ConfigParser
+from pathlib import Path
 
 import pytest
 
@@ -28,6 +31,14 @@ def test_empty_tables_give_an_empty_result(from_nothing, name):
     assert from_nothing[name].result().isEmpty()
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_result_has_the_columns_that_users_rely_on(from_nothing, name):
+    promised = ConfigParser()
+    promised.read(Path(__file__).with_name("result_columns.ini"))
+    columns = [tuple(column.split()) for column in re.split(r",\s", promised["jobs"][name])]
+    assert from_nothing[name].result().dtypes == columns
+
+
 @pytest.mark.parametrize("name", ["category_rollup", "top_sellers", "stockout_spells"])
 def test_analyses_do_not_read_descriptions(spark, sample, settings, name):
     settings({"spark.sql.maxMetadataStringLength": "10000"})
@@ -49,6 +60,7 @@ def test_a_jobs_parameters_are_its_options():
         "workers": 4,
         "dry_run": True,
         "attempt": None,
+        "start_url": None,
     }
 
 
