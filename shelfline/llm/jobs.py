@@ -140,7 +140,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     path = tokens.tokenizer_file(TOKENIZER, tokenizer_dir)
     pieces = tokens.tokenize_into_pieces(docs, path, SEQUENCE_TOKENS, END_ID)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    # Storing the small digests leaves each core one Python worker, which keeps its word cache.
+    digests = stage_table(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packing.pack_pieces(digests, SEQUENCE_TOKENS)
 
 

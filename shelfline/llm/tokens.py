@@ -30,7 +30,8 @@ _PROBE = "Two words,\tit's 12 é \u0301  x\r\n\n.\x0b'll\x0c end "
 _SEPARATOR = " ~ "
 _CACHE_SLOTS = 1 << 22
 _CACHED_ID_BYTES = 48 << 20
-_WORDS_AT_ONCE = 256
+# The tokenizer is fastest per word on texts of a few dozen words.
+_WORDS_AT_ONCE, _WORDS_PER_TEXT = 256, 32
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -122,8 +123,9 @@ class Encoder:
         ids, sizes = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
         for start in range(0, len(decoded), _WORDS_AT_ONCE):
             some = decoded[start : start + _WORDS_AT_ONCE]
-            joined = self._of_texts([_SEPARATOR.join([*some, ""])]).values
-            is_end = joined == self._separator[:1].sum()
+            parts = (some[n : n + _WORDS_PER_TEXT] for n in range(0, len(some), _WORDS_PER_TEXT))
+            joined = self._of_texts([_SEPARATOR.join([*part, ""]) for part in parts]).values
+            is_end = np.isin(joined, self._separator, kind="sort")
             if len(self._separator) == 1 and is_end.sum() == len(some):
                 encoded = Ragged(joined, np.append(0, np.flatnonzero(is_end))).where(~is_end)
             else:
