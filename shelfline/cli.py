@@ -9,7 +9,7 @@ import json
 import logging
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from shelfline.jobs import Job, all_jobs
 from shelfline.session import build_session
@@ -17,11 +17,11 @@ from shelfline.session import build_session
 log = logging.getLogger(__name__)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="shelfline", description="Run one catalogue job.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default for all the catalogue jobs."""
+    parser = argparse.ArgumentParser(prog="shelfline", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -36,9 +36,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run a job. A failure is logged, summed up in one line of JSON, and gives exit status 1."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, save_to = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)

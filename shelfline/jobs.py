@@ -9,6 +9,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,11 +23,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name))
-            jobs |= {name: job for name, job in members.items() if _is_job(job, found.name)}
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    return {name: job for name, job in vars(module).items() if _is_job(job, module.__name__)}
+
+
 def sql_of(job: Job) -> str | None:
     """The DuckDB SQL that states a job's result over the input tables, if it has any."""
     statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
