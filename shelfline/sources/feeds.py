@@ -91,11 +91,12 @@ def land_feed_lines(feed_lines: DataFrame, folder: str) -> DataFrame:
     """Lay a table of lines out as text files, and read their ``file_path`` and ``line`` back.
 
     Each source file becomes a folder of parts, so that a huge one is still written in parallel.
+    A file's lines are gathered first, or every task would leave a fragment of it.
     """
     # To JSON, CR is the same white space as LF, but it does not end a line of the file.
     one_line = F.replace("line", F.lit("\n"), F.lit("\r"))
     landing = feed_lines.select(to_folder_name("file_path").alias("file"), one_line.alias("value"))
-    landing.write.partitionBy("file").text(folder, lineSep="\n")
+    landing.hint("rebalance", "file").write.partitionBy("file").text(folder, lineSep="\n")
     reader = feed_lines.sparkSession.read.schema("value string, file string")
     landed = reader.text(folder, lineSep="\n")
     if feed_lines.isEmpty():
