@@ -24,11 +24,10 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that nearly repeat earlier ones, and documents that had no other lines."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    cleaned = line_dedup.remove_similar_lines(rows)
-    updated = cleaned.document.withField("text", cleaned.text)
-    updated = updated.withField("n_chars", F.length(cleaned.text).cast("long"))
-    document = F.when(cleaned.n_removed > 0, updated).otherwise(cleaned.document)
+    without_text = F.struct("*").withField("text", F.lit("")).alias("document")
+    cleaned = line_dedup.remove_similar_lines(docs.select("doc_id", "text", without_text))
+    n_chars = F.expr("if(n_removed > 0, length(text), document.n_chars)")
+    document = cleaned.document.withField("text", cleaned.text).withField("n_chars", n_chars)
     staying = cleaned.where((cleaned.n_removed == 0) | cleaned.text.rlike(WORD_PATTERN))
     return staying.select(document.alias("document")).select("document.*")
 

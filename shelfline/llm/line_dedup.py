@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.evaluation import compute_once
 from shelfline.llm.frames import TEXT_KEY, limit_batches, text_key, unwrap, wrap
 from shelfline.llm.groups import in_tiles, map_groups, map_record_groups
 from shelfline.llm.rarity import by_rarity, count_levels, occurs_once
@@ -79,7 +80,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     rows = Lookup(staying, TEXT_KEY).join(wrap(docs, *text_key()), "left")
     rewrite = F.arrow_udf(_rewrite, "text string, n_lines long, n_removed long")
-    cleaned = rows.withColumn("new", rewrite(F.col("row.text").cast("string"), "staying"))
+    cleaned = compute_once(rows, new=rewrite(F.col("row.text").cast("string"), "staying"))
     return unwrap(cleaned, {name: cleaned.new[name] for name in ("text", "n_lines", "n_removed")})
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.sorted_arrays import count_leading
 from shelfline.llm.frames import group_key, unit_hash, unwrap, wrap
 from shelfline.operators.joins import Lookup
 from shelfline.session import task_count
@@ -71,11 +72,11 @@ def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     )
     identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("identity")
     rows = wrap(docs, group_key("source").alias("key"), identity)
+    law, draw = F.col("law"), unit_hash(F.lit(seed), "identity")
     copies = (
         Lookup(tables, ["key"], "n_docs")
         .join(rows)
-        .withColumn("draw", unit_hash(F.lit(seed), "identity"))
-        .withColumn("n_copies", F.expr("law.lowest + size(filter(law.cdf, p -> p <= draw))"))
+        .withColumn("n_copies", law.lowest + count_leading(law.cdf, lambda below: below <= draw))
         .withColumn("copy", F.expr("explode(if(n_copies > 0, sequence(0L, n_copies - 1), NULL))"))
         .withColumn("shuffle_key", unit_hash(F.lit(seed), "identity", "copy"))
     )

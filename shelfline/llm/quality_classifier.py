@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from shelfline.functions.evaluation import compute_once
 from shelfline.llm.frames import per_text
 from shelfline.llm.training import Sample, labelled_sample
 from shelfline.llm.words import Ragged, bounds_of, is_space, text_chunks, word_hashes
@@ -59,7 +60,7 @@ def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
     # The mean and the output layer are both linear, so executors need only their product.
     shared = spark.sparkContext.broadcast((model.embeddings @ model.output, model.bias))
     scored = per_text(spark, lambda texts: [_scores(texts, *shared.value)], "score double")
-    return docs.withColumn("score", scored["score"])
+    return compute_once(docs.drop("score"), score=scored["score"])
 
 
 def train(

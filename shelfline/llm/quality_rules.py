@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.evaluation import compute_once
 from shelfline.llm.frames import group_key, per_text, unwrap, wrap
 from shelfline.llm.training import binary_labels
 from shelfline.llm.words import Ragged, windows, word_hashes
@@ -77,9 +78,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     if they hold a word, and as duplicates if they equal an earlier line. ``n_repeat_words`` are
     the words inside any run of five that occurs twice in the text.
     """
-    fields = ", ".join(f"{name} long" for name in COUNTS)
-    measured = wrap(docs, per_text(docs.sparkSession, _counts, fields).alias("counts"))
-    return unwrap(measured, {name: F.col("counts")[name] for name in COUNTS})
+    counts = per_text(docs.sparkSession, _counts, ", ".join(f"{name} long" for name in COUNTS))
+    return compute_once(docs.drop(*COUNTS), **{name: counts[name] for name in COUNTS})
 
 
 def calibrate(

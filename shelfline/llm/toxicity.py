@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfline.functions.evaluation import compute_once
 from shelfline.llm.frames import per_text
 from shelfline.llm.training import Sample, labelled_sample, sigmoid
 from shelfline.llm.words import Ragged, hash_spans, joined_bytes, runs, text_chunks
@@ -66,7 +67,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null text, or one without known terms, gets the score of the bias. Equal texts get equal
     scores.
     """
-    return docs.withColumn("score", toxicity_score(docs.sparkSession, model))
+    return compute_once(docs.drop("score"), score=toxicity_score(docs.sparkSession, model))
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
