@@ -6,29 +6,39 @@ scale, so the table takes 4 MB for a corpus of any size.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfline.llm.words import text_chunks, word_hashes
+from shelfline.session import task_count
 
 _SLOT_BITS = 22
 _LEVEL_BITS = 6
-# Each task counts for itself. The tables are added up in so many strips, side by side.
-_STRIPS = 256
+_FEWEST_STRIPS = 64
 
 
 def count_levels(texts: DataFrame) -> np.ndarray:
-    """The level of each slot for the words of the column ``text``, with A-Z in lower case."""
-    strips = (
-        texts.select("text")
-        .mapInArrow(_count_words, "strip int, slots binary, counts binary")
-        .groupBy("strip")
-        .applyInArrow(_add_up, "strip int, levels binary")
+    """The level of each slot for the words of the column ``text``, with A-Z in lower case.
+
+    Each task counts for itself, and their tables are added up in strips, side by side.
+    """
+    strips = max(1 << task_count(texts.sparkSession).bit_length(), _FEWEST_STRIPS)
+    width = (1 << _SLOT_BITS) // strips
+
+    def add_up(
+        strip: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"strip": pa.array(strip), "levels": [_levels(batches, width)]})
+
+    counted = texts.select("text").mapInArrow(
+        partial(_count_words, strips=strips), "strip int, slots binary, counts binary"
     )
-    levels = np.zeros((_STRIPS, (1 << _SLOT_BITS) // _STRIPS), np.uint8)
-    for strip, own in strips.collect():
+    added = counted.groupBy("strip").applyInArrow(add_up, "strip int, levels binary")
+    levels = np.zeros((strips, width), np.uint8)
+    for strip, own in added.collect():
         levels[strip] = np.frombuffer(own, np.uint8)
     return levels.ravel()
 
@@ -48,28 +58,24 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - _SLOT_BITS).view(np.int64)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << _SLOT_BITS, np.uint32)
+def _count_words(batches: Iterator[pa.RecordBatch], strips: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros((strips, (1 << _SLOT_BITS) // strips), np.uint32)
     for batch in batches:
         for _, texts in text_chunks(batch["text"]):
             words = word_hashes([text.lower() for text in texts])
-            np.add.at(counts, _slots(words.values), np.uint32(1))
-    strips = counts.reshape(_STRIPS, -1)
+            np.add.at(counts.ravel(), _slots(words.values), np.uint32(1))
     yield pa.record_batch(
         {
-            "strip": np.arange(_STRIPS, dtype=np.int32),
-            "slots": [np.flatnonzero(strip).astype(np.uint16).tobytes() for strip in strips],
-            "counts": [strip[strip > 0].tobytes() for strip in strips],
+            "strip": np.arange(strips, dtype=np.int32),
+            "slots": [np.flatnonzero(strip).astype(np.uint16).tobytes() for strip in counts],
+            "counts": [strip[strip > 0].tobytes() for strip in counts],
         }
     )
 
 
-def _add_up(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((1 << _SLOT_BITS) // _STRIPS, np.int64)
+def _levels(batches: Iterator[pa.RecordBatch], width: int) -> bytes:
+    total = np.zeros(width, np.int64)
     for batch in batches:
         for slots, counts in zip(batch["slots"].to_pylist(), batch["counts"].to_pylist()):
             total[np.frombuffer(slots, np.uint16)] += np.frombuffer(counts, np.uint32)
-    levels = np.minimum(2 * np.log2(total.clip(1)), (1 << _LEVEL_BITS) - 1).astype(np.uint8)
-    yield pa.record_batch({"strip": pa.array(key), "levels": [levels.tobytes()]})
+    return np.minimum(2 * np.log2(total.clip(1)), (1 << _LEVEL_BITS) - 1).astype(np.uint8).tobytes()
