@@ -58,7 +58,8 @@ def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """
     spark = docs.sparkSession
     # The mean and the output layer are both linear, so executors need only their product.
-    shared = spark.sparkContext.broadcast((model.embeddings @ model.output, model.bias))
+    slot_logits = model.embeddings @ model.output.astype(np.float64)
+    shared = spark.sparkContext.broadcast((slot_logits, model.bias))
     scored = per_text(spark, lambda texts: [_scores(texts, *shared.value)], "score double")
     return compute_once(docs.drop("score"), score=scored["score"])
 
