@@ -8,7 +8,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -34,7 +34,7 @@ def jobs_in(module: ModuleType) -> dict[str, Job]:
 
 def sql_of(job: Job) -> str | None:
     """The DuckDB SQL that states a job's result over the input tables, if it has any."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
 

@@ -1,7 +1,8 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -38,6 +39,19 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """A context in which the settings that the session leaves open have the given values."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def accept_repeated_fields(spark: SparkSession) -> None:
     """Make the session's variant parser keep a repeated field's last value, as the typed one does.
 

@@ -2,15 +2,14 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.session import SHUFFLE_PARTITIONS, run_together, task_count
+from shelfline.session import SHUFFLE_PARTITIONS, run_together, task_count, unless_set
 from shelfline.sources.files import FileSystem
 from shelfline.sources.store import Table
 from shelfline.sources.tables import read_table, spread_if_small, table_path
@@ -97,7 +96,8 @@ def start(
     defaults = {SHUFFLE_PARTITIONS: str(task_count(spark)), **_STATE_DEFAULTS}
     if FileSystem(spark, workspace.root).scheme == "file":
         defaults |= _MOUNTED_DISK_DEFAULTS
-    with _STARTING, _unless_set(spark, defaults):
+    # A query copies the session's settings when it starts, so they can be put back at once.
+    with _STARTING, unless_set(spark, defaults):
         return (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{workspace.root}/checkpoints/{name}")
@@ -143,16 +143,3 @@ def _cut_into_files(table: DataFrame, folder: str, batches: int) -> str:
         raise ValueError("the file has changed since it was first streamed; use a folder of files")
     pieces.replace(table, label)
     return pieces.commits()[0].folder
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back at once."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
