@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import jobs, line_dedup, minhash, mixing, toxicity
+from shelfline.llm.tables import read_documents, read_table
 from shelfline.llm.words import WORD_PATTERN
 from shelfline.sources.scratch import stage_table
-from shelfline.sources.tables import table_path
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model trained on the folder's labels does not reject."""
-    tables = (spark.read.parquet(table_path(sf_dir, name)) for name in ("documents", "labels"))
+    tables = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     model = toxicity.fit_toxicity_model(*tables)
     return docs.where(toxicity.toxicity_score(spark, model) < jobs.SCORE_CUTOFF)
 
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the placed pieces."""
-    docs = jobs.read_documents(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stage_table(stage(spark, docs, sf_dir))
     return docs

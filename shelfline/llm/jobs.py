@@ -1,8 +1,4 @@
-"""Each operator as a job over a folder of tables, with the settings used in production.
-
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) for some of them, and ``embeddings`` (vec_id, embedding).
-"""
+"""Each operator as a job over a folder of tables, with the settings used in production."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +17,8 @@ from shelfline.llm import (
     toxicity,
 )
 from shelfline.llm.mentions import BASE_KINDS
-from shelfline.sources.files import FileSystem
+from shelfline.llm.tables import read_documents, read_table
 from shelfline.sources.scratch import stage_table
-from shelfline.sources.tables import table_path
 
 SCORE_CUTOFF = 0.7
 SEQUENCE_TOKENS = 4096
@@ -31,8 +26,6 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SHARDS = 40
 
-_SMALL_BYTES_PER_CORE = 4 << 20
-
 
 def risk_controlled_rules(spark: SparkSession, data_dir: str, risk: float = 0.05) -> DataFrame:
     """Judge every document by quality rules, with cutoffs certified for each language.
@@ -41,7 +34,7 @@ def risk_controlled_rules(spark: SparkSession, data_dir: str, risk: float = 0.05
     """
     docs = read_documents(spark, data_dir).select("doc_id", "lang", "text")
     measured = stage_table(quality_rules.measure_texts(docs).drop("text"))
-    cutoffs = quality_rules.calibrate(measured, _read(spark, data_dir, "labels"), risk=risk)
+    cutoffs = quality_rules.calibrate(measured, read_table(spark, data_dir, "labels"), risk=risk)
     reported = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = quality_rules.apply_rules(measured, cutoffs)
     return judged.select("doc_id", *reported, "base_failed", "kept", "failed_rules")
@@ -56,7 +49,8 @@ def similar_line_removal(spark: SparkSession, data_dir: str, threshold: float =
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. A third of the labels are held out of training."""
     docs, held_out = read_documents(spark, data_dir), _fold(3) == 1
-    model = toxicity.fit_toxicity_model(docs, _read(spark, data_dir, "labels").where(~held_out))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity_model(docs, labels)
     return _predictions(toxicity.score_toxicity(docs, model), held_out)
 
 
@@ -71,7 +65,7 @@ def source_mix(
     spark: SparkSession, data_dir: str, smoothing: float = 0.5, epochs: float = 1.0
 ) -> DataFrame:
     """Resample the corpus so that each source weighs as a power of its size, and shuffle it."""
-    docs = _read(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     return mixing.mix_sources(docs, mixing.plan_mix(docs, smoothing=smoothing, epochs=epochs))
 
 
@@ -81,7 +75,7 @@ def ring_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> Dat
     Returns each document's place, its stored size and a checksum of its text. ``law`` names the
     guarantee. ``grown_shard`` is null: under bounded loads an id alone does not decide its shard.
     """
-    digests = _read(spark, data_dir, "documents").selectExpr(
+    digests = read_table(spark, data_dir, "documents").selectExpr(
         "doc_id",
         "ifnull(octet_length(text), 0) + 16L AS size",
         "crc32(binary(ifnull(text, ''))) AS text_crc32",
@@ -112,7 +106,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(parts, ",")
 
-    return pii.find_personal_data(_read(spark, data_dir, "documents")).select(
+    return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
@@ -123,7 +117,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. A quarter of the labels are held out of training."""
     docs, held_out = read_documents(spark, data_dir), _fold(4) == 2
-    labels = _read(spark, data_dir, "labels").where(~held_out)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
     model = quality_classifier.fit_quality_model(docs, labels)
     return _predictions(quality_classifier.score_quality(docs, model), held_out)
 
@@ -132,7 +126,8 @@ def near_duplicate_vectors(
     spark: SparkSession, data_dir: str, threshold: float = 0.95
 ) -> DataFrame:
     """Group the embeddings that point nearly the same way, and keep the first of each group."""
-    found = embedding_dedup.find_similar_vectors(_read(spark, data_dir, "embeddings"), threshold)
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = embedding_dedup.find_similar_vectors(vectors, threshold)
     return found.select("vec_id", "n_links", "component_id", "kept")
 
 
@@ -145,19 +140,6 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack_pieces(digests, SEQUENCE_TOKENS)
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, dealt out to all cores if their files are too small to be split among them."""
-    path, cores = table_path(data_dir, "documents"), spark.sparkContext.defaultParallelism
-    size, files = FileSystem(spark, path).usage(path)
-    docs = spark.read.parquet(path)
-    is_small = files < cores and size < cores * _SMALL_BYTES_PER_CORE
-    return docs.repartition(cores, "doc_id") if is_small else docs
-
-
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
