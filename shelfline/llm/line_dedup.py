@@ -29,6 +29,7 @@ from shelfline.llm.groups import in_tiles, map_groups, map_record_groups
 from shelfline.llm.rarity import by_rarity, count_levels, occurs_once
 from shelfline.llm.words import Ragged, batches_of, bounds_of, mix, ranges, text_chunks, word_hashes
 from shelfline.operators.joins import Lookup
+from shelfline.session import unless_set
 from shelfline.sources.scratch import stage_table
 from shelfline.tuning import Setting
 
@@ -49,6 +50,7 @@ _POSTING = np.dtype(
 )
 Postings = np.ndarray | dict[str, np.ndarray]
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PAIRS_AT_ONCE = 1 << 16
 _GAUGES_PER_TILE = 32
 _WORD_SLOTS = 1 << 22
@@ -78,12 +80,18 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .groupBy(*TEXT_KEY)
         .agg(F.collect_list("line_no").alias("staying"))
     )
-    rows = Lookup(staying, TEXT_KEY).join(wrap(docs, *text_key()), "left")
+    rows = wrap(docs, *text_key()).join(_stored(staying), TEXT_KEY, "left")
     rewrite = F.arrow_udf(_rewrite, "text string, n_lines long, n_removed long")
     cleaned = compute_once(rows, new=rewrite(F.col("row.text").cast("string"), "staying"))
     return unwrap(cleaned, {name: cleaned.new[name] for name in ("text", "n_lines", "n_removed")})
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Store a step's result and release its shuffles, so that the disks hold one step at a time."""
+    with unless_set(rows.sparkSession, _RELEASE_SHUFFLES):
+        return stage_table(rows)
+
+
 def _first_occurrences(texts: DataFrame, least: Fraction) -> DataFrame:
     """The summary and the first place of each distinct line that has a word."""
     levels = texts.sparkSession.sparkContext.broadcast(count_levels(texts))
@@ -95,7 +103,7 @@ def _first_occurrences(texts: DataFrame, least: Fraction) -> DataFrame:
 
     lines = texts.mapInArrow(summarize, f"{_LINE_FIELDS}, {_SUMMARY_FIELDS}")
     firsts = lines.groupBy(*_SUMMARY).agg(F.min(F.struct(*_LINE)).alias("first"))
-    return stage_table(firsts.select("first.*", *_SUMMARY))
+    return _stored(firsts.select("first.*", *_SUMMARY))
 
 
 def _summaries(
@@ -139,13 +147,13 @@ def _with_earlier_match(lines: DataFrame, texts: DataFrame, least: Fraction) ->
     contenders, crowding = lines, float("inf")
     while True:
         halvings = lines.sparkSession.sparkContext.broadcast(_halvings(contenders))
-        likely = stage_table(_likely_candidates(contenders, halvings, least))
+        likely = _stored(_likely_candidates(contenders, halvings, least))
         matched.append(_verified(likely, texts, least))
         in_doubt.append(likely.where("has_more").select(*_LINE))
         if not halvings.value.any():
             break
         sliced = _sliced(contenders, halvings)
-        contenders = stage_table(sliced.join(matched[-1], _LINE, "left_anti"))
+        contenders = _stored(sliced.join(matched[-1], _LINE, "left_anti"))
         in_doubt.append(contenders.select(*_LINE))
         before, crowding = crowding, contenders.count()
         if crowding <= LINES_PER_TILE.of(lines.sparkSession) or crowding > before / 2:
@@ -155,7 +163,7 @@ def _with_earlier_match(lines: DataFrame, texts: DataFrame, least: Fraction) ->
     probes = Lookup(doubts, _LINE)
     if probes.is_empty:
         return settled
-    candidates = stage_table(_all_candidates(stage_table(probes.join(lines)), lines, least))
+    candidates = _stored(_all_candidates(_stored(probes.join(lines)), lines, least))
     return settled.union(_verified(candidates, texts, least))
 
 
@@ -249,7 +257,7 @@ def _all_candidates(probes: DataFrame, lines: DataFrame, least: Fraction) -> Dat
         .where("id <= last")
     )
     share = F.lit(1 / LINES_PER_TILE.of(lines.sparkSession))
-    tiles = in_tiles(stage_table(asking.union(asked.select(asking.columns))), "key", _LINE, share)
+    tiles = in_tiles(_stored(asking.union(asked.select(asking.columns))), "key", _LINE, share)
     return map_groups(tiles, ["key", "tile"], probe, _PAIR_FIELDS).distinct()
 
 
@@ -316,10 +324,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
     wanted = ends.groupBy(*TEXT_KEY).agg(F.collect_set("line_no").alias("numbers"))
     picked = "inline(transform(numbers, n -> struct(n, binary(lines[n])))) AS (line_no, line)"
     split = Lookup(wanted, TEXT_KEY).join(texts).withColumn("lines", F.split("text", "\n"))
-    lines = stage_table(split.selectExpr(*TEXT_KEY, picked).distinct())
+    lines = _stored(split.selectExpr(*TEXT_KEY, picked).distinct())
     both = pairs.join(lines, _LINE).join(lines.toDF(*_EARLIER, "earlier_line"), _EARLIER)
     similar = F.arrow_udf(are_similar, "boolean")("line", "earlier_line")
-    return stage_table(both.where(similar).select(*_LINE))
+    return _stored(both.where(similar).select(*_LINE))
 
 
 def _rewrite(texts: pa.Array, staying: pa.Array) -> pa.Array:
