@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import per_text, unwrap, wrap
+from shelfline.functions.evaluation import compute_once
+from shelfline.llm.frames import TEXT_KEY, per_text, unwrap, wrap
 from shelfline.llm.groups import arrays_of, connect, in_tiles, map_groups
 from shelfline.llm.words import Ragged, mix, shingle_sets
 from shelfline.operators.components import links_through, with_components
@@ -40,6 +41,7 @@ DOCS_PER_HALF = Setting("spark.shelfline.minhash.halfRows", 50_000)
 _SIGNATURE_FIELDS = "n_shingles long, digest binary, firsts array<long>, seconds binary"
 _ORDINARY_SHINGLES = 2000
 _LIKELY_HUBS = 2
+_FEW_TILES = 2
 _SHINGLES_AT_ONCE = 4096
 
 
@@ -120,13 +122,11 @@ def _links_between(
     members = _with_hubs(followers)
     sizes = sets.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"))
     suspects = Lookup(sizes.join(members, "id", "left_semi"), ["id"])
-    verify = partial(
-        _verified_links,
-        sizes=suspects,
-        texts=stage_table(suspects.join(texts, "left_semi")),
-        shingle_words=shingle_words,
-        least=Fraction(threshold).limit_denominator(10_000),
-    )
+    texts = stage_table(suspects.join(texts.dropna(), "left_semi").distinct())
+    least = Fraction(threshold).limit_denominator(10_000)
+
+    def verify(under_hubs: DataFrame) -> DataFrame:
+        return _verified_links(suspects.join(under_hubs), texts, shingle_words, least)
 
     best_first = Window.partitionBy("id").orderBy(F.desc("tables"), "hub")
     likely = (
@@ -136,7 +136,8 @@ def _links_between(
     )
     quick = verify(_with_hubs(likely).withColumn("is_probe", F.expr("id = hub")))
     labelled = stage_table(with_components(members, "id", quick, "family"))
-    return labelled.select("id", "family").union(verify(_outsiders_as_probes(labelled)))
+    unsettled = _without_loners(_outsiders_as_probes(labelled), texts, shingle_words, least)
+    return labelled.select("id", "family").union(verify(unsettled))
 
 
 def _followers(sets: DataFrame, banding: Banding) -> DataFrame:
@@ -180,20 +181,53 @@ def _with_hubs(followers: DataFrame) -> DataFrame:
 
 def _outsiders_as_probes(labelled: DataFrame) -> DataFrame:
     """The documents under hubs with several families. All but the largest family are probes."""
+    many = _FEW_TILES * DOCS_PER_TILE.of(labelled.sparkSession)
     mixed = (
         labelled.groupBy("hub", "family")
         .count()
         .groupBy("hub")
         .agg(F.max(F.struct("count", "family")).alias("largest"), F.sum("count").alias("load"))
         .where("largest.count < load")
-        .selectExpr("hub", "load", "largest.family AS largest")
     )
-    members = Lookup(mixed, ["hub"], "load").join(labelled)
-    return members.selectExpr("hub", "id", "family != largest AS is_probe")
+    roles = "family != largest.family AS is_probe", f"load - largest.count > {many} AS is_crowded"
+    return Lookup(mixed, ["hub"], "load").join(labelled).selectExpr("hub", "id", *roles)
+
+
+def _without_loners(
+    members: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction
+) -> DataFrame:
+    """Rid crowded hubs of the texts with too many shingles that no other text under them has.
+
+    Those cannot reach the threshold with any. A passage that very many documents share fills
+    buckets with them, and counting shingles takes linear work where comparing would not.
+    """
+    crowded = members.where("is_crowded")
+    if crowded.isEmpty():
+        return members
+
+    def shingle(chunk: list[bytes]) -> list:
+        sets = shingle_sets(chunk, shingle_words)
+        return [sets.holding(sets.values.view(np.int64)).to_arrow()]
+
+    crowd = texts.join(crowded, "id", "left_semi").withColumn("checksum", F.hash("text"))
+    shingles = per_text(texts.sparkSession, shingle, "shingles array<long>")["shingles"]
+    loners = (
+        compute_once(crowd, shingles=shingles)
+        .selectExpr(*TEXT_KEY, "shingles", "bigint(size(shingles)) AS size")
+        .selectExpr(*TEXT_KEY, "size", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("uses"), *(F.min(name).alias(name) for name in (*TEXT_KEY, "size")))
+        .where("uses = 1")
+        .groupBy(*TEXT_KEY, "size")
+        .count()
+        .where(f"(size - count) * {least.denominator} < size * {least.numerator}")
+    )
+    hopeful = crowd.join(loners, TEXT_KEY, "left_anti")
+    return members.where("NOT is_crowded").unionByName(crowded.join(hopeful, "id", "left_semi"))
 
 
 def _verified_links(
-    members: DataFrame, sizes: Lookup, texts: DataFrame, shingle_words: int, least: Fraction
+    members: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction
 ) -> DataFrame:
     """A forest that spans the similar pairs of a probe and another member under the same hub."""
 
@@ -214,8 +248,8 @@ def _verified_links(
 
     weight = F.greatest(F.col("n_shingles") / _ORDINARY_SHINGLES, F.lit(1))
     share = weight / DOCS_PER_TILE.of(members.sparkSession)
-    weighed = stage_table(sizes.join(members).withColumn("is_member", F.lit(True)))
-    tiles = in_tiles(weighed, "hub", ["id"], share).join(texts.where("text IS NOT NULL"), "id")
+    weighed = stage_table(members.withColumn("is_member", F.lit(True)))
+    tiles = in_tiles(weighed, "hub", ["id"], share).join(texts, "id")
     return map_groups(tiles, ["hub", "tile"], verify, "id long, root long")
 
 
