@@ -5,16 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Strides beyond an array's end do nothing, so the search of a short one leaves them out.
+_SHORT_BITS, _ALL_BITS = 8, 31
+
 
 def count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:
     """How many elements pass a test, in an array that has all of those first."""
-    strides = F.slice(_strides(), 32 - F.length(F.bin(F.size(values))), 31)
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(holds(F.get(values, passed + stride - 1)), passed + stride).otherwise(passed)
+    def advance(last: Column, stride: Column) -> Column:
+        further = last + stride
+        return F.when(holds(F.get(values, further)), further).otherwise(last)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    is_short = F.size(values) < 1 << _SHORT_BITS
+    strides = F.when(is_short, _strides(_SHORT_BITS)).otherwise(_strides(_ALL_BITS))
+    return F.aggregate(strides, F.lit(-1), advance) + 1
 
 
-def _strides() -> Column:
-    return F.expr(f"array({', '.join(str(1 << bit) for bit in range(30, -1, -1))})")
+def _strides(bits: int) -> Column:
+    return F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(bits)))})")

@@ -4,6 +4,8 @@ A page holds its whole graph, so the walks below run level by level on arrays wi
 Nodes are numbered once, so a step costs the same on a page of any size, and depth adds no shuffles.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,28 +85,9 @@ def walk_menus(category_pages: DataFrame, max_depth: int = MAX_DEPTH) -> DataFra
     A leaf is a node without a ``child`` list; one that two paths lead to is there twice. A page
     whose walk goes deeper than ``max_depth`` is ``cyclic`` and has no leaves.
     """
-    state, index = F.col("state"), F.col("index")
-    entries = F.map_values(state)
-
-    def node_numbers(keys: Column) -> Column:
-        return F.array_compact(F.transform(keys, lambda key: place_of(index, key)))
-
-    root_list = first_entry(state, index, lambda key: key.contains(_ROOT_LIST_KEY))
-    pages = compute_once(
-        category_pages.where(T.owns_row()),
-        state=F.when(is_ok(), page_state("body", entry_type("categories", "child"))),
-    )
-    pages = compute_once(
-        compute_once(pages, index=key_index(state)),
-        root_keys=linked_keys(root_list, "categories"),
-        child_keys=F.transform(entries, lambda entry: linked_keys(entry, "child")),
-    )
-    pages = compute_once(
-        pages,
-        roots=node_numbers(F.col("root_keys")),
-        children=F.transform("child_keys", node_numbers),
-        slugs=F.transform(entries, lambda entry: t_category_slug(entry["url"])),
-    )
+    pages = category_pages.where(T.owns_row())
+    for columns in _graph_columns():
+        pages = compute_once(pages, **columns)
     pages = compute_once(pages, height=F.expr(_HEIGHT.format(limit=max_depth + 1)))
     all_keys = F.expr("flatten(array_compact(array_append(child_keys, root_keys)))")
     all_places = F.expr("flatten(array_compact(array_append(children, roots)))")
@@ -180,3 +163,28 @@ def ancestor_pairs(category_pages: DataFrame) -> DataFrame:
         .groupBy("run_ts", "ancestor", "descendant")
         .agg(F.min("distance").alias("distance"))
     )
+
+
+@cache
+def _graph_columns() -> tuple[dict[str, Column], ...]:
+    """The steps from a page's body to its numbered ``roots``, ``children`` and ``slugs``."""
+    state, index = F.col("state"), F.col("index")
+    entries = F.map_values(state)
+    root_list = first_entry(state, index, lambda key: key.contains(_ROOT_LIST_KEY))
+
+    def node_numbers(keys: Column) -> Column:
+        return F.array_compact(F.transform(keys, lambda key: place_of(index, key)))
+
+    return (
+        {"state": F.when(is_ok(), page_state("body", entry_type("categories", "child")))},
+        {"index": key_index(state)},
+        {
+            "root_keys": linked_keys(root_list, "categories"),
+            "child_keys": F.transform(entries, lambda entry: linked_keys(entry, "child")),
+        },
+        {
+            "roots": node_numbers(F.col("root_keys")),
+            "children": F.transform("child_keys", node_numbers),
+            "slugs": F.transform(entries, lambda entry: t_category_slug(entry["url"])),
+        },
+    )

@@ -63,15 +63,17 @@ class Lookup:
             return rows.join(self.table, self._keys, how)
         return self._salted_join(rows, how, rows_per_key)
 
-    def parse_matching(self, rows: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def parse_matching(
+        self, rows: DataFrame, parse: Callable[[DataFrame], DataFrame], how: str = "left_semi"
+    ) -> DataFrame:
         """``parse`` of the rows whose keys are in the lookup, without shuffling an unparsed row.
 
         A small lookup filters in the scan, so that the other rows are never parsed. A large one
         filters what ``parse`` has left of the rows, which must include the keys.
         """
         if self.is_small:
-            return parse(self.join(rows, "left_semi"))
-        return self.join(parse(rows), "left_semi")
+            return parse(self.join(rows, how))
+        return self.join(parse(rows), how)
 
     def _salted_join(self, rows: DataFrame, how: str, rows_per_key: int) -> DataFrame:
         keys = self._keys

@@ -56,18 +56,8 @@ def parse_listings(listing_pages: DataFrame) -> DataFrame:
     ``product_urls`` is null unless the page is counted, and has a null for each element that names
     no product. ``dangling_links`` counts those that name an entry which the page lacks.
     """
-    state, index, is_counted = F.col("state"), F.col("index"), F.isnotnull("product_count")
-    search = first_entry(state, index, lambda key: key.startswith(_T_SEARCH_KEY))
-    pages = compute_once(_read_pages(listing_pages, with_products=True), index=key_index(state))
-    pages = compute_once(pages, keys=F.when(is_counted, linked_keys(search, "products")))
-    pages = compute_once(pages, places=F.transform("keys", lambda key: place_of(index, key)))
-    on_t = F.transform("places", lambda place: entry_at(state, place)["url"])
-    on_b = F.transform("reply.products", lambda p: b_detail_url(p["formattedId"], p["itemSku"]))
-    return pages.select(
-        *_facts(),
-        F.when(is_counted, F.coalesce(on_t, on_b)).alias("product_urls"),
-        count_dangling(F.col("keys"), F.col("places")).alias("dangling_links"),
-    )
+    pages = compute_once(_read_pages(listing_pages, with_products=True), listed=_listed())
+    return pages.select(*_facts(), "listed.*")
 
 
 def listed_products() -> Column:
@@ -174,6 +164,30 @@ def _parsers(with_products: bool) -> dict[str, Column]:
     }
 
 
+@cache
+def _listed() -> Column:
+    """A struct of a page's ``product_urls`` and ``dangling_links``."""
+    state, is_counted = F.col("state"), F.isnotnull("product_count")
+    on_b = F.transform("reply.products", lambda p: b_detail_url(p["formattedId"], p["itemSku"]))
+
+    def describe(keys: Column, places: Column) -> Column:
+        on_t = F.transform(places, lambda place: entry_at(state, place)["url"])
+        return F.struct(
+            F.when(is_counted, F.coalesce(on_t, on_b)).alias("product_urls"),
+            count_dangling(keys, places).alias("dangling_links"),
+        )
+
+    def follow(index: Column) -> Column:
+        def resolve(keys: Column) -> Column:
+            places = F.transform(keys, lambda key: place_of(index, key))
+            return let(places, lambda found: describe(keys, found))
+
+        search = first_entry(state, index, lambda key: key.startswith(_T_SEARCH_KEY))
+        return let(F.when(is_counted, linked_keys(search, "products")), resolve)
+
+    return let(key_index(state), follow)
+
+
 @cache
 def _facts() -> tuple[Column | str, ...]:
     count = F.col("product_count")

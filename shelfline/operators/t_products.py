@@ -132,7 +132,7 @@ def requested_products(detail_replies: DataFrame) -> DataFrame:
 def product_layouts(parsed_replies: DataFrame) -> DataFrame:
     """One row per ``layout`` in the ``layouts`` of parsed replies, whatever was asked for."""
     layouts = parsed_replies.select("*", F.posexplode("layouts").alias("pos", "layout"))
-    return layouts.where("layout IS NOT NULL").select("capture_id", "run_ts", "pos", "layout")
+    return layouts.where("layout IS NOT NULL").drop("layouts")
 
 
 def shop_and_key(url: Column | str) -> dict[str, Column]:
@@ -158,7 +158,15 @@ def t_records(layouts: DataFrame) -> DataFrame:
         info=F.col("layout.basicInfo"),
         **{name: _component(name) for name in _COMPONENTS},
     )
-    products = parts.select(
+    articles = parts.select(*_shared_fields()).selectExpr(
+        "*", "posexplode(offer.articles) AS (variant_pos, article)"
+    )
+    return as_products(articles.withColumns(_article_fields()), *RECORD_KEY, "run_ts")
+
+
+@cache
+def _shared_fields() -> tuple[Column | str, ...]:
+    return (
         "capture_id",
         "pos",
         "run_ts",
@@ -175,21 +183,22 @@ def t_records(layouts: DataFrame) -> DataFrame:
         F.expr("coalesce(info.txStats.countSold, 0) AS sale_count"),
         F.expr(f"named_struct('choices', {_OPTION_CHOICES}, 'articles', {_ARTICLES}) AS offer"),
     )
-    articles = products.select("*", F.posexplode("offer.articles").alias("variant_pos", "article"))
+
+
+@cache
+def _article_fields() -> dict[str, Column]:
     chosen = "filter(offer.choices, choice -> array_contains(article.option_ids, choice.id))"
-    records = articles.withColumns(
-        {
-            "name": F.col("article.name"),
-            "url": F.col("article.url"),
-            "price": F.col("article.price"),
-            "strike_price": price_from_text("article.strike_text"),
-            "stock": to_integer(F.col("article.stock_text")),
-            "image_urls": F.expr("coalesce(article.image_urls, array())"),
-            "options": F.expr(f"coalesce({chosen}.option, array())"),
-        }
-    )
-    return as_products(records, *RECORD_KEY, "run_ts")
+    return {
+        "name": F.col("article.name"),
+        "url": F.col("article.url"),
+        "price": F.col("article.price"),
+        "strike_price": price_from_text("article.strike_text"),
+        "stock": to_integer(F.col("article.stock_text")),
+        "image_urls": F.expr("coalesce(article.image_urls, array())"),
+        "options": F.expr(f"coalesce({chosen}.option, array())"),
+    }
 
 
+@cache
 def _component(name: str) -> Column:
     return F.expr(f"get(filter(layout.components, c -> c.name = '{name}'), 0)")

@@ -150,8 +150,9 @@ def _t_products(
     )
     wanted = Lookup(captures, ["capture_id"], "load")
     replies = read_for_parsing(workspace.spark, data_dir, "detail_replies")
-    parsed = materialize(wanted.parse_matching(replies, partial(parse_replies, site=T)))
-    layouts = wanted.join(once_per_capture(t_products.product_layouts(parsed), "pos"))
+    parsed = wanted.parse_matching(replies, partial(parse_replies, site=T), "inner")
+    parsed = materialize(once_per_capture(parsed))
+    layouts = t_products.product_layouts(parsed)
     records = t_products.t_records(layouts.where("array_contains(positions, pos)"))
 
     feeds = publish_feeds(workspace, T, records, parsed, workers, is_partial)

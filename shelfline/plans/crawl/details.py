@@ -45,9 +45,8 @@ def t_product_job(
 
     Returns the feeds. A product that was fetched twice is in them twice.
     """
-    replies = _parsed_replies(spark, data_dir, T)
-    layouts = once_per_capture(t_products.product_layouts(replies), "pos")
-    records = t_products.t_records(layouts)
+    replies = materialize(once_per_capture(_parsed_replies(spark, data_dir, T)))
+    records = t_products.t_records(t_products.product_layouts(replies))
     return publish_feeds(Workspace(spark, out_dir), T, records, replies, files)
 
 
@@ -59,7 +58,7 @@ def b_product_job(
     Returns the feeds. The records also replace the queue ``b_products:items``.
     """
     workspace = Workspace(spark, out_dir)
-    replies = _parsed_replies(spark, data_dir, B)
+    replies = materialize(_parsed_replies(spark, data_dir, B))
     records = materialize(b_products.first_b_records(replies))
     feeds, _ = run_together(
         spark,
@@ -122,8 +121,7 @@ def detail_resume_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _parsed_replies(spark: SparkSession, data_dir: str, site: Marketplace) -> DataFrame:
-    replies = read_for_parsing(spark, data_dir, "detail_replies")
-    return materialize(details.parse_replies(replies, site))
+    return details.parse_replies(read_for_parsing(spark, data_dir, "detail_replies"), site)
 
 
 def _b_options(spark: SparkSession, data_dir: str) -> DataFrame:

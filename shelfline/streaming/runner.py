@@ -5,12 +5,12 @@ import threading
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.session import SHUFFLE_PARTITIONS, run_together, task_count, unless_set
-from shelfline.sources.files import FileSystem
+from shelfline.sources.files import JSON_TIMESTAMPS, FileSystem
 from shelfline.sources.store import Table
 from shelfline.sources.tables import read_table, spread_if_small, table_path
 from shelfline.sources.workspace import Workspace
@@ -131,15 +131,20 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *ids: str) -> DataFra
 def _cut_into_files(table: DataFrame, folder: str, batches: int) -> str:
     """Store a table with a file per batch or, if it has the rows for that, per batch and core.
 
-    A digest of the rows tells a restart whether it was given the same table.
+    A restart compares the table with what was stored, and refuses one that has changed.
     """
-    spark = table.sparkSession
-    rows, digest = table.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first()
+    spark, rows = table.sparkSession, table.count()
     batch_rows = math.ceil(rows / batches)
     core_rows = math.ceil(batch_rows / spark.sparkContext.defaultParallelism)
     rows_per_file = core_rows if core_rows >= _FEWEST_ROWS_PER_CORE else batch_rows
-    pieces, label = Table(spark, folder, rows_per_file=rows_per_file), f"{rows}-rows-{digest}"
-    if any(commit.label != label for commit in pieces.commits()):
+    pieces = Table(spark, folder, table.schema, rows_per_file=rows_per_file)
+    if not pieces.exists():
+        pieces.replace(table)
+    elif _digest(pieces.read()) != _digest(table):
         raise ValueError("the file has changed since it was first streamed; use a folder of files")
-    pieces.replace(table, label)
     return pieces.commits()[0].folder
+
+
+def _digest(rows: DataFrame) -> Row:
+    row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timestampFormat": JSON_TIMESTAMPS}))
+    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20)"))).first()
