@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -14,7 +14,7 @@ from pyspark.sql.types import (
 )
 
 from shelfline.session import task_count
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import materialize_measuring
 from shelfline.tuning import BROADCAST_BYTES, ROWS_PER_KEY, TILE_ROWS
 
 # This bounds the broadcast list of salted keys. Any other key joins unsalted, and holds less than
@@ -37,14 +37,12 @@ class Lookup:
     ):
         self._keys = list(keys)
         self._load = F.lit(1) if load is None else load
-        measures = F.sum(_row_bytes(table)).alias("bytes"), F.max(self._load).alias("heaviest")
+        measures = F.sum(_row_bytes(table)).alias("size"), F.max(self._load).alias("heaviest")
         if stored:
             self.table, measured = table, table.agg(*measures).first()
         else:
-            observation = Observation()
-            self.table = materialize(table.observe(observation, *measures))
-            measured = observation.get
-        self._bytes, self._heaviest = measured["bytes"] or 0, measured["heaviest"] or 0
+            self.table, measured = materialize_measuring(table, *measures)
+        self._bytes, self._heaviest = (value or 0 for value in measured)
 
     @property
     def is_empty(self) -> bool:

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfline.session import is_single_machine
 
@@ -39,6 +39,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, with the values of some numeric aggregates from the same pass.
+
+    They are read from the finished plan. An ``Observation`` would wait for a listener's event,
+    which a busy application may drop.
+    """
+    observed = rows.observe("measures", *aggregates)
+    stored = materialize(observed)
+    values = observed._jdf.queryExecution().observedMetrics().get("measures")
+    if values.isEmpty():
+        return stored, list(stored.agg(*aggregates).first())
+    return stored, [values.get().get(place) for place in range(len(aggregates))]
+
+
 def stage_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once, as Parquet.
 
