@@ -26,6 +26,8 @@ _REPEAT_SLOT = 1 << _SLOT_BITS
 _REPEAT_WEIGHT = 16
 _ODD = np.uint32(0x9E3779B1)
 _CLASSES = 2
+# How much faster a document's mean vector learns than the output layer.
+_MEAN_PACE = 10
 
 
 class SubwordModel(NamedTuple):
@@ -76,7 +78,9 @@ def train(
     if not bags:
         return SubwordModel(embeddings, output, bias)
     # A mean over thousands of vectors barely moves with any of them, so their steps are longer.
-    boost = np.float32(10 / max(np.median([shares @ shares for _, shares in bags]), 1e-4))
+    # No text moves its own mean faster than a typical one does, or short ones would diverge.
+    leverage = np.array([shares @ shares for _, shares in bags])
+    boosts = _MEAN_PACE / leverage.clip(max(np.median(leverage), 1e-4))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(-(-steps // len(bags)))])
     rates = np.linspace(rate, 0, len(order), endpoint=False, dtype=np.float32)
     for document, step in zip(order, rates):
@@ -85,7 +89,7 @@ def train(
         hidden = shares @ vectors
         error = _softmax(hidden @ output + bias)
         error[sample.labels[document]] -= 1
-        embeddings[slots] = vectors - np.outer(shares, step * boost * (output @ error))
+        embeddings[slots] = vectors - np.outer(shares, step * boosts[document] * (output @ error))
         output -= np.outer(hidden, step * error)
         bias -= step * error
     return SubwordModel(embeddings, output, bias)

@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfline.llm import quality_classifier, toxicity
-from shelfline.llm.training import labelled_sample
+from shelfline.llm.training import Sample, labelled_sample
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 from tests.support.compare import column_of, rows_of
 
@@ -63,6 +65,14 @@ def test_subwords_recognize_junk_whose_words_were_never_seen(spark):
     assert accuracy(quality_classifier.score_quality(held_out, model)) > 0.97
 
 
+def test_noisy_labels_on_short_texts_do_not_make_training_diverge():
+    chance = random.Random(1)
+    texts = [" ".join(prose(chance, 300, 10**6)) for _ in range(60)] + ["a", "a a"] * 20
+    labels = np.array([chance.randrange(2) for _ in texts])
+    model = quality_classifier.train(Sample(pa.array(texts), labels))
+    assert all(np.abs(values).max() < 1e4 for values in model)
+
+
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_odd_texts_get_scores_that_depend_on_nothing_else(spark, name):
     fit, score = CLASSIFIERS[name]
