@@ -1,13 +1,14 @@
 """A toxicity score from a factorization machine over hashed terms.
 
-After Rendle, "Factorization Machines" (2010). A text is the set of its terms: its words in lower
-case, and their stems. Each term has a weight and a short vector of factors, and
+After Rendle, "Factorization Machines" (2010). A text's terms are its words in lower case, and
+their stems. A term that occurs n times has the strength x = 1 + log n, so repeating an insult
+tells more, but less each time. Each term has a weight w and a short vector of factors v, and
 
-    logit = bias + sum of the weights + sum over pairs of terms of <factors, factors> / sqrt(n)
+    logit = bias + sum of w x + sum over pairs of terms of <v, v'> x x' / |x|
 
-for a text of n terms. The pairs let two words be toxic together that are harmless apart, such as an
-insult and the name of a group. Their sum takes linear time, as a square of sums less a sum of
-squares. Weights are not divided by the length, so padding a text cannot dilute its insults.
+The pairs let two words be toxic together that are harmless apart, such as an insult and the name
+of a group. Their sum takes linear time, as a square of sums less a sum of squares. Weights are
+neither negative nor divided by the length, so padding a text cannot lower their sum.
 
 Toxic terms are a few among very many, so each term learns at a pace that follows the evidence for
 it. The model is fitted on a bounded sample; scoring covers every whole text and shuffles nothing.
@@ -33,8 +34,8 @@ _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(
 _WEIGHT_RATE, _WEIGHT_DECAY = 0.1, 1e-5
 _FACTOR_RATE, _FACTOR_DECAY = 0.01, 1e-2
 # A weight learns at half the rate if its term has this log-likelihood ratio, which chance gives to
-# about one term in 50,000. Without any evidence it still learns at the slowest pace.
-_EVEN_EVIDENCE, _SLOWEST_PACE = 9.0, 0.002
+# about one term in 50,000.
+_EVEN_EVIDENCE = 9.0
 
 
 class ToxicityModel(NamedTuple):
@@ -86,33 +87,35 @@ def train(
     factors = random.normal(0, 0.01, (len(terms), rank)).astype(np.float32)
     model = ToxicityModel(terms, np.zeros(len(terms), np.float32), factors, np.zeros(1, np.float32))
     table = _slot_table(terms)
-    rows = [row for chunk in chunks for row in _known(chunk, table, terms).rows()]
-    pace = np.maximum(sigmoid(evidence - _EVEN_EVIDENCE), _SLOWEST_PACE)
-    rates = _WEIGHT_RATE * pace, _FACTOR_RATE, _WEIGHT_RATE
+    known = (_known(texts, table, terms) for _, texts in text_chunks(sample.texts))
+    rows = [row for numbers, strengths in known for row in zip(numbers.rows(), strengths.rows())]
+    rates = _WEIGHT_RATE * sigmoid(evidence - _EVEN_EVIDENCE), _FACTOR_RATE, _WEIGHT_RATE
     moments = [np.zeros((2, *values.shape), np.float32) for values in model[1:]]
     for step in range(steps if rows else 0):
         batch = random.integers(len(rows), size=_BATCH_ROWS)
-        present = np.zeros((_BATCH_ROWS, len(terms)), np.float32)
-        for line, document in zip(present, batch):
-            line[rows[document]] = 1
-        gradients = _gradients(model, present, sample.labels[batch])
+        strengths = np.zeros((_BATCH_ROWS, len(terms)), np.float32)
+        for line, document in zip(strengths, batch):
+            line.put(*rows[document])
+        gradients = _gradients(model, strengths, sample.labels[batch])
         for values, gradient, (mean, square), rate in zip(model[1:], gradients, moments, rates):
             mean += (gradient - mean) / min(step + 1, 10)
             square += (gradient**2 - square) / min(step + 1, 1000)
             values -= rate * (1 - step / steps) * mean / (np.sqrt(square) + 1e-6)
+        model.weights.clip(0, out=model.weights)
     return model
 
 
-def _gradients(model: ToxicityModel, present: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+def _gradients(model: ToxicityModel, strengths: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     """The gradients of the weights, factors and bias, for a matrix of texts by terms."""
     _, weights, factors, bias = model
-    sums, damping = present @ factors, present.sum(axis=1).clip(1) ** -0.5
-    pairs = ((sums**2).sum(axis=1) - present @ (factors**2).sum(axis=1)) / 2
-    errors = (sigmoid(bias + present @ weights + damping * pairs) - labels) / len(labels)
+    squares = strengths**2
+    sums, damping = strengths @ factors, squares.sum(axis=1).clip(1) ** -0.5
+    pairs = ((sums**2).sum(axis=1) - squares @ (factors**2).sum(axis=1)) / 2
+    errors = (sigmoid(bias + strengths @ weights + damping * pairs) - labels) / len(labels)
     errors = errors.astype(np.float32)
     damped = damping * errors
-    of_pairs = present.T @ (damped[:, None] * sums) - (damped @ present)[:, None] * factors
-    of_weights = errors @ present + _WEIGHT_DECAY * weights
+    of_pairs = strengths.T @ (damped[:, None] * sums) - (damped @ squares)[:, None] * factors
+    of_weights = errors @ strengths + _WEIGHT_DECAY * weights
     return [of_weights, of_pairs + _FACTOR_DECAY * factors, errors.sum()]
 
 
@@ -174,19 +177,23 @@ def _slot_table(terms: np.ndarray) -> np.ndarray:
     return table
 
 
-def _known(hashes: Ragged, table: np.ndarray, terms: np.ndarray) -> Ragged:
-    """The distinct numbers of each text's terms that the model knows."""
+def _known(texts: list[bytes], table: np.ndarray, terms: np.ndarray) -> tuple[Ragged, Ragged]:
+    """The distinct numbers of each text's terms that the model knows, and their strengths."""
+    hashes = _terms(texts)
     numbers = table.take((hashes.values >> 64 - _SLOT_BITS).view(np.int64))
     is_known = terms[numbers] == hashes.values if len(terms) else np.zeros(len(numbers), bool)
-    return hashes.holding(numbers).where(is_known).distinct()
+    known, counts = hashes.holding(numbers).where(is_known).tally()
+    return known, known.holding(1 + np.log(counts, dtype=np.float32))
 
 
 def _scores(texts: list[bytes], table: np.ndarray, *model: np.ndarray) -> np.ndarray:
     terms, weights, factors, bias = model
-    known = _known(_terms(texts), table, terms)
+    known, (strengths, _) = _known(texts, table, terms)
 
     def total(values: np.ndarray) -> np.ndarray:
-        return known.holding(values.take(known.values, axis=0)).reduce(np.add).astype(np.float64)
+        return known.holding(values).reduce(np.add).astype(np.float64)
 
-    pairs = ((total(factors) ** 2).sum(axis=1) - total((factors**2).sum(axis=1))) / 2
-    return sigmoid(bias + total(weights) + pairs * known.sizes.clip(1) ** -0.5)
+    scaled = factors.take(known.values, axis=0) * strengths[:, None]
+    pairs = (total(scaled) ** 2 - total(scaled**2)).sum(axis=1) / 2
+    damping = total(strengths**2).clip(1) ** -0.5
+    return sigmoid(bias + total(weights.take(known.values) * strengths) + damping * pairs)

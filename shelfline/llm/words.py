@@ -50,13 +50,23 @@ class Ragged(NamedTuple):
 
     def distinct(self) -> "Ragged":
         """Each row as a sorted set."""
+        ordered, is_new = self._sorted_runs()
+        return ordered.where(is_new[:-1])
+
+    def tally(self) -> tuple["Ragged", np.ndarray]:
+        """Each row as a sorted set, and how often the row held each of those values."""
+        ordered, is_new = self._sorted_runs()
+        return ordered.where(is_new[:-1]), np.diff(np.flatnonzero(is_new))
+
+    def _sorted_runs(self) -> tuple["Ragged", np.ndarray]:
+        """The sorted rows, and a mark at the start of each run of equal values and at the end."""
         ordered = self.holding(self.values.copy())
         for row in ordered.rows():
             row.sort()
         is_new = np.ones(len(self.values) + 1, bool)
         is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
         is_new[self.bounds] = True
-        return ordered.where(is_new[:-1])
+        return ordered, is_new
 
     def reduce(self, operation: np.ufunc) -> np.ndarray:
         """One result per row, and zero for an empty one."""

@@ -53,6 +53,28 @@ def test_an_insult_counts_in_a_new_form_and_at_the_end_of_a_long_text(spark):
     assert accuracy(toxicity.score_toxicity(documents(spark, long, "truth int"), model)) == 1
 
 
+def test_padding_with_every_harmless_word_does_not_hide_an_insult(spark):
+    def make_text(chance):
+        insults = ["blorgle"] if chance.random() < 0.2 else []
+        return " ".join(prose(chance, chance.randint(20, 300), 8000) + insults), len(insults)
+
+    docs, known, _ = labelled(spark, make_text)
+    model = toxicity.fit_toxicity_model(docs, known, "truth")
+    padding = " ".join(column_of(docs.where("truth = 0"), "text"))
+    padded = documents(spark, [(0, padding, 0), (1, f"{padding} blorgle", 1)], "truth int")
+    assert accuracy(toxicity.score_toxicity(padded, model)) == 1
+
+
+def test_a_word_that_is_harmless_once_counts_when_it_is_repeated(spark):
+    def make_text(chance):
+        times = chance.choice([0, 0, 1, 1, 6, 12])
+        return " ".join(prose(chance, 40) + ["blorgle"] * times), int(times > 1)
+
+    docs, known, held_out = labelled(spark, make_text)
+    model = toxicity.fit_toxicity_model(docs, known, "truth")
+    assert accuracy(toxicity.score_toxicity(held_out, model)) > 0.98
+
+
 def test_subwords_recognize_junk_whose_words_were_never_seen(spark):
     def make_text(chance):
         words = prose(chance, chance.randint(20, 80), 10**6)

@@ -38,6 +38,15 @@ def test_hashed_shingles_overlap_like_the_shingles(texts, width):
     ]
 
 
+@quick
+@given(st.lists(st.lists(st.integers(0, 3), max_size=8), max_size=6))
+def test_a_tally_counts_the_values_of_each_row(rows):
+    bounds = words.bounds_of([len(row) for row in rows])
+    sets, counts = words.Ragged(np.array(sum(rows, []), np.int64), bounds).tally()
+    tallies = zip(sets.rows(), sets.holding(counts).rows())
+    assert [dict(zip(*tally)) for tally in tallies] == [Counter(row) for row in rows]
+
+
 @quick
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=30))
 def test_a_forest_names_the_lowest_connected_row(links):
