@@ -35,8 +35,8 @@ class Tables:
     def sql(self, statement: str) -> pa.Table:
         """The result of a DuckDB query over the tables."""
         with duckdb.connect() as connection:
-            for name in TABLE_SCHEMAS:
-                connection.read_parquet(f"{self.dir}/{name}.parquet").create_view(name)
+            for path in Path(self.dir).glob("*.parquet"):
+                connection.read_parquet(str(path)).create_view(path.stem)
             return pa.table(connection.sql(statement))
 
 
