@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from shelfline.llm.words import text_chunks
 
 TEXT_KEY = ["id", "checksum"]
+# Inside an operator, a null id stands behind all others.
+LAST_ID = (1 << 63) - 1
 
-_LAST_ID = (1 << 63) - 1
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -40,7 +41,7 @@ def unwrap(wrapped: DataFrame, outputs: Mapping[str, Column]) -> DataFrame:
 def text_key() -> list[Column]:
     """The columns of ``TEXT_KEY``, which tell texts apart even where ids repeat or are null."""
     return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
         F.hash("text").alias("checksum"),
     ]
 

@@ -3,18 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.evaluation import compute_once
 from shelfline.llm import (
     embedding_dedup,
     line_dedup,
     minhash,
     mixing,
+    online_packing,
     packing,
     pii,
     quality_classifier,
     quality_rules,
+    search,
     sharding,
     tokens,
     toxicity,
+    whitening,
 )
 from shelfline.llm.mentions import BASE_KINDS
 from shelfline.llm.tables import read_documents, read_table
@@ -24,7 +28,9 @@ SCORE_CUTOFF = 0.7
 SEQUENCE_TOKENS = 4096
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+WINDOW_END_ID = 2
 SHARDS = 40
+GRID = whitening.Grid(steps=64, origin=1_000_000)
 
 
 def risk_controlled_rules(spark: SparkSession, data_dir: str, risk: float = 0.05) -> DataFrame:
@@ -131,12 +137,57 @@ def near_duplicate_vectors(
     return found.select("vec_id", "n_links", "component_id", "kept")
 
 
+def benchmark_search(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, to show where an item may have leaked."""
+    items = read_table(spark, data_dir, "benchmark").select("item_id", "text")
+    ranked = search.rank_documents(read_documents(spark, data_dir), items, top)
+    return ranked.select("item_id", "rank", "doc_id", "score")
+
+
+def packed_windows(
+    spark: SparkSession, data_dir: str, open_windows: int = 128, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into training sequences in the pass that tokenizes them.
+
+    Returns where each piece lies, with a checksum of its ids.
+    """
+    return online_packing.pack_online(
+        read_documents(spark, data_dir),
+        tokens.tokenizer_file(TOKENIZER, tokenizer_dir),
+        WINDOW_END_ID,
+        online_packing.Limits(SEQUENCE_TOKENS, open_windows),
+        content=F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Whiten every usable embedding, and return one row for each of its leading components.
+
+    ``n`` counts the distinct points that were fitted. ``deviation`` is n² times the point's squared
+    distance from their mean: exact, or null if that passes 64 bits. ``explained`` is the component's
+    share of the variance, and ``identity_error`` how far the result is from being white.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, GRID, components)
+    whitened = compute_once(whitening.whiten(vectors, model), deviation=whitening.deviation(model))
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     path = tokens.tokenizer_file(TOKENIZER, tokenizer_dir)
     pieces = tokens.tokenize_into_pieces(docs, path, SEQUENCE_TOKENS, END_ID)
     # Storing the small digests leaves each core one Python worker, which keeps its word cache.
-    digests = stage_table(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    digests = stage_table(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "doc_tokens"))
     return packing.pack_pieces(digests, SEQUENCE_TOKENS)
 
 

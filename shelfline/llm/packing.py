@@ -65,7 +65,8 @@ def pack_pieces(
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed token pieces: its ``ids`` and where its ``pieces`` lie."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+    described = [name for name in packed.columns if name not in ("sequence_id", "offset")]
+    parts = F.sort_array(F.collect_list(F.struct("offset", *described)))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"), F.sum("length").alias("length"))

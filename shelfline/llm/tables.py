@@ -1,7 +1,7 @@
 """The tables of a corpus folder.
 
 It holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic)
-for some of them, and ``embeddings`` (vec_id, embedding).
+for some of them, ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text).
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,14 +1,15 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from shelfline.llm.frames import limit_batches
@@ -25,6 +26,7 @@ from shelfline.llm.words import (
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
+PIECE_FIELDS = "doc_id long, piece int, start long, length long, doc_tokens long, ids binary"
 
 _PROBE = "Two words,\tit's 12 é \u0301  x\r\n\n.\x0b'll\x0c end "
 _SEPARATOR = " ~ "
@@ -40,32 +42,47 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def tokenize_into_pieces(
-    docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int
+    docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
+    """One row per piece, with the ``PIECE_FIELDS`` and its document's columns named in ``carry``.
 
-    A document is its text's ids and then ``end_id``; a null or empty text is that id alone. Only
-    a longer document than ``max_tokens`` is cut, into full pieces and a rest. ``ids`` holds the
-    bytes of ``ID_TYPE``. Every row is tokenized, also if it repeats another or has a null id, and
-    other columns are dropped. The tokenizer's file is read where the job is submitted.
+    A document is its text's ids and then ``end_id``, ``doc_tokens`` in all; a null or empty text is
+    that id alone. Only a longer document than ``max_tokens`` is cut, into full pieces and a rest.
+    ``ids`` holds the bytes of ``ID_TYPE``. Every row is tokenized, also if it repeats another or has
+    a null id, and other columns are dropped. An empty table gives no pieces.
+    """
+    cut = piece_cutter(docs.sparkSession, tokenizer_path, max_tokens, end_id)
+    schema = StructType([*StructType.fromDDL(PIECE_FIELDS), *docs.select(*carry).schema])
+    return texts_of(docs, *carry).mapInArrow(cut, schema)
+
+
+def texts_of(docs: DataFrame, *carry: str) -> DataFrame:
+    """The columns that a :func:`piece_cutter` expects."""
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry)
+
+
+def piece_cutter(
+    spark: SparkSession, tokenizer_path: str, max_tokens: int, end_id: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The work of one task in :func:`tokenize_into_pieces`, for operators that go on from it.
+
+    The tokenizer's file is read here, where the job is submitted.
     """
     if max_tokens < 1:
         raise ValueError("a piece needs room for a token")
-    limit_batches(docs.sparkSession)
+    limit_batches(spark)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps its copy of a broadcast from task to task, and so keeps the cache warm.
         if "encoder" not in (own := shared.value):
             own["encoder"] = Encoder(own["definition"])
         for batch in batches:
             for rows, texts in text_chunks(batch["text"]):
-                tokens = own["encoder"].encode(texts)
-                yield _pieces(batch["doc_id"][rows], tokens, max_tokens, end_id)
+                yield _pieces(batch[rows], own["encoder"].encode(texts), max_tokens, end_id)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
+    return cut
 
 
 class Encoder:
@@ -140,17 +157,19 @@ class Encoder:
         return Ragged(ids, bounds_of([len(own) for own in encodings]))
 
 
-def _pieces(doc_ids: pa.Array, tokens: Ragged, max_tokens: int, end_id: int) -> pa.RecordBatch:
+def _pieces(rows: pa.RecordBatch, tokens: Ragged, max_tokens: int, end_id: int) -> pa.RecordBatch:
     ids, totals = np.insert(tokens.values, tokens.bounds[1:], end_id), tokens.sizes + 1
     numbers = ranges(np.zeros(len(totals), np.int64), -(-totals // max_tokens))
     docs, starts = numbers.owners(), numbers.values * max_tokens
     lengths = np.minimum(totals[docs] - starts, max_tokens)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(docs),
+            "doc_id": rows["doc_id"].take(docs),
             "piece": numbers.values.astype(np.int32),
             "start": starts,
             "length": lengths,
+            "doc_tokens": totals[docs],
             "ids": [own.tobytes() for own in Ragged(ids, bounds_of(lengths)).rows()],
+            **{name: rows[name].take(docs) for name in rows.schema.names[2:]},
         }
     )
