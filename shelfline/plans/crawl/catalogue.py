@@ -44,23 +44,27 @@ def catalogue_run(
     dry_run: bool = False,
     attempt: str | None = None,
     start_url: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Run all of T's crawl, from menu pages to the product table, and return its rows there.
 
     ``workers`` is the number of files in each feed; without it, every Spark task writes its own. A
     ``dry_run`` follows only the last two category slugs of each run, and a ``start_url`` only the
-    menu page at that address. Such a partial crawl returns just the rows that it reaches, and never
-    displaces a feed. A restart with the same ``attempt``, input and options skips the stages that
-    had finished. No record is ever loaded twice.
+    menu page at that address. Such a partial crawl returns just the rows that it reaches, and adds
+    to a feed only what that lacks. A restart with the same ``attempt``, input and options skips the
+    stages that had finished. No record is ever loaded twice. With ``table``, the product table has
+    that name in the catalog, for anyone to query.
     """
     workspace = Workspace(spark, out_dir)
+    warehouse = _warehouse(workspace, T, table)
     scope = {"data_dir": data_dir, "dry_run": dry_run, "start_url": start_url}
     is_partial = dry_run or start_url is not None
+    load_products = partial(_t_products, workspace, warehouse, data_dir, workers, is_partial)
     with Stages(workspace.report("t_catalogue"), attempt, **scope) as stages:
         stages.run("categories", lambda: _t_categories(workspace, data_dir, start_url))
         stages.run("handover", lambda: _hand_over_slugs(workspace, dry_run))
         stages.run("discovery", lambda: _t_discovery(workspace, data_dir))
-        stages.run("products", lambda: _t_products(workspace, data_dir, workers, is_partial))
+        stages.run("products", load_products)
     return _t_result(workspace, is_partial)
 
 
@@ -96,19 +100,22 @@ def b_catalogue_run(
     out_dir: str | None = None,
     workers: int | None = None,
     attempt: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Run all of B's crawl, from start lists and menus to the product table; return its rows.
 
     Listed products lead on to their other variants, which lead no further. ``workers`` is the
     number of files in each feed, and a restart that names the same ``attempt`` skips the stages
-    that had finished. No record is ever loaded twice.
+    that had finished. No record is ever loaded twice. With ``table``, the product table has that
+    name in the catalog.
     """
     workspace = Workspace(spark, out_dir)
+    warehouse = _warehouse(workspace, B, table)
     with Stages(workspace.report("b_catalogue"), attempt, data_dir=data_dir) as stages:
         stages.run("start_urls", lambda: _b_start_urls(workspace, data_dir))
         stages.run("categories", lambda: _b_categories(workspace, data_dir))
         stages.run("discovery", lambda: _b_discovery(workspace, data_dir))
-        stages.run("products", lambda: _b_products(workspace, data_dir, workers))
+        stages.run("products", lambda: _b_products(workspace, warehouse, data_dir, workers))
     return _loaded(workspace, B, "capture_id")
 
 
@@ -136,7 +143,7 @@ def _t_discovery(workspace: Workspace, data_dir: str) -> DataFrame:
 
 
 def _t_products(
-    workspace: Workspace, data_dir: str, workers: int | None, is_partial: bool
+    workspace: Workspace, warehouse: Warehouse, data_dir: str, workers: int | None, is_partial: bool
 ) -> DataFrame:
     """The requests alone decide which replies, and which ``positions`` in them, are wanted."""
     address = t_products.shop_and_key("url")
@@ -156,7 +163,7 @@ def _t_products(
     records = t_products.t_records(layouts.where("array_contains(positions, pos)"))
 
     feeds = publish_feeds(workspace, T, records, parsed, workers, is_partial)
-    _warehouse(workspace, T).load(feeds, once_per=t_products.RECORD_KEY)
+    warehouse.load(feeds, once_per=t_products.RECORD_KEY)
     if is_partial:
         workspace.table("t_catalogue_reached").replace(feeds.select(t_products.RECORD_KEY))
     return _t_result(workspace, is_partial)
@@ -194,7 +201,9 @@ def _b_discovery(workspace: Workspace, data_dir: str) -> DataFrame:
     return queue_discoveries(workspace, B, pages, wanted).read()
 
 
-def _b_products(workspace: Workspace, data_dir: str, workers: int | None) -> DataFrame:
+def _b_products(
+    workspace: Workspace, warehouse: Warehouse, data_dir: str, workers: int | None
+) -> DataFrame:
     replies = read_for_parsing(workspace.spark, data_dir, "detail_replies").where(B.owns_row())
 
     def answers(level: str, queue_name: str) -> DataFrame:
@@ -206,7 +215,7 @@ def _b_products(workspace: Workspace, data_dir: str, workers: int | None) -> Dat
     workspace.queue("b_products:requests").replace(b_products.variant_requests(first_level))
     parsed = first_level.unionByName(answers("scrape_variants IS NOT TRUE", "b_products:requests"))
     feeds = publish_feeds(workspace, B, b_products.first_b_records(parsed), parsed, workers)
-    _warehouse(workspace, B).load(feeds, once_per=["run_ts", "url"])
+    warehouse.load(feeds, once_per=["run_ts", "url"])
     return _loaded(workspace, B)
 
 
@@ -216,8 +225,8 @@ def _searched(workspace: Workspace, data_dir: str, site: Marketplace) -> DataFra
     return pages.select("run_ts", listing_category().alias("category"))
 
 
-def _warehouse(workspace: Workspace, site: Marketplace) -> Warehouse:
-    return Warehouse(workspace, site.stage("catalogue"))
+def _warehouse(workspace: Workspace, site: Marketplace, name: str | None = None) -> Warehouse:
+    return Warehouse(workspace, site.stage("catalogue"), name)
 
 
 def _loaded(workspace: Workspace, site: Marketplace, *origin: str) -> DataFrame:

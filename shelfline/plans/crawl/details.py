@@ -9,7 +9,7 @@ from shelfline.marketplaces import MARKETPLACES, B, Marketplace, T
 from shelfline.operators import b_products, details, listings, t_products
 from shelfline.operators.dedupe import once_per_capture
 from shelfline.session import run_together
-from shelfline.sources.feeds import read_feeds, write_feeds
+from shelfline.sources.feeds import extend_feeds, read_feeds, write_feeds
 from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_for_parsing
 from shelfline.sources.workspace import Workspace
@@ -25,17 +25,23 @@ def publish_feeds(
 ) -> DataFrame:
     """Write records as feeds while the site's failed and unreadable replies are reported.
 
-    Each line also says which capture it came from. Returns the feeds, read under their declared
-    schema in a mode that fails on any line that does not fit it.
+    Each line also says which capture it came from. Returns the records, read back under their
+    declared schema in a mode that fails on any line that does not fit it. If they are a partial
+    crawl's, they replace no feed, and only those that it lacks are added.
     """
-    spark = workspace.spark
+    spark, root, key = workspace.spark, workspace.root, t_products.RECORD_KEY
+
+    def write() -> list[str]:
+        if is_partial:
+            return extend_feeds(records, root, key, files)
+        return write_feeds(records, root, records.columns, files)
+
     issues = details.reply_issues(parsed_replies)
     folders, _ = run_together(
-        spark,
-        lambda: write_feeds(records, workspace.root, records.columns, files, is_partial),
-        lambda: workspace.report(site.stage("products")).replace(issues),
+        spark, write, lambda: workspace.report(site.stage("products")).replace(issues)
     )
-    return read_feeds(spark, folders, records.schema).drop("folder")
+    feeds = read_feeds(spark, folders, records.schema).drop("folder")
+    return feeds.join(records.select(key), key, "left_semi") if is_partial else feeds
 
 
 def t_product_job(

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import feed_lines, merging
-from shelfline.operators.dedupe import first_per_key
+from shelfline.operators.dedupe import first_per_key, newest_first
 from shelfline.operators.records import current_rows, observations
 from shelfline.schemas import PRODUCT_FIELDS
-from shelfline.session import run_together
+from shelfline.session import run_together, task_count
 from shelfline.sources.scratch import materialize
 from shelfline.sources.store import MergeTable
 from shelfline.sources.tables import read_for_parsing, read_table
+from shelfline.sources.warehouse import Warehouse
 from shelfline.sources.workspace import Workspace
 
 _NO_FEED_LINE = ["string(NULL) AS file_path", "bigint(NULL) AS line_no"]
@@ -40,6 +41,29 @@ def dedupe_stored_products(
     return table.read()
 
 
+def bucketed_warehouse_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    buckets: int | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """Start a warehouse that is bucketed by url; return each url's current row and its ``runs``.
+
+    Most analyses begin by reducing the product table to a row per url, or per url and run. Here
+    that step has no shuffle: give them ``out_dir`` as their input folder, or query the name
+    ``table``. Later loads into ``out_dir`` keep the layout. A bucket is read by one task, so
+    ``buckets`` should suit the table's future size; a new table gets one per task without it.
+    """
+    workspace = Workspace(spark, out_dir)
+    buckets = buckets or Warehouse(workspace).table.buckets or task_count(spark)
+    warehouse = Warehouse(workspace, name=table, buckets=buckets)
+    warehouse.start_from(read_table(spark, data_dir, "products"))
+    observed = observations(warehouse.read(), *[name for name in PRODUCT_FIELDS if name != "url"])
+    current = first_per_key(observed, ["url"], [newest_first()], runs=F.count("*"))
+    return current.select("row_id", "run_ts", "runs", *PRODUCT_FIELDS)
+
+
 def product_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep one current row per url, merging in the good feed lines run by run; return the table.
 

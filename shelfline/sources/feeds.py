@@ -1,10 +1,23 @@
-"""JSON-lines product feeds, kept as ``feeds/<marketplace>_products/<run stamp>/``."""
+"""JSON-lines product feeds, kept as ``feeds/<marketplace>_products/<run stamp>/``.
 
+Each write to a feed is an *edition*. Its files carry its id, and count from the moment that an
+empty marker file names it::
+
+    edition-5f0c2a91c41b77e0-00000.json
+    edition-5f0c2a91c41b77e0-00001.json
+    _00000001.replace.5f0c2a91c41b77e0
+
+A feed is its latest ``replace`` and the ``append`` editions after it. Creating an empty file is all
+or nothing on every store, so wherever a job stops, a reader finds the old feed or the new one,
+whole. No folder is renamed. Files that a crawler has put there by itself always count.
+"""
+
+import re
 import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,51 +27,80 @@ from shelfline.sources.files import (
     JSON_TIMESTAMPS,
     FileSystem,
     from_folder_name,
+    glob_escaped,
     source_file,
     to_folder_name,
 )
 
+_EDITION_FILE = r"(?:^|/)edition-([0-9a-f]{16})-\d+\.json$"
+_MARKER = re.compile(r".*/_(\d+)\.(append|replace)\.([0-9a-f]{16})")
+
+
+class Feed:
+    """The folder of one marketplace and run. It has one writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
+        self._files = FileSystem(spark, folder)
+
+    def editions(self) -> list[str]:
+        """The ids of the editions that make up the feed now."""
+        live = []
+        for _, mode, edition in self._markers():
+            live = [edition] if mode == "replace" else [*live, edition]
+        return live
+
+    def publish(self, staged_files: Sequence[str], mode: str, edition: str) -> None:
+        """Bring finished files into the folder, in any order, and only then let them count."""
+        names = (f"edition-{edition}-{number:05d}.json" for number in range(len(staged_files)))
+        self._files.move_files(dict(zip(staged_files, (f"{self.folder}/{n}" for n in names))))
+        number = max((number for number, _, _ in self._markers()), default=0) + 1
+        self._files.touch(f"{self.folder}/_{number:08d}.{mode}.{edition}")
+
+    def set_aside_unpublished(self, folder: str) -> None:
+        """Keep replaced and unfinished editions in another folder.
+
+        This is only for tools that read every file without looking at the markers.
+        """
+        live, moves = self.editions(), {}
+        for path in self._files.glob(f"{glob_escaped(self.folder)}/edition-*"):
+            if (own := re.search(_EDITION_FILE, path)) and own[1] not in live:
+                moves[path] = f"{folder}/{path.rpartition('/')[2]}"
+        self._files.move_files(moves)
+
+    def _markers(self) -> list[tuple[int, str, str]]:
+        found = map(_MARKER.fullmatch, self._files.glob(f"{glob_escaped(self.folder)}/_*"))
+        return [(int(marker[1]), marker[2], marker[3]) for marker in found if marker]
+
 
 def write_feeds(
-    records: DataFrame,
-    root: str,
-    fields: Sequence[str] = PRODUCT_FIELDS,
-    files: int | None = None,
-    partial: bool = False,
+    records: DataFrame, root: str, fields: Sequence[str] = PRODUCT_FIELDS, files: int | None = None
 ) -> list[str]:
-    """Write the ``fields`` of each record to the feed of its marketplace and run.
+    """Make the ``fields`` of the records the feeds of their marketplaces and runs.
 
-    All feeds are written in one pass, and each then appears whole by one rename. A feed that was
-    there before is kept under ``_superseded``; feeds of other runs are not touched. ``files`` is
-    the number of files in a feed. Without it nothing is shuffled, and every task writes its own.
+    All feeds are written in one pass. What a feed held before is kept under ``_superseded``; feeds
+    of other runs are not touched. ``files`` is the number of files in a feed. Without it nothing is
+    shuffled, and every task writes its own. Returns the feeds' folders.
+    """
+    return _write_edition(records, root, fields, files, "replace")
 
-    ``partial`` records are only some of their run's. They never displace a feed; where there is
-    one, they are kept under ``partial`` instead.
 
-    Returns the folders written.
-    """
-    file_system = FileSystem(records.sparkSession, root)
-    attempt = uuid.uuid4().hex
-    staging = f"{root}/_staging/{attempt}"
-    site = to_folder_name(F.lower("marketplace"))
-    feed_name = F.concat(site, F.lit("_products/"), run_stamp("run_ts"))
-    lines = records.select(*fields, feed_name.alias("feed"))
-    if files is not None:
-        lines = lines.repartition(files)
-    lines.write.partitionBy("feed").json(
-        staging, encoding="UTF-8", ignoreNullFields=False, timestampFormat=JSON_TIMESTAMPS
-    )
+def extend_feeds(
+    records: DataFrame, root: str, keys: Sequence[str], files: int | None = None
+) -> list[str]:
+    """Add, as further files, those records whose ``keys`` their feeds do not hold yet.
 
-    folders = []
-    for staged in file_system.glob(f"{staging}/feed=*"):
-        feed = unquote(staged.rpartition("feed=")[2])
-        folder = f"{root}/feeds/{feed}"
-        if partial and file_system.exists(folder):
-            folder = f"{root}/partial/{attempt}/feeds/{feed}"
-        elif file_system.exists(folder):
-            file_system.move(folder, f"{root}/_superseded/{attempt}/{feed}")
-        file_system.move(staged, folder)
-        folders.append(folder)
+    So several partial crawls of a run make one feed that has each record once. Returns the folders
+    of all the records' feeds, also of those that lacked nothing.
+    """
+    spark, keys = records.sparkSession, list(keys)
+    names = records.select(_feed_name()).distinct().collect()
+    folders = sorted(f"{root}/feeds/{name}" for (name,) in names)
+    begun = list(filter(FileSystem(spark, root).exists, folders))
+    if begun:
+        known = read_feeds(spark, begun, records.select(*keys).schema, "PERMISSIVE")
+        records = records.join(known, keys, "left_anti").select(records.columns)
+    _write_edition(records, root, records.columns, files, "append")
     return folders
 
 
@@ -70,36 +112,49 @@ def read_feeds(
 ) -> DataFrame:
     """The records in some feeds, after the ``folder`` of each, relative to the feeds' root.
 
-    A line that does not fit the schema fails the read, unless ``mode`` is ``PERMISSIVE``.
+    A line that does not fit the schema fails the read, unless ``mode`` is ``PERMISSIVE``. Files of
+    unpublished editions are pruned by their names, and never opened.
     """
-    records = spark.read.json(list(folders), schema, mode=mode)
+    records = spark.read.json([glob_escaped(folder) for folder in folders], schema, mode=mode)
+    published = records.where(is_published(spark, "_metadata.file_name", folders))
     feed = F.substring_index(F.substring_index(source_file(), "/", -4), "/", 3)
     folder = F.concat(from_folder_name(feed), F.lit("/"))
-    return records.select(folder.alias("folder"), "*")
+    return published.select(folder.alias("folder"), "*")
 
 
-def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The raw ``line`` of every feed file at any depth, with its ``file_path`` below ``root``."""
-    lines = spark.read.text(f"{root}/feeds", lineSep="\n", recursiveFileLookup=True)
-    path = F.regexp_replace(source_file(), "^[^/]*:(//[^/]*)?", "")
-    prefix = FileSystem(spark, root).absolute(root).rstrip("/") + "/"
-    below_root = F.substr(path, F.lit(len(prefix) + 1))
-    return lines.select(below_root.alias("file_path"), F.col("value").alias("line"))
+def edition_of(file_path: Column | str) -> Column:
+    """The edition that a file belongs to; empty for a file that this library did not write."""
+    return F.regexp_extract(file_path, _EDITION_FILE, 1)
 
 
-def land_feed_lines(feed_lines: DataFrame, folder: str) -> DataFrame:
-    """Lay a table of lines out as text files, and read their ``file_path`` and ``line`` back.
+def is_published(spark: SparkSession, file_path: Column | str, folders: Sequence[str]) -> Column:
+    """Whether a file in one of the feeds' ``folders`` counts."""
+    live = {edition for folder in folders for edition in Feed(spark, folder).editions()}
+    return edition_of(file_path).isin("", *sorted(live))
 
-    Each source file becomes a folder of parts, so that a huge one is still written in parallel.
-    A file's lines are gathered first, or every task would leave a fragment of it.
-    """
-    # To JSON, CR is the same white space as LF, but it does not end a line of the file.
-    one_line = F.replace("line", F.lit("\n"), F.lit("\r"))
-    landing = feed_lines.select(to_folder_name("file_path").alias("file"), one_line.alias("value"))
-    landing.hint("rebalance", "file").write.partitionBy("file").text(folder, lineSep="\n")
-    reader = feed_lines.sparkSession.read.schema("value string, file string")
-    landed = reader.text(folder, lineSep="\n")
-    if feed_lines.isEmpty():
-        # Without a single file there is no folder name to read the column `file` from.
-        landed = landing
-    return landed.select(from_folder_name("file").alias("file_path"), F.col("value").alias("line"))
+
+def _feed_name() -> Column:
+    site = to_folder_name(F.lower("marketplace"))
+    return F.concat(site, F.lit("_products/"), run_stamp("run_ts"))
+
+
+def _write_edition(
+    records: DataFrame, root: str, fields: Sequence[str], files: int | None, mode: str
+) -> list[str]:
+    spark, edition = records.sparkSession, uuid.uuid4().hex[-16:]
+    file_system, staging = FileSystem(spark, root), f"{root}/_staging/{edition}"
+    lines = records.select(*fields, _feed_name().alias("feed"))
+    if files is not None:
+        lines = lines.repartition(files)
+    lines.write.partitionBy("feed").json(
+        staging, encoding="UTF-8", ignoreNullFields=False, timestampFormat=JSON_TIMESTAMPS
+    )
+
+    folders = []
+    for staged in file_system.glob(f"{glob_escaped(staging)}/feed=*"):
+        name = unquote(staged.rpartition("feed=")[2])
+        feed = Feed(spark, f"{root}/feeds/{name}")
+        feed.publish(file_system.glob(f"{glob_escaped(staged)}/part-*"), mode, edition)
+        feed.set_aside_unpublished(f"{root}/_superseded/{name}")
+        folders.append(feed.folder)
+    return folders

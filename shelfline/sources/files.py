@@ -1,11 +1,17 @@
 """The few file system calls that DataFrames lack. They work on any store that Spark reads."""
 
+import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON's default format would cut timestamps to milliseconds.
 JSON_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+_MOVES_AT_ONCE = 16
+
 
 def source_file() -> Column:
     """The path of the file that a row was read from, with its URI escapes undone."""
@@ -22,6 +28,11 @@ def from_folder_name(name: Column | str) -> Column:
     return F.url_decode(F.coalesce(name, F.lit("")))
 
 
+def glob_escaped(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds a path. Nothing here deletes anything."""
 
@@ -38,6 +49,10 @@ class FileSystem:
         """The path from the root of its file system, without scheme and host."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, which names the same place in any session."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -54,9 +69,27 @@ class FileSystem:
         found = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def touch(self, path: str) -> None:
+        """Create an empty file, unless it is there. On every store it appears whole or not at all."""
+        self._fs.createNewFile(self._path(path))
+
+    def write_note(self, folder: str, key: str, value: int) -> None:
+        """Keep a number with a folder, as the name of an empty file that Spark's readers skip."""
+        self.touch(f"{folder}/_{key}.{value}")
+
+    def read_note(self, folder: str, key: str) -> int | None:
+        """The number that :meth:`write_note` has left, if any."""
+        notes = self.glob(f"{glob_escaped(folder)}/_{key}.*")
+        return int(notes[0].rpartition(".")[2]) if notes else None
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
         destination = self._path(target)
         self._fs.mkdirs(destination.getParent())
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise OSError(f"cannot move {source} to {target}")
+
+    def move_files(self, targets: Mapping[str, str]) -> None:
+        """:meth:`move` several files at once, since an object store has to copy each of them."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(self.move, targets.keys(), targets.values()))

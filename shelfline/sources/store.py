@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -55,17 +55,24 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self._schema = None if schema is None else _as_struct_type(schema)
-        self._format = file_format
+        self.schema = None if schema is None else _as_struct_type(schema)
+        self.file_format = file_format
         self._partition_by = list(partition_by)
         self._rows_per_file = rows_per_file
         self._files = FileSystem(spark, path)
         self._sizes: dict[Commit, int] = {}
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = map(_COMMITTED.fullmatch, self._files.glob(f"{self.path}/*/_SUCCESS"))
-        return [Commit(m[1], int(m[2]), m[3], m[4]) for m in markers if m]
+        """All finished writes, oldest first.
+
+        Writes are numbered without gaps, so after the first look only the next number is probed.
+        """
+        known = self._known or self._finished("*")
+        while self._known and (newer := self._finished(f"{known[-1].number + 1:08d}.*")):
+            known = known + newer
+        self._known = known
+        return list(known)
 
     def live_commits(self) -> list[Commit]:
         """The writes that make up the table now. The folders of earlier ones may be expired."""
@@ -89,11 +96,11 @@ class Table:
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that some of the writes stored."""
-        if not commits and self._schema is None:
+        if not commits and self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        reader = self.spark.read.format(self._format)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
+        reader = self.spark.read.format(self.file_format)
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
         folders = [commit.folder for commit in commits]
         if self._partition_by and folders:
             return self._conform(reduce(DataFrame.unionByName, map(reader.load, folders)))
@@ -107,25 +114,33 @@ class Table:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._write(rows, "replace", label)
 
+    def _finished(self, pattern: str) -> list[Commit]:
+        markers = map(_COMMITTED.fullmatch, self._files.glob(f"{self.path}/{pattern}/_SUCCESS"))
+        return [Commit(m[1], int(m[2]), m[3], m[4]) for m in markers if m]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows if self._schema is None else rows.select(*self._schema.names)
+        return rows if self.schema is None else rows.select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
-        self._schema = self._schema or rows.schema
+        self.schema = self.schema or rows.schema
         commits = self.commits()
         if label and any(commit.label == label for commit in commits):
             return
         number = commits[-1].number + 1 if commits else 1
-        (
-            self._conform(rows)
-            .write.format(self._format)
-            .options(**_WRITE_OPTIONS[self._format])
+        folder = f"{self.path}/{number:08d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
+        self._save(self._conform(rows), folder)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        self._writer(rows).partitionBy(*self._partition_by).save(folder)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (
+            rows.write.format(self.file_format)
+            .options(**_WRITE_OPTIONS[self.file_format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .option("maxRecordsPerFile", self._rows_per_file)
-            .partitionBy(*self._partition_by)
-            .save(f"{self.path}/{number:08d}.{mode}.{label}.{uuid.uuid4().hex[:8]}")
         )
 
 

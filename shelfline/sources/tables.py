@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.schemas import TABLE_SCHEMAS
+from shelfline.schemas import PRODUCT_FIELDS, TABLE_SCHEMAS
 from shelfline.session import accept_repeated_fields
 from shelfline.sources.files import FileSystem
+from shelfline.sources.warehouse import Warehouse
+from shelfline.sources.workspace import Workspace
 
 CAPTURE_TABLES = {
     "category": "category_pages",
@@ -25,9 +27,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in :data:`shelfline.schemas.TABLE_SCHEMAS`."""
+    """One of the tables in :data:`shelfline.schemas.TABLE_SCHEMAS`.
+
+    The output folder of a load serves as an input folder too: its warehouse is its ``products``.
+    """
     accept_repeated_fields(spark)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if name == "products" and not FileSystem(spark, path).exists(path):
+        warehouse = Warehouse(Workspace(spark, data_dir))
+        if warehouse.table.exists():
+            return warehouse.read().select("row_id", "run_ts", *PRODUCT_FIELDS)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,16 +1,23 @@
-"""The append-only product table."""
+"""The append-only product table, stored by run and, on request, known to the catalog by name."""
 
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.records import as_products
-from shelfline.schemas import PRODUCT_SCHEMA
+from shelfline.schemas import PRODUCT_FIELDS, PRODUCT_SCHEMA
+from shelfline.sources.catalog import CatalogEntry
+from shelfline.sources.files import FileSystem
+from shelfline.sources.run_table import RunTable, runs_in
 from shelfline.sources.store import Commit
 from shelfline.sources.workspace import Workspace
 
+# Loads number their rows from here on. The ids below are left to the rows that a table starts with.
+FIRST_LOADED_ID = 1 << 62
+
 # Where a row came from: a line of a feed file, or a place in a captured reply.
 _ORIGIN_TYPES = {
     "file_path": "string",
@@ -21,7 +28,9 @@ _ORIGIN_TYPES = {
 }
 _ORIGIN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _ORIGIN_TYPES.items())
 _SCHEMA = f"row_id bigint, run_ts timestamp, {_ORIGIN_SCHEMA}, {PRODUCT_SCHEMA}"
+_NAMED_COLUMNS = ["row_id", "run_ts", "file_path", *PRODUCT_FIELDS]
 _INITIAL = "initial"
+_LAST_ID_NOTE = "last_row_id"
 
 
 class Warehouse:
@@ -29,47 +38,105 @@ class Warehouse:
 
     Several jobs may feed one table. Every write names its loader and every row keeps its origin,
     which makes the table each loader's own ledger.
+
+    With a ``name``, each write is entered in the catalog as soon as it is complete. ``buckets``
+    makes a new table bucketed by url; a table that exists keeps the layout that it has.
     """
 
-    def __init__(self, workspace: Workspace, loader: str = "load"):
-        self.table = workspace.table("products", _SCHEMA)
+    def __init__(
+        self,
+        workspace: Workspace,
+        loader: str = "load",
+        name: str | None = None,
+        buckets: int | None = None,
+    ):
+        path = workspace.table("products").path
+        self.table = RunTable(workspace.spark, path, _SCHEMA, buckets)
+        self._files = FileSystem(workspace.spark, path)
         self._signature = f"{loader}--"
+        self._is_named = name is not None
+        self._entry = CatalogEntry(self.table, name or default_name(workspace), _NAMED_COLUMNS)
+        # A name that is taken fails here, before anything is loaded.
+        self._publish()
 
     def start_from(self, products: DataFrame) -> None:
-        """Begin the table with a copy of existing rows. Doing so again changes nothing."""
-        self.table.append(_as_stored(products), _INITIAL)
+        """Begin the table with a copy of existing rows. Doing so again changes nothing.
+
+        The rows keep their ids. If a load came first and has given one of them away, this raises
+        ``ValueError`` and copies nothing.
+        """
+        commits = self.table.commits()
+        if any(commit.label == _INITIAL for commit in commits):
+            return
+        given_away = F.col("row_id").between(FIRST_LOADED_ID, self._last_row_id())
+        if commits and not products.where(given_away).isEmpty():
+            raise ValueError("the products have row ids that loads into this table have used")
+        self._append(products, _INITIAL)
 
     def load(self, records: DataFrame, once_per: Sequence[str] = (), label: str = "") -> None:
-        """Append all of the records or none, with ``row_id`` values above those of earlier loads.
+        """Append all of the records or none, with ``row_id`` values above all that are stored.
 
-        Records that match one of this loader's in the ``once_per`` columns are left out, so a
-        load can be repeated after a stop, or with more input, and adds only what is missing.
+        Records that match one of this loader's in their run and the ``once_per`` columns are left
+        out, so a load can be repeated after a stop, or with more input, and adds only what is
+        missing. That reads the records twice, and of the table only the records' own runs.
         """
         if once_per and self._own_commits():
-            origin = F.struct(*once_per).alias("_origin")
-            done = self.loaded().select(origin).distinct().hint("rebalance")
+            origin = F.struct(*dict.fromkeys(["run_ts", *once_per])).alias("_origin")
+            done = self.loaded(runs_in(records)).select(origin).distinct().hint("rebalance")
             records = records.select("*", origin).join(done, "_origin", "left_anti")
         row_id = F.monotonically_increasing_id() + (self._last_row_id() + 1)
         signed = self._signature + (label or uuid.uuid4().hex)
-        self.table.append(_as_stored(records.withColumn("row_id", row_id)), signed)
+        self._append(records.withColumn("row_id", row_id), signed)
 
     def read(self) -> DataFrame:
-        """All rows, fit for every operator that takes ``products``."""
-        return self.table.read()
+        """All rows, fit for every operator that takes ``products``.
 
-    def loaded(self) -> DataFrame:
-        """The rows that this loader has added."""
-        return self.table.read_commits(self._own_commits())
+        A bucketed table is read bucket by bucket, so grouping it by url needs no shuffle. If a hot
+        url has swollen one bucket, it is read like any other table instead, in even splits.
+        """
+        if self.table.buckets and not self._entry.has_hot_bucket():
+            return self._entry.read().select(*_NAMED_COLUMNS)
+        return self.table.read().select(*_NAMED_COLUMNS)
+
+    def loaded(self, runs: Collection[int | None] | None = None) -> DataFrame:
+        """The rows that this loader has added, with their origins; to all runs, or to some."""
+        commits = self._own_commits()
+        return self.table.read_commits(commits) if runs is None else self.table.read_runs(commits, runs)
+
+    def labels(self) -> set[str]:
+        """The labels of this loader's finished loads."""
+        return {commit.label.removeprefix(self._signature) for commit in self._own_commits()}
 
     def _own_commits(self) -> list[Commit]:
         return [c for c in self.table.commits() if c.label.startswith(self._signature)]
 
+    def _append(self, rows: DataFrame, label: str) -> None:
+        self.table.append(_as_stored(rows), label)
+        self._last_row_id()
+        self._publish()
+
+    def _publish(self) -> None:
+        if self._is_named:
+            self._entry.publish()
+
     def _last_row_id(self) -> int:
+        """The highest id in use. Each write gets a note of it, so that no later load has to look."""
+        last, unnoted = FIRST_LOADED_ID - 1, []
         for commit in reversed(self.table.commits()):
-            last = self.table.read_commits([commit]).agg(F.max("row_id")).first()[0]
-            if last is not None:
-                return last
-        return -1
+            if (noted := self._files.read_note(commit.folder, _LAST_ID_NOTE)) is not None:
+                last = noted
+                break
+            unnoted.append(commit)
+        if unnoted:
+            last = max(last, self.table.read_commits(unnoted).agg(F.max("row_id")).first()[0] or 0)
+            self._files.write_note(unnoted[0].folder, _LAST_ID_NOTE, last)
+        return last
+
+
+def default_name(workspace: Workspace) -> str:
+    """A name for a workspace's product table that no other workspace's has."""
+    root = FileSystem(workspace.spark, workspace.root).qualified(workspace.root)
+    return f"products_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The output folder of a job."""
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -35,10 +36,15 @@ class Workspace:
         """A Parquet table whose rows are replaced key by key."""
         return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, keys)
 
-    def queue(self, name: str) -> Table:
-        """One of the queues in :data:`shelfline.schemas.QUEUE_SCHEMAS`, a JSON message per line."""
+    def queue(self, name: str, like: str | None = None) -> Table:
+        """A queue with a JSON message per line.
+
+        It is one of :data:`shelfline.schemas.QUEUE_SCHEMAS`, or has messages ``like`` one of them.
+        """
+        if not re.fullmatch(r"\w+(:\w+)*", name):
+            raise ValueError(f"a queue is named by words and colons: {name!r}")
         path = f"{self.root}/queues/{name.replace(':', '/')}"
-        return Table(self.spark, path, QUEUE_SCHEMAS[name], "json")
+        return Table(self.spark, path, QUEUE_SCHEMAS[like or name], "json")
 
     def report(self, name: str) -> Table:
         """Counts, warnings and errors for the people who run the job."""

@@ -25,3 +25,7 @@ TILE_ROWS = Setting("spark.shelfline.join.tileRows", 500)
 RARE_WORD_NAMES = Setting("spark.shelfline.similarity.rareWordNames", 200)
 # The most input that one batch of a stream takes, for each task that can run at once.
 BATCH_BYTES_PER_TASK = Setting("spark.shelfline.stream.batchBytesPerTask", 64 << 20)
+# The most feed files that are validated and loaded together. Their paths pass through the driver.
+FILES_PER_LOAD = Setting("spark.shelfline.feeds.filesPerLoad", 10_000)
+# A bucket of the product table up to this size is read by one task, however small the others are.
+HOT_BUCKET_BYTES = Setting("spark.shelfline.skew.hotBucketBytes", 256 << 20)

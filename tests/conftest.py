@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         # Compiling a query takes longer than running it on a few rows. test_results.py compiles.
         "spark.sql.codegen.wholeStage": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

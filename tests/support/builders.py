@@ -159,6 +159,24 @@ def b_summary(own_id, siblings=(), **fields):
     return {"code": 200, "data": data | fields}
 
 
+def t_crawl(fetched="abc"):
+    """Three categories that list one product each, of which some were fetched."""
+    menu = t_page(t_menu("abc", dict.fromkeys("abc")))
+    listings, replies = [], []
+    for n, key in enumerate("abc"):
+        listing = t_listing(1, [f"https://t.example/shop/{key}?ad=1"])
+        listings.append(capture(n, "T", listing_url("T", key), listing))
+        if key in fetched:
+            request = json.dumps(t_request("shop", key))
+            element = t_element("shop", key)
+            replies.append(capture(n, "T", "u", element, request_body=request))
+    return {
+        "category_pages": [capture(1, "T", "u", menu)],
+        "listing_pages": listings,
+        "detail_replies": replies,
+    }
+
+
 def product(row_id, url, run=0, marketplace="T", **fields):
     return {"row_id": row_id, "run_ts": RUNS[run], "url": url, "marketplace": marketplace, **fields}
 

@@ -17,6 +17,10 @@ def column_of(frame: DataFrame, name: str) -> list:
     return sorted((row[name] for row in rows_of(frame)), key=lambda value: (value is None, value))
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(frame: DataFrame, expected: Iterable[dict]) -> list[dict]:
     """Check a frame's rows against the same fields of ``expected``, in any order; return them."""
     actual = rows_of(frame)

@@ -10,15 +10,12 @@ import pytest
 from shelfline import cli
 from shelfline.jobs import all_jobs
 from tests.support.ahead import jobs_ahead
+from tests.support.compare import plan_of
 from tests.support.tables import write_tables
 
 JOBS = all_jobs()
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def from_nothing(request, spark, tmp_path_factory):
     empty = write_tables(tmp_path_factory.mktemp("empty"))
@@ -61,6 +58,7 @@ def test_a_jobs_parameters_are_its_options():
         "dry_run": True,
         "attempt": None,
         "start_url": None,
+        "table": None,
     }
 
 

@@ -13,43 +13,9 @@ from tests.support import builders as build
 from tests.support.compare import assert_same_rows, column_of, rows_of
 
 STORED = [build.product(41, "old", price=1)]
-SOUND = build.file_lines(build.feed_path(1, 0), {"url": "a", "weight": 1.5}, "", {"url": "a"})
 FLAWED = build.file_lines(build.feed_path(1, 1), {"url": "b"}, {"url": "c", "price": "9"}, "cut")
 
 
-def test_files_load_whole_and_once(spark, make_tables, workspace):
-    later = build.file_lines(build.feed_path(2), {"url": "d"})
-    for lines in (SOUND + FLAWED, SOUND + FLAWED + later):
-        data = make_tables(products=STORED, feed_lines=lines).dir
-        loaded = loading.feed_load_job(spark, data, workspace.root)
-    assert column_of(loaded, "url") == ["a", "a", "d"]
-    in_load_order = sorted(rows_of(Warehouse(workspace).read()), key=lambda row: row["row_id"])
-    assert [row["url"] for row in in_load_order] == ["old", "a", "a", "d"]
-    assert len({row["row_id"] for row in in_load_order}) == 4
-    assert rows_of(workspace.report("rejected_feeds").read()) == [
-        {"file_path": build.feed_path(1, 1), "lines": 3, "bad_lines": 2, "reason": "malformed: cut"}
-    ]
-
-
-def test_feed_files_load_straight_from_a_folder(spark, make_tables, tmp_path):
-    feed = tmp_path / "crawler" / build.feed_path(3, 7)
-    feed.parent.mkdir(parents=True)
-    feed.write_text('{"url": "é", "weight": 2.50}\r\n\n', "utf-8", newline="")
-    loaded = loading.feed_load_job(spark, make_tables().dir, feed_root=str(tmp_path / "crawler"))
-    expected = dict(file_path=build.feed_path(3, 7), run_ts=build.RUNS[3], url="é", weight="2.50")
-    assert_same_rows(loaded.select(*expected), [expected])
-
-
-def test_nested_feed_files_are_told_apart_by_their_whole_paths(spark, make_tables, tmp_path):
-    lines = {"a": '{"url": "a"}', "b": '{"url": "b"}],"x":[1', "c": '{"url": "c"}'}
-    for crawler, line in lines.items():
-        feed = tmp_path / "a +%" / "feeds" / crawler / build.feed_path(0)
-        feed.parent.mkdir(parents=True)
-        feed.write_text(line)
-    loaded = loading.feed_load_job(spark, make_tables().dir, feed_root=str(tmp_path / "a +%"))
-    assert column_of(loaded, "file_path") == [f"feeds/{own}/{build.feed_path(0)}" for own in "ac"]
-
-
 def test_a_line_is_set_against_its_closest_stored_row(spark, make_tables, workspace):
     stored = [dict(price=1, stock=1), dict(price=2, stock=2), *[dict(price=2, categories=[])] * 2]
     lines = [stored[2], dict(price=2), dict(url="other"), dict(url=None), dict(price="2")]
