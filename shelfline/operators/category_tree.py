@@ -1,21 +1,26 @@
 """T's category graph, as the state of each menu page shows it.
 
-A page holds its whole graph, so the walks below run level by level on arrays within the row.
-Nodes are numbered once, so a step costs the same on a page of any size, and depth adds no shuffles.
+A page holds its whole graph, so links are resolved within its row, and so is whatever has one value
+per node. Paths can outnumber nodes by far, and are only ever held as rows.
+
+The leaves are found by a frontier of visits, which moves down one level with each join. The paths
+below every node are counted beforehand, so each visit knows its place in the depth-first order
+without seeing any other, and the paths of one page can be spread over the whole cluster.
 """
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.evaluation import compute_once
 from shelfline.functions.site_urls import t_category_slug
-from shelfline.functions.sorted_arrays import count_leading
 from shelfline.functions.status import is_ok
 from shelfline.marketplaces import T
+from shelfline.operators.closure import shortest_distances
 from shelfline.operators.dedupe import once_per_capture
 from shelfline.operators.issues import CAPTURE_COLUMNS, Issue, failed_request, list_issues
+from shelfline.operators.joins import Lookup
 from shelfline.operators.page_state import (
     count_dangling,
     entry_at,
@@ -28,92 +33,121 @@ from shelfline.operators.page_state import (
     with_state,
 )
 from shelfline.session import task_count
+from shelfline.tuning import ROWS_PER_KEY
 
 # A walk that goes deeper than this is taken for a cycle.
 MAX_DEPTH = 50
+# A leaf's place in its page is a 32-bit number.
+MAX_LEAVES = 1 << 31
 _ROOT_LIST_KEY = "$ROOT_QUERY.categoryAllList"
+_ABOVE_ROOTS = -1
 
 # Levels are kept as sets here, so that even a branching cycle cannot make them grow.
-_HEIGHT = """
+_REACHED = """
 aggregate(
     sequence(1, {limit}),
-    struct(array_distinct(roots) AS level, 0 AS height),
+    struct(array_distinct(roots) AS level, slice(roots, 1, 0) AS nodes, 0 AS height),
     (walk, depth) -> if(size(walk.level) > 0, struct(
         array_distinct(flatten(array_compact(transform(walk.level, n -> children[n])))) AS level,
+        array_union(walk.nodes, walk.level) AS nodes,
         depth AS height
-    ), walk),
-    walk -> walk.height
-)"""
-
-# Replacing each inner node by its children, in place, leaves the leaves in depth-first order.
-_LEAVES = """
-aggregate(
-    sequence(1, height),
-    transform(roots, n -> struct(n AS node, 1 AS depth)),
-    (visits, depth) -> flatten(transform(visits, visit -> coalesce(
-        transform(children[visit.node], n -> struct(n AS node, depth + 1 AS depth)),
-        array(visit)
-    ))),
-    visits -> filter(
-        transform(visits, v -> struct(slugs[v.node] AS category_slug, v.depth AS depth)),
-        leaf -> leaf.category_slug IS NOT NULL
-    )
+    ), walk)
 )"""
 
-# Breadth-first levels below `ancestor`, deepest first. A fold cannot stop early, so the steps come
-# in stretches of doubling length, and a finished walk skips whole stretches.
-_LEVELS = """
+# The number of paths from each node to a leaf with a slug. Counts stop just above what is allowed.
+_PATH_COUNTS = f"""
 aggregate(
-    sequence(0, int(log2(size(nodes)))),
-    array(array(ancestor)),
-    (walked, stretch) -> if(size(walked[0]) = 0, walked, aggregate(
-        sequence(1, shiftleft(1, stretch)),
-        walked,
-        (levels, _) -> if(size(levels[0]) = 0, levels, concat(
-            array(array_except(flatten(transform(levels[0], n -> children[n])), flatten(levels))),
-            levels
-        ))
+    sequence(1, reached.height),
+    array_repeat(0L, size(children)),
+    (below, _) -> transform(children, (own, node) -> if(
+        own IS NULL,
+        bigint(slugs[node] IS NOT NULL),
+        least(aggregate(own, 0L, (total, n) -> total + below[n]), {MAX_LEAVES + 1})
     ))
 )"""
-# The pairs of one page are made in so many parts, to keep each array small.
-_PARTS = 16
+
+# The links that lead to any leaf, as one list for each reached node and one for the roots.
+_STEPS = f"""
+transform(array_append(reached.nodes, {_ABOVE_ROOTS}), node -> struct(node, filter(
+    transform(if(node < 0, roots, children[node]), n -> struct(
+        n AS child, paths[n] AS paths, if(children[n] IS NULL, slugs[n], NULL) AS slug
+    )),
+    step -> step.paths > 0
+) AS steps))"""
 
 
 def walk_menus(category_pages: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """One row per T capture, with its ``leaves`` in depth-first order and what hindered the walk.
+    """One row per T capture: the distinct ``leaf_slugs`` that its roots lead to, what hindered the
+    walk, and the graph that :func:`category_leaves` needs.
 
-    A leaf is a node without a ``child`` list; one that two paths lead to is there twice. A page
-    whose walk goes deeper than ``max_depth`` is ``cyclic`` and has no leaves.
+    A leaf is a node without a ``child`` list. A page whose walk goes deeper than ``max_depth`` is
+    ``cyclic`` and has no leaves. Nor has one that is ``oversized``, with over ``MAX_LEAVES`` paths.
     """
     pages = category_pages.where(T.owns_row())
     for columns in _graph_columns():
         pages = compute_once(pages, **columns)
-    pages = compute_once(pages, height=F.expr(_HEIGHT.format(limit=max_depth + 1)))
+    pages = compute_once(pages, reached=F.expr(_REACHED.format(limit=max_depth + 1)))
+    is_finite = F.col("reached.height").between(1, max_depth)
+    pages = compute_once(pages, paths=F.when(is_finite, F.expr(_PATH_COUNTS)))
+    pages = compute_once(pages, leaves=F.expr("aggregate(roots, 0L, (total, n) -> total + paths[n])"))
+    has_leaves = F.col("leaves").between(1, MAX_LEAVES)
+    leaf_slugs = "transform(reached.nodes, n -> if(children[n] IS NULL, slugs[n], NULL))"
     all_keys = F.expr("flatten(array_compact(array_append(child_keys, root_keys)))")
     all_places = F.expr("flatten(array_compact(array_append(children, roots)))")
     walked = pages.select(
         *CAPTURE_COLUMNS,
         F.expr("roots IS NOT NULL AS readable"),
-        F.expr(f"height > {max_depth} AS cyclic"),
+        F.expr(f"reached.height > {max_depth} AS cyclic"),
+        F.expr(f"leaves > {MAX_LEAVES} AS oversized"),
         count_dangling(all_keys, all_places).alias("dangling_links"),
-        F.expr(f"if(height >= 1 AND height <= {max_depth}, {_LEAVES}, NULL) AS leaves"),
+        F.when(has_leaves, F.array_distinct(F.array_compact(F.expr(leaf_slugs)))).alias("leaf_slugs"),
+        F.when(has_leaves, F.expr(f"struct(reached.height, leaves, {_STEPS} AS nodes)")).alias("graph"),
     )
     return once_per_capture(walked)
 
 
 def category_leaves(menus: DataFrame) -> DataFrame:
-    """One row per leaf of :func:`walk_menus`, with its place ``pos`` in the page's walk."""
-    leaves = menus.select("capture_id", "run_ts", F.posexplode("leaves").alias("pos", "leaf"))
-    return leaves.select("capture_id", "pos", "run_ts", "leaf.*")
+    """One row per path to a leaf in stored :func:`walk_menus`, with its ``depth`` and its place
+    ``pos`` in the page's depth-first walk. A leaf that two paths lead to is there twice."""
+    spark, keys = menus.sparkSession, ["capture_id", "node"]
+    siblings = Window.partitionBy(*keys).orderBy("place")
+    steps = (
+        menus.selectExpr("capture_id", "graph.height", "graph.leaves", "inline(graph.nodes)")
+        .selectExpr(*keys, "height", "leaves", "posexplode(steps) AS (place, step)")
+        .withColumn("skipped", F.sum("step.paths").over(siblings) - F.col("step.paths"))
+        # Every visit of a link yields all the paths below it, which bounds how many it can have.
+        .withColumn("most_visits", F.expr("leaves div step.paths"))
+        .select(*keys, "step.child", "step.slug", "skipped", "most_visits")
+    )
+    height, most_leaves = menus.agg(F.max("graph.height"), F.max("graph.leaves")).first()
+    is_crowded = (most_leaves or 0) > ROWS_PER_KEY.of(spark)
+    links = Lookup(steps, keys, "most_visits" if is_crowded else None)
+
+    start = f"{_ABOVE_ROOTS} AS node", "0L AS pos", "0 AS depth", "string(NULL) AS category_slug"
+    visits = menus.where("graph IS NOT NULL").selectExpr("capture_id", "run_ts", *start)
+    for _ in range(height or 0):
+        if is_crowded and links.is_small:
+            visits = visits.repartition(task_count(spark), "capture_id", "pos")
+        # A visit that has reached its leaf finds no link, and stays as it is.
+        visits = links.join(visits, "left").selectExpr(
+            "capture_id",
+            "run_ts",
+            "ifnull(child, node) AS node",
+            "pos + ifnull(skipped, 0) AS pos",
+            "depth + int(child IS NOT NULL) AS depth",
+            "ifnull(category_slug, slug) AS category_slug",
+        )
+    return visits.selectExpr("capture_id", "int(pos) AS pos", "run_ts", "category_slug", "depth")
 
 
 def menu_issues(menus: DataFrame) -> DataFrame:
-    """The failed, unreadable and cyclic pages of :func:`walk_menus`, and its dangling links."""
+    """The pages of :func:`walk_menus` that could not be walked, and its dangling links."""
     return list_issues(
         menus,
         failed_request(),
         Issue("unreadable_page", is_ok() & ~F.col("readable")),
         Issue("category_cycle", F.col("cyclic")),
+        Issue("too_many_paths", F.col("oversized")),
         Issue("dangling_link", F.col("dangling_links"), "warning"),
     )
 
@@ -121,46 +155,28 @@ def menu_issues(menus: DataFrame) -> DataFrame:
 def ancestor_pairs(category_pages: DataFrame) -> DataFrame:
     """Each run's pairs of ``ancestor`` and ``descendant`` slugs, with the fewest links between.
 
-    A path never leaves its page. Cycles and second parents are fine, and depth is not limited.
+    A path never leaves its page, and a run's pages with the same links are walked once. Cycles and
+    second parents are fine, and depth is not limited.
     """
-    state, nodes, edges = F.col("state"), F.col("nodes"), F.col("edges")
+    state = F.col("state")
 
-    def edges_from(entry: Column) -> Column:
-        def edge(key: Column) -> Column:
-            ends = {"parent": entry, "child": entry_at(state, place_of(F.col("index"), key))}
+    def links_from(entry: Column) -> Column:
+        def link(key: Column) -> Column:
+            ends = {"source": entry, "target": entry_at(state, place_of(F.col("index"), key))}
             return F.struct(*[t_category_slug(it["url"]).alias(end) for end, it in ends.items()])
 
-        return F.transform(linked_keys(entry, "child"), edge)
-
-    def children_of(node: Column) -> Column:
-        before = count_leading(edges, lambda edge: edge["parent"] < node)
-        through = count_leading(edges, lambda edge: edge["parent"] <= node)
-        # Edges are taken by number, since slice would copy the whole array each time.
-        own = F.transform(F.array_remove(F.sequence(before, through), through), lambda n: edges[n])
-        return F.transform(own, lambda edge: count_leading(nodes, lambda it: it < edge["child"]))
+        return F.transform(linked_keys(entry, "child"), link)
 
-    links = F.flatten(F.array_compact(F.transform(F.map_values(state), edges_from)))
-    links = F.filter(links, lambda edge: edge["parent"] != edge["child"])
+    links = F.flatten(F.array_compact(F.transform(F.map_values(state), links_from)))
+    links = F.filter(links, lambda link: link["source"] != link["target"])
     graphs = (
         compute_once(with_state(category_pages, entry_type("child")), index=key_index(state))
-        .select("run_ts", F.sort_array(links).alias("edges"))
-        .distinct()
-        .repartition(task_count(category_pages.sparkSession))
+        .groupBy("run_ts", F.sort_array(links).alias("links"))
+        .agg(F.min("capture_id").alias("page"))
     )
-    graphs = compute_once(graphs, nodes=F.sort_array(F.array_union("edges.parent", "edges.child")))
-    graphs = compute_once(graphs, children=F.transform(nodes, children_of))
-    walks = f"""transform(sequence(part, size(nodes) - 1, {_PARTS}), ancestor -> struct(
-        nodes[ancestor] AS ancestor,
-        transform(reverse({_LEVELS}), level -> transform(level, n -> nodes[n])) AS levels
-    ))"""
     return (
-        graphs.withColumn("part", F.expr(f"explode(sequence(0, {_PARTS - 1}))"))
-        .where("part < size(nodes)")
-        .selectExpr("run_ts", f"inline({walks})")
-        .selectExpr("run_ts", "ancestor", "posexplode(levels) AS (distance, level)")
-        .where("distance > 0")
-        .selectExpr("run_ts", "ancestor", "explode(level) AS descendant", "distance")
-        .groupBy("run_ts", "ancestor", "descendant")
+        shortest_distances(graphs.select("run_ts", "page", F.inline("links")), ["run_ts", "page"])
+        .groupBy("run_ts", F.col("source").alias("ancestor"), F.col("target").alias("descendant"))
         .agg(F.min("distance").alias("distance"))
     )
 

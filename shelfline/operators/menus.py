@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.site_urls import b_category_code
 from shelfline.marketplaces import B, T
 from shelfline.operators.category_links import category_links
-from shelfline.operators.category_tree import category_leaves, walk_menus
+from shelfline.operators.category_tree import walk_menus
 from shelfline.operators.runs import compare_runs
 from shelfline.sources.scratch import materialize
 
@@ -16,8 +16,8 @@ def run_categories(category_pages: DataFrame) -> DataFrame:
 
     A category is a slug on T and a code on B, as in listing urls.
     """
-    on_t = category_leaves(walk_menus(category_pages)).select(
-        F.lit(T.code).alias("marketplace"), "run_ts", F.col("category_slug").alias("category")
+    on_t = walk_menus(category_pages).select(
+        F.lit(T.code).alias("marketplace"), "run_ts", F.explode("leaf_slugs").alias("category")
     )
     on_b = category_links(category_pages).select(
         F.lit(B.code).alias("marketplace"), "run_ts", b_category_code("url").alias("category")

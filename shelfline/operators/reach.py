@@ -1,13 +1,11 @@
 """How much of T's catalogue a crawl reaches from each of its menu pages.
 
-All start pages are followed at once: every capture is parsed once, and only the small tables of
-what leads to what are joined.
+All start pages are followed at once, and no page is ever joined to a url. Pages that show the same
+categories form a class, and so do the urls and the products that are listed in the same ones. Only
+those classes meet, each with its counts, so many menus cost little more than one.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators import t_products
@@ -24,12 +22,35 @@ def start_page_reach(menus: DataFrame, sightings: DataFrame, answers: DataFrame)
     ``exclusive_rows`` are those that no other page leads to. The inputs are walked menus, product
     sightings, and replies paired with their requests.
     """
-    pages = menus.withColumnRenamed("url", "start_url")
-    slugs = _distinct(pages.select(*_START, F.explode("leaves.category_slug").alias("category")))
-    listed = _distinct(sightings.select("run_ts", "category", "url"))
-    urls = _distinct(join_in_tiles(slugs, listed, ["run_ts", "category"]).drop("category"))
-    products = _distinct(urls.withColumns(t_products.shop_and_key("url")).drop("url"))
+    shown = menus.selectExpr("run_ts", "url AS owner", "explode(leaf_slugs) AS category")
+    pages, menu_classes = _classes(shown, {"pages": F.count("*")})
+    menu_classes = menu_classes.withColumnRenamed("class", "menu")
+    weights = {"urls": F.expr("count_if(records IS NULL)"), "records": F.sum("records")}
+    _, item_classes = _classes(_listed_items(sightings, answers), weights)
+
+    met = join_in_tiles(menu_classes, item_classes, ["run_ts", "category"])
+    met = materialize(met.drop("category").distinct())
+    reached = met.groupBy("run_ts", "menu").agg(
+        F.sum("urls").alias("urls"), F.sum("records").alias("product_rows")
+    )
+    exclusive = (
+        met.groupBy("run_ts", "class", "records")
+        .agg(F.sum("pages").alias("pages"), F.min("menu").alias("menu"))
+        .where("pages = 1")
+        .groupBy("run_ts", "menu")
+        .agg(F.sum("records").alias("exclusive_rows"))
+    )
+    totals = reached.join(exclusive, ["run_ts", "menu"], "left").hint("rebalance")
+    starts = menus.selectExpr("run_ts", "url AS start_url").distinct()
+    own = pages.selectExpr("run_ts", "owner AS start_url", "class AS menu", "class.size AS slugs")
+    counted = own.join(totals, ["run_ts", "menu"], "left").drop("menu")
+    return starts.join(counted, _START, "left").fillna(0)
 
+
+def _listed_items(sightings: DataFrame, answers: DataFrame) -> DataFrame:
+    """The categories of each url, and those of each answered product with its ``records``."""
+    listed = materialize(sightings.select("run_ts", "category", "url").distinct())
+    products = listed.withColumns(t_products.shop_and_key("url")).drop("url").distinct()
     record_counts = (
         answers.where("layout IS NOT NULL")
         .select(*_ADDRESS, "capture_id", "pos", t_products.record_count().alias("records"))
@@ -37,24 +58,26 @@ def start_page_reach(menus: DataFrame, sightings: DataFrame, answers: DataFrame)
         .groupBy(*_ADDRESS)
         .agg(F.sum("records").alias("records"))
     )
-    yields = _counted(products, _ADDRESS, "starts").join(record_counts, _ADDRESS)
-    rows = (
-        Lookup(yields, _ADDRESS, "starts")
-        .join(products)
-        .groupBy(*_START)
-        .agg(
-            F.sum("records").alias("product_rows"),
-            F.expr("sum(if(starts = 1, records, 0)) AS exclusive_rows"),
-        )
+    answered = products.hint("rebalance").join(record_counts.hint("rebalance"), _ADDRESS)
+    return listed.selectExpr("run_ts", "category", "array(url) AS owner").unionByName(
+        answered.selectExpr("run_ts", "category", "array(shop_domain, product_key) owner", "records"),
+        allowMissingColumns=True,
     )
-    totals = _counted(slugs, _START, "slugs"), _counted(urls, _START, "urls"), rows
-    starts = pages.select(*_START).distinct()
-    return reduce(lambda left, right: left.join(right, _START, "left"), totals, starts).fillna(0)
-
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return materialize(rows.distinct())
 
+def _classes(members: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """Each run's ``owner`` with its ``class``; and each class's categories with its ``totals``.
 
-def _counted(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+    A class is named by the size of its set of categories and a 128-bit sum of their hashes, which an
+    aggregation finds without gathering the set.
+    """
+    members = materialize(members.distinct())
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "category")).alias(half) for half in ("hi", "lo"))
+    name = F.struct(F.count("*").alias("size"), *halves).alias("class")
+    owners = materialize(members.groupBy(members.drop("category").columns).agg(name))
+    classes = owners.groupBy("run_ts", "class").agg(
+        F.min("owner").alias("owner"), *[total.alias(key) for key, total in totals.items()]
+    )
+    samples = Lookup(classes.withColumn("size", F.col("class.size")), ["run_ts", "owner"], "size")
+    categories = samples.join(members.select("run_ts", "owner", "category"))
+    return owners, categories.drop("owner", "size")
