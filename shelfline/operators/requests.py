@@ -70,10 +70,12 @@ def pack_requests(
     drop_short_batch: bool = False,
     query: str | None = None,
     variables: Mapping[str, Any] | None = None,
+    by: str = "queue_name",
+    order: str = "message_id",
 ) -> DataFrame:
-    """Pack each queue's products, in ``message_id`` order, into request bodies.
+    """Pack the products of each value of ``by``, in ``order``, into request bodies.
 
-    Only a queue's last batch can be short. ``variables`` override the default ones.
+    Only a group's last batch can be short. ``variables`` override the default ones.
     """
     if batch_size < 1:
         raise ValueError(f"a batch holds at least one request: {batch_size}")
@@ -81,16 +83,16 @@ def pack_requests(
     def request(member: Column) -> Column:
         return product_request(member, query, variables)
 
-    member = ["message_id", "shop_domain", "product_key"]
+    member = [order, "shop_domain", "product_key"]
     batches = (
-        number_rows(products.select("queue_name", *member), ["queue_name"], ["message_id"])
-        .groupBy("queue_name", F.expr(f"pos div {batch_size} AS batch_no"))
+        number_rows(products.select(by, *member), [by], [order])
+        .groupBy(by, F.expr(f"pos div {batch_size} AS batch_no"))
         .agg(F.sort_array(F.collect_list(F.struct(*member))).alias("members"))
     )
     if drop_short_batch:
         batches = batches.where(F.size("members") == batch_size)
     return batches.select(
-        "queue_name",
+        by,
         "batch_no",
         *[F.col(f"members.{name}").alias(f"{name}s") for name in member],
         F.to_json(F.transform("members", request)).alias("body"),

@@ -13,6 +13,7 @@ from shelfline.functions.status import is_ok
 from shelfline.functions.text import to_integer
 from shelfline.functions.urls import path_segment
 from shelfline.marketplaces import T
+from shelfline.operators.dedupe import first_per_key
 from shelfline.operators.records import as_products
 
 RECORD_KEY = ["capture_id", "pos", "variant_pos"]
@@ -118,6 +119,13 @@ def pair_with_requests(detail_replies: DataFrame, layout: str = FULL_LAYOUT) ->
     )
 
 
+def first_answers(detail_replies: DataFrame) -> DataFrame:
+    """Of :func:`pair_with_requests`, each run's earliest row that settles a shop's product key."""
+    address = ["run_ts", "shop_domain", "product_key"]
+    settled = pair_with_requests(detail_replies).where("outcome IN ('product', 'no_product')")
+    return first_per_key(settled.dropna(subset=address), address, ["capture_id", "pos"])
+
+
 def requested_products(detail_replies: DataFrame) -> DataFrame:
     """The ``shop_domain`` and ``product_key`` at each ``pos`` of T's requests. No body is read."""
     asked = F.posexplode(parse_list(F.col("request_body"), _REQUEST)["variables"])

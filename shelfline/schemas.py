@@ -79,6 +79,10 @@ QUEUE_SCHEMAS = {
         "queue_name string, batch_no bigint, message_ids array<bigint>, "
         "shop_domains array<string>, product_keys array<string>, body string"
     ),
+    "t_products:sent": (
+        "run_ts timestamp, urls array<string>, shop_domains array<string>, "
+        "product_keys array<string>, body string"
+    ),
     "t_products:recheck": (
         "batch_no bigint, shop_domains array<string>, product_keys array<string>, body string"
     ),

@@ -8,19 +8,27 @@ from shelfline.operators.t_products import RECORD_KEY
 from shelfline.schemas import PRODUCT_FIELDS
 from shelfline.sources.warehouse import Warehouse
 from shelfline.sources.workspace import Workspace
-from shelfline.streaming.runner import DEFAULT_BATCHES, drain, first_arrivals, stream_for_parsing
+from shelfline.streaming.runner import DEFAULT_BATCHES, Follow, drain
+from shelfline.streaming.seen import first_arrivals
+from shelfline.streaming.sources import stream_for_parsing
 
 
 def stream_discovery(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    poll_seconds: float | None = None,
+    idle_seconds: float | None = None,
 ) -> DataFrame:
     """Turn arriving listing pages into product urls and further listing urls, each once per run.
 
     Returns the queues ``discovery:products`` and ``discovery:listings``. Failed pages are listed
-    in the report ``discovery_failures``.
+    in the report ``discovery_failures``. With ``poll_seconds`` the job keeps looking for new files,
+    until none has come for ``idle_seconds``.
     """
-    workspace = Workspace(spark, out_dir)
-    captures = stream_for_parsing(workspace, data_dir, "listing_pages", batches)
+    workspace, follow = Workspace(spark, out_dir), Follow.of(poll_seconds, idle_seconds)
+    captures = stream_for_parsing(workspace, data_dir, "listing_pages", batches, follow)
     pages = listings.parse_listings(captures)
     failed = F.expr("outcome = 'failed'")
 
@@ -40,11 +48,12 @@ def stream_discovery(
     )
     products = workspace.queue("discovery:products")
     requests = workspace.queue("discovery:listings")
+    report = workspace.report("discovery_failures")
 
     def report_failures(batch: DataFrame, label: str) -> None:
         failures = batch.where("kind = 'failure'")
         failures = failures.select("run_ts", "marketplace", "url", "failure.*")
-        workspace.report("discovery_failures").append(failures, label)
+        report.append(failures, label)
 
     drain(
         workspace,
@@ -54,21 +63,31 @@ def stream_discovery(
         lambda batch, label: requests.append(batch.where("kind = 'listing'"), label),
         report_failures,
         mode="update",
+        follow=follow,
     )
     return products.read().unionByName(requests.read())
 
 
 def stream_products(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    poll_seconds: float | None = None,
+    idle_seconds: float | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Append the records in arriving detail replies to the product table, and return them all.
 
     A capture that is delivered twice is appended once; the state holds only its id. Failed and
     unreadable replies are quarantined. Each body is parsed once, and kept only for that.
+
+    With ``poll_seconds`` the job keeps looking for new files, until none has come for
+    ``idle_seconds``. With ``table``, others can query each batch by that name once it is loaded.
     """
-    workspace = Workspace(spark, out_dir)
-    warehouse = Warehouse(workspace, "stream")
-    replies = stream_for_parsing(workspace, data_dir, "detail_replies", batches)
+    workspace, follow = Workspace(spark, out_dir), Follow.of(poll_seconds, idle_seconds)
+    warehouse, set_aside = Warehouse(workspace, "stream", table), workspace.quarantine("replies")
+    replies = stream_for_parsing(workspace, data_dir, "detail_replies", batches, follow)
     parsed = details.parse_replies(replies).selectExpr("capture_id", "struct(*) AS reply")
     # Only the ids pass through the state. They meet the replies again within each batch.
     new_ids = first_arrivals(replies, ["capture_id"]).withColumn("is_new", F.lit(True))
@@ -80,8 +99,7 @@ def stream_products(
         return met.where("is_new").select("reply.*")
 
     def quarantine(batch: DataFrame, label: str) -> None:
-        unusable = batch.where(details.is_unusable()).select(replies.columns)
-        workspace.quarantine("replies").append(unusable, label)
+        set_aside.append(batch.where(details.is_unusable()).select(replies.columns), label)
 
     drain(
         workspace,
@@ -91,5 +109,6 @@ def stream_products(
         quarantine,
         mode="update",
         prepare=new_replies,
+        follow=follow,
     )
     return warehouse.loaded().select(*RECORD_KEY, "run_ts", *PRODUCT_FIELDS)

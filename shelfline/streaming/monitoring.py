@@ -8,13 +8,9 @@ from shelfline.marketplaces import B
 from shelfline.operators import activity, listings, responses
 from shelfline.sources.store import MergeTable
 from shelfline.sources.workspace import Workspace
-from shelfline.streaming.runner import (
-    DEFAULT_BATCHES,
-    drain,
-    first_arrivals,
-    read_stream,
-    stream_for_parsing,
-)
+from shelfline.streaming.runner import DEFAULT_BATCHES, drain
+from shelfline.streaming.seen import first_arrivals
+from shelfline.streaming.sources import read_stream, stream_for_parsing
 
 
 def stream_error_windows(

@@ -7,7 +7,9 @@ from shelfline.operators.messages import decode
 from shelfline.operators.requests import REQUEST_IDENTITY, identify_requests
 from shelfline.session import run_together
 from shelfline.sources.workspace import Workspace
-from shelfline.streaming.runner import DEFAULT_BATCHES, drain, first_arrivals, read_stream, start
+from shelfline.streaming.runner import DEFAULT_BATCHES, Follow, drain, start
+from shelfline.streaming.seen import RecentKeys, first_arrivals
+from shelfline.streaming.sources import read_stream
 
 _DISCOVERY_QUEUES = ["t_discovery:items", "b_discovery:items"]
 
@@ -68,15 +70,37 @@ def stream_queue_intake(
 
 
 def stream_url_dedupe(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    poll_seconds: float | None = None,
+    idle_seconds: float | None = None,
+    forget_seconds: int | None = None,
 ) -> DataFrame:
-    """Pass each discovered url on once, for the life of the stream; return the output queue."""
-    workspace = Workspace(spark, out_dir)
-    messages = read_stream(workspace, data_dir, "queue_messages", batches)
+    """Pass each discovered url on once, for the life of the stream; return the output queue.
+
+    With ``poll_seconds`` the job keeps looking for new files, until none has come for
+    ``idle_seconds``. With ``forget_seconds`` the seen-set stays bounded, and a url may pass again
+    once it is pushed that much later; see :class:`RecentKeys`. The two kinds of seen-set share no
+    state, so an output folder should keep to one of them.
+    """
+    workspace, follow = Workspace(spark, out_dir), Follow.of(poll_seconds, idle_seconds)
+    messages = read_stream(workspace, data_dir, "queue_messages", batches, follow=follow)
     urls = decode(messages.where(F.col("queue_name").isin(_DISCOVERY_QUEUES)))
-    new_urls = first_arrivals(urls.where("url IS NOT NULL"), ["queue_name", "url"], "message_id")
+    urls, keys = urls.where("url IS NOT NULL"), ["queue_name", "url"]
     queue = workspace.queue("discovery:distinct_items")
-    drain(workspace, "url_dedupe", new_urls, queue.append, mode="update")
+    if forget_seconds is None:
+        new_urls = first_arrivals(urls, keys, "message_id")
+        drain(workspace, "url_dedupe", new_urls, queue.append, mode="update", follow=follow)
+        return queue.read()
+
+    recent = RecentKeys(workspace, "recent_urls", keys, "message_id", "pushed_at", forget_seconds)
+
+    def pass_on(batch: DataFrame, label: str) -> None:
+        queue.append(recent.passing(batch, label), label)
+
+    drain(workspace, "recent_urls", recent.mark(urls), pass_on, follow=follow)
     return queue.read()
 
 

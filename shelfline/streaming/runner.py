@@ -1,28 +1,25 @@
-"""Reading tables as streams, and writing each batch exactly once."""
+"""Running a stream, until it is drained or for good, and writing each batch exactly once."""
 
-import math
 import threading
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.session import SHUFFLE_PARTITIONS, run_together, task_count, unless_set
-from shelfline.sources.files import JSON_TIMESTAMPS, FileSystem
-from shelfline.sources.store import Table
-from shelfline.sources.tables import read_table, spread_if_small, table_path
+from shelfline.sources.files import FileSystem
 from shelfline.sources.workspace import Workspace
-from shelfline.tuning import BATCH_BYTES_PER_TASK
 
 DEFAULT_BATCHES = 3
-_FEWEST_ROWS_PER_CORE = 1_000
+_WATCH_SECONDS = 0.2
 
 # A sink takes a batch and a label that is the same whenever that batch is replayed.
 Sink = Callable[[DataFrame, str], None]
 
-# Seen-sets never expire, so state is kept on disk unless the session says otherwise.
+# Most seen-sets never expire, so state is kept on disk unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,33 +37,21 @@ _MOUNTED_DISK_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
-def read_stream(
-    workspace: Workspace, data_dir: str, name: str, batches: int, columns: Sequence[str] = ()
-) -> DataFrame:
-    """An input table, or some of its ``columns``, as a stream.
+class Follow(NamedTuple):
+    """Keeps a query running: it looks for new files every ``poll_seconds``, and takes each once.
 
-    What it holds now comes in about ``batches`` batches, or in more if those would be too large for
-    the cluster. A folder is streamed in place, and may gain files between starts. A single file
-    cannot be streamed, so it is first cut into files in the workspace, and must not change after.
+    It ends after ``idle_seconds`` without any, or else only when it is stopped.
     """
-    if batches < 1:
-        raise ValueError(f"there must be at least one batch: {batches}")
-    spark, path = workspace.spark, table_path(data_dir, name)
-    table = read_table(spark, data_dir, name).select(*columns or "*")
-    if not FileSystem(spark, path).is_folder(path):
-        inbox = f"{workspace.root}/inbox/{'-'.join([name, *columns])}"
-        path = _cut_into_files(table, inbox, batches)
-    size, files = FileSystem(spark, path).usage(path)
-    largest_batch = BATCH_BYTES_PER_TASK.of(spark) * task_count(spark)
-    files_per_batch = max(files // max(batches, math.ceil(size / largest_batch)), 1)
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path).select(table.columns)
-
-
-def stream_for_parsing(workspace: Workspace, data_dir: str, name: str, batches: int) -> DataFrame:
-    """:func:`read_stream` for a job that parses the table's bodies or lines."""
-    stream = read_stream(workspace, data_dir, name, batches)
-    return spread_if_small(stream, table_path(data_dir, name))
+
+    poll_seconds: float
+    idle_seconds: float | None = None
+
+    @classmethod
+    def of(cls, poll_seconds: float | None, idle_seconds: float | None) -> "Follow | None":
+        """What a job's options ask for; nothing if it is to end once its input is drained."""
+        if poll_seconds is None and idle_seconds is not None:
+            raise ValueError("only a query that polls can be idle")
+        return None if poll_seconds is None else cls(poll_seconds, idle_seconds)
 
 
 def start(
@@ -76,10 +61,12 @@ def start(
     *sinks: Sink,
     mode: str = "append",
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    follow: Follow | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each batch to all sinks, and ends when the input is drained.
 
-    ``prepare`` is work on the whole batch that is done once for all sinks.
+    ``prepare`` is work on the whole batch that is done once for all sinks. With ``follow`` the query
+    keeps running. Both ways share one checkpoint, so a restart may switch between them.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -96,55 +83,51 @@ def start(
     defaults = {SHUFFLE_PARTITIONS: str(task_count(spark)), **_STATE_DEFAULTS}
     if FileSystem(spark, workspace.root).scheme == "file":
         defaults |= _MOUNTED_DISK_DEFAULTS
+    trigger = {"availableNow": True}
+    if follow:
+        trigger = {"processingTime": f"{round(1000 * follow.poll_seconds)} milliseconds"}
     # A query copies the session's settings when it starts, so they can be put back at once.
     with _STARTING, unless_set(spark, defaults):
         return (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{workspace.root}/checkpoints/{name}")
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .foreachBatch(write_batch)
             .start()
         )
 
 
-def drain(workspace: Workspace, name: str, stream: DataFrame, *sinks: Sink, **options) -> None:
-    """:func:`start` a query and wait for it to end."""
-    start(workspace, name, stream, *sinks, **options).awaitTermination()
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str], *ids: str) -> DataFrame:
-    """Each key once, in the batch that first holds it, with its lowest ``ids``; for update mode.
-
-    This is ``dropDuplicates`` as an aggregation, which combines the copies of a hot key before
-    they are shuffled. In a stream, ``current_timestamp`` is the batch's own recorded time, so a
-    key is new exactly if all its sightings have the same one.
-    """
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.expr("min(_batch) = max(_batch) AS _is_new"), *[F.min(i).alias(i) for i in ids])
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
-def _cut_into_files(table: DataFrame, folder: str, batches: int) -> str:
-    """Store a table with a file per batch or, if it has the rows for that, per batch and core.
-
-    A restart compares the table with what was stored, and refuses one that has changed.
-    """
-    spark, rows = table.sparkSession, table.count()
-    batch_rows = math.ceil(rows / batches)
-    core_rows = math.ceil(batch_rows / spark.sparkContext.defaultParallelism)
-    rows_per_file = core_rows if core_rows >= _FEWEST_ROWS_PER_CORE else batch_rows
-    pieces = Table(spark, folder, table.schema, rows_per_file=rows_per_file)
-    if not pieces.exists():
-        pieces.replace(table)
-    elif _digest(pieces.read()) != _digest(table):
-        raise ValueError("the file has changed since it was first streamed; use a folder of files")
-    return pieces.commits()[0].folder
-
-
-def _digest(rows: DataFrame) -> Row:
-    row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timestampFormat": JSON_TIMESTAMPS}))
-    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20)"))).first()
+def drain(
+    workspace: Workspace,
+    name: str,
+    stream: DataFrame,
+    *sinks: Sink,
+    follow: Follow | None = None,
+    **options,
+) -> None:
+    """:func:`start` a query and wait until it ends, or has been idle for as long as it may."""
+    query = start(workspace, name, stream, *sinks, follow=follow, **options)
+    try:
+        if follow and follow.idle_seconds is not None:
+            _wait_until_idle(query, follow.poll_seconds + follow.idle_seconds)
+        else:
+            query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def _wait_until_idle(query: StreamingQuery, seconds: float) -> None:
+    """Return once a query has had no work for so long, and one more look has found none either."""
+
+    def position() -> list:
+        progress = query.lastProgress
+        return [source.endOffset for source in progress.sources] if progress else []
+
+    seen, busy_at = position(), time.monotonic()
+    while not query.awaitTermination(_WATCH_SECONDS):
+        if is_due := time.monotonic() - busy_at >= seconds:
+            query.processAllAvailable()
+        if seen != (seen := position()):
+            busy_at = time.monotonic()
+        elif is_due:
+            return

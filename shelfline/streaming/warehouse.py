@@ -7,7 +7,8 @@ from shelfline.operators import feed_lines, merging
 from shelfline.session import task_count
 from shelfline.sources.store import MergeTable
 from shelfline.sources.workspace import Workspace
-from shelfline.streaming.runner import DEFAULT_BATCHES, drain, read_stream, stream_for_parsing
+from shelfline.streaming.runner import DEFAULT_BATCHES, drain
+from shelfline.streaming.sources import read_committed, read_stream, stream_for_parsing
 
 
 def stream_feed_upsert(
@@ -38,8 +39,8 @@ def stream_price_drops(
     """Keep a table of price drops as product rows are loaded, and return the drops.
 
     Two aggregations keep their state by key, so a batch touches only its own urls. The first
-    reduces a url's rows, however many, to one per run. The second follows the first's changes after
-    each batch and gathers each url's trail, in which a late row may add, change or remove a drop.
+    reduces a url's rows, however many, to one per run. The second then streams the first's stored
+    changes and gathers each url's trail, in which a late row may add, change or remove a drop.
     """
     workspace = Workspace(spark, out_dir)
     columns = ["url", "run_ts", "row_id", "price"]
@@ -53,17 +54,13 @@ def stream_price_drops(
     changes = workspace.table("price_observations", observations.schema)
     table = workspace.keyed_table("price_drops", merging.PRICE_DROPS_SCHEMA, ["url"])
 
-    def update_drops(batch: DataFrame, label: str) -> None:
-        changes.append(batch, label)
-        # A trail is a set, so reading the files of a write that was stopped and redone is harmless.
-        changed = spark.readStream.schema(observations.schema).parquet(f"{changes.path}/*")
-        trails = changed.groupBy("url").agg(F.collect_set("observation").alias("trail"))
-        drops = trails.select("url", merging.price_drops(F.col("trail")).alias("drops"))
-        drain(workspace, "price_drops", drops, table.upsert, mode="update")
-
     def unsorted(batch: DataFrame) -> DataFrame:
         # Spark 4.1 cannot cache a batch that remembers the sort order of its aggregation.
         return batch.coalesce(task_count(spark))
 
-    drain(workspace, "prices", observations, update_drops, mode="update", prepare=unsorted)
+    drain(workspace, "prices", observations, changes.append, mode="update", prepare=unsorted)
+    changed = read_committed(changes, batches)
+    trails = changed.groupBy("url").agg(F.collect_set("observation").alias("trail"))
+    drops = trails.select("url", merging.price_drops(F.col("trail")).alias("drops"))
+    drain(workspace, "price_drops", drops, table.upsert, mode="update")
     return table.read().select("url", F.inline("drops"))

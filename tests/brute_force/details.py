@@ -316,3 +316,18 @@ def crawl_funnel(tables):
             "discovered_urls": len(found[key]),
             "answered_urls": len(found[key]) - len(pending[key]),
         }
+
+
+def queue_drain_job(tables):
+    settled = (row for row in unpack_batch_replies(tables) if "product" in row["outcome"])
+    answers = grouped(settled, *_ADDRESS)
+    records = Counter(pick(record, "capture_id", "pos") for record in t_product_job(tables))
+    for message in listings.t_discovery_job(tables):
+        shop, key, *_ = [*without(message["url"], "https://t.example/").split("/"), ""]
+        key = key.partition("?")[0]
+        found = dict(shop_domain=shop, product_key=key, outcome="unanswered", capture_id=None, pos=None)
+        if not (shop and key):
+            found |= dict(shop_domain=None, product_key=None, outcome="unusable")
+        elif given := answers[message["run_ts"], shop, key]:
+            found |= {name: given[0][name] for name in ("outcome", "capture_id", "pos")}
+        yield message | found | {"product_rows": records[pick(found, "capture_id", "pos")]}

@@ -4,7 +4,7 @@ import pytest
 
 from shelfline.jobs import all_jobs, sql_of
 from shelfline.plans.crawl.queues import dedupe_requests
-from shelfline.streaming import crawl, monitoring, queues, runner, warehouse
+from shelfline.streaming import crawl, monitoring, queues, runner, sources, warehouse
 from tests.brute_force import details, listings
 from tests.brute_force import warehouse as stored
 from tests.brute_force.common import dig, distinct, firsts, load, pick
@@ -137,7 +137,7 @@ def test_a_single_file_that_has_changed_is_refused_rather_than_ignored(
 ):
     def read(urls):
         products = [build.product(n, url) for n, url in enumerate(urls)]
-        runner.read_stream(workspace, make_tables(products=products).dir, "products", 1)
+        sources.read_stream(workspace, make_tables(products=products).dir, "products", 1)
 
     read("ab")
     read("ab")
