@@ -122,3 +122,15 @@ def shared_image_groups(tables):
         counts = {"group_size": len(group), "shop_count": sum(s is not None for _, s in shops)}
         yield from ({"url": url, "group_url": min(group)} | counts for url in group)
         waiting -= group
+
+
+def warehouse_star_job(tables):
+    kinds = {
+        "shop_id": "shop_domain shop_name",
+        "category_id": "category_breadcrumb categories",
+        "listing_id": "url name description options weight brand image_urls",
+    }
+    ids = {}
+    for row in sorted(tables["products"], key=lambda row: row["row_id"]):
+        versions = {kind: repr(pick(row, "marketplace", *own.split())) for kind, own in kinds.items()}
+        yield row | {kind: ids.setdefault((kind, own), row["row_id"]) for kind, own in versions.items()}
