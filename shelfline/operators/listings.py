@@ -89,7 +89,7 @@ def requests_to_follow() -> Column:
 
     A split page asks for its ``lower`` and ``upper`` half. Any other asks for its ``next`` page
     while there is one. On B, an open range above the cap also asks to ``widen``: to start again
-    at twice the price.
+    at twice the price. The sites read an upper end of 0 as open, so a half that ends there is.
     """
     lo, hi, is_split = F.col("lo"), F.col("hi"), F.col("is_split")
     mid, first_page = midpoint(lo, hi), F.lit(1)
@@ -99,7 +99,7 @@ def requests_to_follow() -> Column:
         return F.when(wanted, F.struct(*[value.alias(name) for name, value in fields.items()]))
 
     requests = F.array(
-        request("lower", is_split, lo, mid, first_page),
+        request("lower", is_split, lo, F.nullif(mid, F.lit(0)), first_page),
         request("upper", is_split, mid + 1, hi, first_page),
         request("widen", F.col("is_widened"), F.expr("try_multiply(lo, 2)"), hi, first_page),
         request("next", F.col("has_next"), lo, hi, F.expr("try_add(page, 1)")),

@@ -125,7 +125,8 @@ def listing_followups(tables):
         lo, hi, number = pick(page, "lo", "hi", "page")
         asked = {}
         if page["split"]:
-            asked = {"lower": (lo, (lo + hi) // 2, 1), "upper": ((lo + hi) // 2 + 1, hi, 1)}
+            mid = (lo + hi) // 2
+            asked = {"lower": (lo, mid or None, 1), "upper": (mid + 1, hi, 1)}
         elif page["page_count"] is not None and number < page["page_count"]:
             asked = {"next": (lo, hi, number + 1)}
         if page["over"] and hi is None and page["marketplace"] == "B" and 2 * lo < 2**63:

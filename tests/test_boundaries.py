@@ -176,3 +176,14 @@ def test_tied_brands_share_a_place_and_unbranded_products_count_in_the_whole(exp
     tables = products("brand", *rows, category_breadcrumb="cups")
     shares = ("acme", 0.25, 1), ("bolt", 0.25, 1), ("zed", 0.125, 3)
     expect("brand_shelf_share", tables, "brand_key share place", *shares)
+
+
+def test_the_half_that_ends_at_price_0_is_open_and_can_be_reached(spark, make_tables):
+    ranges = [(0, 3), (0, 1), (0, None)]
+    urls = [build.listing_url("B", "A-1", *bounds) for bounds in ranges]
+    pages = [build.capture(n, "B", url, build.b_listing(801)) for n, url in enumerate(urls)]
+    data = make_tables(listing_pages=pages).dir
+    lower = JOBS["listing_followups"](spark, data).where("kind = 'lower'").orderBy("capture_id")
+    assert lower.select("lo", "hi", "url").collect() == [(0, 1, urls[1]), (0, None, urls[2])]
+    lineage = JOBS["listing_lineage"](spark, data, max_price=3).orderBy("capture_id")
+    assert [row.hops for row in lineage.collect()] == [0, 1, 2]
