@@ -11,6 +11,10 @@ last. Listings with the same core and band form a *profile*. Two profiles are th
 Sellers often leave a code out. So a group also joins the profiles that it matches in this way and
 that have one code more, provided that those do not conflict in their codes among themselves.
 
+A number with a one-letter unit, as in 5600x or 5700g, may be a quantity or a code. Such *doubtful*
+words part the listings that disagree on them, like codes. But they are no evidence of being the
+same, and a listing may leave all of them out.
+
 The goods are the connected groups of profiles. Each takes its id from its founder, the listing
 that held the id before or else the one seen first, so ids outlast new listings and new runs.
 """
@@ -36,9 +40,10 @@ SUCCESSOR_SCHEMA = "retired_id string, founder_url string, goods_id string"
 
 # The similarity that two cores need, by what else their profiles have in common.
 _SIMILAR = {"name": Fraction(3, 4), "code": Fraction(1, 2), "image": Fraction(2, 5)}
-# Units that turn a number into a quantity rather than a model code.
-_UNITS = "mg g gr gram kg oz lb ml cl l ltr mm cm m inch mb gb tb mah v w watt hz pc pcs pack x"
-_QUANTITY = rf"^\d+(x\d+)*({'|'.join(_UNITS.split())})?$"
+# Units that turn a number into a quantity, and letters that do so unless they end a model code.
+_UNITS = "mg gr gram kg oz lb ml cl ltr mm cm inch mb gb tb mah watt hz pc pcs pack"
+_DOUBTFUL = "^[0-9]+[glmvwx]$"
+_QUANTITY = rf"^\d+(x\d+)*({'|'.join(_UNITS.split())}|[glmvwx])?$"
 _LIKE_PRICES = "coalesce(abs(left.band - right.band), 0) <= 1"
 _ONE_CODE_SET = "min(right.code_range[0]) = max(right.code_range[1])"
 
@@ -53,7 +58,7 @@ def identify_goods(products: DataFrame, known: DataFrame) -> DataFrame:
         listings.where("size(core) > 0")
         .select("profile", "core", "band")
         .distinct()
-        .withColumn("codes", F.filter("core", lambda word: _is_mixed(word) & ~_is_quantity(word)))
+        .withColumn("codes", F.filter("core", _may_be_code))
     )
     links = _links(profiles, listings)
     founders = known.where("url = founder_url").select("url", F.lit(True).alias("has_id"))
@@ -103,6 +108,10 @@ def _is_quantity(word: Column) -> Column:
     return _is_mixed(word) & word.rlike(_QUANTITY)
 
 
+def _may_be_code(word: Column) -> Column:
+    return (_is_mixed(word) & ~_is_quantity(word)) | word.rlike(_DOUBTFUL)
+
+
 def _digest(*columns: Column | str) -> Column:
     return F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32)
 
@@ -177,18 +186,20 @@ def _links(profiles: DataFrame, listings: DataFrame) -> DataFrame:
 def _marked_sets(profiles: DataFrame, listings: DataFrame) -> DataFrame:
     """Each profile's core as :func:`word_sets`, once for every way in which it can match.
 
-    The words are marked with an image or none, and with all of the codes (``is_whole``) or all but
-    one. Only sets with the same mark ever meet, so a placeholder image or a common name costs no
-    pairs between profiles whose codes conflict.
+    The words are marked with an image or none, and with all of the codes (``is_whole``) or fewer:
+    one, the doubtful ones, or both are left out. Only sets with the same mark ever meet, so a
+    placeholder image or a common name costs no pairs between profiles whose codes conflict.
     """
     images = "explode(array_append(filter(ifnull(image_urls, array()), url -> url != ''), NULL))"
-    shown = "explode(array_append(transform(codes, code -> array_remove(codes, code)), codes))"
-    evidence = "CASE WHEN image IS NOT NULL THEN 'image' WHEN size(shown) > 0 THEN 'code'"
+    sure = f"filter(codes, code -> code NOT RLIKE '{_DOUBTFUL}')"
+    less_one = "transform(own, code -> array_remove(own, code))"
+    shown = f"transform(array(codes, {sure}), own -> array_append({less_one}, own))"
+    evidence = f"CASE WHEN image IS NOT NULL THEN 'image' WHEN arrays_overlap(shown, {sure}) THEN 'code'"
     word_rows = materialize(
         listings.selectExpr("profile", f"{images} AS image")
         .distinct()
         .join(profiles, "profile")
-        .withColumn("shown", F.expr(shown))
+        .withColumn("shown", F.explode(F.array_distinct(F.flatten(F.expr(shown)))))
         .withColumn("mark", _digest("shown", "image"))
     ).selectExpr(
         "profile",

@@ -65,6 +65,16 @@ def test_hand_labelled_listings_are_grouped_by_their_labels(spark, make_tables):
     assert labels == ["aaa", "b", "c", "dd", "ee", *"fghij"]
 
 
+def test_a_number_with_one_letter_parts_only_the_listings_that_disagree_on_it(spark, make_tables):
+    boxed = "Acme Turbo {} desktop processor boxed with cooler".format
+    names = dict(a=boxed("5600X"), b=boxed("5800X"), c=boxed("5700G"), d=boxed("5600x") + " new")
+    names |= dict(e="Acme steel kettle K7", f="Acme steel kettle K7 2l 1500w")
+    names |= dict(g="Acme fine sugar 500g", h="Acme fine flour 500g")
+    products = [listing(n, url, name) for n, (url, name) in enumerate(names.items())]
+    result = product_identity(spark, make_tables(products=products).dir)
+    assert groups(result, "goods_id") == ["ad", "b", "c", "ef", "g", "h"]
+
+
 def test_an_id_that_a_merge_retires_leads_to_its_successor(spark, make_tables, workspace):
     products = [listing(n, str(n), "Cup X100", price) for n, price in enumerate((100, 400, 200))]
 
