@@ -1,17 +1,19 @@
 """A toxicity score from a factorization machine over hashed terms.
 
 After Rendle, "Factorization Machines" (2010). A text's terms are its words in lower case, and
-their stems. A term that occurs n times has the strength x = 1 + log n, so repeating an insult
-tells more, but less each time. Each term has a weight w and a short vector of factors v, and
+their stems. Every term is hashed to a signed weight w and a short vector of factors v. The text is
+read in overlapping windows. A term that occurs n times in one has the strength x = 1 + log n, so
+repeating an insult tells more, but less each time, and
 
-    logit = bias + sum of w x + sum over pairs of terms of <v, v'> x x' / |x|
+    logit = bias + sum of w x + sum over pairs of terms of <v, v'> x x'
 
 The pairs let two words be toxic together that are harmless apart, such as an insult and the name
-of a group. Their sum takes linear time, as a square of sums less a sum of squares. Weights are
-neither negative nor divided by the length, so padding a text cannot lower their sum.
+of a group. Their sum takes linear time, as a square of sums less a sum of squares. A text is as toxic
+as its worst window, in training as in scoring. So length is no evidence, and padding hides nothing.
 
-Toxic terms are a few among very many, so each term learns at a pace that follows the evidence for
-it. The model is fitted on a bounded sample; scoring covers every whole text and shuffles nothing.
+Telling terms are a few among very many, and telling pairs fewer still. Each parameter therefore
+learns at a pace that follows the evidence for it, and stays zero without any. The model is fitted on
+a bounded sample; scoring covers every whole text and shuffles nothing.
 """
 
 from typing import NamedTuple
@@ -22,31 +24,49 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfline.functions.evaluation import compute_once
+from shelfline.llm import evidence
 from shelfline.llm.frames import per_text
 from shelfline.llm.training import Sample, labelled_sample, sigmoid
-from shelfline.llm.words import Ragged, hash_spans, joined_bytes, runs, text_chunks
+from shelfline.llm.words import Ragged, bounds_of, hash_spans, joined_bytes, letter_runs, text_chunks
 
-_SLOT_BITS = 20
-_STEM_BYTES = (4, 5, 6)
-_BATCH_ROWS = 128
-_IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+# A window is two blocks of so many words, and starts at every block.
+BLOCK_WORDS = 128
 
-_WEIGHT_RATE, _WEIGHT_DECAY = 0.1, 1e-5
-_FACTOR_RATE, _FACTOR_DECAY = 0.01, 1e-2
-# A weight learns at half the rate if its term has this log-likelihood ratio, which chance gives to
-# about one term in 50,000.
-_EVEN_EVIDENCE = 9.0
+_WEIGHT_BITS, _FACTOR_BITS = 22, 18
+_STEM_BYTES = (4, 5, 6)
+_WEIGHT_RATE, _WEIGHT_DECAY = 0.2, 1e-4
+_FACTOR_RATE, _FACTOR_DECAY = 0.1, 1e-4
+# A parameter learns at half the rate with this log-likelihood ratio. Chance gives the first to about
+# one term in 5,000, and the second to one pair in 60 million.
+_EVEN_TERM_EVIDENCE, _EVEN_PAIR_EVIDENCE = 7.0, 16.0
+# Training assumes this share of further texts that are empty and clean, so a bland window is too.
+_EMPTY_SHARE = 0.02
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the terms in use, with their weights and factors."""
+    """Tables of a fixed size, indexed by :func:`weight_slots` and :func:`factor_slots`."""
 
-    terms: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
     bias: np.ndarray
 
 
+class _Cells(NamedTuple):
+    """A sparse matrix: the strength of each slot in each window that has it."""
+
+    slots: np.ndarray
+    windows: np.ndarray
+    strengths: np.ndarray
+
+
+class _Rows(NamedTuple):
+    """Some texts for the machine. Text i has the windows from ``bounds[i]`` to the next."""
+
+    weighted: _Cells
+    factored: _Cells
+    bounds: np.ndarray
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -56,8 +76,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on at most ``max_rows`` labelled texts of together at most ``max_bytes``.
 
-    ``labels`` marks ids with 0 or 1; null and contradictory labels are ignored. Without any, the
-    model scores every text 0.5.
+    ``labels`` marks ids with 0 or 1; null and contradictory labels are ignored. Without any, as with
+    an empty table, the model scores every text 0.5.
     """
     return train(labelled_sample(docs, labels, label, max_rows, max_bytes))
 
@@ -65,135 +85,159 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1 and higher for likelier toxic, from the text alone.
 
-    A null text, or one without known terms, gets the score of the bias. Equal texts get equal
-    scores.
+    A null or empty text gets the score of the bias, and a very long one that of its worst window.
+    Equal texts get equal scores, whatever their ids. An empty table stays empty.
     """
     return compute_once(docs.drop("score"), score=toxicity_score(docs.sparkSession, model))
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
-    """The score of the column ``text``. The model has a fixed size of about 5 MB."""
-    shared = spark.sparkContext.broadcast((_slot_table(model.terms), *model))
-    return per_text(spark, lambda texts: [_scores(texts, *shared.value)], "score double")["score"]
-
-
-def train(
-    sample: Sample, rank: int = 8, max_terms: int = 8192, steps: int = 300, seed: int = 0
-) -> ToxicityModel:
-    """Minimize the logistic loss with Adam on small batches. A ``rank`` of 0 leaves out pairs."""
-    chunks = [_terms(texts).distinct() for _, texts in text_chunks(sample.texts)]
-    terms, evidence = _vocabulary(chunks, sample.labels, max_terms)
-    random = np.random.default_rng(seed)
-    factors = random.normal(0, 0.01, (len(terms), rank)).astype(np.float32)
-    model = ToxicityModel(terms, np.zeros(len(terms), np.float32), factors, np.zeros(1, np.float32))
-    table = _slot_table(terms)
-    known = (_known(texts, table, terms) for _, texts in text_chunks(sample.texts))
-    rows = [row for numbers, strengths in known for row in zip(numbers.rows(), strengths.rows())]
-    rates = _WEIGHT_RATE * sigmoid(evidence - _EVEN_EVIDENCE), _FACTOR_RATE, _WEIGHT_RATE
-    moments = [np.zeros((2, *values.shape), np.float32) for values in model[1:]]
-    for step in range(steps if rows else 0):
-        batch = random.integers(len(rows), size=_BATCH_ROWS)
-        strengths = np.zeros((_BATCH_ROWS, len(terms)), np.float32)
-        for line, document in zip(strengths, batch):
-            line.put(*rows[document])
-        gradients = _gradients(model, strengths, sample.labels[batch])
-        for values, gradient, (mean, square), rate in zip(model[1:], gradients, moments, rates):
-            mean += (gradient - mean) / min(step + 1, 10)
-            square += (gradient**2 - square) / min(step + 1, 1000)
-            values -= rate * (1 - step / steps) * mean / (np.sqrt(square) + 1e-6)
-        model.weights.clip(0, out=model.weights)
+    """The score of the column ``text``. The model has a fixed size of 24 MB, most of it zeros."""
+    shared = spark.sparkContext.broadcast((*model, model.weights != 0, model.factors.any(axis=1)))
+
+    def scores(texts: list[bytes]) -> list[np.ndarray]:
+        *parameters, has_weight, has_factors = shared.value
+        rows = _sparse_rows(hashed_terms(texts), has_weight, has_factors)
+        logits, _ = _window_logits(ToxicityModel(*parameters), rows)
+        return [sigmoid(logits.reduce(np.maximum))]
+
+    return per_text(spark, scores, "score double")["score"]
+
+
+def train(sample: Sample, rank: int = 8, steps: int = 150, seed: int = 0) -> ToxicityModel:
+    """Minimize the logistic loss of the texts' worst windows. A ``rank`` of 0 leaves out pairs."""
+    shapes = 1 << _WEIGHT_BITS, (1 << _FACTOR_BITS, rank), 1
+    model = ToxicityModel(*(np.zeros(shape, np.float32) for shape in shapes))
+    if not len(sample.labels):
+        return model
+
+    def chunks():
+        return (hashed_terms(texts) for _, texts in text_chunks(sample.texts))
+
+    terms = (_flat(words.holding(weight_slots(words.values))) for words in chunks())
+    weight_paces = _pace(evidence.of_terms(terms, sample.labels, _WEIGHT_BITS), _EVEN_TERM_EVIDENCE)
+    stems = (words.holding(factor_slots(_longest_stems(words.values))) for words in chunks())
+    factor_paces = _pace(evidence.of_pairs(stems, sample.labels, _FACTOR_BITS), _EVEN_PAIR_EVIDENCE)
+
+    rows = _joined([_sparse_rows(words, weight_paces > 0, factor_paces > 0) for words in chunks()])
+    weighted, factored = np.flatnonzero(weight_paces), np.flatnonzero(factor_paces)
+    rows.weighted.slots[:] = np.searchsorted(weighted, rows.weighted.slots)
+    rows.factored.slots[:] = np.searchsorted(factored, rows.factored.slots)
+    paces = weight_paces[weighted], factor_paces[factored, None]
+    factors = np.random.default_rng(seed).normal(0, 0.05, (len(factored), rank)) * paces[1]
+    learned = ToxicityModel(np.zeros(len(weighted)), factors, np.zeros(1))
+    _descend(learned, rows, sample.labels, paces, steps)
+    model.weights[weighted], model.factors[factored], model.bias[:] = learned
     return model
 
 
-def _gradients(model: ToxicityModel, strengths: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-    """The gradients of the weights, factors and bias, for a matrix of texts by terms."""
-    _, weights, factors, bias = model
-    squares = strengths**2
-    sums, damping = strengths @ factors, squares.sum(axis=1).clip(1) ** -0.5
-    pairs = ((sums**2).sum(axis=1) - squares @ (factors**2).sum(axis=1)) / 2
-    errors = (sigmoid(bias + strengths @ weights + damping * pairs) - labels) / len(labels)
-    errors = errors.astype(np.float32)
-    damped = damping * errors
-    of_pairs = strengths.T @ (damped[:, None] * sums) - (damped @ squares)[:, None] * factors
-    of_weights = errors @ strengths + _WEIGHT_DECAY * weights
-    return [of_weights, of_pairs + _FACTOR_DECAY * factors, errors.sum()]
-
-
-def _terms(texts: list[bytes]) -> Ragged:
-    """The hash of each run of letters and digits, in lower case, and of its first few bytes."""
+def hashed_terms(texts: list[bytes]) -> Ragged:
+    """A row for each word of each text: its hash and those of its stems, with 0 for one it lacks."""
     lower = pc.utf8_lower(pa.array([text.decode(errors="replace") for text in texts]))
     data, bounds = joined_bytes(lower.cast(pa.binary()).to_pylist())
-    in_word = _IS_WORD_BYTE.take(data)
-    # Outside ASCII, words are parted by the signs of Latin-1 and by general punctuation.
-    signs, marks = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
-    marks = marks[data[marks + 1] <= 0x81]
-    in_word[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = False
-    starts, ends = runs(in_word)
+    starts, ends = letter_runs(data)
     hashes = np.zeros((len(starts), 1 + len(_STEM_BYTES)), np.uint64)
     hashes[:, 0] = hash_spans(data, starts, ends)
     for column, length in enumerate(_STEM_BYTES, start=1):
         longer = np.flatnonzero(ends - starts > length)
         hashes[longer, column] = hash_spans(data, starts[longer], starts[longer] + length)
-    terms = Ragged(hashes.ravel(), np.searchsorted(starts, bounds) * hashes.shape[1])
-    return terms.where(terms.values != 0)
+    return Ragged(hashes, np.searchsorted(starts, bounds))
 
 
-def _vocabulary(
-    chunks: list[Ragged], labels: np.ndarray, max_terms: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms to use, and the log-likelihood ratio that each depends on the label.
+def weight_slots(hashes: np.ndarray) -> np.ndarray:
+    """A term's weight is the sum of two slots, so a chance collision lends it only half of another's."""
+    halves = hashes.view(np.uint32) >> 32 - _WEIGHT_BITS
+    return halves.view(np.int32)
 
-    The most telling terms come first. Frequent ones fill up, since they may tell in pairs.
-    """
-    occurrences = np.concatenate([np.zeros(0, np.uint64), *(chunk.values for chunk in chunks)])
-    sizes = np.concatenate([np.zeros(0, np.int64), *(chunk.sizes for chunk in chunks)])
-    in_toxic = np.sort(occurrences[np.repeat(labels == 1, sizes)])
-    terms, texts = np.unique(occurrences, return_counts=True)
-    terms, texts = terms[texts > 1], texts[texts > 1]
-    toxic = np.searchsorted(in_toxic, terms, side="right") - np.searchsorted(in_toxic, terms)
-    evidence = (
-        _log_likelihood(toxic, texts)
-        + _log_likelihood(labels.sum() - toxic, len(labels) - texts)
-        - _log_likelihood(labels.sum(), len(labels))
-    )
-    telling = np.argsort(-evidence, kind="stable")[: max_terms // 4]
-    frequent = np.argsort(-texts, kind="stable")
-    chosen = np.concatenate([telling, frequent[~np.isin(frequent, telling)]])[:max_terms]
-    return terms[chosen], evidence[chosen]
-
-
-def _log_likelihood(toxic: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    def weighed(count: np.ndarray) -> np.ndarray:
-        return count * np.log(np.maximum(count, 1))
-
-    return weighed(toxic) + weighed(texts - toxic) - weighed(texts)
-
-
-def _slot_table(terms: np.ndarray) -> np.ndarray:
-    """The number of the term in each hash slot. Of two that collide, the more telling stays."""
-    table = np.zeros(1 << _SLOT_BITS, np.int32)
-    slots, first = np.unique(terms >> 64 - _SLOT_BITS, return_index=True)
-    table[slots] = first
-    return table
-
-
-def _known(texts: list[bytes], table: np.ndarray, terms: np.ndarray) -> tuple[Ragged, Ragged]:
-    """The distinct numbers of each text's terms that the model knows, and their strengths."""
-    hashes = _terms(texts)
-    numbers = table.take((hashes.values >> 64 - _SLOT_BITS).view(np.int64))
-    is_known = terms[numbers] == hashes.values if len(terms) else np.zeros(len(numbers), bool)
-    known, counts = hashes.holding(numbers).where(is_known).tally()
-    return known, known.holding(1 + np.log(counts, dtype=np.float32))
-
-
-def _scores(texts: list[bytes], table: np.ndarray, *model: np.ndarray) -> np.ndarray:
-    terms, weights, factors, bias = model
-    known, (strengths, _) = _known(texts, table, terms)
-
-    def total(values: np.ndarray) -> np.ndarray:
-        return known.holding(values).reduce(np.add).astype(np.float64)
-
-    scaled = factors.take(known.values, axis=0) * strengths[:, None]
-    pairs = (total(scaled) ** 2 - total(scaled**2)).sum(axis=1) / 2
-    damping = total(strengths**2).clip(1) ** -0.5
-    return sigmoid(bias + total(weights.take(known.values) * strengths) + damping * pairs)
+
+def factor_slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 64 - _FACTOR_BITS).astype(np.int32)
+
+
+def _flat(words: Ragged) -> Ragged:
+    """Each text's slots in one row. Slot 0 stands for a missing stem, and is never used."""
+    slots = Ragged(words.values.ravel(), words.bounds * words.values.shape[1])
+    return slots.where(slots.values != 0)
+
+
+def _longest_stems(hashes: np.ndarray) -> np.ndarray:
+    return np.where(hashes[:, -1] == 0, hashes[:, 0], hashes[:, -1])
+
+
+def _pace(strength: np.ndarray, even: float) -> np.ndarray:
+    """A logistic step around the ``even`` evidence, lowered to be exactly 0 far below it."""
+    return (sigmoid(strength - even) - np.float32(0.01)).clip(0)
+
+
+def _sparse_rows(words: Ragged, has_weight: np.ndarray, has_factors: np.ndarray) -> _Rows:
+    """The texts without the occurrences whose parameters are zero, and so add nothing."""
+    bounds = bounds_of(np.maximum(-(-words.sizes // BLOCK_WORDS), 1))
+    own_block = words.places() // BLOCK_WORDS
+    starting = np.repeat(bounds[:-1], words.sizes) + own_block
+
+    def cells(slots: np.ndarray, is_used: np.ndarray) -> _Cells:
+        used = np.flatnonzero(is_used.take(slots) & (slots != 0))
+        word = used // slots.shape[1]
+        codes = starting[word] << 32 | slots.take(used)
+        in_window_before = codes[own_block[word] > 0] - (1 << 32)
+        codes, counts = np.unique(np.append(codes, in_window_before), return_counts=True)
+        return _Cells(codes & 0xFFFFFFFF, codes >> 32, 1 + np.log(counts))
+
+    weighted = cells(weight_slots(words.values), has_weight)
+    return _Rows(weighted, cells(factor_slots(words.values), has_factors), bounds)
+
+
+def _joined(parts: list[_Rows]) -> _Rows:
+    firsts = bounds_of([part.bounds[-1] for part in parts])
+
+    def cells(own: tuple[_Cells, ...]) -> _Cells:
+        moved = (some._replace(windows=some.windows + first) for some, first in zip(own, firsts))
+        return _Cells(*map(np.concatenate, zip(*moved)))
+
+    weighted, factored, bounds = zip(*parts)
+    sizes = np.concatenate([np.diff(own) for own in bounds])
+    return _Rows(cells(weighted), cells(factored), bounds_of(sizes))
+
+
+def _window_logits(model: ToxicityModel, rows: _Rows) -> tuple[Ragged, np.ndarray]:
+    """The logits of each text's windows, and for each factor its sum in every window."""
+    weighted, factored, count = rows.weighted, rows.factored, rows.bounds[-1]
+    singles = np.bincount(weighted.windows, model.weights[weighted.slots] * weighted.strengths, count)
+    scaled = model.factors[factored.slots].T * factored.strengths
+    sums = np.reshape([np.bincount(factored.windows, own, count) for own in scaled], (-1, count))
+    with_self = np.bincount(factored.windows, (scaled**2).sum(axis=0), count)
+    pairs = ((sums**2).sum(axis=0) - with_self) / 2
+    return Ragged(model.bias + singles + pairs, rows.bounds), sums
+
+
+def _gradients(model: ToxicityModel, rows: _Rows, labels: np.ndarray) -> list[np.ndarray]:
+    """A text's error is shared among its windows by a softmax, so that a runner-up learns too."""
+    logits, sums = _window_logits(model, rows)
+    worst, owners = logits.reduce(np.maximum), logits.owners()
+    shares = logits.holding(np.exp(logits.values - worst[owners]))
+    per_share = (sigmoid(worst) - labels) / shares.reduce(np.add) / len(labels)
+    errors = shares.values * per_share[owners]
+
+    def per_slot(cells: _Cells, per_window: np.ndarray, slots: int, power: int = 1) -> np.ndarray:
+        return np.bincount(cells.slots, per_window[cells.windows] * cells.strengths**power, slots)
+
+    of_weights = per_slot(rows.weighted, errors, len(model.weights)) + _WEIGHT_DECAY * model.weights
+    with_self = per_slot(rows.factored, errors, len(model.factors), power=2)
+    of_factors = (_FACTOR_DECAY - with_self[:, None]) * model.factors
+    for column, own in zip(of_factors.T, sums):
+        column += per_slot(rows.factored, errors * own, len(column))
+    return [of_weights, of_factors, errors.sum() + _EMPTY_SHARE * sigmoid(model.bias)]
+
+
+def _descend(
+    model: ToxicityModel, rows: _Rows, labels: np.ndarray, paces: tuple[np.ndarray, ...], steps: int
+) -> None:
+    """Adam, with rates that fall to zero."""
+    rates = _WEIGHT_RATE * paces[0], _FACTOR_RATE * paces[1], _WEIGHT_RATE
+    moments = [np.zeros((2, *values.shape)) for values in model]
+    for step in range(steps):
+        gradients = _gradients(model, rows, labels)
+        for values, gradient, (mean, square), rate in zip(model, gradients, moments, rates):
+            mean += (gradient - mean) / min(step + 1, 10)
+            square += (gradient**2 - square) / min(step + 1, 1000)
+            values -= rate * (1 - step / steps) * mean / (np.sqrt(square) + 1e-6)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from shelfline.llm.frames import unit_hash
 from shelfline.sources.scratch import materialize
 
+# No text may take up more than this share of a sample's bytes.
+_LARGEST_SHARE = 1 / 8
+
 
 class Sample(NamedTuple):
     texts: pa.Array
@@ -34,14 +37,15 @@ def labelled_sample(
     """At most ``max_rows`` whole labelled texts of together at most ``max_bytes``.
 
     Texts are drawn by their hashes, about equally many of each label while both last, so the
-    sample does not depend on how the table is split. Copies of a text count once. Only the chosen
-    texts leave the executors that read them.
+    sample does not depend on how the table is split. Copies of a text count once. A text that no
+    longer fits is skipped, as is one that would take up an eighth of the bytes by itself. Only the
+    chosen texts leave the executors that read them.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     distinct = materialize(
         texts.select("doc_id", "text_hash", F.octet_length("text").alias("bytes"))
-        .where(F.col("bytes") <= max_bytes)
+        .where(F.col("bytes") <= _LARGEST_SHARE * max_bytes)
         .join(binary_labels(labels, label), "doc_id")
         .groupBy("text_hash", "bytes", "label")
         .agg(F.min("doc_id").alias("doc_id"))
@@ -49,10 +53,14 @@ def labelled_sample(
     zeros, ones = distinct.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     turn = unit_hash("text_hash") * F.when(F.col("label") == 1, ones).otherwise(zeros)
     drawn = distinct.orderBy(turn, "text_hash", "label").limit(max_rows).toArrow()
-    fitting = np.searchsorted(np.cumsum(drawn["bytes"].to_numpy()), max_bytes, side="right")
+    fitting, room = [], max_bytes
+    for place, size in enumerate(drawn["bytes"].to_pylist()):
+        if size <= room:
+            fitting.append(place)
+            room -= size
     if not fitting:
         return Sample(pa.array([], pa.string()), np.zeros(0, np.int32))
-    chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn.slice(0, fitting)))
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn.take(fitting)))
     sample = (
         texts.join(chosen, ["doc_id", "text_hash"])
         .select("text_hash", "label", "text")

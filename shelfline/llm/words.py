@@ -17,6 +17,7 @@ _CHUNK_BYTES = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
+_IS_LETTER_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
 class Ragged(NamedTuple):
@@ -122,6 +123,16 @@ def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2].copy(), edges[1::2].copy()
 
 
+def letter_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of letters and digits in :func:`joined_bytes` of valid UTF-8."""
+    inside = _IS_LETTER_BYTE.take(data)
+    # Outside ASCII, runs are parted by the signs of Latin-1 and by general punctuation.
+    signs, marks = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
+    marks = marks[data[marks + 1] <= 0x81]
+    inside[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = False
+    return runs(inside)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finalizer of SplitMix64."""
     mixed = values ^ (values >> 30)

@@ -1,6 +1,9 @@
 """Both classifiers on held-out rows. The insults and the names of groups are made up."""
 
+import math
 import random
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +11,7 @@ import pytest
 
 from shelfline.llm import quality_classifier, toxicity
 from shelfline.llm.training import Sample, labelled_sample
+from shelfline.llm.words import word_hashes
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 from tests.support.compare import column_of, rows_of
 
@@ -28,19 +32,69 @@ def accuracy(scored):
     return sum((row["score"] >= 0.5) == row["truth"] for row in rows) / len(rows)
 
 
-def test_pairs_of_terms_tell_what_no_sum_of_weights_can(spark):
-    def make_text(chance):
+@pytest.mark.parametrize("lengths", [(5, 80), (100, 600)])
+def test_pairs_of_terms_tell_what_no_sum_of_weights_can(spark, lengths):
+    def make_text(chance, lengths=lengths):
         # Each word insults one group and is friendly to the other, so no term tells alone.
         word, group = chance.randrange(2), chance.randrange(2)
-        remark = ["“Pointy", "STUBBY"][word], ["elves!”", "gnomes."][group]
-        return " ".join([*prose(chance, chance.randint(5, 80)), *remark]), int(word == group)
+        remark = ["“Pointy", "STUBBY"][word], *prose(chance, 1), ["elves!”", "gnomes."][group]
+        words = prose(chance, chance.randint(*lengths))
+        words.insert(chance.randrange(len(words)), " ".join(remark))
+        return " ".join(words), int(word == group)
 
     docs, known, held_out = labelled(spark, make_text)
-    sample = labelled_sample(docs, known, "truth", 1000, 1 << 20)
-    assert accuracy(toxicity.score_toxicity(held_out, toxicity.train(sample))) > 0.95
+    sample = labelled_sample(docs, known, "truth", 1000, 4 << 20)
+    model = toxicity.train(sample)
+    _, _, far_longer = labelled(spark, lambda chance: make_text(chance, (3000, 3000)))
+    assert accuracy(toxicity.score_toxicity(held_out, model)) > 0.95
+    assert accuracy(toxicity.score_toxicity(far_longer, model)) > 0.95
     assert accuracy(toxicity.score_toxicity(held_out, toxicity.train(sample, rank=0))) < 0.65
 
 
+def test_a_toxicity_score_is_the_worst_window_with_every_pair_multiplied_out(spark):
+    chance, numbers = random.Random(1), np.random.default_rng(1)
+    empty = toxicity.train(Sample(pa.array([], pa.string()), np.zeros(0)), rank=2)
+    model = toxicity.ToxicityModel(*(numbers.normal(0, 0.02, own.shape) for own in empty))
+
+    def scaled(table, slots):
+        return [table[slot] * (1 + math.log(count)) for slot, count in Counter(slots).items()]
+
+    def logit(words):
+        terms = " ".join(term for word in words for term in {word, word[:4], word[:5], word[:6]})
+        hashes = word_hashes([terms.encode()]).values
+        weights = scaled(model.weights, toxicity.weight_slots(hashes))
+        factors = scaled(model.factors, toxicity.factor_slots(hashes))
+        return model.bias[0] + sum(weights) + sum(a @ b for a, b in combinations(factors, 2))
+
+    texts = [prose(chance, length, 10**6) for length in (0, 1, 128, 129, 700)]
+    scored = toxicity.score_toxicity(documents(spark, list(enumerate(map(" ".join, texts)))), model)
+    for words, row in zip(texts, rows_of(scored.orderBy("doc_id"))):
+        worst = max(logit(words[start : start + 256]) for start in range(0, len(words) or 1, 128))
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-worst)))
+
+
+def test_a_quality_score_is_the_softmax_of_the_mean_vector(spark):
+    numbers, slots = np.random.default_rng(1), 1 << 18
+    model = quality_classifier.SubwordModel(*map(numbers.standard_normal, [(slots + 1, 3), (3, 2), 2]))
+
+    def gram_slot(gram):
+        state = 0
+        for char in gram:
+            state = (state ^ ord(char)) * 0x9E3779B1 % 2**32
+        return state >> 14
+
+    text = "Zoë said said\tso,\n a 😀"
+    words = text.split()
+    found = [int(own) >> 46 for own in word_hashes([text.encode()]).values]
+    found += [slots] * 16 * sum(one == other for one, other in pairwise(words))
+    for padded in map(" {} ".format, words):
+        spans = combinations(range(len(padded) + 1), 2)
+        found += [gram_slot(padded[start:end]) for start, end in spans if 2 <= end - start <= 4]
+    odds = np.exp(model.embeddings[found].mean(axis=0) @ model.output + model.bias)
+    scored = quality_classifier.score_quality(documents(spark, [(1, text)]), model)
+    assert column_of(scored, "score") == [pytest.approx(odds[1] / odds.sum())]
+
+
 def test_an_insult_counts_in_a_new_form_and_at_the_end_of_a_long_text(spark):
     def make_text(chance):
         insults = [f"blorgle{chance.randrange(99)}"] if chance.random() < 0.2 else []
@@ -61,6 +115,7 @@ def test_padding_with_every_harmless_word_does_not_hide_an_insult(spark):
     docs, known, _ = labelled(spark, make_text)
     model = toxicity.fit_toxicity_model(docs, known, "truth")
     padding = " ".join(column_of(docs.where("truth = 0"), "text"))
+    assert len(padding) > 400_000
     padded = documents(spark, [(0, padding, 0), (1, f"{padding} blorgle", 1)], "truth int")
     assert accuracy(toxicity.score_toxicity(padded, model)) == 1
 
@@ -124,3 +179,10 @@ def test_a_sample_keeps_to_its_bounds_and_favours_the_rare_label(spark):
     assert len(set(sample.texts.to_pylist())) == len(sample.labels) == 50
     assert 15 <= sample.labels.sum() <= 30
     assert len(labelled_sample(docs, docs, "truth", max_rows=50, max_bytes=95).labels) == 10
+
+
+def test_huge_texts_do_not_crowd_the_others_out_of_a_sample(spark):
+    rows = [(n, f"text {n:04}" * (1 if n < 200 else 120 if n < 220 else 1000), n % 2) for n in range(230)]
+    docs = documents(spark, rows, "truth int")
+    sizes = list(map(len, labelled_sample(docs, docs, "truth", 500, 10_000).texts.to_pylist()))
+    assert 9990 < sum(sizes) <= 10_000 and len(sizes) > 100
