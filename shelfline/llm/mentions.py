@@ -1,10 +1,25 @@
-"""Finding the stretches of a text that are, or might be, personal data."""
+"""Scans of a corpus for the stretches of text that are, or might be, personal data.
+
+A *mention* is a span in code points with its value and the patterns around it; see :mod:`slots`.
+Any word could be one, so they are never listed in full. Each scan is given the values or patterns
+that matter, and either counts their slots or returns them.
+"""
 
 import re
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfline.llm.frames import TEXT_KEY, limit_batches, text_key
+from shelfline.llm.sieve import build_sieve
+from shelfline.llm.slots import Fields
+from shelfline.llm.words import Ragged, text_chunks
+from shelfline.sources.scratch import stage_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 CANDIDATE = "identifier"
@@ -19,43 +34,129 @@ _FORMATS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _DIGIT = re.compile(r"[0-9]")
-# Letters and digits with a digit among them, perhaps in parts that single marks join.
-_TOKEN_END = re.compile(r"[0-9][A-Za-z0-9]*(?:[._/@-][A-Za-z0-9]+)*")
-_TOKEN_START = regex.compile(r"(?r)(?:[A-Za-z0-9]+[._/@-])*[A-Za-z0-9]*")
-_SHORTEST_CANDIDATE = 6
-_CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]+")
-_CONTEXT_CHARS = 80
+_MENTION_FIELDS = (
+    "id long, checksum int, kind string, start int, end int, value long, patterns array<long>"
+)
+
+# What a scan looks for: the keys of some slots, in one array or in several.
+Keys = Callable[[Fields, np.ndarray, np.ndarray], Iterator[np.ndarray]]
+
+
+def by_value(fields: Fields, first: np.ndarray, last: np.ndarray) -> Iterator[np.ndarray]:
+    yield fields.values(first, last)
+
+
+def by_pattern(fields: Fields, first: np.ndarray, last: np.ndarray) -> Iterator[np.ndarray]:
+    return fields.patterns(first, last)
+
+
+def base_mentions(docs: DataFrame) -> DataFrame:
+    """The valid matches of each base format."""
+
+    def find(rows: pa.RecordBatch, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        # Every base format holds a digit or an at sign.
+        likely = pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]"))
+        texts = [texts[row] for row in likely.to_pylist()]
+        if found := [(n, *span) for n, text in enumerate(texts) for span in base_spans(text.decode())]:
+            owners, kinds, *span = map(np.array, zip(*found))
+            fields = Fields(texts)
+            slots = fields.covering(owners, *span)
+            yield _mentions(rows.take(likely).take(owners), kinds, span, fields, *slots)
+
+    return stage_table(_scan(docs, find, _MENTION_FIELDS))
+
+
+def count_slots(docs: DataFrame, wanted: DataFrame, keys_of: Keys) -> DataFrame:
+    """Add to each stored ``key`` the number of ``slots`` that it has in all texts."""
+    size = wanted.count()
+    shared = docs.sparkSession.sparkContext.broadcast(build_sieve(wanted, size))
+
+    def count(_: pa.RecordBatch, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        fields = Fields(texts)
+        for keys in (keys for slots in fields.slots() for keys in keys_of(fields, *slots)):
+            tally = np.unique(keys[shared.value.passing(keys)], return_counts=True)
+            yield pa.record_batch(list(tally), ["key", "slots"])
 
+    counts = _scan(docs.where(F.lit(size > 0)), count, "key long, slots long")
+    return wanted.join(counts.groupBy("key").agg(F.sum("slots").alias("slots")), "key")
 
-class Mention(NamedTuple):
-    """A span in code points, end exclusive, and the lexical patterns that surround it."""
 
-    kind: str
-    start: int
-    end: int
-    value: str
-    patterns: list[str]
+def find_slots(docs: DataFrame, wanted: DataFrame, keys_of: Keys) -> DataFrame:
+    """As mentions, the slots of each stored ``key`` that touch no base match, and a few others."""
+    shared = docs.sparkSession.sparkContext.broadcast(build_sieve(wanted, wanted.count()))
 
+    def find(rows: pa.RecordBatch, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        fields, found = Fields(texts), [np.zeros((2, 0), np.int64)]
+        for slots in fields.slots():
+            passing = np.concatenate([shared.value.passing(keys) for keys in keys_of(fields, *slots)])
+            found.append(np.take(slots, np.unique(passing), axis=1))
+        slots = np.hstack(found)
+        slots = slots[:, ~_touch_base_matches(texts, *fields.spans(*slots))]
+        owners, *span = fields.spans(*slots)
+        yield _mentions(rows.take(owners), np.full(len(owners), CANDIDATE), span, fields, *slots)
 
-def find_mentions(text: str) -> Iterator[Mention]:
-    """The valid matches of each base format, then the other tokens that could be identifiers."""
-    taken = bytearray(len(text))
-    for kind, start, end in _base_spans(text):
-        taken[start:end] = b"\1" * (end - start)
-        yield Mention(kind, start, end, text[start:end], _patterns(text, start, end))
-    for match in _TOKEN_END.finditer(text):
-        start, end = _TOKEN_START.match(text, 0, match.start()).start(), match.end()
-        if end - start >= _SHORTEST_CANDIDATE and 1 not in taken[start:end]:
-            yield Mention(CANDIDATE, start, end, text[start:end], _patterns(text, start, end))
+    return stage_table(_scan(docs, find, _MENTION_FIELDS))
 
 
-def _base_spans(text: str) -> Iterator[tuple[str, int, int]]:
+def values_of(identifiers: DataFrame) -> DataFrame:
+    """The ``value`` of each ``text`` that is a single slot."""
+
+    def find(_: pa.RecordBatch, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        fields, sizes = Fields(texts), None
+        for first, last in fields.slots():
+            owners, _, _ = fields.spans(first, last)
+            sizes = np.bincount(owners) if sizes is None else sizes
+            is_whole = sizes[owners] == last - first + 1
+            yield pa.record_batch({"value": fields.values(first[is_whole], last[is_whole])})
+
+    return _scan(identifiers.withColumn("doc_id", F.lit(0)), find, "value long")
+
+
+def base_spans(text: str) -> Iterator[tuple[str, int, int]]:
+    """The kind, start and end of the valid matches, by kind and then from the left."""
     for kind in BASE_KINDS:
         if kind != "email" or "@" in text:
             matches = _FORMATS[kind].finditer(text)
             yield from ((kind, *match.span()) for match in matches if _is_valid(kind, match[0]))
 
 
+def _scan(
+    docs: DataFrame, find: Callable[[pa.RecordBatch, list[bytes]], Iterator], schema: str
+) -> DataFrame:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_chunks(batch["text"]):
+                valid = [text.decode(errors="replace").encode() for text in texts]
+                yield from find(batch.select(TEXT_KEY)[rows], valid)
+
+    limit_batches(docs.sparkSession)
+    return docs.select(*text_key(), F.col("text").cast("string")).mapInArrow(scan, schema)
+
+
+def _mentions(
+    rows: pa.RecordBatch, kinds: np.ndarray, span: list[np.ndarray], fields: Fields, *slots: np.ndarray
+) -> pa.RecordBatch:
+    around = np.column_stack(list(fields.patterns(*slots)))
+    patterns = Ragged(around.ravel(), np.arange(len(around) + 1) * around.shape[1])
+    columns = [pa.array(kinds, pa.string()), *np.int32(span), fields.values(*slots)]
+    columns.append(patterns.where(patterns.values != 0).to_arrow())
+    return pa.record_batch([*rows.columns, *columns], _MENTION_FIELDS.split()[::2])
+
+
+def _touch_base_matches(
+    texts: list[bytes], owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """A span touches a match if more of them start before its end than end by its start."""
+    matches = [
+        (owner << 32 | start, owner << 32 | end)
+        for owner in np.unique(owners).tolist()
+        for _, start, end in base_spans(texts[owner].decode())
+    ]
+    begun, ended = np.sort(np.array(matches, np.int64).reshape(-1, 2), axis=0).T
+    before_end = np.searchsorted(begun, owners << 32 | ends)
+    return before_end > np.searchsorted(ended, owners << 32 | starts, side="right")
+
+
 def _is_valid(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in value.split("."))
@@ -68,14 +169,3 @@ def _is_valid(kind: str, value: str) -> bool:
 def _passes_luhn(digits: list[str]) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
-
-
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """Up to three tokens before a span, up to two after it, and one on each side, in its line."""
-    before = text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2]
-    after = text[end : end + _CONTEXT_CHARS].partition("\n")[0]
-    left, right = (_CONTEXT_TOKEN.findall(_DIGIT.sub("0", own.lower())) for own in (before, after))
-    contexts = [(left[-count:], []) for count in (1, 2, 3)]
-    contexts += [([], right[:1]), ([], right[:2]), (left[-1:], right[:1])]
-    worded = (context for context in contexts if any(map(str.isalpha, sum(context, []))))
-    return sorted({" ".join([*lead, "<*>", *trail]) for lead, trail in worded})

@@ -1,46 +1,41 @@
 """Finding personal data by bootstrapped contextual extraction.
 
-Valid e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. Every other
-token that could be an identifier is a candidate. Each distinct value is joined to the lexical
-patterns that it occurs in, such as ``call me on <*>``, and that graph is scored in rounds, after
-Agichtein and Gravano, "Snowball" (2000):
+Valid e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. They induce the
+lexical patterns around them, such as ``call me on <*>``. Those are applied to every text, and
+whatever fills their slots, of any shape, is a candidate. The graph of patterns and distinct values is
+scored in rounds, after Agichtein and Gravano, "Snowball" (2000):
 
 * A pattern's confidence is the mean confidence of its values, as if it also had two wrong ones.
-* A confident pattern vouches for all its values, and passes its confidence on to them.
+* A confident pattern vouches for its values, and passes its confidence on to them. They are then
+  looked for everywhere, and induce the next round's patterns.
 
 Confidence thus falls with each step from the seeds, which limits drift. A value counts once however
 often it is repeated, so a passage that many documents share cannot promote its own pattern.
+
+Both must also be *specific*: known values fill a twentieth of a pattern's slots at least, and a
+twentieth of a value's slots lie in confident patterns. That keeps out ``the <*>``, and the ``home``
+of "call me at home". It is settled by counts alone, so the graph stays in proportion to the seeds.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import reduce
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from shelfline.llm.frames import TEXT_KEY, limit_batches, text_key, unwrap, wrap
-from shelfline.llm.mentions import BASE_KINDS, CANDIDATE, find_mentions
-from shelfline.llm.words import text_chunks
-from shelfline.operators.joins import Lookup
+from shelfline.llm import mentions
+from shelfline.llm.frames import TEXT_KEY, text_key, unwrap, wrap
+from shelfline.llm.mentions import BASE_KINDS, CANDIDATE, by_pattern, by_value
+from shelfline.operators.joins import Lookup, wanted_keys
 from shelfline.sources.scratch import stage_table
 
 KINDS = (*BASE_KINDS, CANDIDATE)
 
-_MENTION_FIELDS = (
-    "id long, checksum int, kind string, start int, end int, value string, patterns array<string>"
-)
 _ASSUMED_ERRORS = 2
-
-
-class Bootstrap(NamedTuple):
-    """The accepted ``patterns`` and the ``values`` believed personal, with their confidence."""
-
-    patterns: DataFrame
-    values: DataFrame
+_SLOTS_PER_HIT = 20
+# Decimals add up to the same sum in any order, so no verdict depends on the partitions.
+_CONFIDENCE = "decimal(7, 6)"
 
 
 def find_personal_data(
@@ -49,85 +44,28 @@ def find_personal_data(
     """Add ``spans``: the (kind, start, end) of all personal data, by ``KINDS`` and then by start.
 
     Positions count code points, and ends are exclusive. Matches of the base formats are always
-    reported, and those of different kinds may overlap. A discovered identifier is reported
-    wherever it occurs, but never inside a base match. ``seeds`` may name further known
-    identifiers in a column ``value``.
+    reported, and those of different kinds may overlap. A discovered identifier is reported wherever
+    it occurs, but never where it touches a base match or lies within a longer one. ``seeds`` may name
+    further known identifiers, of up to four words, in a column ``value``.
 
-    A null or empty text has no spans. Every row gets its own text's spans, also if its id is null
-    or repeated.
+    A null or empty text has no spans, and a very long one is searched whole. Every row gets its own
+    text's spans, also if its id is null or repeated. An empty table stays empty.
     """
-    mentions = extract_mentions(docs)
-    believed = bootstrap(mentions, seeds, min_confidence, rounds).values
-    candidates = mentions.where(F.col("kind") == CANDIDATE)
-    discovered = candidates.groupBy("value").count().join(believed, "value", "left_semi")
-    found = mentions.where(F.col("kind") != CANDIDATE).unionByName(
-        Lookup(discovered, ["value"], "count").join(candidates, "left_semi")
-    )
+    if rounds < 1:
+        raise ValueError("bootstrapping needs a round")
+    base, span = mentions.base_mentions(docs), ["kind", "start", "end"]
+    discovered = _bootstrap(docs, base, seeds, min_confidence, rounds)
+    outermost = _outermost(reduce(DataFrame.unionByName, discovered, base.limit(0)))
+    found = base.select(*TEXT_KEY, *span).unionByName(outermost)
+
     place = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("place")
-    ordered = F.sort_array(F.collect_set(F.struct(place, "kind", "start", "end")))
-    spans = F.transform(ordered, lambda span: span.dropFields("place")).alias("spans")
+    ordered = F.sort_array(F.collect_set(F.struct(place, *span)))
+    spans = F.transform(ordered, lambda own: own.dropFields("place")).alias("spans")
     per_text = Lookup(found.groupBy(*TEXT_KEY).agg(spans), TEXT_KEY)
     rows = per_text.join(wrap(docs, *text_key()), "left")
     return unwrap(rows, {"spans": F.coalesce("spans", F.array())})
 
 
-def extract_mentions(docs: DataFrame) -> DataFrame:
-    """One row per seed or candidate in a text, with the patterns around it."""
-    limit_batches(docs.sparkSession)
-    schema = StructType.fromDDL(_MENTION_FIELDS)
-    arrow_schema = to_arrow_schema(schema)
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Every mention holds a digit or an at sign.
-            batch = batch.filter(pc.match_substring_regex(batch["text"], "[0-9@]"))
-            for rows, texts in text_chunks(batch["text"]):
-                found = [
-                    {**key, **mention._asdict()}
-                    for key, text in zip(batch.select(TEXT_KEY)[rows].to_pylist(), texts)
-                    for mention in find_mentions(text.decode(errors="replace"))
-                ]
-                yield pa.RecordBatch.from_pylist(found, arrow_schema)
-
-    texts = docs.select(*text_key(), F.col("text").cast("string"))
-    return stage_table(texts.mapInArrow(extract, schema))
-
-
-def bootstrap(
-    mentions: DataFrame, seeds: DataFrame | None, min_confidence: float, rounds: int
-) -> Bootstrap:
-    """Score patterns and values in turn, for ``rounds`` or until no value is added."""
-    if rounds < 1:
-        raise ValueError("bootstrapping needs a round")
-    edges = stage_table(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
-    sizes = stage_table(
-        edges.groupBy("pattern")
-        .agg(F.count("*").alias("n_values"))
-        .where(F.col("n_values") / (F.col("n_values") + _ASSUMED_ERRORS) >= min_confidence)
-    )
-    # Most patterns occur once, and could not be accepted even if all their values were seeds.
-    edges = stage_table(Lookup(sizes, ["pattern"], "n_values", stored=True).join(edges))
-
-    certain = mentions.where(F.col("kind") != CANDIDATE).select("value")
-    if seeds is not None:
-        certain = certain.union(seeds.select("value"))
-    # Decimals add up to the same sum in any order, so no verdict depends on the partitions.
-    certain = certain.withColumn("confidence", F.lit(1).cast("decimal(7, 6)"))
-    values = _most_confident(certain)
-    known = values.count()
-    for _ in range(rounds):
-        mean = F.sum("confidence") / (F.col("n_values") + _ASSUMED_ERRORS)
-        scored = edges.join(values, "value").groupBy("pattern", "n_values")
-        scored = scored.agg(mean.cast("decimal(7, 6)").alias("confidence"))
-        accepted = scored.where(F.col("confidence") >= min_confidence)
-        patterns = Lookup(accepted, ["pattern"], "n_values")
-        vouched = patterns.join(edges.drop("n_values")).select("value", "confidence")
-        values = _most_confident(values.union(vouched))
-        if known == (known := values.count()):
-            break
-    return Bootstrap(patterns.table, values)
-
-
 def redact(text: Column | str, spans: Column | str) -> Column:
     """The text with each span replaced by its kind, as in ``[EMAIL]``. Overlaps are merged."""
 
@@ -137,8 +75,89 @@ def redact(text: Column | str, spans: Column | str) -> Column:
     return F.arrow_udf(redact_batch, "string")(text, spans)
 
 
-def _most_confident(values: DataFrame) -> DataFrame:
-    return stage_table(values.groupBy("value").agg(F.max("confidence").alias("confidence")))
+def _bootstrap(
+    docs: DataFrame, known: DataFrame, seeds: DataFrame | None, min_confidence: float, rounds: int
+) -> Iterator[DataFrame]:
+    """The mentions of the given seeds, and then those of the values that each round adds."""
+    certain = F.lit(1).cast(_CONFIDENCE).alias("confidence")
+    values = known.select("value", certain).distinct()
+
+    def believe(added: DataFrame) -> DataFrame:
+        nonlocal known, values
+        slots = mentions.find_slots(docs, added.withColumnRenamed("value", "key"), by_value)
+        found = wanted_keys(slots, added, ["value"]).join(slots, "left_semi")
+        known, values = known.unionByName(found), stage_table(values.unionByName(added))
+        return found
+
+    if seeds is not None:
+        given = mentions.values_of(seeds.selectExpr("value AS text")).distinct()
+        yield believe(stage_table(given.join(values, "value", "left_anti").select("value", certain)))
+    for _ in range(rounds):
+        patterns = _induce_patterns(docs, known, min_confidence)
+        if patterns.isEmpty():
+            return
+        added = _vouched_values(docs, known, values, patterns, min_confidence)
+        if added.isEmpty():
+            return
+        yield believe(added)
+
+
+def _induce_patterns(docs: DataFrame, known: DataFrame, min_confidence: float) -> DataFrame:
+    """The specific patterns with so many known values that they could be confident."""
+    supported = (
+        _edges(known)
+        .groupBy("key")
+        .agg(F.count_distinct("value").alias("n_values"), F.count("*").alias("hits"))
+        .where(F.col("n_values") / (F.col("n_values") + _ASSUMED_ERRORS) >= min_confidence)
+    )
+    return _specific(docs, supported, by_pattern).select("key", "slots")
+
+
+def _vouched_values(
+    docs: DataFrame, known: DataFrame, values: DataFrame, patterns: DataFrame, min_confidence: float
+) -> DataFrame:
+    """The new, specific values in the slots of those patterns that prove to be confident."""
+    slots = mentions.find_slots(docs, patterns, by_pattern)
+    edges = _edges(known).union(_edges(slots))
+    mean = F.sum("confidence") / (F.count("*") + _ASSUMED_ERRORS)
+    confident = (
+        Lookup(patterns, ["key"], "slots", stored=True)
+        .join(edges)
+        .distinct()
+        .join(values, "value", "left")
+        .groupBy("key", "slots")
+        .agg(mean.cast(_CONFIDENCE).alias("confidence"))
+        .where(F.col("confidence") >= min_confidence)
+    )
+    # A slot counts once, however many of its patterns are confident.
+    contexts = slots.groupBy("value", "patterns").count().withColumn("key", F.explode("patterns"))
+    vouched = (
+        Lookup(confident, ["key"], "slots")
+        .join(contexts)
+        .groupBy("value", "patterns", "count")
+        .agg(F.max("confidence").alias("confidence"))
+        .groupBy("value")
+        .agg(F.max("confidence").alias("confidence"), F.sum("count").alias("hits"))
+        .join(values, "value", "left_anti")
+    )
+    specific = _specific(docs, vouched.withColumnRenamed("value", "key"), by_value)
+    return specific.selectExpr("key AS value", "confidence")
+
+
+def _specific(docs: DataFrame, proposed: DataFrame, keys_of: mentions.Keys) -> DataFrame:
+    counted = mentions.count_slots(docs, stage_table(proposed), keys_of)
+    return stage_table(counted.where(F.col("slots") <= _SLOTS_PER_HIT * F.col("hits")))
+
+
+def _edges(found: DataFrame) -> DataFrame:
+    return found.select(F.explode("patterns").alias("key"), "value")
+
+
+def _outermost(found: DataFrame) -> DataFrame:
+    in_text = Window.partitionBy(*TEXT_KEY).orderBy("start", F.desc("end"))
+    covered = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    spans = found.select(*TEXT_KEY, "kind", "start", "end").distinct()
+    return spans.withColumn("covered", covered).where("end > ifnull(covered, 0)").drop("covered")
 
 
 def _redacted(text: str | None, spans: list[dict] | None) -> str | None:

@@ -1,5 +1,6 @@
 """The slow, obvious way to each result, in plain Python and sharing no code with the library."""
 
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -101,3 +102,54 @@ def base_spans(text):
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]
+
+
+def poisson_count(mean, draw):
+    count, below = 0, math.exp(-mean)
+    while below <= draw:
+        count += 1
+        below += math.exp(-mean) * mean**count / math.factorial(count)
+    return count
+
+
+def best_fit_decreasing(items, capacity):
+    """Pack lists of lengths as single items, by searching all bins for each."""
+    bins = []
+    for item in sorted(items, key=sum, reverse=True):
+        fitting = [own for own in bins if sum(own) + sum(item) <= capacity]
+        if fitting:
+            max(fitting, key=sum).extend(item)
+        else:
+            bins.append(list(item))
+    return bins
+
+
+def bootstrapped_values(texts, rounds):
+    """What the patterns discover in one-line texts of plain words, with e-mail addresses as seeds."""
+    slots = []
+    for own in map(str.split, texts):
+        folded = [re.sub("[0-9]", "0", word.lower()) for word in own]
+        for start, end in combinations(range(len(own) + 1), 2):
+            shapes = [(1, 1), (1, 0), (2, 0), (3, 0), (0, 1), (0, 2)][: 6 if end == start + 1 else 1]
+            fitting = [(a, b) for a, b in shapes if start >= a and end + b <= len(own)]
+            around = {(*folded[start - a : start], None, *folded[end : end + b]) for a, b in fitting}
+            slots += [(" ".join(own[start:end]), around)] * (end - start <= 4)
+    pattern_slots = Counter(pattern for _, around in slots for pattern in around)
+    value_slots = Counter(value for value, _ in slots)
+    slots = [(value, around) for value, around in slots if "@" not in value or " " not in value]
+    believed = {value: 1.0 for value, _ in slots if "@" in value}
+    fillers = defaultdict(list)
+    for value, around in slots:
+        for pattern in around:
+            fillers[pattern].append(value)
+    for _ in range(rounds):
+        confident, vouched = {}, defaultdict(list)
+        for pattern, values in fillers.items():
+            mean = sum(believed.get(value, 0) for value in set(values)) / (len(set(values)) + 2)
+            if mean >= 0.8 and 20 * sum(v in believed for v in values) >= pattern_slots[pattern]:
+                confident[pattern] = mean
+        for value, around in slots:
+            if value not in believed and around & confident.keys():
+                vouched[value].append(max(confident.get(pattern, 0) for pattern in around))
+        believed |= {v: max(own) for v, own in vouched.items() if 20 * len(own) >= value_slots[v]}
+    return {value for value in believed if "@" not in value}

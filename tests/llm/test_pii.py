@@ -1,19 +1,20 @@
 """Personal data. Every address, number and identifier here is made up for the tests."""
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfline.llm import pii
-from shelfline.llm.mentions import CANDIDATE, find_mentions
+from shelfline.llm import mentions, pii, sieve
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, with_clashes
+from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 from tests.support.compare import rows_of
 
 PARTS = [*"a1 .-@+_(é\n", "a@b.c", "1.2.3", "255", "256", "0001", "4111 1111 1111 1111", "+1 555"]
 
 
 def base_spans(text):
-    return [mention[:3] for mention in find_mentions(text) if mention.kind != CANDIDATE]
+    return list(mentions.base_spans(text))
 
 
 def redacted(found):
@@ -54,6 +55,36 @@ def test_seeds_teach_patterns_that_lead_to_further_patterns(spark):
     assert after_one["order 7-ABC-77"] == "order [IDENTIFIER]"
 
 
+def test_a_pattern_finds_whatever_fills_its_slot_but_no_common_word(spark):
+    shapes = ["jane_doe", "@janedoe", "ab123", "555 0123 4567", "(555) 123-4567", "Zoë van Dam"]
+    texts = [f"Reach me at user{n}@mail.example today" for n in range(300)]
+    texts += [f"😀 Reach me at {own}, today!" for own in [*shapes, "home"]]
+    texts += ["ask “jane_doe”."] + ["there is no place like home"] * 40
+    found = pii.find_personal_data(documents(spark, list(enumerate(texts))))
+    spans = [(row["text"], span) for row in rows_of(found) for span in row["spans"]]
+    values = [text[own["start"] : own["end"]] for text, own in spans if own["kind"] != "email"]
+    assert sorted(values) == sorted([*shapes, "jane_doe"])
+
+
+def test_the_rounds_agree_with_scoring_the_graph_of_all_slots(spark, monkeypatch):
+    # So small a sieve lets nearly every slot pass, which must change nothing.
+    monkeypatch.setattr(sieve, "_MOST_WORD_BITS", 0)
+    chance, handles, texts = random.Random(4), [f"nick_{'xyz'[n % 3]}{n}" for n in range(23)], []
+    addresses = [f"user{n}@mail.example" for n in range(500)]
+    for template, values in (
+        ("write to {} please", [*addresses, *handles[:20], "Ann Lee", "aoa"]),
+        ("posted by {}", handles[:21]),
+        ("order {} shipped", [*addresses[:10], *handles[21:], *prose(chance, 9)]),
+    ):
+        sentences = map(template.format, values)
+        texts += [" ".join([*prose(chance, 3), own, *prose(chance, 2)]) for own in sentences]
+    found = rows_of(pii.find_personal_data(documents(spark, list(enumerate(texts)))))
+    values = {row["text"][own["start"] : own["end"]] for row in found for own in row["spans"]}
+    expected = brute_force.bootstrapped_values(texts, rounds=3)
+    # The two names are reported only as the span that holds them both.
+    assert values - set(addresses) == expected - {"Ann", "Lee"} == {*handles[:21], "Ann Lee"}
+
+
 def test_odd_rows_and_overlapping_spans(spark):
     text = "😀 +10.20.30.40 or b@c.de, a@c.de"
     rows = [*enumerate(ODD_TEXTS), (None, text), (50, text), (50, text), (50, "clean")]
