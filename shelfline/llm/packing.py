@@ -1,9 +1,10 @@
 """Packing pieces into few sequences of bounded length, by hierarchical residual packing.
 
 Each partition packs its own pieces by best fit, longest first, where they lie. Its nearly full bins
-are finished sequences. The underfull ones move up a tree as single items: the residues of several
-neighbours are packed by best fit again, and so on up to the root. So only a small residue is ever
-shuffled, and no task holds more than a fixed number of items.
+are finished sequences. All underfull ones move up a tree as single items: the residues of several
+nodes are packed by best fit again, and so on up to the root. An underfull bin is sealed only when no
+other fits beside it. So only the residue is ever shuffled, and no task holds more than a fixed number
+of items.
 """
 
 import math
@@ -25,41 +26,36 @@ from shelfline.sources.scratch import stage_table
 
 _PLACEMENT = "bin long, offset long, fill long, is_open boolean"
 _BYTES_AT_ONCE = 64 << 20
-# A bin's number is made of its level, its node in that level and its place in that node.
-_NODE_BITS, _PLACE_BITS = 27, 31
+# A bin's number is made of its partition and its place there. Merged bins keep the largest one's.
+_PLACE_BITS = 36
 
 
 class _Rules(NamedTuple):
     capacity: int
     full: int
     node_items: int
-    fan_in: int
 
 
 def pack_pieces(
-    pieces: DataFrame,
-    capacity: int,
-    nearly_full: float = 0.995,
-    node_items: int = 65_536,
-    fan_in: int = 16,
+    pieces: DataFrame, capacity: int, nearly_full: float = 0.995, node_items: int = 65_536
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows whose ``length`` lies from 1 to ``capacity``.
 
     The pieces of a sequence follow each other from offset 0 without gaps. Every row is placed
     once, repeated ones too; equal lengths keep their input order. Any other length is an error.
+    An empty table stays empty.
 
-    A node of the tree packs about ``node_items`` items. It passes on the bins filled to less than
-    the share ``nearly_full``, the emptiest first, up to one for every ``fan_in`` items. The rest
-    of them are more than half full, and are finished too. The result is the same for the same
-    input in the same partitions.
+    A node of the tree packs about ``node_items`` items, and passes on every bin that is filled to
+    less than the share ``nearly_full``. The result is the same for the same input in the same
+    partitions.
     """
-    if capacity < 1 or fan_in < 2 or node_items < 2 * fan_in:
-        raise ValueError("a bin needs room, and a node at least two children and their items")
-    rules = _Rules(capacity, math.ceil(nearly_full * capacity), node_items, fan_in)
+    if capacity < 1 or node_items < 2:
+        raise ValueError("a bin needs room, and a node at least two items")
+    rules = _Rules(capacity, math.ceil(nearly_full * capacity), node_items)
     rows = wrap(pieces, F.col("length").cast("long").alias("length"))
     schema = StructType([*rows.schema, *StructType.fromDDL(_PLACEMENT)])
     leaves = stage_table(rows.mapInArrow(partial(_pack_partition, rules=rules), schema))
-    packed = _merge_residues(leaves, 1, rules)
+    packed = _merge_residues(leaves, rules)
     return unwrap(packed, {"sequence_id": F.col("bin"), "offset": F.col("offset")})
 
 
@@ -100,36 +96,43 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def _merge_residues(placed: DataFrame, level: int, rules: _Rules) -> DataFrame:
-    """The placed items with the ``bin`` and ``offset`` that they have after all higher levels."""
+def _merge_residues(placed: DataFrame, rules: _Rules, items_below: float = math.inf) -> DataFrame:
+    """The placed items with the ``bin`` and ``offset`` that they have after all higher levels.
+
+    Every item that moves up fits beside the shortest one, so a level nearly always merges some. The
+    tree ends at a level that does not, or that is a single node.
+    """
     residue = placed.where("is_open AND offset = 0").selectExpr("bin AS item", "fill AS length")
-    count = residue.count()
-    if count < 2:
+    lengths = dict(residue.groupBy("length").count().collect())
+    longest = rules.capacity - min(lengths, default=0)
+    items = sum(count for length, count in lengths.items() if length <= longest)
+    if not 2 <= items < items_below:
         return placed
-    nodes = math.ceil(count / rules.node_items)
+    nodes = math.ceil(items / rules.node_items)
 
-    def pack_node(node: tuple[pa.Scalar, ...], items: pa.Table) -> pa.Table:
-        ordered = items.select(["item", "length"]).sort_by("item")
-        return _pack(ordered, _first_bin(level, node[0].as_py()), rules)
+    def pack_node(own: pa.Table) -> pa.Table:
+        ordered = own.select(["item", "length"]).sort_by("item")
+        return _pack(ordered, ordered["item"].to_numpy(), rules)
 
     parents = stage_table(
-        residue.withColumn("node", F.pmod(F.xxhash64("item"), F.lit(nodes)))
+        residue.where(F.col("length") <= longest)
+        .withColumn("node", F.pmod(F.xxhash64("item", F.lit(items)), F.lit(nodes)))
         .groupBy("node")
         .applyInArrow(pack_node, f"item long, length long, {_PLACEMENT}")
     )
     if nodes > 1:
-        parents = _merge_residues(parents, level + 1, rules)
-    moves = parents.selectExpr("item AS bin", "bin AS parent", "offset AS shift")
-    moved = placed.where("is_open").join(moves, "bin")
-    moved = moved.withColumns({"bin": moved.parent, "offset": moved["offset"] + moved.shift})
+        parents = _merge_residues(parents, rules, items)
+    moves = parents.where("bin != item").selectExpr("item AS bin", "bin AS parent", "offset AS shift")
+    after_move = {"bin": F.expr("ifnull(parent, bin)"), "offset": F.expr("offset + ifnull(shift, 0)")}
+    moved = placed.where("is_open").join(moves, "bin", "left").withColumns(after_move)
     return placed.where("NOT is_open").unionByName(moved.drop("parent", "shift"))
 
 
 def _pack_partition(batches: Iterator[pa.RecordBatch], rules: _Rules) -> Iterator[pa.RecordBatch]:
-    first_bin = _first_bin(0, TaskContext.get().partitionId())
+    first = TaskContext.get().partitionId() << _PLACE_BITS
     for items in _loads(batches, rules.node_items):
-        yield from _pack(items, first_bin, rules).to_batches()
-        first_bin += len(items)
+        yield from _pack(items, first + np.arange(len(items)), rules).to_batches()
+        first += len(items)
 
 
 def _loads(batches: Iterator[pa.RecordBatch], items: int) -> Iterator[pa.Table]:
@@ -146,17 +149,13 @@ def _loads(batches: Iterator[pa.RecordBatch], items: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _pack(items: pa.Table, first_bin: int, rules: _Rules) -> pa.Table:
+def _pack(items: pa.Table, numbers: np.ndarray, rules: _Rules) -> pa.Table:
+    """Add the ``_PLACEMENT``. A bin takes the number of the item that opened it."""
     lengths = items["length"].fill_null(0).to_numpy()
     if lengths.min() < 1 or lengths.max() > rules.capacity:
         raise ValueError(f"every length must lie from 1 to {rules.capacity}")
     bins, offsets = best_fit(lengths, rules.capacity)
-    fills = np.bincount(bins, lengths).astype(np.int64)
-    emptiest = np.argsort(fills, kind="stable")[: math.ceil(len(items) / rules.fan_in)]
-    is_open = np.isin(bins, emptiest[fills[emptiest] < rules.full])
-    placement = dict(bin=first_bin + bins, offset=offsets, fill=fills[bins], is_open=is_open)
+    fills = np.bincount(bins, lengths).astype(np.int64)[bins]
+    names = numbers[offsets == 0][np.argsort(bins[offsets == 0])]
+    placement = dict(bin=names[bins], offset=offsets, fill=fills, is_open=fills < rules.full)
     return pa.table({**dict(zip(items.column_names, items.columns)), **placement})
-
-
-def _first_bin(level: int, node: int) -> int:
-    return (level << _NODE_BITS | node) << _PLACE_BITS

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from shelfline.llm import packing, tokens
 from tests.brute_force.common import grouped
+from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 from tests.support.compare import rows_of
 
@@ -65,7 +66,7 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
 
 def test_merging_residues_over_several_levels_leaves_little_waste(spark):
     pieces = spark.range(3000, numPartitions=12).selectExpr("id", "1 + abs(hash(id)) % 20 length")
-    rows = rows_of(packing.pack_pieces(pieces, 1000, node_items=16, fan_in=4))
+    rows = rows_of(packing.pack_pieces(pieces, 1000, node_items=16))
     assert sorted(row["id"] for row in rows) == list(range(3000))
     # Without merging there would be one bin for every sixteen pieces, about six times as many.
     assert assert_gapless(rows, 1000) <= 1.1 * math.ceil(sum(row["length"] for row in rows) / 1000)
@@ -73,11 +74,30 @@ def test_merging_residues_over_several_levels_leaves_little_waste(spark):
 
 def test_pieces_that_cannot_share_a_bin_do_not_pile_up_at_the_root(spark):
     repeated = with_clashes(spark.range(300).selectExpr("bigint(NULL) AS doc_id", "6 AS length"))
-    packed = packing.pack_pieces(repeated, 10, node_items=16, fan_in=4)
+    packed = packing.pack_pieces(repeated, 10, node_items=16)
     assert assert_gapless(rows_of(packed), 10) == 300
     assert_clashes_survive(packed, [])
 
 
+@pytest.mark.parametrize("node_items", [65_536, 40])
+def test_every_underfull_bin_moves_up_until_nothing_fits_beside_it(spark, node_items):
+    long = spark.range(160, numPartitions=1).selectExpr("2100 AS length")
+    short = spark.range(160, numPartitions=160).selectExpr("1900 AS length")
+    packed = packing.pack_pieces(long.union(short), 4096, node_items=node_items)
+    # In a small node, two short pieces may meet where no long one is left.
+    assert assert_gapless(rows_of(packed), 4096) <= (160 if node_items > 320 else 176)
+
+
+def test_the_sequences_are_those_of_a_plain_packing_in_two_levels(spark):
+    pieces = spark.range(600, numPartitions=6).selectExpr("id", "1 + abs(hash(id)) % 700 AS length")
+    rows = sorted(rows_of(packing.pack_pieces(pieces, 1000)), key=lambda row: row["id"])
+    partitions = ([[row["length"]] for row in rows[n : n + 100]] for n in range(0, 600, 100))
+    leaves = [own for items in partitions for own in brute_force.best_fit_decreasing(items, 1000)]
+    merged = brute_force.best_fit_decreasing([own for own in leaves if sum(own) < 995], 1000)
+    fills = [sum(row["length"] for row in own) for own in grouped(rows, "sequence_id").values()]
+    assert sorted(fills) == sorted(map(sum, merged + [own for own in leaves if sum(own) >= 995]))
+
+
 def test_best_fit_takes_the_fullest_bin_that_has_room():
     bins, offsets = packing.best_fit(np.array([1, 4, 7, 5]), 10)
     assert (bins.tolist(), offsets.tolist()) == ([1, 1, 0, 1], [9, 5, 0, 0])
