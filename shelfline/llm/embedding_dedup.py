@@ -74,7 +74,8 @@ def find_similar_vectors(
 
     A vector that is null, empty or zero, or holds a null or non-finite value, is linked with
     nothing, and so is a row whose id is null; both are kept. Vectors of different lengths are
-    never linked. Rows that share an id share a component, and count as links like any others.
+    never linked. Rows that share an id share a component, and count as links like any others. An
+    empty table stays empty.
     """
     if not 0 < threshold < 1 or block_width < 1:
         raise ValueError("threshold must lie between 0 and 1, and a block needs a coordinate")

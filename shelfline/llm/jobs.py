@@ -20,8 +20,10 @@ from shelfline.llm import (
     toxicity,
     whitening,
 )
+from shelfline.llm.frames import LAST_ID
 from shelfline.llm.mentions import BASE_KINDS
 from shelfline.llm.tables import read_documents, read_table
+from shelfline.operators.ordering import number_rows
 from shelfline.sources.scratch import stage_table
 
 SCORE_CUTOFF = 0.7
@@ -184,13 +186,36 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
-    path = tokens.tokenizer_file(TOKENIZER, tokenizer_dir)
-    pieces = tokens.tokenize_into_pieces(docs, path, SEQUENCE_TOKENS, END_ID)
+    pieces = _checksummed_pieces(docs, tokenizer_dir)
     # Storing the small digests leaves each core one Python worker, which keeps its word cache.
-    digests = stage_table(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "doc_tokens"))
+    digests = stage_table(pieces.drop("ids", "doc_tokens"))
     return packing.pack_pieces(digests, SEQUENCE_TOKENS)
 
 
+def number_copies(placed: DataFrame) -> DataFrame:
+    """Add ``copy``, from 0, to the pieces of :func:`pack_documents` that share id and number."""
+    keyed = placed.withColumn("id", F.coalesce("doc_id", F.lit(LAST_ID)))
+    numbered = number_rows(keyed, ["id", "piece"], ["sequence_id", "offset"])
+    return numbered.select(*placed.columns, F.col("pos").alias("copy"))
+
+
+def fill_sequences(placed: DataFrame, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that :func:`pack_documents` has laid out, with their token ids.
+
+    ``docs`` needs each packed document only once, and each piece is found by its checksum.
+    """
+    key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("key")
+    ids = _checksummed_pieces(docs, tokenizer_dir).select(key, "ids").dropDuplicates(["key"])
+    filled = placed.select("*", key).join(stage_table(ids), "key").drop("key")
+    return packing.assemble_sequences(filled)
+
+
+def _checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    path = tokens.tokenizer_file(TOKENIZER, tokenizer_dir)
+    pieces = tokens.tokenize_into_pieces(docs, path, SEQUENCE_TOKENS, END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 

@@ -67,7 +67,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ordered by a hash. Rows equal in id and text are one document and get the same result.
 
     Lines without words always stay. A null text stays null and has no lines, and a text that
-    loses every line becomes empty.
+    loses every line becomes empty. Texts and lines of any length are compared whole. An empty table
+    stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and be at most 1")

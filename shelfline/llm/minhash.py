@@ -71,7 +71,8 @@ def find_near_duplicates(
     component is named by its lowest ``doc_id``, and that document is kept.
 
     A text that is null or has no words is linked with nothing, and so is a row whose id is null;
-    both are kept. Rows that share an id are one document, with the links of all its texts.
+    both are kept. Rows that share an id are one document, with the links of all its texts. A very
+    long text counts with all its shingles. An empty table stays empty.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1], and a shingle needs a word")

@@ -64,7 +64,8 @@ def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     land far apart, and a large source is spread like any other.
 
     Rows that share an id draw the same number; a row without an id draws by its text. A source
-    that the plan lacks is left out.
+    that the plan lacks is left out. A very long text is drawn like any other, and copied whole. An
+    empty table stays empty.
     """
     quantiles = F.arrow_udf(_poisson_tables, "lowest long, cdf array<double>")
     tables = plan.where("rate > 0").select(

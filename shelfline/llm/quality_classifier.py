@@ -56,7 +56,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """Add ``score``, the probability of label 1, from the text alone.
 
-    A null or wordless text gets the score of the bias. Equal texts get equal scores.
+    A null or wordless text gets the score of the bias, and a very long one is averaged whole. Equal
+    texts get equal scores, whatever their ids. An empty table stays empty.
     """
     spark = docs.sparkSession
     # The mean and the output layer are both linear, so executors need only their product.

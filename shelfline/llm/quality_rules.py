@@ -127,7 +127,8 @@ def apply_rules(
     """Add ``base_failed``, ``kept`` and the names of the ``failed_rules``.
 
     A text fails the base rules with under ten words, as a null one does, or with over a fifth of
-    them in repeated phrases. A signal equal to its cutoff passes. Repeated rows are judged alike.
+    them in repeated phrases. A signal equal to its cutoff passes. Repeated rows are judged alike,
+    and an empty table stays empty.
     """
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
     sizes = measured.groupBy(group_key(stratum).alias("stratum")).count()

@@ -58,7 +58,8 @@ def assign_shards(
     the counts are at most one apart; with more, fewer rows leave their home.
 
     A null key is hashed like any other. Rows that share a key are placed singly, in the order of
-    their contents, so a very frequent key overflows into the next shards.
+    their contents, so a very frequent key overflows into the next shards. A row is one row however
+    long its text. An empty table stays empty.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("a ring needs shards and nodes, and slack cannot be negative")

@@ -1,22 +1,29 @@
-"""The corpus jobs and the pipeline, on the sample tables and on tables with planted cases."""
+"""The corpus jobs, with their production settings, on the sample tables."""
 
-import random
+import math
 import subprocess
 import sys
 import zlib
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-import corpus_pipeline
-from shelfline.llm import jobs, words
-from shelfline.sources.scratch import stage_table
+from shelfline.llm import jobs, tokens, words
+from shelfline.llm.frames import unit_hash
+from shelfline.llm.tables import read_table
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.test_embedding_dedup import all_pairs, clustered
 from tests.llm.test_packing import assert_gapless
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import Tables
 
 
 def assert_columns(result, expected):
@@ -80,49 +87,45 @@ def test_sequences_are_nearly_as_few_as_their_tokens_allow(spark, sample):
     assert_columns(result, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32")
     pieces = rows_of(result)
     assert assert_gapless(pieces, 4096) <= 1.01 * sum(row["length"] for row in pieces) / 4096 + 1
-
-
-def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_path):
-    chance = random.Random(1)
-
-    def lines(words, length=30):
-        return "\n".join(" ".join(words[n : n + length]) for n in range(0, len(words), length))
-
-    originals, footer = [prose(chance, 150) for _ in range(150)], lines(prose(chance, 30))
-    texts = {n: lines(own) for n, own in enumerate(originals)}
-    # The insult is made up. The last toxic documents have no label.
-    toxic = {n: lines([*prose(chance, 90), "blorgle"]) for n in range(200, 240)}
-    copy, rewrapped, signed = 300, 301, 302
-    texts |= toxic | dict(enumerate(ODD_TEXTS[:-1], start=400))
-    texts |= {0: f"{texts[0]}\n{footer}", copy: texts[1], rewrapped: lines(originals[2], 75)}
-    texts[signed] = f"words of its own\n{footer} indeed"
-    rows = [(n, text, "en", f"source {n % 5 // 4}", len(text or "")) for n, text in texts.items()]
-    docs = documents(spark, rows, "lang string, source string, n_chars long")
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
-    labels = docs.where("doc_id < 235").selectExpr("doc_id", "int(doc_id >= 200) AS toxic")
-    labels.write.parquet(str(tmp_path / "labels.parquet"))
-
-    kept, current = {}, docs
-    for name, stage in corpus_pipeline.STAGES:
-        current = stage_table(stage(spark, current, str(tmp_path)))
-        assert name == "packing" or current.dtypes == docs.dtypes
-        kept[name] = rows_of(current)
-    ids = {name: Counter(row["doc_id"] for row in own) for name, own in kept.items()}
-    assert ids["toxicity"].keys() == texts.keys() - toxic.keys()
-    assert ids["toxicity"] - ids["line_dedup"] == {copy: 1}
-    assert ids["line_dedup"] - ids["near_dedup"] == {rewrapped: 1}
-    (shortened,) = (row for row in kept["near_dedup"] if row["text"] != texts[row["doc_id"]])
-    assert (shortened["text"], shortened["n_chars"]) == ("words of its own", 16)
-    assert ids["mixing"].keys() < ids["near_dedup"].keys() and max(ids["mixing"].values()) > 1
-    assert Counter(row["doc_id"] for row in kept["packing"] if not row["piece"]) == ids["mixing"]
-    assert_gapless(kept["packing"], 4096)
-
-
-def test_the_pipeline_turns_empty_tables_into_no_pieces(spark, tmp_path):
-    nothing = documents(spark, [], "lang string, source string, n_chars long, toxic int, kept int")
-    for name in ("documents", "labels"):
-        nothing.write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    plain, expected = Tokenizer.from_file(tokens.tokenizer_file(jobs.TOKENIZER)), []
+    for row in sample["documents"]:
+        ids = np.array([*plain.encode(row["text"] or "", add_special_tokens=False).ids, 1], "<u4")
+        starts = range(0, len(ids), 4096)
+        expected += [row | {"start": n, "ids_crc32": zlib.crc32(ids[n : n + 4096])} for n in starts]
+    assert_same_rows(result.select("doc_id", "start", "ids_crc32"), expected)
+
+
+def test_the_deduplicating_jobs_agree_with_brute_force(spark, sample):
+    smallest = Tables(Path(sample.dir).with_name("sf0.001"))
+    rows = [(row["doc_id"], row["text"]) for row in smallest["documents"]]
+    cleaned = jobs.similar_line_removal(spark, smallest.dir)
+    cleaned = assert_same_rows(cleaned, brute_force.without_similar_lines(rows, "4/5"))
+    grouped = jobs.near_duplicate_documents(spark, smallest.dir)
+    grouped = assert_same_rows(grouped, brute_force.near_duplicates(rows, 2))
+    assert any(row["n_removed"] for row in cleaned) and not all(row["kept"] for row in grouped)
+
+
+def test_the_vector_job_agrees_with_all_cosines(spark, tmp_path):
+    vectors = clustered(16)
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    assert_same_rows(jobs.near_duplicate_vectors(spark, str(tmp_path)), all_pairs(vectors))
+
+
+def test_the_mix_holds_each_document_as_often_as_its_draw_says(spark, sample):
+    sizes = Counter()
+    for row in sample["documents"]:
+        sizes[row["source"]] += len((row["text"] or "").encode()) + 1
+    scale = sizes.total() / sum(map(math.sqrt, sizes.values()))
+    docs = read_table(spark, sample.dir, "documents")
+    draws = dict(docs.select("doc_id", unit_hash(F.lit(0), "doc_id")).collect())
+    expected = [
+        row | {"copy": copy, "rate": rate}
+        for row in sample["documents"]
+        for rate in [scale / math.sqrt(sizes[row["source"]])]
+        for copy in range(brute_force.poisson_count(rate, draws[row["doc_id"]]))
+    ]
+    assert assert_same_rows(jobs.source_mix(spark, sample.dir).select(*expected[0]), expected)
 
 
 def test_a_task_needs_no_installed_copy_of_the_package(tmp_path):

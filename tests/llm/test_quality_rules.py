@@ -57,6 +57,37 @@ def test_each_stratum_gets_the_cutoff_that_its_labels_certify(spark):
     assert column_of(judged.where("NOT kept"), "doc_id") == junk
 
 
+def test_cutoffs_are_those_of_testing_each_rules_ladder_row_by_row(spark):
+    chance, rows = random.Random(2), []
+    for n in range(1200):
+        is_good = chance.random() < 0.8
+        words = prose(chance, 40)
+        for _ in range(int(chance.expovariate(1 if is_good else 0.15))):
+            words[chance.randrange(40)] = chance.choice(["###", "LOUD"])
+        rows.append((n, " ".join(words), "ab"[n % 2], int(is_good)))
+    docs = documents(spark, rows, "lang string, truth int")
+    judged, cutoffs = judge(spark, docs, [(n, truth) for n, _, _, truth in rows])
+    rules, expected = quality_rules.RULES, set()
+    signals = judged.where("NOT base_failed").selectExpr("lang", "truth", *(r.signal for r in rules))
+    for lang in "ab":
+        own = np.array([row[1:] for row in signals.collect() if row.lang == lang], float)
+        good, bad = own[own[:, 0] == 1, 1:], own[own[:, 0] == 0, 1:]
+        catchable = [int((bad[:, n] > rule.ladder[-1]).sum()) for n, rule in enumerate(rules)]
+        for n, rule in enumerate(rules):
+            risk, best = 0.05 * catchable[n] / sum(catchable), (0, None)
+            for cutoff in rule.ladder:
+                lost, caught = (int((part[:, n] > cutoff).sum()) for part in (good, bad))
+                chances = (
+                    math.comb(len(good), k) * risk**k * (1 - risk) ** (len(good) - k)
+                    for k in range(lost + 1)
+                )
+                if sum(chances) > 0.05 / 2 / np.count_nonzero(catchable):
+                    break
+                best = max(best, (caught - lost, cutoff), key=lambda pair: pair[0])
+            expected |= {(lang, rule.name, best[1])} if best[0] else set()
+    assert {(row["stratum"], row["rule"], row["cutoff"]) for row in cutoffs} == expected != set()
+
+
 def test_an_empty_table_has_no_cutoffs(spark):
     judged, cutoffs = judge(spark, documents(spark, [], "lang string"), [(1, 1)])
     assert judged.isEmpty() and not cutoffs
