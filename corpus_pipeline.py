@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which is written as Parquet to
-the session's shared folder and read back as the next stage's documents. All but the last return
-the columns that they were given. Order matters: toxic documents go first, so that no clean document
-loses a line to one of them, and mixing follows deduplication, which would undo it.
+Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which is written as Parquet and
+read back as the next stage's documents. All but the last return the columns that they were given,
+whatever further ones there are and however those are named. Every stage reads whole texts, however
+long, and turns an empty table into an empty one.
+
+Order matters: toxic documents go first, so that no clean document loses a line to one of them, and
+mixing follows deduplication, which would undo it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,42 +15,64 @@ from pyspark.sql import functions as F
 from shelfline.llm import jobs, line_dedup, minhash, mixing, toxicity
 from shelfline.llm.tables import read_documents, read_table
 from shelfline.llm.words import WORD_PATTERN
-from shelfline.sources.scratch import stage_table
+from shelfline.sources.scratch import new_folder
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model trained on the folder's labels does not reject."""
+    """Keep the documents that a model trained on the folder's labels does not reject.
+
+    Only the text decides, so repeated rows and rows without an id fare like any others. A null text
+    is judged as an empty one. Without labels, all documents stay.
+    """
     tables = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     model = toxicity.fit_toxicity_model(*tables)
     return docs.where(toxicity.toxicity_score(spark, model) < jobs.SCORE_CUTOFF)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat earlier ones, and documents that had no other lines."""
+    """Remove lines that nearly repeat earlier ones, and the documents of which only scraps remain.
+
+    A scrap has no word left, or has lost both most of its lines and most of its characters. That is
+    what becomes of a near copy, which the next stage could then no longer recognize. Null and wordless
+    texts stay as they are. Rows equal in id and text fare alike, and rows without an id come last.
+    """
     without_text = F.struct("*").withField("text", F.lit("")).alias("document")
-    cleaned = line_dedup.remove_similar_lines(docs.select("doc_id", "text", without_text))
+    rows = docs.select("doc_id", "text", without_text, F.length("text").alias("chars_before"))
+    cleaned = line_dedup.remove_similar_lines(rows)
     n_chars = F.expr("if(n_removed > 0, length(text), document.n_chars)")
     document = cleaned.document.withField("text", cleaned.text).withField("n_chars", n_chars)
-    staying = cleaned.where((cleaned.n_removed == 0) | cleaned.text.rlike(WORD_PATTERN))
-    return staying.select(document.alias("document")).select("document.*")
+    mostly_lost = F.expr("2 * n_removed > n_lines AND 2L * length(text) < chars_before")
+    is_scrap = (cleaned.n_removed > 0) & (mostly_lost | ~cleaned.text.rlike(WORD_PATTERN))
+    return cleaned.where(~is_scrap).select(document.alias("document")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with nearly the same five-word shingles."""
+    """Keep the first document of each group with nearly the same five-word shingles.
+
+    Null and wordless texts all stay, as do rows without an id. Rows that share an id are one
+    document, and stay or go together.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
     found = minhash.find_near_duplicates(rows, shingle_words=5, threshold=0.8)
     return found.where("kept").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample so that each source weighs as the square root of its size; copies keep their id."""
+    """Resample so that each source weighs as the square root of its size; copies keep their id.
+
+    Null is a source like any other, and a null text weighs as an empty one. Rows that share an id are
+    drawn equally often, and a row without one is drawn by its text.
+    """
     rows = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
     return mixing.mix_sources(rows, mixing.plan_mix(docs)).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence."""
-    return jobs.pack_documents(docs)
+    """Place every piece of every row in a training sequence. A null text is the end id alone.
+
+    ``copy`` numbers the rows that share an id or lack one, so (doc_id, copy, piece) is a key.
+    """
+    return jobs.number_copies(jobs.pack_documents(docs))
 
 
 STAGES = [
@@ -59,9 +84,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the placed pieces."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stage_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the placed pieces.
+
+    ``out_dir`` is a new folder. It gets each stage's result under that stage's name, so the cleaned
+    corpus as ``near_dedup``, and then the token ids themselves as ``sequences``. Without it the
+    stages' results go to the session's shared folder, and no ids are written.
+    """
+    folder = out_dir or new_folder(spark, "corpus")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    results, docs = {}, read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        results[name] = docs = stored(name, stage(spark, docs, sf_dir))
+    if out_dir:
+        stored("sequences", jobs.fill_sequences(docs, results["near_dedup"]))
     return docs
