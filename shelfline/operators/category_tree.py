@@ -89,9 +89,10 @@ def walk_menus(category_pages: DataFrame, max_depth: int = MAX_DEPTH) -> DataFra
     pages = compute_once(pages, reached=F.expr(_REACHED.format(limit=max_depth + 1)))
     is_finite = F.col("reached.height").between(1, max_depth)
     pages = compute_once(pages, paths=F.when(is_finite, F.expr(_PATH_COUNTS)))
-    pages = compute_once(pages, leaves=F.expr("aggregate(roots, 0L, (total, n) -> total + paths[n])"))
+    pages = compute_once(pages, leaves=F.expr("aggregate(roots, 0L, (sum, n) -> sum + paths[n])"))
     has_leaves = F.col("leaves").between(1, MAX_LEAVES)
-    leaf_slugs = "transform(reached.nodes, n -> if(children[n] IS NULL, slugs[n], NULL))"
+    slugs = F.expr("transform(reached.nodes, n -> if(children[n] IS NULL, slugs[n], NULL))")
+    graph = F.expr(f"struct(reached.height, leaves, {_STEPS} AS nodes)")
     all_keys = F.expr("flatten(array_compact(array_append(child_keys, root_keys)))")
     all_places = F.expr("flatten(array_compact(array_append(children, roots)))")
     walked = pages.select(
@@ -100,8 +101,8 @@ def walk_menus(category_pages: DataFrame, max_depth: int = MAX_DEPTH) -> DataFra
         F.expr(f"reached.height > {max_depth} AS cyclic"),
         F.expr(f"leaves > {MAX_LEAVES} AS oversized"),
         count_dangling(all_keys, all_places).alias("dangling_links"),
-        F.when(has_leaves, F.array_distinct(F.array_compact(F.expr(leaf_slugs)))).alias("leaf_slugs"),
-        F.when(has_leaves, F.expr(f"struct(reached.height, leaves, {_STEPS} AS nodes)")).alias("graph"),
+        F.when(has_leaves, F.array_distinct(F.array_compact(slugs))).alias("leaf_slugs"),
+        F.when(has_leaves, graph).alias("graph"),
     )
     return once_per_capture(walked)
 

@@ -1,9 +1,9 @@
 """Shortest distances between all connected nodes of many directed graphs, by path doubling.
 
-Once all pairs up to some distance d are known, the *frontier* is those at exactly d. A shortest path
-of up to 2d links is a frontier pair followed by a known pair, so one join doubles the reach: a chain
-of 1,000 nodes takes ten passes, in which each of its pairs is made once (after Ioannidis, "On the
-Computation of the Transitive Closure of Relational Operators", 1986).
+Once all pairs up to some distance d are known, the *frontier* is those at exactly d. A shortest
+path of up to 2d links is a frontier pair followed by a known pair, so one join doubles the reach: a
+chain of 1,000 nodes takes ten passes, in which each of its pairs is made once (after Ioannidis, "On
+the Computation of the Transitive Closure of Relational Operators", 1986).
 
 Everything is held as rows, so one deep or wide graph is spread over the cluster like any other.
 """
@@ -21,11 +21,11 @@ from shelfline.sources.scratch import materialize_measuring
 def shortest_distances(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each ``source`` with every other node that it reaches, as ``target`` and ``distance``.
 
-    ``links`` has a ``source`` and a ``target`` within the graph that the ``graph`` columns name. None
-    of them may be null. Loops, cycles and repeated links are fine.
+    ``links`` has a ``source`` and a ``target`` within the graph that the ``graph`` columns name.
+    None of them may be null. Loops, cycles and repeated links are fine.
     """
     graph, pair = list(graph), [*graph, "source", "target"]
-    direct = links.where("source != target").select(*pair).distinct().withColumn("distance", F.lit(1))
+    direct = links.where("source != target").selectExpr(*pair, "1 AS distance").distinct()
     newest, (longest,) = materialize_measuring(direct, F.max("distance"))
     found, reach = [newest], 1
     while longest == reach:
@@ -36,8 +36,9 @@ def shortest_distances(links: DataFrame, graph: Sequence[str]) -> DataFrame:
         if unfinished.is_small:
             known = unfinished.join(known, "left_semi")
         heads = frontier.selectExpr(*graph, "source", "target AS via")
-        tails = known.selectExpr(*graph, "source AS via", "target", f"distance + {reach} AS distance")
-        longer = join_in_tiles(heads, tails, [*graph, "via"]).where("source != target").drop("via")
+        tails = known.withColumnRenamed("source", "via")
+        paths = join_in_tiles(heads, tails, [*graph, "via"]).where("source != target")
+        longer = paths.selectExpr(*pair, f"distance + {reach} AS distance")
         shortest = longer.unionByName(known).groupBy(*pair).agg(F.min("distance").alias("distance"))
         fresh = shortest.where(F.col("distance") > reach)
         newest, (longest,) = materialize_measuring(fresh, F.max("distance"))

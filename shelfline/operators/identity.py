@@ -194,7 +194,7 @@ def _marked_sets(profiles: DataFrame, listings: DataFrame) -> DataFrame:
     sure = f"filter(codes, code -> code NOT RLIKE '{_DOUBTFUL}')"
     less_one = "transform(own, code -> array_remove(own, code))"
     shown = f"transform(array(codes, {sure}), own -> array_append({less_one}, own))"
-    evidence = f"CASE WHEN image IS NOT NULL THEN 'image' WHEN arrays_overlap(shown, {sure}) THEN 'code'"
+    evidence = f"if(image IS NOT NULL, 'image', if(arrays_overlap(shown, {sure}), 'code', 'name'))"
     word_rows = materialize(
         listings.selectExpr("profile", f"{images} AS image")
         .distinct()
@@ -207,7 +207,7 @@ def _marked_sets(profiles: DataFrame, listings: DataFrame) -> DataFrame:
         "mark",
         "array_join(codes, ' ') AS codes",
         "size(shown) = size(codes) AS is_whole",
-        f"{evidence} ELSE 'name' END AS evidence",
+        f"{evidence} AS evidence",
         "size(core) AS size",
         "explode(transform(core, word -> mark || word)) AS word",
     )

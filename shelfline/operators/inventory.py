@@ -9,9 +9,9 @@ _RUN = ["run_ts", "marketplace"]
 def run_inventory(products: DataFrame) -> DataFrame:
     """One row per run and marketplace, null being a value of either.
 
-    ``loaded_rows`` are those with a ``file_path``, and ``files`` its distinct values. ``unique_ids``
-    counts the rows whose id no other row of any run has, so in a sound table it is ``row_count``.
-    ``mean_price`` is that of the prices above 0.
+    ``loaded_rows`` are those with a ``file_path``, and ``files`` its distinct values.
+    ``unique_ids`` counts the rows whose id no other row of any run has, so in a sound table it is
+    ``row_count``. ``mean_price`` is that of the prices above 0.
     """
     lone_ids = (
         products.groupBy("row_id")

@@ -38,9 +38,9 @@ def recall_by_category(products: DataFrame) -> DataFrame:
 def survival_by_category(products: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of each top category's new products, by ``age`` in runs.
 
-    A product is ``at_risk`` from its first run to its last, and has ``ended`` in the last. The latest
-    run says nothing about an end, so it puts no product at risk. Those in the earliest run are left
-    out, since their start is unknown, as are those whose first row names no category.
+    A product is ``at_risk`` from its first run to its last, and has ``ended`` in the last. The
+    latest run says nothing about an end, so it puts no product at risk. Those in the earliest run
+    are left out, since their start is unknown, as are those whose first row names no category.
     """
     top = F.expr("min_by(get(categories, 0), struct(run_ts, row_id))")
     by_age = Window.partitionBy("marketplace", "top_category").orderBy("age")
@@ -61,7 +61,8 @@ def survival_by_category(products: DataFrame) -> DataFrame:
 def _histories(products: DataFrame, group: Column) -> DataFrame:
     """How many ``products`` of each ``group`` were seen in just the same ``runs``.
 
-    ``first`` and ``last`` are places from 0 in the ``calendar``, which lists the marketplace's runs.
+    ``first`` and ``last`` are places from 0 in the ``calendar``, which lists the marketplace's
+    runs.
     """
     histories = materialize(
         products.where("url IS NOT NULL")

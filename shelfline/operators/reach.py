@@ -59,17 +59,15 @@ def _listed_items(sightings: DataFrame, answers: DataFrame) -> DataFrame:
         .agg(F.sum("records").alias("records"))
     )
     answered = products.hint("rebalance").join(record_counts.hint("rebalance"), _ADDRESS)
-    return listed.selectExpr("run_ts", "category", "array(url) AS owner").unionByName(
-        answered.selectExpr("run_ts", "category", "array(shop_domain, product_key) owner", "records"),
-        allowMissingColumns=True,
-    )
+    by_url = listed.selectExpr("run_ts", "category", "array(url) AS owner", "NULL AS records")
+    return by_url.union(answered.select("run_ts", "category", F.array(*_ADDRESS[1:]), "records"))
 
 
 def _classes(members: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
     """Each run's ``owner`` with its ``class``; and each class's categories with its ``totals``.
 
-    A class is named by the size of its set of categories and a 128-bit sum of their hashes, which an
-    aggregation finds without gathering the set.
+    A class is named by the size of its set of categories and a 128-bit sum of their hashes, which
+    an aggregation finds without gathering the set.
     """
     members = materialize(members.distinct())
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "category")).alias(half) for half in ("hi", "lo"))

@@ -77,14 +77,16 @@ def restore(facts: DataFrame, versions: Versions) -> DataFrame:
     rows = facts
     for dimension in DIMENSIONS:
         missing = [field for field in dimension.fields if field not in rows.columns]
-        rows = _joined(rows, facts, versions[dimension].select(dimension.id, *missing), dimension.id)
+        fields = versions[dimension].select(dimension.id, *missing)
+        rows = _joined(rows, facts, fields, dimension.id)
     return rows.select("row_id", "run_ts", *_IDS, *PRODUCT_FIELDS)
 
 
 def check_references(facts: DataFrame, versions: Versions) -> DataFrame:
-    """Per dimension, its ``versions``, the ``facts``, and the ``broken_facts`` without exactly one."""
+    """Per dimension: its ``versions``, the ``facts``, and ``broken_facts`` without just one."""
     pointers = ", ".join(f"'{dimension.name}', {dimension.id}" for dimension in DIMENSIONS)
-    uses = facts.selectExpr(f"stack({len(DIMENSIONS)}, {pointers}) AS (dimension, id)", "true AS is_fact")
+    stacked = f"stack({len(DIMENSIONS)}, {pointers}) AS (dimension, id)"
+    uses = facts.selectExpr(stacked, "true AS is_fact")
     offers = [rows.selectExpr(f"'{own.name}'", own.id, "false") for own, rows in versions.items()]
     return (
         reduce(DataFrame.union, offers, uses)

@@ -12,5 +12,5 @@ def crawl_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per top category how long new products stay on sale, allowing for those still there."""
+    """Measure per top category how long newly listed products stay on sale."""
     return lifetimes.survival_by_category(read_table(spark, data_dir, "products"))

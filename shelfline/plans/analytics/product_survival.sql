@@ -18,6 +18,6 @@ counted AS (
     WHERE top_category IS NOT NULL AND first_run > 1 AND run < latest_run
     GROUP BY ALL
 )
-SELECT *,
-    product(1 - ended / at_risk) OVER (PARTITION BY marketplace, top_category ORDER BY age) AS survival
+SELECT *, product(1 - ended / at_risk) OVER by_age AS survival
 FROM counted
+WINDOW by_age AS (PARTITION BY marketplace, top_category ORDER BY age)

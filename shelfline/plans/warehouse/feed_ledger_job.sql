@@ -1,4 +1,4 @@
--- Every feed file, and whether it loads: one line that is no object of the product's types rejects it.
+-- Every feed file and its fate: one line that is no object of the product's types rejects it.
 WITH judged AS (
     SELECT file_path, record,
         timezone('UTC', try_strptime(

@@ -42,7 +42,7 @@ def warehouse_star_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _unstored(products: DataFrame, facts: DataFrame) -> DataFrame:
-    """The rows without a fact. They are found by id alone, and the scan skips the ids before them."""
+    """The rows without a fact. They are found by id alone, and the scan skips all lower ids."""
     missing = stage_table(products.select("row_id").join(facts, "row_id", "left_anti"))
     (lowest,) = missing.selectExpr("min(row_id)").first()
     return products.where(products.row_id >= lowest).join(missing, "row_id", "left_semi")

@@ -60,8 +60,8 @@ class CatalogEntry:
         files = self._spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
         sizes = files.groupBy(F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)).sum("length")
         largest, total = sizes.agg(F.max("sum(length)"), F.sum("sum(length)")).first()
-        even_share = (total or 0) / self._table.buckets
-        return (largest or 0) > max(_HOT_BUCKET_FACTOR * even_share, HOT_BUCKET_BYTES.of(self._spark))
+        uneven = _HOT_BUCKET_FACTOR * (total or 0) / self._table.buckets
+        return (largest or 0) > max(uneven, HOT_BUCKET_BYTES.of(self._spark))
 
     def _open(self) -> int:
         """Make sure of the entry, and return the first load that it may not hold in full."""

@@ -90,7 +90,7 @@ class FeedLineTable:
         # A file's lines are gathered first, or every task would leave a fragment of it.
         landing.hint("rebalance", "file").write.partitionBy("file").text(folder, lineSep="\n")
         landed = self._spark.read.schema("value string, file string").text(folder, lineSep="\n")
-        return landed.select(from_folder_name("file").alias("file_path"), landed.value.alias("line"))
+        return landed.select(from_folder_name("file"), "value").toDF("file_path", "line")
 
 
 class FeedLedger:
@@ -106,8 +106,8 @@ class FeedLedger:
 
     def read(self) -> DataFrame:
         """One row per loaded file. No product row is read for it."""
-        committed = self._warehouse.labels()
-        return self._entries.read_commits([c for c in self._entries.commits() if c.label in committed])
+        loads = self._warehouse.labels()
+        return self._entries.read_commits([c for c in self._entries.commits() if c.label in loads])
 
     def load(self, files: DataFrame, records: DataFrame) -> None:
         """Append the ``records`` to the warehouse and enter their ``files``: both, or neither."""

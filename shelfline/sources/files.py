@@ -70,7 +70,7 @@ class FileSystem:
         return sorted(status.getPath().toString() for status in found)
 
     def touch(self, path: str) -> None:
-        """Create an empty file, unless it is there. On every store it appears whole or not at all."""
+        """Create an empty file, unless it is there. On every store that is all or nothing."""
         self._fs.createNewFile(self._path(path))
 
     def write_note(self, folder: str, key: str, value: int) -> None:

@@ -100,8 +100,9 @@ class Warehouse:
 
     def loaded(self, runs: Collection[int | None] | None = None) -> DataFrame:
         """The rows that this loader has added, with their origins; to all runs, or to some."""
-        commits = self._own_commits()
-        return self.table.read_commits(commits) if runs is None else self.table.read_runs(commits, runs)
+        if runs is None:
+            return self.table.read_commits(self._own_commits())
+        return self.table.read_runs(self._own_commits(), runs)
 
     def labels(self) -> set[str]:
         """The labels of this loader's finished loads."""
@@ -120,7 +121,7 @@ class Warehouse:
             self._entry.publish()
 
     def _last_row_id(self) -> int:
-        """The highest id in use. Each write gets a note of it, so that no later load has to look."""
+        """The highest id in use. Each write gets a note of it, so no later load has to look."""
         last, unnoted = FIRST_LOADED_ID - 1, []
         for commit in reversed(self.table.commits()):
             if (noted := self._files.read_note(commit.folder, _LAST_ID_NOTE)) is not None:

@@ -40,10 +40,10 @@ def queue_drain_job(
 ) -> DataFrame:
     """Queue T's discovered urls, then drain that queue: request each product and load its answer.
 
-    Returns one row per message, with its ``outcome`` and the ``product_rows`` that its answer has in
-    the product table. Discovery adds the urls that ``queue`` lacks; with ``skip_discovery`` the queue
-    is drained as another job left it. A restart takes only the messages that are not yet handled,
-    also if the queue was replaced in between.
+    Returns one row per message, with its ``outcome`` and the ``product_rows`` that its answer has
+    in the product table. Discovery adds the urls that ``queue`` lacks; with ``skip_discovery`` the
+    queue is drained as another job left it. A restart takes only the messages that are not yet
+    handled, also if the queue was replaced in between.
 
     The requests go to the queue ``t_products:sent``, three to a body. Messages that name no run,
     shop and product key are quarantined, and the report ``unanswered_messages`` lists those that
@@ -97,8 +97,9 @@ class _Answers:
         address = [F.when(is_usable, F.col(name)).alias(name) for name in _ADDRESS[1:]]
         asked = stage_table(addressed.select(*_MESSAGE, *address))
         usable = asked.where("product_key IS NOT NULL")
-        found = self._of_runs(usable).drop("layout").join(usable.groupBy(_ADDRESS).count(), _ADDRESS)
-        matched = Lookup(found, _ADDRESS, "count").join(usable, "left").fillna("unanswered", "outcome")
+        answers = self._of_runs(usable).drop("layout")
+        products = usable.groupBy(_ADDRESS).count().join(answers, _ADDRESS, "left")
+        matched = Lookup(products.fillna("unanswered", "outcome"), _ADDRESS, "count").join(usable)
         unusable = asked.where("product_key IS NULL").withColumn("outcome", F.lit("unusable"))
         return matched.drop("count").unionByName(unusable, allowMissingColumns=True)
 
@@ -125,9 +126,10 @@ class _Answers:
 def _with_product_rows(outcomes: DataFrame, loaded: DataFrame) -> DataFrame:
     answered = outcomes.where("capture_id IS NOT NULL")
     stored = loaded.groupBy(_ANSWER).agg(F.count("*").alias("product_rows"))
-    counts = Lookup(stored.join(answered.groupBy(_ANSWER).count(), _ANSWER), _ANSWER, "count")
+    counts = answered.groupBy(_ANSWER).count().join(stored, _ANSWER, "left")
     return (
-        counts.join(answered, "left")
+        Lookup(counts, _ANSWER, "count")
+        .join(answered)
         .unionByName(outcomes.where("capture_id IS NULL"), allowMissingColumns=True)
         .selectExpr(*outcomes.columns, "ifnull(product_rows, 0) AS product_rows")
     )

@@ -65,8 +65,8 @@ def start(
 ) -> StreamingQuery:
     """Start a query that hands each batch to all sinks, and ends when the input is drained.
 
-    ``prepare`` is work on the whole batch that is done once for all sinks. With ``follow`` the query
-    keeps running. Both ways share one checkpoint, so a restart may switch between them.
+    ``prepare`` is work on the whole batch that is done once for all sinks. With ``follow`` the
+    query keeps running. Both ways share one checkpoint, so a restart may switch between them.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

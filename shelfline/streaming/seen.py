@@ -30,13 +30,13 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *ids: str) -> DataFra
 class RecentKeys:
     """A seen-set that may forget a key once the event time is ``seconds`` past its first sighting.
 
-    Its state holds only the keys of the last two such spans, however long the stream runs. Every key
-    passes at least once, and at most once in a batch. Copies that are on time and no further apart
-    than ``seconds`` never both pass.
+    Its state holds only the keys of the last two such spans, however long the stream runs. Every
+    key passes at least once, and at most once in a batch. Copies that are on time and no further
+    apart than ``seconds`` never both pass.
 
-    A row is late if it has no event time, or lies ``seconds`` or more behind an earlier batch. Spark
-    would drop it, and with it a key that may be new. Here it passes: fetching a page twice costs less
-    than losing it. The table ``<name>_clock`` keeps the latest event time for that.
+    A row is late if it has no event time, or lies ``seconds`` or more behind an earlier batch.
+    Spark would drop it, and with it a key that may be new. Here it passes: fetching a page twice
+    costs less than losing it. The table ``<name>_clock`` keeps the latest event time for that.
     """
 
     def __init__(

@@ -14,6 +14,7 @@ from shelfline.sources.workspace import Workspace
 from shelfline.streaming.runner import Follow
 from shelfline.tuning import BATCH_BYTES_PER_TASK
 
+_FEWEST_ROWS_PER_CORE = 1_000
 # By default Spark skips a file that is a week older than the newest, as a copied backlog may be.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
@@ -61,9 +62,10 @@ def stream_for_parsing(
 def read_committed(table: Table, batches: int) -> DataFrame:
     """What a stored queue or table holds now, as a stream of about ``batches`` batches.
 
-    The stream is Spark's own file source over just the finished writes, so the files of a write that
-    is stopped or under way are neither read nor marked as seen. A restart takes the writes that have
-    finished since. A replacement arrives as new rows, and drops the old ones that were still unread.
+    The stream is Spark's own file source over just the finished writes, so the files of a write
+    that is stopped or under way are neither read nor marked as seen. A restart takes the writes
+    that have finished since. A replacement arrives as new rows, and drops the old ones that were
+    still unread.
     """
     spark, folders = table.spark, [commit.folder for commit in table.live_commits()]
     names = ",".join(folder.rpartition("/")[2] for folder in folders) or "nothing"

@@ -325,7 +325,8 @@ def queue_drain_job(tables):
     for message in listings.t_discovery_job(tables):
         shop, key, *_ = [*without(message["url"], "https://t.example/").split("/"), ""]
         key = key.partition("?")[0]
-        found = dict(shop_domain=shop, product_key=key, outcome="unanswered", capture_id=None, pos=None)
+        found = dict(shop_domain=shop, product_key=key, outcome="unanswered")
+        found |= dict(capture_id=None, pos=None)
         if not (shop and key):
             found |= dict(shop_domain=None, product_key=None, outcome="unusable")
         elif given := answers[message["run_ts"], shop, key]:

@@ -132,5 +132,5 @@ def warehouse_star_job(tables):
     }
     ids = {}
     for row in sorted(tables["products"], key=lambda row: row["row_id"]):
-        versions = {kind: repr(pick(row, "marketplace", *own.split())) for kind, own in kinds.items()}
-        yield row | {kind: ids.setdefault((kind, own), row["row_id"]) for kind, own in versions.items()}
+        versions = [(kind, repr(pick(row, "marketplace", *kinds[kind].split()))) for kind in kinds]
+        yield row | {version[0]: ids.setdefault(version, row["row_id"]) for version in versions}

@@ -1,4 +1,4 @@
-"""Making a job stop at a chosen point, and making files unreadable to show that they are not read."""
+"""Stopping a job at a chosen point, and spoiling files to show that they are not read."""
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager

@@ -19,7 +19,7 @@ FEED = "feeds/t_products/20250223-023007"
 
 
 def names_in_all_files(root):
-    lines = (line for file in Path(root, FEED).glob("*.json") for line in file.read_text().splitlines())
+    lines = "".join(file.read_text() for file in Path(root, FEED).glob("*.json")).splitlines()
     return sorted(json.loads(line)["name"] for line in lines)
 
 

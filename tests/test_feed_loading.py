@@ -20,8 +20,8 @@ LATER = build.file_lines(build.feed_path(2), {"url": "d"})
 
 @pytest.fixture(params=[FeedLineTable, FeedFolder])
 def deliver(request, make_tables, tmp_path, monkeypatch):
-    """Gives a job's input options for some lines. ``deliver.opened`` lists the files of each read."""
-    lines_of = request.param.lines
+    """Gives a job's input options for some lines. ``opened`` lists the files of each read."""
+    lines_of, root = request.param.lines, tmp_path / "crawler"
 
     def watched(source, file_paths):
         lines = lines_of(source, file_paths)
@@ -34,8 +34,8 @@ def deliver(request, make_tables, tmp_path, monkeypatch):
             return {"data_dir": make_tables(products=STORED, feed_lines=lines).dir}
         for path in {line["file_path"] for line in lines}:
             own = [line["line"] for line in lines if line["file_path"] == path]
-            write(tmp_path / "crawler" / path, "\n".join(own))
-        return {"data_dir": make_tables(products=STORED).dir, "feed_root": str(tmp_path / "crawler")}
+            write(root / path, "\n".join(own))
+        return {"data_dir": make_tables(products=STORED).dir, "feed_root": str(root)}
 
     options.opened = []
     monkeypatch.setattr(request.param, "lines", watched)
@@ -66,8 +66,8 @@ def test_a_second_load_opens_only_new_and_rejected_files(spark, deliver, workspa
     for lines in (SOUND + BLANK + FLAWED, everything, mended, mended):
         ledger = feed_ledger_job(spark, out_dir=workspace.root, **deliver(lines))
     assert deliver.opened == [[sound, flawed, blank], [flawed, later], [flawed]]
-    expected = {sound: 2, flawed: 1, blank: 0, later: 1}
-    assert dict(ledger.where("status = 'loaded'").select("file_path", "lines").collect()) == expected
+    loaded = ledger.where("status = 'loaded'").select("file_path", "lines")
+    assert dict(loaded.collect()) == {sound: 2, flawed: 1, blank: 0, later: 1}
     assert workspace.report("rejected_feeds").read().isEmpty()
 
 
@@ -80,7 +80,8 @@ def test_a_backlog_is_taken_in_bounded_parts_and_survives_a_stop(
     options = deliver([build.file_lines(path, {"url": path})[0] for path in paths])
     with stopping(Warehouse, "load", call=2, after=after):
         feed_load_job(spark, out_dir=workspace.root, **options)
-    assert column_of(feed_load_job(spark, out_dir=workspace.root, **options), "url") == sorted(paths)
+    loaded = feed_load_job(spark, out_dir=workspace.root, **options)
+    assert column_of(loaded, "url") == sorted(paths)
     assert list(map(len, deliver.opened)) == ([2, 2, 1] if after else [2, 2, 2, 1])
 
 

@@ -56,7 +56,8 @@ def test_random_menus_are_walked_in_depth_first_order(spark, make_tables, reques
         state[chance.choice("56789")]["url"] = None
         menus.append(build.capture(number, "T", "u", build.t_page(state)))
     tables = make_tables(category_pages=menus)
-    assert len(assert_same_rows(t_category_job(spark, tables.dir), pages.t_category_job(tables))) > 50
+    leaves = assert_same_rows(t_category_job(spark, tables.dir), pages.t_category_job(tables))
+    assert len(leaves) > 50
 
 
 def test_distances_in_random_graphs_are_those_of_a_breadth_first_search(spark, as_if_large):

@@ -28,4 +28,5 @@ def test_a_product_seen_before_and_after_a_run_shows_what_the_run_missed(spark,
 def test_products_that_are_still_listed_are_at_risk_but_have_not_ended(spark, make_tables):
     products = seen_in(old="04", brief="1", skipping="13", lasting="124", young="34", newest="4")
     result = product_survival(spark, make_tables(products=products).dir).orderBy("age")
-    assert [row[2:] for row in result.collect()] == [(0, 4, 1, 0.75), (1, 2, 0, 0.75), (2, 2, 1, 0.375)]
+    curve = [row[2:] for row in result.collect()]
+    assert curve == [(0, 4, 1, 0.75), (1, 2, 0, 0.75), (2, 2, 1, 0.375)]

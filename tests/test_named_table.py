@@ -32,7 +32,8 @@ def name():
 
 def files_of_other_runs(workspace, run):
     own = f"run={int(build.RUNS[run].timestamp()) * 10**6}"
-    return [f for f in Path(workspace.root, "tables/products").rglob("*.parquet") if own not in f.parts]
+    files = Path(workspace.root, "tables/products").rglob("*.parquet")
+    return [file for file in files if own not in file.parts]
 
 
 def test_plain_sql_reads_the_table_and_a_late_file_joins_its_run(spark, make_tables, out_dir, name):
@@ -47,7 +48,8 @@ def test_plain_sql_reads_the_table_and_a_late_file_joins_its_run(spark, make_tab
 
 
 def test_querying_or_loading_a_run_reads_no_other(spark, make_tables, workspace, name):
-    warehouse_table_job(spark, make_tables(products=STORED, feed_lines=NEW).dir, workspace.root, name)
+    on_time = make_tables(products=STORED, feed_lines=NEW).dir
+    warehouse_table_job(spark, on_time, workspace.root, name)
     both = make_tables(products=STORED, feed_lines=NEW + LATE).dir
     again = read_table(spark, make_tables(products=[build.product(0, "u", run=1)]).dir, "products")
     loader = Warehouse(workspace, "other", name)
@@ -68,7 +70,8 @@ def test_a_catalog_that_lost_the_name_gets_it_back_without_a_rewrite(
         return {file: file.stat().st_mtime_ns for file in files}
 
     data = make_tables(products=STORED, feed_lines=LATE + NEW).dir
-    inventory, before = rows_of(warehouse_table_job(spark, data, workspace.root, name)), stored_files()
+    inventory = rows_of(warehouse_table_job(spark, data, workspace.root, name))
+    before = stored_files()
     spark.sql(f"DROP TABLE {name}")
     assert_same_rows(warehouse_table_job(spark.newSession(), data, workspace.root, name), inventory)
     assert stored_files() == before
@@ -156,7 +159,7 @@ def test_a_bucket_that_a_hot_url_has_swollen_is_not_left_to_one_task(
     spark, make_tables, out_dir, settings
 ):
     settings({"spark.shelfline.skew.hotBucketBytes": "10000"})
-    rows = [build.product(n, "hot" if n > 40 else str(n), name=uuid.uuid4().hex) for n in range(5000)]
+    rows = [build.product(n, str(min(n, 41)), name=uuid.uuid4().hex) for n in range(5000)]
     current = bucketed_warehouse_job(spark, make_tables(products=rows).dir, out_dir, buckets=8)
     assert "Bucketed: true" not in plan_of(current) and "partial_min_by" in plan_of(current)
     assert current.count() == 42

@@ -23,7 +23,7 @@ def data(tmp_path):
 
 
 def deliver(data, table, number, rows):
-    """Let a file appear whole in a table's folder. Files are streamed in the order of their numbers."""
+    """Let a file appear whole in a table's folder. Files are streamed by rising number."""
     hidden = data / f"{table}.parquet" / f".{number}.parquet"
     write_file(hidden, table, rows)
     os.utime(hidden, (number, 1_700_000_000 + number))
@@ -67,8 +67,8 @@ def test_a_running_query_takes_each_file_that_arrives_after_its_start_once(spark
         assert column_of(running.result(), "name") == ["a", "b"]
 
     reply(3, "b", "c")
-    until_idle = stream_products(spark, str(data), workspace.root, poll_seconds=0.1, idle_seconds=0.2)
-    assert column_of(until_idle, "name") == ["a", "b", "c"] and not spark.streams.active
+    idled = stream_products(spark, str(data), workspace.root, poll_seconds=0.1, idle_seconds=0.2)
+    assert column_of(idled, "name") == ["a", "b", "c"] and not spark.streams.active
     reply(4, "d")
     assert column_of(stream_products(spark, str(data), workspace.root), "name") == list("abcd")
 
@@ -92,7 +92,12 @@ def test_a_seen_set_that_may_forget_stays_flat_over_forty_batches(
         deliver(data, "queue_messages", minute, rows)
 
     queries, start = [], runner.start
-    monkeypatch.setattr(runner, "start", lambda *a, **k: queries.append(start(*a, **k)) or queries[0])
+
+    def start_and_keep(*arguments, **options):
+        queries.append(start(*arguments, **options))
+        return queries[0]
+
+    monkeypatch.setattr(runner, "start", start_and_keep)
     passed = stream_url_dedupe(spark, str(data), out_dir, batches=40, forget_seconds=120)
     assert column_of(passed, "url") == [f"u{n:03}" for n in range(400)]
     states = [batch.stateOperators for batch in queries[0].recentProgress if batch.numInputRows]
