@@ -33,8 +33,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove lines that nearly repeat earlier ones, and the documents of which only scraps remain.
 
     A scrap has no word left, or has lost both most of its lines and most of its characters. That is
-    what becomes of a near copy, which the next stage could then no longer recognize. Null and wordless
-    texts stay as they are. Rows equal in id and text fare alike, and rows without an id come last.
+    what becomes of a near copy, which the next stage could then no longer recognize. Null and
+    wordless texts stay as they are. Rows equal in id and text fare alike, and rows without an id
+    come last.
     """
     without_text = F.struct("*").withField("text", F.lit("")).alias("document")
     rows = docs.select("doc_id", "text", without_text, F.length("text").alias("chars_before"))
@@ -60,8 +61,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample so that each source weighs as the square root of its size; copies keep their id.
 
-    Null is a source like any other, and a null text weighs as an empty one. Rows that share an id are
-    drawn equally often, and a row without one is drawn by its text.
+    Null is a source like any other, and a null text weighs as an empty one. Rows that share an id
+    are drawn equally often, and a row without one is drawn by its text.
     """
     rows = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
     return mixing.mix_sources(rows, mixing.plan_mix(docs)).select("document.*")
