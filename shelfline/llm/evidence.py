@@ -71,7 +71,7 @@ def _text_counts(chunks: Iterable[Ragged], labels: np.ndarray, bits: int) -> np.
 
 
 def _split_evidence(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """The gain in likelihood from giving a part of some texts a rate of its own. Rows are labels."""
+    """The gain in likelihood from giving a part of the texts its own rate. Rows are labels."""
     return _log_likelihood(part) + _log_likelihood(whole - part) - _log_likelihood(whole)
 
 

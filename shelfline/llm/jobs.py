@@ -94,10 +94,19 @@ def ring_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> Dat
 
 
 def near_duplicate_documents(
-    spark: SparkSession, data_dir: str, shingle_words: int = 2, threshold: float = 0.8
+    spark: SparkSession,
+    data_dir: str,
+    shingle_words: int = 2,
+    threshold: float = 0.8,
+    halves: int = minhash.Banding().halves,
+    hashes_per_half: int = minhash.Banding().hashes_per_half,
 ) -> DataFrame:
-    """Group the documents whose shingles nearly agree, and keep the first of each group."""
-    found = minhash.find_near_duplicates(read_documents(spark, data_dir), shingle_words, threshold)
+    """Group the documents whose shingles nearly agree, and keep the first of each group.
+
+    Longer halves make chance candidates rarer, and need more ``halves`` to miss as few links.
+    """
+    docs, banding = read_documents(spark, data_dir), minhash.Banding(halves, hashes_per_half)
+    found = minhash.find_near_duplicates(docs, shingle_words, threshold, banding)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
@@ -166,8 +175,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16
     """Whiten every usable embedding, and return one row for each of its leading components.
 
     ``n`` counts the distinct points that were fitted. ``deviation`` is n² times the point's squared
-    distance from their mean: exact, or null if that passes 64 bits. ``explained`` is the component's
-    share of the variance, and ``identity_error`` how far the result is from being white.
+    distance from their mean: exact, or null if that passes 64 bits. ``explained`` is the
+    component's share of the variance, and ``identity_error`` how far the result is from being
+    white.
     """
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     model = whitening.fit_whitening(vectors, GRID, components)
@@ -199,7 +209,9 @@ def number_copies(placed: DataFrame) -> DataFrame:
     return numbered.select(*placed.columns, F.col("pos").alias("copy"))
 
 
-def fill_sequences(placed: DataFrame, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def fill_sequences(
+    placed: DataFrame, docs: DataFrame, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The sequences that :func:`pack_documents` has laid out, with their token ids.
 
     ``docs`` needs each packed document only once, and each piece is found by its checksum.

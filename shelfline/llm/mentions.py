@@ -57,7 +57,8 @@ def base_mentions(docs: DataFrame) -> DataFrame:
         # Every base format holds a digit or an at sign.
         likely = pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]"))
         texts = [texts[row] for row in likely.to_pylist()]
-        if found := [(n, *span) for n, text in enumerate(texts) for span in base_spans(text.decode())]:
+        found = [(n, *span) for n, text in enumerate(texts) for span in base_spans(text.decode())]
+        if found:
             owners, kinds, *span = map(np.array, zip(*found))
             fields = Fields(texts)
             slots = fields.covering(owners, *span)
@@ -88,8 +89,8 @@ def find_slots(docs: DataFrame, wanted: DataFrame, keys_of: Keys) -> DataFrame:
     def find(rows: pa.RecordBatch, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         fields, found = Fields(texts), [np.zeros((2, 0), np.int64)]
         for slots in fields.slots():
-            passing = np.concatenate([shared.value.passing(keys) for keys in keys_of(fields, *slots)])
-            found.append(np.take(slots, np.unique(passing), axis=1))
+            passing = [shared.value.passing(keys) for keys in keys_of(fields, *slots)]
+            found.append(np.take(slots, np.unique(np.concatenate(passing)), axis=1))
         slots = np.hstack(found)
         slots = slots[:, ~_touch_base_matches(texts, *fields.spans(*slots))]
         owners, *span = fields.spans(*slots)
@@ -134,7 +135,7 @@ def _scan(
 
 
 def _mentions(
-    rows: pa.RecordBatch, kinds: np.ndarray, span: list[np.ndarray], fields: Fields, *slots: np.ndarray
+    rows: pa.RecordBatch, kinds: np.ndarray, span: list, fields: Fields, *slots: np.ndarray
 ) -> pa.RecordBatch:
     around = np.column_stack(list(fields.patterns(*slots)))
     patterns = Ragged(around.ravel(), np.arange(len(around) + 1) * around.shape[1])

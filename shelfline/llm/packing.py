@@ -2,9 +2,9 @@
 
 Each partition packs its own pieces by best fit, longest first, where they lie. Its nearly full bins
 are finished sequences. All underfull ones move up a tree as single items: the residues of several
-nodes are packed by best fit again, and so on up to the root. An underfull bin is sealed only when no
-other fits beside it. So only the residue is ever shuffled, and no task holds more than a fixed number
-of items.
+nodes are packed by best fit again, and so on up to the root. An underfull bin is sealed only when
+no other fits beside it. So only the residue is ever shuffled, and no task holds more than a fixed
+number of items.
 """
 
 import math
@@ -122,9 +122,10 @@ def _merge_residues(placed: DataFrame, rules: _Rules, items_below: float = math.
     )
     if nodes > 1:
         parents = _merge_residues(parents, rules, items)
-    moves = parents.where("bin != item").selectExpr("item AS bin", "bin AS parent", "offset AS shift")
-    after_move = {"bin": F.expr("ifnull(parent, bin)"), "offset": F.expr("offset + ifnull(shift, 0)")}
-    moved = placed.where("is_open").join(moves, "bin", "left").withColumns(after_move)
+    joined = parents.where("bin != item")
+    moves = joined.selectExpr("item AS bin", "bin AS parent", "offset AS shift")
+    places = {"bin": F.expr("ifnull(parent, bin)"), "offset": F.expr("offset + ifnull(shift, 0)")}
+    moved = placed.where("is_open").join(moves, "bin", "left").withColumns(places)
     return placed.where("NOT is_open").unionByName(moved.drop("parent", "shift"))
 
 

@@ -2,8 +2,8 @@
 
 Valid e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. They induce the
 lexical patterns around them, such as ``call me on <*>``. Those are applied to every text, and
-whatever fills their slots, of any shape, is a candidate. The graph of patterns and distinct values is
-scored in rounds, after Agichtein and Gravano, "Snowball" (2000):
+whatever fills their slots, of any shape, is a candidate. The graph of patterns and distinct values
+is scored in rounds, after Agichtein and Gravano, "Snowball" (2000):
 
 * A pattern's confidence is the mean confidence of its values, as if it also had two wrong ones.
 * A confident pattern vouches for its values, and passes its confidence on to them. They are then
@@ -45,8 +45,8 @@ def find_personal_data(
 
     Positions count code points, and ends are exclusive. Matches of the base formats are always
     reported, and those of different kinds may overlap. A discovered identifier is reported wherever
-    it occurs, but never where it touches a base match or lies within a longer one. ``seeds`` may name
-    further known identifiers, of up to four words, in a column ``value``.
+    it occurs, but never where it touches a base match or lies within a longer one. ``seeds`` may
+    name further known identifiers, of up to four words, in a column ``value``.
 
     A null or empty text has no spans, and a very long one is searched whole. Every row gets its own
     text's spans, also if its id is null or repeated. An empty table stays empty.
@@ -91,7 +91,8 @@ def _bootstrap(
 
     if seeds is not None:
         given = mentions.values_of(seeds.selectExpr("value AS text")).distinct()
-        yield believe(stage_table(given.join(values, "value", "left_anti").select("value", certain)))
+        unknown = given.join(values, "value", "left_anti")
+        yield believe(stage_table(unknown.select("value", certain)))
     for _ in range(rounds):
         patterns = _induce_patterns(docs, known, min_confidence)
         if patterns.isEmpty():

@@ -45,7 +45,7 @@ SEGMENT_FIELDS = (
 def build_segment(
     doc_ids: np.ndarray, vectors: np.ndarray, weights: np.ndarray, coordinates: Ragged
 ) -> Segment:
-    """Index ``vectors``, the impacts by term and document. Each term has a row of ``coordinates``."""
+    """Index ``vectors``, the impacts by term and document. Each term has its ``coordinates``."""
     members, impacts, block_sizes, summaries = [], [], [], []
     blocks = np.zeros(len(vectors), np.int64)
     for term, own in enumerate(coordinates.rows()):

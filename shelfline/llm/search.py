@@ -4,8 +4,8 @@ The queries are taken in groups of bounded size, and each group goes through fou
 
 1. Every document becomes a sparse vector over the group's terms. No other term can add to a score.
 2. An aggregation of those vectors gives the statistics of the whole corpus.
-3. Each partition indexes its vectors, in segments of bounded size, and the index is stored. Within a
-   segment, each term's list is clustered into blocks with a coordinatewise maximum as summary.
+3. Each partition indexes its vectors, in segments of bounded size, and the index is stored. Within
+   a segment, each term's list is clustered into blocks with a coordinatewise maximum as summary.
 4. A probe of the rarest lists in all segments gives each query a score that enough documents reach.
    The search then opens only the blocks whose summaries could reach it too.
 
@@ -39,7 +39,7 @@ QUERY_BYTES = Setting("spark.shelfline.search.queryBytes", 128 << 10)
 # A segment's documents times the group's terms. A task holds that many 32-bit impacts.
 SEGMENT_CELLS = Setting("spark.shelfline.search.segmentCells", 1 << 24)
 
-# A summary has so many coordinates at most. Further terms are bounded by their maxima in the segment.
+# The most coordinates of a summary. Further terms are bounded by their maxima in the segment.
 _SUMMARY_TERMS = 64
 _SEGMENT_POSTINGS = 1 << 20
 _BYTES_PER_QUERY = 16
@@ -59,8 +59,8 @@ class Bm25(NamedTuple):
 
     def damping(self, documents: int, total_length: int) -> Column:
         """A thousand times the count at which a term has half its impact, from ``length``."""
-        relative = f"(CAST(length AS decimal(12)) * {self.b_percent * documents}) div {total_length}"
-        return (100 - self.b_percent + F.expr(relative)) * self.k1_tenths
+        scaled = f"CAST(length AS decimal(12)) * {self.b_percent * documents}"
+        return (100 - self.b_percent + F.expr(f"({scaled}) div {total_length}")) * self.k1_tenths
 
     @staticmethod
     def impacts(counts: np.ndarray, damping: np.ndarray) -> np.ndarray:
@@ -81,7 +81,7 @@ class _Plan(NamedTuple):
 def rank_documents(
     docs: DataFrame, queries: DataFrame, top: int = 20, scoring: Bm25 = Bm25()
 ) -> DataFrame:
-    """Each row of ``queries`` once for each of its ``top`` documents: ``rank``, ``doc_id``, ``score``.
+    """Each query once for each of its ``top`` documents, with ``rank``, ``doc_id`` and ``score``.
 
     Both tables have a ``text``. Its terms are the runs of ASCII letters and digits and of anything
     outside ASCII, with A-Z in lower case. A term that a query repeats counts each time. Texts of
@@ -187,7 +187,8 @@ def _plan(numbers: list[int], asked: Ragged, holders: np.ndarray, weights: np.nd
     for own in terms.rows():
         for end, term in enumerate(own.tolist(), start=1):
             companions[term].append(own[:end][-_SUMMARY_TERMS:])
-    nearest = [np.unique(np.concatenate(companions[t]))[-_SUMMARY_TERMS:] for t in range(len(ranks))]
+    together = (np.unique(np.concatenate(companions[term])) for term in range(len(ranks)))
+    nearest = [own[-_SUMMARY_TERMS:] for own in together]
     listed = np.concatenate([np.zeros(0, np.int64), *nearest])
     coordinates = Ragged(listed, bounds_of([len(own) for own in nearest]))
     return _Plan(dict(zip(numbers, queries)), ranks, weights, coordinates)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At most 32 MB. Beyond four million keys more strangers pass, which costs time but changes no result.
+# At most 32 MB. Beyond four million keys more strangers pass, which costs only time.
 _MOST_WORD_BITS = 22
 _BIT_SHIFTS = (40, 46, 52, 58)
 
@@ -29,6 +29,7 @@ def build_sieve(keys: DataFrame, count: int) -> Sieve:
     """A sieve for ``count`` hashes in the column ``key``. Only its words leave the executors."""
     words = np.zeros(1 << min((8 * count).bit_length(), _MOST_WORD_BITS), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _BIT_SHIFTS)
-    filled = keys.groupBy(F.expr(f"key & {len(words) - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
+    by_word = keys.groupBy(F.expr(f"key & {len(words) - 1}"))
+    filled = by_word.agg(F.expr(f"bit_or({bits})")).toArrow()
     words[filled[0].to_numpy()] = filled[1].to_numpy()
     return Sieve(words)

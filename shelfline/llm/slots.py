@@ -1,9 +1,9 @@
 """The places in a text where an identifier could stand, with the lexical patterns around them.
 
 A *field* is a run of letters and digits, or several that marks join, as in ``@jane_doe``. Groups of
-digits also join across blanks and brackets, as in ``(555) 123-4567``. A *slot* is one to four fields
-of a line, of any shape. Its patterns are made of the fields beside it in that line, with A-Z in lower
-case and all digits alike. Values and patterns are 64-bit hashes throughout.
+digits also join across blanks and brackets, as in ``(555) 123-4567``. A *slot* is one to four
+fields of a line, of any shape. Its patterns are made of the fields beside it in that line, with A-Z
+in lower case and all digits alike. Values and patterns are 64-bit hashes throughout.
 """
 
 from collections.abc import Iterator, Sequence

@@ -48,8 +48,8 @@ def tokenize_into_pieces(
 
     A document is its text's ids and then ``end_id``, ``doc_tokens`` in all; a null or empty text is
     that id alone. Only a longer document than ``max_tokens`` is cut, into full pieces and a rest.
-    ``ids`` holds the bytes of ``ID_TYPE``. Every row is tokenized, also if it repeats another or has
-    a null id, and other columns are dropped. An empty table gives no pieces.
+    ``ids`` holds the bytes of ``ID_TYPE``. Every row is tokenized, also if it repeats another or
+    has a null id, and other columns are dropped. An empty table gives no pieces.
     """
     cut = piece_cutter(docs.sparkSession, tokenizer_path, max_tokens, end_id)
     schema = StructType([*StructType.fromDDL(PIECE_FIELDS), *docs.select(*carry).schema])

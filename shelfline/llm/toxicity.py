@@ -7,13 +7,13 @@ repeating an insult tells more, but less each time, and
 
     logit = bias + sum of w x + sum over pairs of terms of <v, v'> x x'
 
-The pairs let two words be toxic together that are harmless apart, such as an insult and the name
-of a group. Their sum takes linear time, as a square of sums less a sum of squares. A text is as toxic
+The pairs let two words be toxic together that are harmless apart, such as an insult and the name of
+a group. Their sum takes linear time, as a square of sums less a sum of squares. A text is as toxic
 as its worst window, in training as in scoring. So length is no evidence, and padding hides nothing.
 
 Telling terms are a few among very many, and telling pairs fewer still. Each parameter therefore
-learns at a pace that follows the evidence for it, and stays zero without any. The model is fitted on
-a bounded sample; scoring covers every whole text and shuffles nothing.
+learns at a pace that follows the evidence for it, and stays zero without any. The model is fitted
+on a bounded sample; scoring covers every whole text and shuffles nothing.
 """
 
 from typing import NamedTuple
@@ -27,7 +27,14 @@ from shelfline.functions.evaluation import compute_once
 from shelfline.llm import evidence
 from shelfline.llm.frames import per_text
 from shelfline.llm.training import Sample, labelled_sample, sigmoid
-from shelfline.llm.words import Ragged, bounds_of, hash_spans, joined_bytes, letter_runs, text_chunks
+from shelfline.llm.words import (
+    Ragged,
+    bounds_of,
+    hash_spans,
+    joined_bytes,
+    letter_runs,
+    text_chunks,
+)
 
 # A window is two blocks of so many words, and starts at every block.
 BLOCK_WORDS = 128
@@ -36,8 +43,8 @@ _WEIGHT_BITS, _FACTOR_BITS = 22, 18
 _STEM_BYTES = (4, 5, 6)
 _WEIGHT_RATE, _WEIGHT_DECAY = 0.2, 1e-4
 _FACTOR_RATE, _FACTOR_DECAY = 0.1, 1e-4
-# A parameter learns at half the rate with this log-likelihood ratio. Chance gives the first to about
-# one term in 5,000, and the second to one pair in 60 million.
+# A parameter learns at half the rate with this log-likelihood ratio. Chance gives the first to
+# about one term in 5,000, and the second to one pair in 60 million.
 _EVEN_TERM_EVIDENCE, _EVEN_PAIR_EVIDENCE = 7.0, 16.0
 # Training assumes this share of further texts that are empty and clean, so a bland window is too.
 _EMPTY_SHARE = 0.02
@@ -76,8 +83,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on at most ``max_rows`` labelled texts of together at most ``max_bytes``.
 
-    ``labels`` marks ids with 0 or 1; null and contradictory labels are ignored. Without any, as with
-    an empty table, the model scores every text 0.5.
+    ``labels`` marks ids with 0 or 1; null and contradictory labels are ignored. Without any, as
+    with an empty table, the model scores every text 0.5.
     """
     return train(labelled_sample(docs, labels, label, max_rows, max_bytes))
 
@@ -132,7 +139,7 @@ def train(sample: Sample, rank: int = 8, steps: int = 150, seed: int = 0) -> Tox
 
 
 def hashed_terms(texts: list[bytes]) -> Ragged:
-    """A row for each word of each text: its hash and those of its stems, with 0 for one it lacks."""
+    """A row for each word of each text: its hash and its stems', with 0 for a stem it lacks."""
     lower = pc.utf8_lower(pa.array([text.decode(errors="replace") for text in texts]))
     data, bounds = joined_bytes(lower.cast(pa.binary()).to_pylist())
     starts, ends = letter_runs(data)
@@ -145,7 +152,7 @@ def hashed_terms(texts: list[bytes]) -> Ragged:
 
 
 def weight_slots(hashes: np.ndarray) -> np.ndarray:
-    """A term's weight is the sum of two slots, so a chance collision lends it only half of another's."""
+    """A term's weight is the sum of two slots, so a collision lends it only half of another's."""
     halves = hashes.view(np.uint32) >> 32 - _WEIGHT_BITS
     return halves.view(np.int32)
 
@@ -202,7 +209,8 @@ def _joined(parts: list[_Rows]) -> _Rows:
 def _window_logits(model: ToxicityModel, rows: _Rows) -> tuple[Ragged, np.ndarray]:
     """The logits of each text's windows, and for each factor its sum in every window."""
     weighted, factored, count = rows.weighted, rows.factored, rows.bounds[-1]
-    singles = np.bincount(weighted.windows, model.weights[weighted.slots] * weighted.strengths, count)
+    linear = model.weights[weighted.slots] * weighted.strengths
+    singles = np.bincount(weighted.windows, linear, count)
     scaled = model.factors[factored.slots].T * factored.strengths
     sums = np.reshape([np.bincount(factored.windows, own, count) for own in scaled], (-1, count))
     with_self = np.bincount(factored.windows, (scaled**2).sum(axis=0), count)

@@ -152,7 +152,7 @@ def polarised_covariance(points: DataFrame, count: int, sums: list[int]) -> np.n
     partials = points.mapInArrow(add_up, "pair long, high decimal(38), low decimal(38)")
     totals = sorted(partials.groupBy("pair").sum("high", "low").collect())
     squares = np.zeros((dimensions, dimensions), object)
-    squares[upper] = squares[upper[::-1]] = [int(high) * _LIMB + int(low) for _, high, low in totals]
+    squares[upper] = squares.T[upper] = [int(high) * _LIMB + int(low) for _, high, low in totals]
 
     # Entry (a, b) describes the sum of two dimensions, and entry (a, a) dimension a alone.
     rests = np.array([total % count for total in sums], object)

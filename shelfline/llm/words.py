@@ -124,7 +124,7 @@ def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def letter_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the runs of letters and digits in :func:`joined_bytes` of valid UTF-8."""
+    """The :func:`runs` of letters and digits in :func:`joined_bytes` of valid UTF-8."""
     inside = _IS_LETTER_BYTE.take(data)
     # Outside ASCII, runs are parted by the signs of Latin-1 and by general punctuation.
     signs, marks = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)

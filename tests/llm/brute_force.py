@@ -125,14 +125,14 @@ def best_fit_decreasing(items, capacity):
 
 
 def bootstrapped_values(texts, rounds):
-    """What the patterns discover in one-line texts of plain words, with e-mail addresses as seeds."""
+    """What patterns discover in one-line texts of plain words, with addresses as seeds."""
     slots = []
     for own in map(str.split, texts):
         folded = [re.sub("[0-9]", "0", word.lower()) for word in own]
         for start, end in combinations(range(len(own) + 1), 2):
-            shapes = [(1, 1), (1, 0), (2, 0), (3, 0), (0, 1), (0, 2)][: 6 if end == start + 1 else 1]
-            fitting = [(a, b) for a, b in shapes if start >= a and end + b <= len(own)]
-            around = {(*folded[start - a : start], None, *folded[end : end + b]) for a, b in fitting}
+            shapes = [(1, 1)] + [(1, 0), (2, 0), (3, 0), (0, 1), (0, 2)] * (end == start + 1)
+            shapes = [(a, b) for a, b in shapes if start >= a and end + b <= len(own)]
+            around = {(*folded[start - a : start], None, *folded[end : end + b]) for a, b in shapes}
             slots += [(" ".join(own[start:end]), around)] * (end - start <= 4)
     pattern_slots = Counter(pattern for _, around in slots for pattern in around)
     value_slots = Counter(value for value, _ in slots)

@@ -75,7 +75,8 @@ def test_a_toxicity_score_is_the_worst_window_with_every_pair_multiplied_out(spa
 
 def test_a_quality_score_is_the_softmax_of_the_mean_vector(spark):
     numbers, slots = np.random.default_rng(1), 1 << 18
-    model = quality_classifier.SubwordModel(*map(numbers.standard_normal, [(slots + 1, 3), (3, 2), 2]))
+    shapes = (slots + 1, 3), (3, 2), 2
+    model = quality_classifier.SubwordModel(*map(numbers.standard_normal, shapes))
 
     def gram_slot(gram):
         state = 0
@@ -182,7 +183,8 @@ def test_a_sample_keeps_to_its_bounds_and_favours_the_rare_label(spark):
 
 
 def test_huge_texts_do_not_crowd_the_others_out_of_a_sample(spark):
-    rows = [(n, f"text {n:04}" * (1 if n < 200 else 120 if n < 220 else 1000), n % 2) for n in range(230)]
+    repeats = [1] * 200 + [120] * 20 + [1000] * 10
+    rows = [(n, f"text {n:04}" * times, n % 2) for n, times in enumerate(repeats)]
     docs = documents(spark, rows, "truth int")
     sizes = list(map(len, labelled_sample(docs, docs, "truth", 500, 10_000).texts.to_pylist()))
     assert 9990 < sum(sizes) <= 10_000 and len(sizes) > 100

@@ -79,7 +79,8 @@ def test_documents_can_be_read_back_after_several_levels_of_merging(spark, path,
     parts = []
     for sequence in rows_of(packing.assemble_sequences(packed)):
         ids = np.frombuffer(sequence["ids"], tokens.ID_TYPE).tolist()
-        parts += [own | {"ids": ids[own["offset"] :][: own["length"]]} for own in sequence["pieces"]]
+        for piece in sequence["pieces"]:
+            parts.append(piece | {"ids": ids[piece["offset"] :][: piece["length"]]})
     found = {}
     for part in sorted(parts, key=lambda part: part["start"]):
         assert part["start"] == len(found.setdefault(part["doc_id"], []))

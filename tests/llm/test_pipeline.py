@@ -72,7 +72,8 @@ def test_every_stage_takes_repeated_rows_null_ids_and_clashing_columns(spark, tm
     repeated, nameless = (lines(prose(chance, 60)) for _ in range(2))
     texts = [(1, repeated)] * 3 + [(None, nameless), (None, repeated), (None, None), (2, None)]
     texts += [(n, lines(prose(chance, 60))) for n in range(10, 20)]
-    docs = with_clashes(documents(spark, [(*own, None, None, None) for own in texts], OTHER_COLUMNS))
+    rows = [(*own, None, None, None) for own in texts]
+    docs = with_clashes(documents(spark, rows, OTHER_COLUMNS))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     docs.selectExpr("doc_id", "int(NULL) AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
 
@@ -84,8 +85,9 @@ def test_every_stage_takes_repeated_rows_null_ids_and_clashing_columns(spark, tm
         kept[name] = Counter(pick(row, "doc_id", "text") for row in rows_of(docs))
     assert kept["toxicity"] == Counter(texts)
     assert kept["line_dedup"] == kept["near_dedup"] == Counter(texts) - Counter([(None, repeated)])
-    assert kept["mixing"].keys() <= kept["near_dedup"].keys() and kept["mixing"][1, repeated] % 3 == 0
-    keys = [pick(row, "doc_id", "copy", "piece") for row in rows_of(pack(spark, docs, str(tmp_path)))]
+    assert kept["mixing"].keys() <= kept["near_dedup"].keys()
+    assert kept["mixing"][1, repeated] % 3 == 0
+    keys = pack(spark, docs, str(tmp_path)).select("doc_id", "copy", "piece").collect()
     assert len(set(keys)) == len(keys) == kept["mixing"].total()
 
 

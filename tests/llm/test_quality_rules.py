@@ -68,7 +68,8 @@ def test_cutoffs_are_those_of_testing_each_rules_ladder_row_by_row(spark):
     docs = documents(spark, rows, "lang string, truth int")
     judged, cutoffs = judge(spark, docs, [(n, truth) for n, _, _, truth in rows])
     rules, expected = quality_rules.RULES, set()
-    signals = judged.where("NOT base_failed").selectExpr("lang", "truth", *(r.signal for r in rules))
+    passing = judged.where("NOT base_failed")
+    signals = passing.selectExpr("lang", "truth", *(rule.signal for rule in rules))
     for lang in "ab":
         own = np.array([row[1:] for row in signals.collect() if row.lang == lang], float)
         good, bad = own[own[:, 0] == 1, 1:], own[own[:, 0] == 0, 1:]

@@ -51,7 +51,8 @@ def test_copies_and_unusable_vectors_do_not_move_the_fit(spark):
 
     distinct = np.array(column_of(whitened.where("vec_id < 60"), "whitened"))
     assert model.count == 60 and model.identity_error < 1e-9
-    assert np.allclose(distinct.mean(axis=0), 0) and np.allclose(distinct.T @ distinct / 60, np.eye(3))
+    assert np.allclose(distinct.mean(axis=0), 0)
+    assert np.allclose(distinct.T @ distinct / 60, np.eye(3))
 
 
 def test_flat_directions_give_no_component_and_equal_ones_share_the_variance(spark):
