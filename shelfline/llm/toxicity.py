@@ -41,8 +41,9 @@ BLOCK_WORDS = 128
 
 _WEIGHT_BITS, _FACTOR_BITS = 22, 18
 _STEM_BYTES = (4, 5, 6)
-_WEIGHT_RATE, _WEIGHT_DECAY = 0.2, 1e-4
-_FACTOR_RATE, _FACTOR_DECAY = 0.1, 1e-4
+_WEIGHT_RATE, _FACTOR_RATE = 0.2, 0.1
+# Every parameter has a normal prior, whose variance is this times its pace.
+_PRIOR_VARIANCE = 20
 # A parameter learns at half the rate with this log-likelihood ratio. Chance gives the first to
 # about one term in 5,000, and the second to one pair in 60 million.
 _EVEN_TERM_EVIDENCE, _EVEN_PAIR_EVIDENCE = 7.0, 16.0
@@ -229,9 +230,9 @@ def _gradients(model: ToxicityModel, rows: _Rows, labels: np.ndarray) -> list[np
     def per_slot(cells: _Cells, per_window: np.ndarray, slots: int, power: int = 1) -> np.ndarray:
         return np.bincount(cells.slots, per_window[cells.windows] * cells.strengths**power, slots)
 
-    of_weights = per_slot(rows.weighted, errors, len(model.weights)) + _WEIGHT_DECAY * model.weights
+    of_weights = per_slot(rows.weighted, errors, len(model.weights))
     with_self = per_slot(rows.factored, errors, len(model.factors), power=2)
-    of_factors = (_FACTOR_DECAY - with_self[:, None]) * model.factors
+    of_factors = -with_self[:, None] * model.factors
     for column, own in zip(of_factors.T, sums):
         column += per_slot(rows.factored, errors * own, len(column))
     return [of_weights, of_factors, errors.sum() + _EMPTY_SHARE * sigmoid(model.bias)]
@@ -242,9 +243,11 @@ def _descend(
 ) -> None:
     """Adam, with rates that fall to zero."""
     rates = _WEIGHT_RATE * paces[0], _FACTOR_RATE * paces[1], _WEIGHT_RATE
+    decays = *(1 / (_PRIOR_VARIANCE * pace * len(labels)) for pace in paces), 0
     moments = [np.zeros((2, *values.shape)) for values in model]
     for step in range(steps):
         gradients = _gradients(model, rows, labels)
+        gradients = [own + decay * values for own, decay, values in zip(gradients, decays, model)]
         for values, gradient, (mean, square), rate in zip(model, gradients, moments, rates):
             mean += (gradient - mean) / min(step + 1, 10)
             square += (gradient**2 - square) / min(step + 1, 1000)

@@ -28,7 +28,7 @@ def test_each_stage_acts_on_what_the_last_one_kept_and_the_ids_are_delivered(spa
     texts = {n: lines(own) for n, own in enumerate(originals)}
     # The insult is made up. The last toxic documents have no label.
     toxic = {n: lines([*prose(chance, 90), "blorgle"]) for n in range(200, 240)}
-    copy, rewrapped, signed, scrap = 300, 301, 302, 303
+    copy, rewrapped, signed, scrap = range(300, 304)
     texts |= toxic | dict(enumerate(ODD_TEXTS, start=400))
     texts |= {0: f"{texts[0]}\n{footer}", copy: texts[1], rewrapped: lines(originals[2], 75)}
     texts |= {signed: f"words of its own\n{footer} indeed", scrap: f"{texts[3]}\nposted again"}
