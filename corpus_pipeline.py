@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.llm import jobs, line_dedup, minhash, mixing, toxicity
 from shelfline.llm.tables import read_documents, read_table
 from shelfline.llm.words import WORD_PATTERN
+from shelfline.operators.joins import Lookup
 from shelfline.sources.scratch import new_folder
 
 
@@ -32,19 +33,19 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that nearly repeat earlier ones, and the documents of which only scraps remain.
 
-    A scrap has no word left, or has lost both most of its lines and most of its characters. That is
-    what becomes of a near copy, which the next stage could then no longer recognize. Null and
-    wordless texts stay as they are. Rows equal in id and text fare alike, and rows without an id
-    come last.
+    A document that loses a line is a scrap if it has no word left, or if it was a near copy, which
+    the next stage could no longer tell. Null and wordless texts stay as they are. Rows equal in id
+    and text fare alike, and rows without an id come last.
     """
     without_text = F.struct("*").withField("text", F.lit("")).alias("document")
-    rows = docs.select("doc_id", "text", without_text, F.length("text").alias("chars_before"))
-    cleaned = line_dedup.remove_similar_lines(rows)
+    cleaned = line_dedup.remove_similar_lines(docs.select("doc_id", "text", without_text))
+    copies = _near_duplicates(docs).where("NOT kept").selectExpr("doc_id", "true AS was_copy")
+    judged = Lookup(copies.distinct(), ["doc_id"]).join(cleaned, "left")
+    has_own_words = F.col("was_copy").isNull() & judged.text.rlike(WORD_PATTERN)
     n_chars = F.expr("if(n_removed > 0, length(text), document.n_chars)")
-    document = cleaned.document.withField("text", cleaned.text).withField("n_chars", n_chars)
-    mostly_lost = F.expr("2 * n_removed > n_lines AND 2L * length(text) < chars_before")
-    is_scrap = (cleaned.n_removed > 0) & (mostly_lost | ~cleaned.text.rlike(WORD_PATTERN))
-    return cleaned.where(~is_scrap).select(document.alias("document")).select("document.*")
+    document = judged.document.withField("text", judged.text).withField("n_chars", n_chars)
+    staying = judged.where((judged.n_removed == 0) | has_own_words)
+    return staying.select(document.alias("document")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and wordless texts all stay, as do rows without an id. Rows that share an id are one
     document, and stay or go together.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    found = minhash.find_near_duplicates(rows, shingle_words=5, threshold=0.8)
-    return found.where("kept").select("document.*")
+    return _near_duplicates(docs).where("kept").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -104,3 +103,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     if out_dir:
         stored("sequences", jobs.fill_sequences(docs, results["near_dedup"]))
     return docs
+
+
+def _near_duplicates(docs: DataFrame) -> DataFrame:
+    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return minhash.find_near_duplicates(rows, shingle_words=5, threshold=0.8)
