@@ -11,7 +11,9 @@ verified where they meet, and count only in the first block that they agree in.
 count per vector and a spanning forest, never its pairs.
 
 Rotated coordinates are rounded to small integers, and the budget is widened to cover that. All
-distances in blocks are then exact, so every task decides alike which block a pair belongs to.
+distances in blocks are then exact, so every task decides alike which block a pair belongs to. Only
+those integers travel to the cells, and they settle nearly every pair. A vector's floats follow it
+to a tile only if it has a pair there that lies within rounding error of the threshold.
 """
 
 import math
@@ -58,6 +60,12 @@ class _Geometry(NamedTuple):
         per_coordinate = (_SCALE * math.sqrt(2 * (1 - self.threshold) / dimensions) + 1) ** 2
         return [(slice(a, b), math.ceil(per_coordinate * (b - a))) for a, b in pairwise(cuts)]
 
+    def doubtful_range(self, dimensions: int) -> tuple[int, int]:
+        """Rounded vectors link up to the first squared distance, and never beyond the second."""
+        distance, error = _SCALE * math.sqrt(2 * (1 - self.threshold)), math.sqrt(dimensions) + 0.01
+        sure = math.floor((distance - error) ** 2) if distance > error else -1
+        return sure, math.ceil((distance + error) ** 2)
+
     def rotation(self, dimensions: int) -> np.ndarray:
         random = np.random.default_rng(self.seed).standard_normal((dimensions, dimensions))
         return np.linalg.qr(random)[0]
@@ -93,7 +101,7 @@ def find_similar_vectors(
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .withColumns({"point": F.monotonically_increasing_id(), "rounded": encode("embedding")})
     )
-    found = stage_table(_range_join(distinct.drop(*_DIGEST), geometry))
+    found = _range_join(distinct.drop(*_DIGEST), geometry)
 
     totals = found.groupBy("point").agg(F.sum("neighbours").alias("neighbours"))
     degrees = distinct.join(totals, "point", "left").selectExpr(
@@ -123,13 +131,20 @@ def _range_join(points: DataFrame, geometry: _Geometry) -> DataFrame:
         .selectExpr("point", "block", "xxhash64(dimensions, block, place) AS cell", "at_home")
     )
     roles = visits.selectExpr("*", "true AS is_probe", "at_home AS is_member")
-    tiles = in_tiles(roles, "cell", ["point"], F.lit(1 / tile)).join(points, "point")
+    tiles = in_tiles(roles, "cell", ["point"], F.lit(1 / tile))
+    visit = ", ".join(map(" ".join, tiles.dtypes))
+    fields = f"{visit}, first_id long, neighbours long, root_id long, in_doubt boolean"
 
     def compare(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[dict]:
         return (_compare(batch[start:end], geometry) for start, end in pairwise(bounds.tolist()))
 
-    fields = "point long, neighbours long, first_id long, root_id long"
-    return map_groups(tiles, ["cell", "tile"], compare, fields)
+    def compared(own: DataFrame, payload: DataFrame) -> DataFrame:
+        loaded = own.join(payload, "point")
+        return stage_table(map_groups(loaded, ["cell", "tile"], compare, fields))
+
+    settled = compared(tiles, points.drop("embedding"))
+    doubted = compared(settled.where("in_doubt").select(tiles.columns), points)
+    return settled.union(doubted).where("neighbours > 0")
 
 
 def _rounded(embeddings: pa.Array, geometry: _Geometry) -> pa.Array:
@@ -202,27 +217,39 @@ def _grid(axes: int, cells: int) -> list[int]:
 
 
 def _compare(tile: pa.RecordBatch, geometry: _Geometry) -> dict:
+    """Link the sure pairs and mark the doubtful ones; or, given the floats, settle just those."""
     point, first_id, copies, at_home = arrays_of(tile, "point", "first_id", "copies", "at_home")
-    coordinates, units = _coordinates(tile["rounded"]), _units(tile["embedding"])
-    *earlier, (axes, budget) = geometry.blocks(units.shape[1])[: tile["block"][0].as_py() + 1]
+    coordinates = _coordinates(tile["rounded"])
+    units = _units(tile["embedding"]) if "embedding" in tile.column_names else None
+    *earlier, (axes, budget) = geometry.blocks(coordinates.shape[1])[: tile["block"][0].as_py() + 1]
+    sure, possible = geometry.doubtful_range(coordinates.shape[1])
     own = np.ascontiguousarray(coordinates[:, axes])
     roles = map(np.flatnonzero, arrays_of(tile, "is_probe", "is_member"))
     neighbours, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    in_doubt = np.zeros(len(tile), bool)
     for probes, members in _nearby(own, *roles, budget):
         hits = _within(own[probes], own[members], budget)
         probes, hits = probes[rows := hits.any(axis=1)], hits[rows]
         # Two points of one cell meet twice, once in each role.
         hits &= ~at_home[probes, None] | (point[probes, None] < point[members])
-        hits &= units[probes] @ units[members].T >= geometry.threshold
+        hits &= _within(coordinates[probes], coordinates[members], possible)
         probes, hits = probes[rows := hits.any(axis=1)], hits[rows]
         for other, allowed in earlier if len(probes) else ():
             hits &= ~_within(coordinates[probes, other], coordinates[members, other], allowed)
-        probe, member = np.nonzero(hits)
+        doubts = hits & ~_within(coordinates[probes], coordinates[members], sure)
+        if units is None:
+            in_doubt[probes[doubts.any(axis=1)]] = in_doubt[members[doubts.any(axis=0)]] = True
+            probe, member = np.nonzero(hits & ~doubts)
+        else:
+            cosines = units[probes] @ units[members].T
+            probe, member = np.nonzero(doubts & (cosines >= geometry.threshold))
         np.add.at(neighbours, probes[probe], copies[members[member]])
         np.add.at(neighbours, members[member], copies[probes[probe]])
         connect(roots, probes[probe], members[member])
-    found = dict(point=point, neighbours=neighbours, first_id=first_id, root_id=first_id[roots])
-    return {name: column[neighbours > 0] for name, column in found.items()}
+    reported = np.flatnonzero((neighbours > 0) | in_doubt)
+    found = dict(neighbours=neighbours, root_id=first_id[roots], in_doubt=in_doubt)
+    given = dict(zip(tile.column_names, tile.columns))
+    return {name: column.take(reported) for name, column in (given | found).items()}
 
 
 def _nearby(

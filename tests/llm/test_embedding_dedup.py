@@ -34,6 +34,17 @@ def test_no_link_is_missed_or_counted_twice(spark, settings, dimensions, tile):
     assert_same_rows(find_similar_vectors(rows.checkpoint()).drop("embedding"), all_pairs(vectors))
 
 
+def test_cosines_within_rounding_error_of_the_threshold_are_settled_by_the_floats(spark):
+    chance, vectors = np.random.default_rng(1), []
+    for cosine in 0.95 + np.outer([-1, 1], np.logspace(-12, -2, 60)).ravel():
+        one, other = np.linalg.qr(chance.standard_normal((64, 2)))[0].T
+        vectors += [one, cosine * one + np.sqrt(1 - cosine**2) * other]
+    vectors = np.array(vectors)
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), ["vec_id", "embedding"])
+    found = find_similar_vectors(rows.checkpoint()).drop("embedding")
+    assert sum(row["n_links"] for row in assert_same_rows(found, all_pairs(vectors))) == 120
+
+
 def test_unusable_vectors_link_with_nothing_not_even_their_copies(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     cases = [(n, vector, 0, n) for n, vector in enumerate(unusable * 2, start=10)]
