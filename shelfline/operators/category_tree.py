@@ -33,6 +33,7 @@ from shelfline.operators.page_state import (
     with_state,
 )
 from shelfline.session import task_count
+from shelfline.sources.scratch import materialize_measuring
 from shelfline.tuning import ROWS_PER_KEY
 
 # A walk that goes deeper than this is taken for a cycle.
@@ -108,32 +109,36 @@ def walk_menus(category_pages: DataFrame, max_depth: int = MAX_DEPTH) -> DataFra
 
 
 def category_leaves(menus: DataFrame) -> DataFrame:
-    """One row per path to a leaf in stored :func:`walk_menus`, with its ``depth`` and its place
-    ``pos`` in the page's depth-first walk. A leaf that two paths lead to is there twice."""
-    spark, keys = menus.sparkSession, ["capture_id", "node"]
-    siblings = Window.partitionBy(*keys).orderBy("place")
-    steps = (
-        menus.selectExpr("capture_id", "graph.height", "graph.leaves", "inline(graph.nodes)")
-        .selectExpr(*keys, "height", "leaves", "posexplode(steps) AS (place, step)")
-        .withColumn("skipped", F.sum("step.paths").over(siblings) - F.col("step.paths"))
-        # Every visit of a link yields all the paths below it, which bounds how many it can have.
-        .withColumn("most_visits", F.expr("leaves div step.paths"))
-        .select(*keys, "step.child", "step.slug", "skipped", "most_visits")
+    """One row per path to a leaf in stored :func:`walk_menus`, so a leaf may be there twice.
+
+    ``pos`` is its place in the page's depth-first walk, and ``depth`` is 1 for a root.
+    """
+    spark, hot_rows = menus.sparkSession, ROWS_PER_KEY.of(menus.sparkSession)
+    # In a tree there is no surplus of paths over leaves, and no node is visited twice.
+    pages = menus.where("graph IS NOT NULL").selectExpr(
+        "capture_id", "run_ts", "graph.*", "graph.leaves - size(leaf_slugs) AS surplus"
     )
-    height, most_leaves = menus.agg(F.max("graph.height"), F.max("graph.leaves")).first()
-    is_crowded = (most_leaves or 0) > ROWS_PER_KEY.of(spark)
-    links = Lookup(steps, keys, "most_visits" if is_crowded else None)
-
-    start = f"{_ABOVE_ROOTS} AS node", "0L AS pos", "0 AS depth", "string(NULL) AS category_slug"
-    visits = menus.where("graph IS NOT NULL").selectExpr("capture_id", "run_ts", *start)
-    for _ in range(height or 0):
-        if is_crowded and links.is_small:
+    starts, (height, surplus) = materialize_measuring(
+        pages.drop("nodes"), F.max("height"), F.max("surplus")
+    )
+    links = Lookup(_links(pages), ["capture_id", "node"], "most_visits")
+
+    def starting(levels: int) -> DataFrame:
+        nothing_yet = "0L AS pos", "0 AS depth", "string(NULL) AS category_slug"
+        own = starts.where(F.col("height") == levels)
+        return own.selectExpr("capture_id", "run_ts", f"{_ABOVE_ROOTS}L AS node", *nothing_yet)
+
+    visits = starting(0).limit(0)
+    for levels_left in range(height or 0, 0, -1):
+        # Each page joins in as late as it can, so one deep page costs the others nothing.
+        visits = visits.union(starting(levels_left))
+        if surplus > hot_rows and links.is_small:
             visits = visits.repartition(task_count(spark), "capture_id", "pos")
-        # A visit that has reached its leaf finds no link, and stays as it is.
+        # A visit that has reached its leaf stays as it is, on a node of its own that has no links.
         visits = links.join(visits, "left").selectExpr(
             "capture_id",
             "run_ts",
-            "ifnull(child, node) AS node",
+            f"if(slug IS NULL, ifnull(child, node), {_ABOVE_ROOTS - 1} - pos - skipped) AS node",
             "pos + ifnull(skipped, 0) AS pos",
             "depth + int(child IS NOT NULL) AS depth",
             "ifnull(category_slug, slug) AS category_slug",
@@ -182,6 +187,18 @@ def ancestor_pairs(category_pages: DataFrame) -> DataFrame:
     )
 
 
+def _links(pages: DataFrame) -> DataFrame:
+    """Each link, with the paths ``skipped`` through earlier siblings and a bound on its visits."""
+    siblings = Window.partitionBy("capture_id", "node").orderBy("place")
+    return (
+        pages.selectExpr("capture_id", "surplus", "inline(nodes)")
+        .selectExpr("capture_id", "surplus", "bigint(node)", "posexplode(steps) AS (place, step)")
+        .withColumn("skipped", F.sum("step.paths").over(siblings) - F.col("step.paths"))
+        .withColumn("most_visits", F.expr("surplus div step.paths + int(place = 0)"))
+        .select("capture_id", "node", "step.child", "step.slug", "skipped", "most_visits")
+    )
+
+
 @cache
 def _graph_columns() -> tuple[dict[str, Column], ...]:
     """The steps from a page's body to its numbered ``roots``, ``children`` and ``slugs``."""
