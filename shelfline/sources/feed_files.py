@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.stamps import run_of_path, run_stamp
@@ -22,7 +22,7 @@ from shelfline.sources.files import (
     source_file,
     to_folder_name,
 )
-from shelfline.sources.scratch import new_folder
+from shelfline.sources.scratch import new_folder, stage_table
 from shelfline.sources.warehouse import Warehouse
 from shelfline.sources.workspace import Workspace
 from shelfline.tuning import FILES_PER_LOAD
@@ -123,16 +123,23 @@ class FeedLedger:
         most = FILES_PER_LOAD.of(self._entries.spark)
         run = F.coalesce(run_stamp(run_of_path("file_path")), F.lit(""))
         unloaded = source.files().join(self.read(), "file_path", "left_anti").withColumn("run", run)
-        rest = unloaded = unloaded.withColumn("turn", F.concat_ws("/", "run", "file_path"))
-        while page := rest.orderBy("turn").limit(most).collect():
+        for page in _pages(unloaded.withColumn("turn", F.concat_ws("/", "run", "file_path")), most):
             for _, files in groupby(page, key=lambda file: run_by_run and file.run):
                 yield [file.file_path for file in files]
-            if len(page) < most:
-                return
-            rest = unloaded.where(F.col("turn") > page[-1].turn)
 
 
 def table_of_paths(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
     """A list of paths as rows. Unlike ``createDataFrame``, this needs no Python on executors."""
     listed = F.from_json(F.lit(json.dumps(list(file_paths))), "array<string>")
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("file_path"))
+
+
+def _pages(rows: DataFrame, size: int) -> Iterator[list[Row]]:
+    """All rows by their ``turn``, so many at a time. If they fill several pages they are stored."""
+    page = rows.orderBy("turn").limit(size).collect()
+    if len(page) == size:
+        rows = stage_table(rows)
+    while len(page) == size:
+        yield page
+        page = rows.where(F.col("turn") > page[-1].turn).orderBy("turn").limit(size).collect()
+    yield page
