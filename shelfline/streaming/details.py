@@ -15,9 +15,9 @@ from shelfline.sources.scratch import stage_table
 from shelfline.sources.tables import read_for_parsing
 from shelfline.sources.warehouse import Warehouse
 from shelfline.sources.workspace import Workspace
-from shelfline.streaming.runner import DEFAULT_BATCHES, drain
+from shelfline.streaming.runner import DEFAULT_BATCHES, Follow, drain
 from shelfline.streaming.seen import first_arrivals
-from shelfline.streaming.sources import read_committed
+from shelfline.streaming.sources import follow_committed
 
 _ITEM_QUEUE = "t_discovery:items"
 _MESSAGE = ["run_ts", "url"]
@@ -37,6 +37,8 @@ def queue_drain_job(
     batches: int = DEFAULT_BATCHES,
     skip_discovery: bool = False,
     table: str | None = None,
+    poll_seconds: float | None = None,
+    idle_seconds: float | None = None,
 ) -> DataFrame:
     """Queue T's discovered urls, then drain that queue: request each product and load its answer.
 
@@ -48,8 +50,11 @@ def queue_drain_job(
     The requests go to the queue ``t_products:sent``, three to a body. Messages that name no run,
     shop and product key are quarantined, and the report ``unanswered_messages`` lists those that
     got no answer. With ``table``, the product table has that name in the catalog.
+
+    With ``poll_seconds`` the job waits for another to write more to the queue, until nothing has
+    come for ``idle_seconds``.
     """
-    workspace = Workspace(spark, out_dir)
+    workspace, follow = Workspace(spark, out_dir), Follow.of(poll_seconds, idle_seconds)
     warehouse = Warehouse(workspace, "queue_drain", table)
     items = workspace.queue(queue, like=_ITEM_QUEUE)
     if not skip_discovery:
@@ -76,9 +81,10 @@ def queue_drain_job(
         unanswered = batch.where("outcome = 'unanswered'").drop("outcome", *_ANSWER)
         workspace.report("unanswered_messages").append(unanswered, label)
 
-    messages = first_arrivals(read_committed(items, batches), _MESSAGE)
     sinks = send_requests, load_answers, set_aside, report_unanswered, outcomes.append
-    drain(workspace, name, messages, *sinks, mode="update", prepare=answers.match)
+    for stream in follow_committed(items, batches, follow):
+        messages = first_arrivals(stream, _MESSAGE)
+        drain(workspace, name, messages, *sinks, mode="update", prepare=answers.match)
     return _with_product_rows(outcomes.read(), warehouse.loaded())
 
 

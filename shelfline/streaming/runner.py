@@ -53,6 +53,9 @@ class Follow(NamedTuple):
             raise ValueError("only a query that polls can be idle")
         return None if poll_seconds is None else cls(poll_seconds, idle_seconds)
 
+    def has_waited_enough(self, seconds: float) -> bool:
+        return self.idle_seconds is not None and seconds >= self.idle_seconds
+
 
 def start(
     workspace: Workspace,
@@ -108,16 +111,16 @@ def drain(
     """:func:`start` a query and wait until it ends, or has been idle for as long as it may."""
     query = start(workspace, name, stream, *sinks, follow=follow, **options)
     try:
-        if follow and follow.idle_seconds is not None:
-            _wait_until_idle(query, follow.poll_seconds + follow.idle_seconds)
+        if follow:
+            _wait_until_idle(query, follow)
         else:
             query.awaitTermination()
     finally:
         query.stop()
 
 
-def _wait_until_idle(query: StreamingQuery, seconds: float) -> None:
-    """Return once a query has had no work for so long, and one more look has found none either."""
+def _wait_until_idle(query: StreamingQuery, follow: Follow) -> None:
+    """Return once a query has had no work for too long, and one more look has found none either."""
 
     def position() -> list:
         progress = query.lastProgress
@@ -125,7 +128,7 @@ def _wait_until_idle(query: StreamingQuery, seconds: float) -> None:
 
     seen, busy_at = position(), time.monotonic()
     while not query.awaitTermination(_WATCH_SECONDS):
-        if is_due := time.monotonic() - busy_at >= seconds:
+        if is_due := follow.has_waited_enough(time.monotonic() - busy_at):
             query.processAllAvailable()
         if seen != (seen := position()):
             busy_at = time.monotonic()

@@ -1,7 +1,8 @@
 """Input tables, and the library's own queues and tables, as streams."""
 
 import math
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,22 @@ def read_committed(table: Table, batches: int) -> DataFrame:
     )
 
 
+def follow_committed(table: Table, batches: int, follow: Follow | None) -> Iterator[DataFrame]:
+    """:func:`read_committed`, and with ``follow`` again whenever a further write has finished.
+
+    The caller drains each stream under one checkpoint, before it asks for the next.
+    """
+    seen, quiet_since = None, time.monotonic()
+    while True:
+        if seen != (seen := table.commits()):
+            yield read_committed(table, batches)
+            quiet_since = time.monotonic()
+        elif follow is None or follow.has_waited_enough(time.monotonic() - quiet_since):
+            return
+        else:
+            time.sleep(follow.poll_seconds)
+
+
 def _checked(batches: int) -> int:
     if batches < 1:
         raise ValueError(f"there must be at least one batch: {batches}")

@@ -2,14 +2,14 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from shelfline.plans.crawl.discovery import t_discovery_job
 from shelfline.sources.warehouse import Warehouse
-from shelfline.streaming import runner
+from shelfline.streaming import runner, sources
 from shelfline.streaming.details import queue_drain_job
-from shelfline.streaming.sources import read_committed
 from tests.brute_force import details
 from tests.brute_force.common import pick
 from tests.support import builders as build
@@ -31,7 +31,7 @@ def test_a_write_is_streamed_only_once_it_has_finished(spark, workspace):
     queue, taken = workspace.queue("t_discovery:items"), workspace.table("taken", "url string")
 
     def take():
-        stream = read_committed(workspace.queue("t_discovery:items"), batches=2)
+        stream = sources.read_committed(workspace.queue("t_discovery:items"), batches=2)
         runner.drain(workspace, "take", stream, taken.append)
         return column_of(taken.read(), "url")
 
@@ -98,6 +98,22 @@ def test_a_restart_takes_only_new_messages_and_loads_a_shared_answer_once(
     assert sent == [["a"], ["a", "b", "c"]]
 
 
+def test_a_drain_that_polls_takes_what_is_written_while_it_waits(
+    spark, make_tables, workspace, monkeypatch
+):
+    arriving, clock = {2: "a", 8: "b", 16: "c"}, SimpleNamespace(now=0)
+
+    def sleep(seconds):
+        clock.now += seconds
+        if key := arriving.get(clock.now):
+            workspace.queue("t_discovery:items").append(messages(spark, f"shop/{key}"))
+
+    monkeypatch.setattr(sources, "time", SimpleNamespace(sleep=sleep, monotonic=lambda: clock.now))
+    data, pace = make_tables(**build.t_crawl()).dir, dict(poll_seconds=1, idle_seconds=7)
+    result = queue_drain_job(spark, data, workspace.root, skip_discovery=True, **pace)
+    assert column_of(result.where("product_rows = 1"), "product_key") == ["a", "b"]
+
+
 def test_a_queue_name_cannot_lead_out_of_the_output_folder(workspace):
     with pytest.raises(ValueError):
         workspace.queue("../elsewhere", like="t_discovery:items")
