@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shelfline.functions.evaluation import compute_once
 from shelfline.llm import evidence
 from shelfline.llm.frames import per_text
-from shelfline.llm.training import Sample, labelled_sample, sigmoid
+from shelfline.llm.training import Sample, labelled_sample, sigmoid, without_near_copies
 from shelfline.llm.words import (
     Ragged,
     bounds_of,
@@ -118,6 +118,7 @@ def train(sample: Sample, rank: int = 8, steps: int = 150, seed: int = 0) -> Tox
     model = ToxicityModel(*(np.zeros(shape, np.float32) for shape in shapes))
     if not len(sample.labels):
         return model
+    sample = without_near_copies(sample)
 
     def chunks():
         return (hashed_terms(texts) for _, texts in text_chunks(sample.texts))
@@ -212,7 +213,7 @@ def _window_logits(model: ToxicityModel, rows: _Rows) -> tuple[Ragged, np.ndarra
     weighted, factored, count = rows.weighted, rows.factored, rows.bounds[-1]
     linear = model.weights[weighted.slots] * weighted.strengths
     singles = np.bincount(weighted.windows, linear, count)
-    scaled = model.factors[factored.slots].T * factored.strengths
+    scaled = np.multiply(model.factors[factored.slots].T, factored.strengths, order="C")
     sums = np.reshape([np.bincount(factored.windows, own, count) for own in scaled], (-1, count))
     with_self = np.bincount(factored.windows, (scaled**2).sum(axis=0), count)
     pairs = ((sums**2).sum(axis=0) - with_self) / 2

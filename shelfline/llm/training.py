@@ -1,5 +1,6 @@
 """The bounded sample of labelled texts that a classifier is fitted on."""
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.frames import unit_hash
+from shelfline.llm.words import mix, shingle_sets, text_chunks
 from shelfline.sources.scratch import materialize
 
 # No text may take up more than this share of a sample's bytes.
@@ -71,6 +73,21 @@ def labelled_sample(
     return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy())
 
 
+def without_near_copies(sample: Sample) -> Sample:
+    """The texts that share no band of two minhashes, of four, with an earlier one of their label.
+
+    That leaves about one of a family of near copies, which is one piece of evidence and not many.
+    """
+    bands = [np.zeros((0, 4), np.uint64)]
+    for _, texts in text_chunks(sample.texts):
+        sets = shingle_sets(texts, 5)
+        least = [sets.holding(mix(sets.values + seed)).reduce(np.minimum) for seed in range(8)]
+        bands.append(np.add(least[:4], least[4:]).T)
+    keys = np.concatenate(bands).T + sample.labels.astype(np.uint64)
+    firsts = reduce(np.intersect1d, (np.unique(own, return_index=True)[1] for own in keys))
+    return Sample(sample.texts.take(firsts), sample.labels[firsts])
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -logits))

@@ -12,7 +12,14 @@ import pytest
 from shelfline.llm import quality_classifier, toxicity
 from shelfline.llm.training import Sample, labelled_sample
 from shelfline.llm.words import word_hashes
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    documents,
+    edited,
+    prose,
+    with_clashes,
+)
 from tests.support.compare import column_of, rows_of
 
 CLASSIFIERS = {
@@ -121,6 +128,20 @@ def test_padding_with_every_harmless_word_does_not_hide_an_insult(spark):
     assert accuracy(toxicity.score_toxicity(padded, model)) == 1
 
 
+def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
+    def make_text(chance):
+        if chance.random() < 0.2:
+            return " ".join([*edited(chance, original, 2), "blorgle"]), 1
+        insults = ["blorgle"] * (chance.random() < 0.2)
+        return " ".join(prose(chance, 100, 10**5) + insults), len(insults)
+
+    original = prose(random.Random(2), 200, 10**5)
+    docs, known, held_out = labelled(spark, make_text)
+    model = toxicity.fit_toxicity_model(docs, known, "truth")
+    polite = documents(spark, [(0, " ".join(original), 0)], "truth int")
+    assert accuracy(toxicity.score_toxicity(held_out.union(polite), model)) == 1
+
+
 def test_a_word_that_is_harmless_once_counts_when_it_is_repeated(spark):
     def make_text(chance):
         times = chance.choice([0, 0, 1, 1, 6, 12])
