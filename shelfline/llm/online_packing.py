@@ -8,8 +8,9 @@ place. So a task's memory is the same for any amount of text, and finished windo
 A window that would be emitted with too much padding first takes the head of the document that did
 not fit. With a hundred open windows that is rare, but it bounds the padding on any input.
 
-The windows left underfull at the end are the only rows that are shuffled. Those of neighbouring
-partitions are merged, by emptying the emptiest into the others, until one is left in all.
+The windows left underfull at the end are merged, by emptying the emptiest into the others. Each
+partition does that for its own, so only its last window is shuffled. Those of neighbouring
+partitions are merged in turn, until one is left in all.
 """
 
 from bisect import bisect_left, insort
@@ -51,7 +52,7 @@ class Limits(NamedTuple):
     capacity: int
     open_windows: int = 128
     max_padding: int = 16
-    fan_in: int = 32
+    fan_in: int = 1024
 
 
 class Piece(NamedTuple):
@@ -79,8 +80,9 @@ class Window(NamedTuple):
 def pack_online(
     docs: DataFrame, tokenizer_path: str, end_id: int, limits: Limits, content: Column | str = "ids"
 ) -> DataFrame:
-    """One row per piece: ``doc_id``, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id``
-    and ``offset``. An expression of ``ids`` given as ``content`` is stored in their place.
+    """One row per piece: ``doc_id``, ``start``, ``length``, ``ids``, ``doc_tokens``,
+    ``sequence_id`` and ``offset``. An expression of ``ids`` given as ``content`` is stored in their
+    place.
 
     A document is its text's ids and then ``end_id``, and each id lies in exactly one piece. The
     pieces of a sequence follow each other from offset 0, and at most one sequence in all lacks more
@@ -131,12 +133,10 @@ class OpenWindows:
                 self.emitted.append(self.open.pop(0))
         self._add(self.open.pop(tightest), piece)
 
-    def emit_nearly_full(self) -> None:
+    def merge(self) -> None:
+        """Emit the nearly full windows, and empty the emptiest into the rest until one is open."""
         while self.open and self.open[0].room <= self._limits.max_padding:
             self.emitted.append(self.open.pop(0))
-
-    def merge(self) -> None:
-        """Empty the emptiest window into the others, until at most one is open."""
         while len(self.open) > 1:
             for piece in sorted(self.open.pop().pieces, key=lambda piece: -piece.length):
                 self.place(piece, most_open=1)
@@ -161,7 +161,7 @@ def _fill(pieces: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[pa.Recor
         for piece in _pieces_of(batch):
             windows.place(piece, limits.open_windows)
         yield _rows(windows.take_emitted())
-    windows.emit_nearly_full()
+    windows.merge()
     yield _rows(windows.take_emitted())
     yield _rows(windows.open, node // limits.fan_in)
 
