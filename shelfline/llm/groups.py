@@ -1,7 +1,6 @@
 """Comparing rows that share a key inside tasks, when one key may hold much of the data."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfline.llm.words import batches_of
 from shelfline.operators.joins import Lookup
 from shelfline.session import task_count
 
 GroupWork = Callable[[pa.RecordBatch, np.ndarray], Iterable[Mapping[str, np.ndarray]]]
 
-_BUCKET_BYTES = 2 << 20
+# Records are gathered, shuffled and worked on in portions of about these sizes.
+_BUFFER_BYTES, _BUCKET_BYTES, _SLICE_BYTES = 16 << 20, 32 << 20, 2 << 20
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: GroupWork, fields: str) -> DataFrame:
@@ -46,27 +47,37 @@ def map_record_groups(
 ) -> DataFrame:
     """:func:`map_groups` for about ``count`` small records, which ``expand`` makes of the rows.
 
-    They are grouped by their hashed field ``key``. Records travel packed, in one block per bucket
-    of keys, because Spark would spend far more on each as a row than the work on it takes.
+    They are grouped by their hashed field ``key``. Records travel packed, because Spark would spend
+    far more on each as a row than the work on it takes. A buffer gives one block for each receiving
+    task, which cuts what it gets into slices of whole groups.
     """
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
-    tasks = task_count(rows.sparkSession)
-    buckets = tasks * (count * record.itemsize // (tasks * _BUCKET_BYTES) + 1)
+    buckets = max(task_count(rows.sparkSession), count * record.itemsize // _BUCKET_BYTES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in map(expand, batches):
+        for records in _buffered(map(expand, batches)):
             records, bounds = _sorted_groups(records, records["key"] % buckets)
-            blocks = [records[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
+            offsets = (bounds * record.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
+            blocks = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
             own = (records["key"][bounds[:-1]] % buckets).astype(np.int32)
-            yield pa.record_batch({"bucket": own, "block": pa.array(blocks, pa.binary())})
-
-    def unpack(bucket: pa.Table) -> pa.Table:
-        records = np.frombuffer(b"".join(bucket["block"].to_pylist()), record)
-        return pa.Table.from_pydict(work(*_sorted_groups(records, records["key"])), arrow_schema)
+            for some in batches_of(np.diff(offsets), _SLICE_BYTES):
+                yield pa.record_batch({"bucket": own[some], "block": blocks[some]})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = bytearray()
+        for batch in batches:
+            records += b"".join(batch["block"].to_pylist())
+        records = np.frombuffer(records, record)
+        records, bounds = _sorted_groups(records, records["key"])
+        for groups in batches_of(np.diff(bounds) * record.itemsize, _SLICE_BYTES):
+            own = bounds[groups.start : groups.stop + 1]
+            result = work(records[own[0] : own[-1]], own - own[0])
+            yield pa.RecordBatch.from_pydict(result, arrow_schema)
 
     blocks = rows.mapInArrow(pack, "bucket int, block binary")
-    return blocks.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(unpack, schema)
+    return blocks.repartitionById(buckets, "bucket").mapInArrow(unpack, schema)
 
 
 def in_tiles(rows: DataFrame, key: str, identity: Sequence[str], share: Column) -> DataFrame:
@@ -115,6 +126,17 @@ def connect(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
             roots[:] = higher
 
 
+def _buffered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        if (size := size + part.nbytes) >= _BUFFER_BYTES:
+            whole, held, size = np.concatenate(held), [], 0
+            yield whole
+    if size:
+        yield np.concatenate(held)
+
+
 def _sorted_groups(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = keys.argsort()
     starts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] - 1))
