@@ -40,7 +40,7 @@ def publish_feeds(
     folders, _ = run_together(
         spark, write, lambda: workspace.report(site.stage("products")).replace(issues)
     )
-    feeds = read_feeds(spark, folders, records.schema).drop("folder")
+    feeds = read_feeds(spark, folders, records.schema, editions_only=True).drop("folder")
     return feeds.join(records.select(key), key, "left_semi") if is_partial else feeds
 
 

@@ -7,6 +7,7 @@ write, a filter on ``run_ts`` prunes, and no row is copied: not on a load, and n
 session or metastore gets the name.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -20,6 +21,8 @@ from shelfline.sources.run_table import BUCKET_KEY, RunTable
 from shelfline.sources.store import Commit
 from shelfline.tuning import HOT_BUCKET_BYTES
 
+log = logging.getLogger(__name__)
+
 _FOLDER_PROPERTY = "shelfline.folder"
 # Otherwise Spark restates a partition's time in the session's zone, and then drops the zone.
 _KEEP_ZONE = {"spark.sql.legacy.skipTypeValidationOnAlterPartition": "true"}
@@ -76,6 +79,7 @@ class CatalogEntry:
         return max((int(spec.rpartition("=")[2]) for (spec,) in partitions), default=0)
 
     def _create(self, folder: str) -> None:
+        log.info("naming %s as %s", folder, self.name)
         database, buckets = self.name.rpartition(".")[0], self._table.buckets
         if database:
             self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")

@@ -109,14 +109,18 @@ def read_feeds(
     folders: Sequence[str],
     schema: StructType | str = PRODUCT_SCHEMA,
     mode: str = "FAILFAST",
+    editions_only: bool = False,
 ) -> DataFrame:
     """The records in some feeds, after the ``folder`` of each, relative to the feeds' root.
 
     A line that does not fit the schema fails the read, unless ``mode`` is ``PERMISSIVE``. Files of
-    unpublished editions are pruned by their names, and never opened.
+    unpublished editions are pruned by their names, and never opened. With ``editions_only``, so are
+    those that this library did not write.
     """
     records = spark.read.json([glob_escaped(folder) for folder in folders], schema, mode=mode)
     published = records.where(is_published(spark, "_metadata.file_name", folders))
+    if editions_only:
+        published = published.where(edition_of("_metadata.file_name") != "")
     feed = F.substring_index(F.substring_index(source_file(), "/", -4), "/", 3)
     folder = F.concat(from_folder_name(feed), F.lit("/"))
     return published.select(folder.alias("folder"), "*")

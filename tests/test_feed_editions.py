@@ -75,6 +75,7 @@ def test_no_folder_is_renamed_and_a_crawlers_own_file_stays(spark, write, out_di
     assert names_for_readers(spark, out_dir) == ["dropped in", *["old"] * 6]
     write("new")
     assert names_for_readers(spark, out_dir) == ["dropped in", *["new"] * 6]
+    assert feeds.read_feeds(spark, [f"{out_dir}/{FEED}"], editions_only=True).count() == 6
     assert len(list(Path(out_dir, "_superseded").rglob("*.json"))) == 4
 
 
