@@ -6,6 +6,7 @@ that matter, and either counts their slots or returns them.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,6 +38,7 @@ _DIGIT = re.compile(r"[0-9]")
 _MENTION_FIELDS = (
     "id long, checksum int, kind string, start int, end int, value long, patterns array<long>"
 )
+_COUNTS_AT_ONCE = 1 << 18
 
 # What a scan looks for: the keys of some slots, in one array or in several.
 Keys = Callable[[Fields, np.ndarray, np.ndarray], Iterator[np.ndarray]]
@@ -72,13 +74,18 @@ def count_slots(docs: DataFrame, wanted: DataFrame, keys_of: Keys) -> DataFrame:
     size = wanted.count()
     shared = docs.sparkSession.sparkContext.broadcast(build_sieve(wanted, size))
 
-    def count(_: pa.RecordBatch, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        fields = Fields(texts)
-        for keys in (keys for slots in fields.slots() for keys in keys_of(fields, *slots)):
-            tally = np.unique(keys[shared.value.passing(keys)], return_counts=True)
-            yield pa.record_batch(list(tally), ["key", "slots"])
-
-    counts = _scan(docs.where(F.lit(size > 0)), count, "key long, slots long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for _, texts in _chunks(batches):
+            fields = Fields(texts)
+            for keys in (keys for slots in fields.slots() for keys in keys_of(fields, *slots)):
+                seen, times = np.unique(keys[shared.value.passing(keys)], return_counts=True)
+                counts.update(dict(zip(seen.tolist(), times.tolist())))
+            if len(counts) >= _COUNTS_AT_ONCE:
+                yield _take_counts(counts)
+        yield _take_counts(counts)
+
+    counts = _texts(docs.where(F.lit(size > 0))).mapInArrow(count, "key long, slots long")
     return wanted.join(counts.groupBy("key").agg(F.sum("slots").alias("slots")), "key")
 
 
@@ -125,13 +132,29 @@ def _scan(
     docs: DataFrame, find: Callable[[pa.RecordBatch, list[bytes]], Iterator], schema: str
 ) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in text_chunks(batch["text"]):
-                valid = [text.decode(errors="replace").encode() for text in texts]
-                yield from find(batch.select(TEXT_KEY)[rows], valid)
+        for rows, texts in _chunks(batches):
+            yield from find(rows, texts)
+
+    return _texts(docs).mapInArrow(scan, schema)
+
 
+def _texts(docs: DataFrame) -> DataFrame:
     limit_batches(docs.sparkSession)
-    return docs.select(*text_key(), F.col("text").cast("string")).mapInArrow(scan, schema)
+    return docs.select(*text_key(), F.col("text").cast("string"))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The keys of a few texts at a time, and those texts as valid UTF-8."""
+    for batch in batches:
+        for rows, texts in text_chunks(batch["text"]):
+            valid = [text.decode(errors="replace").encode() for text in texts]
+            yield batch.select(TEXT_KEY)[rows], valid
+
+
+def _take_counts(counts: Counter) -> pa.RecordBatch:
+    columns = [pa.array(list(own), pa.int64()) for own in (counts.keys(), counts.values())]
+    counts.clear()
+    return pa.record_batch(columns, ["key", "slots"])
 
 
 def _mentions(
