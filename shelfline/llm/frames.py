@@ -1,8 +1,10 @@
 """Carrying a caller's rows through an operator, whatever their columns are called."""
 
+import pickle
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -26,6 +28,16 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
+def broadcast_with_classes(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value that holds this package's own classes, which executors may not have."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def wrap(rows: DataFrame, *working: Column | str) -> DataFrame:
     """Each input row as the one column ``row``, beside the operator's working columns."""
     return rows.select(F.struct("*").alias("row"), *working)

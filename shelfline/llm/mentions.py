@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import TEXT_KEY, limit_batches, text_key
+from shelfline.llm.frames import TEXT_KEY, broadcast_with_classes, limit_batches, text_key
 from shelfline.llm.sieve import build_sieve
 from shelfline.llm.slots import Fields
 from shelfline.llm.words import Ragged, text_chunks
@@ -72,7 +72,7 @@ def base_mentions(docs: DataFrame) -> DataFrame:
 def count_slots(docs: DataFrame, wanted: DataFrame, keys_of: Keys) -> DataFrame:
     """Add to each stored ``key`` the number of ``slots`` that it has in all texts."""
     size = wanted.count()
-    shared = docs.sparkSession.sparkContext.broadcast(build_sieve(wanted, size))
+    shared = broadcast_with_classes(docs.sparkSession, build_sieve(wanted, size))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
@@ -91,7 +91,7 @@ def count_slots(docs: DataFrame, wanted: DataFrame, keys_of: Keys) -> DataFrame:
 
 def find_slots(docs: DataFrame, wanted: DataFrame, keys_of: Keys) -> DataFrame:
     """As mentions, the slots of each stored ``key`` that touch no base match, and a few others."""
-    shared = docs.sparkSession.sparkContext.broadcast(build_sieve(wanted, wanted.count()))
+    shared = broadcast_with_classes(docs.sparkSession, build_sieve(wanted, wanted.count()))
 
     def find(rows: pa.RecordBatch, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         fields, found = Fields(texts), [np.zeros((2, 0), np.int64)]

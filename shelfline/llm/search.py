@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import LAST_ID, limit_batches, unwrap, wrap
+from shelfline.llm.frames import LAST_ID, broadcast_with_classes, limit_batches, unwrap, wrap
 from shelfline.llm.posting_blocks import SEGMENT_FIELDS, Query, Searcher, Segment, build_segment
 from shelfline.llm.words import Ragged, bounds_of, joined_bytes, runs, text_chunks
 from shelfline.operators.dedupe import top_per_key
@@ -137,7 +137,7 @@ def _search_group(texts: DataFrame, queries: pa.Table, top: int, scoring: Bm25)
     weights = np.array([scoring.weight(documents, own) for own in holders.tolist()], np.int64)
     asked = Ragged(encoded.indices.to_numpy(), bounds)
     plan = _plan(queries["query"].to_pylist(), asked, holders, weights)
-    shared = texts.sparkSession.sparkContext.broadcast(plan)
+    shared = broadcast_with_classes(texts.sparkSession, plan)
 
     damping = scoring.damping(documents, total_length or 1)
     index = materialize(_index(vectors.where("size(terms) > 0"), damping, shared))

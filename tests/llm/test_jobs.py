@@ -1,6 +1,7 @@
 """The corpus jobs, with their production settings, on the sample tables."""
 
 import math
+import pickle
 import subprocess
 import sys
 import zlib
@@ -133,3 +134,17 @@ def test_a_task_needs_no_installed_copy_of_the_package(tmp_path):
     script += "print(pickle.load(sys.stdin.buffer)([b'a b a b'], 2).sizes[0])"
     task, command = cloudpickle.dumps(words.shingle_sets), [sys.executable, "-c", script]
     assert subprocess.check_output(command, input=task, cwd=tmp_path).strip() == b"2"
+
+
+@pytest.mark.parametrize("job", [jobs.benchmark_search, jobs.personal_data_spans])
+def test_a_broadcast_needs_no_installed_copy_of_the_package(spark, sample, monkeypatch, job):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def keep_and_broadcast(value):
+        sent.append(value)
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", keep_and_broadcast)
+    job(spark, sample.dir)
+    script = "import pickle, sys; sys.modules['shelfline'] = None; pickle.load(sys.stdin.buffer)[0]"
+    subprocess.run([sys.executable, "-c", script], input=pickle.dumps(sent), check=True)
