@@ -32,8 +32,8 @@ from shelfline.operators.page_state import (
     place_of,
     with_state,
 )
-from shelfline.session import task_count
-from shelfline.sources.scratch import materialize_measuring
+from shelfline.session import run_together, task_count
+from shelfline.sources.scratch import materialize
 from shelfline.tuning import ROWS_PER_KEY
 
 # A walk that goes deeper than this is taken for a cycle.
@@ -118,10 +118,12 @@ def category_leaves(menus: DataFrame) -> DataFrame:
     pages = menus.where("graph IS NOT NULL").selectExpr(
         "capture_id", "run_ts", "graph.*", "graph.leaves - size(leaf_slugs) AS surplus"
     )
-    starts, (height, surplus) = materialize_measuring(
-        pages.drop("nodes"), F.max("height"), F.max("surplus")
+    starts, surpluses, links = run_together(
+        spark,
+        lambda: materialize(pages.drop("nodes")),
+        lambda: dict(pages.groupBy("height").agg(F.max("surplus")).collect()),
+        lambda: Lookup(_links(pages), ["capture_id", "node"], "most_visits"),
     )
-    links = Lookup(_links(pages), ["capture_id", "node"], "most_visits")
 
     def starting(levels: int) -> DataFrame:
         nothing_yet = "0L AS pos", "0 AS depth", "string(NULL) AS category_slug"
@@ -129,10 +131,11 @@ def category_leaves(menus: DataFrame) -> DataFrame:
         return own.selectExpr("capture_id", "run_ts", f"{_ABOVE_ROOTS}L AS node", *nothing_yet)
 
     visits = starting(0).limit(0)
-    for levels_left in range(height or 0, 0, -1):
-        # Each page joins in as late as it can, so one deep page costs the others nothing.
-        visits = visits.union(starting(levels_left))
-        if surplus > hot_rows and links.is_small:
+    for levels_left in range(max(surpluses, default=0), 0, -1):
+        if levels_left in surpluses:
+            # Each page joins in as late as it can, so one deep page costs the others nothing.
+            visits = visits.union(starting(levels_left))
+        if max(surpluses.values()) > hot_rows and links.is_small:
             visits = visits.repartition(task_count(spark), "capture_id", "pos")
         # A visit that has reached its leaf stays as it is, on a node of its own that has no links.
         visits = links.join(visits, "left").selectExpr(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.joins import Lookup, join_in_tiles
 from shelfline.sources.scratch import materialize_measuring
+from shelfline.tuning import ROWS_PER_KEY
 
 
 def shortest_distances(links: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -26,21 +27,21 @@ def shortest_distances(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """
     graph, pair = list(graph), [*graph, "source", "target"]
     direct = links.where("source != target").selectExpr(*pair, "1 AS distance").distinct()
-    newest, (longest,) = materialize_measuring(direct, F.max("distance"))
+    measures = F.max("distance"), F.count("*")
+    newest, (longest, pairs) = materialize_measuring(direct, *measures)
     found, reach = [newest], 1
     while longest == reach:
-        frontier = newest.where(F.col("distance") == reach)
-        # A graph without a frontier is finished, and takes no part in later passes.
-        unfinished = Lookup(frontier.select(*graph).distinct(), graph, stored=True)
-        known = reduce(DataFrame.unionByName, found)
-        if unfinished.is_small:
-            known = unfinished.join(known, "left_semi")
+        frontier, known = newest.where(F.col("distance") == reach), reduce(DataFrame.union, found)
+        if pairs > ROWS_PER_KEY.of(links.sparkSession):
+            # A graph without a frontier is finished, and need not be shuffled again.
+            unfinished = Lookup(frontier.select(*graph).distinct(), graph)
+            known = unfinished.join(known, "left_semi") if unfinished.is_small else known
         heads = frontier.selectExpr(*graph, "source", "target AS via")
         tails = known.withColumnRenamed("source", "via")
         paths = join_in_tiles(heads, tails, [*graph, "via"]).where("source != target")
         longer = paths.selectExpr(*pair, f"distance + {reach} AS distance")
         shortest = longer.unionByName(known).groupBy(*pair).agg(F.min("distance").alias("distance"))
         fresh = shortest.where(F.col("distance") > reach)
-        newest, (longest,) = materialize_measuring(fresh, F.max("distance"))
-        found, reach = [*found, newest], 2 * reach
-    return reduce(DataFrame.unionByName, found)
+        newest, (longest, added) = materialize_measuring(fresh, *measures)
+        found, pairs, reach = [*found, newest], pairs + added, 2 * reach
+    return reduce(DataFrame.union, found)
