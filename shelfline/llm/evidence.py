@@ -12,25 +12,30 @@ from shelfline.llm.words import Ragged
 
 # Two words are a pair if they are at most so far apart.
 _PAIR_REACH = 4
-_PAIR_PARTS = 16
+# Terms and pairs are judged in so many parts, which keeps the working arrays small.
+_PARTS = 32
 
 
 def of_terms(chunks: Iterable[Ragged], labels: np.ndarray, bits: int) -> np.ndarray:
     """For every term, the evidence that the texts with it have other labels than those without."""
     counts, found = _text_counts(chunks, labels, bits), np.zeros(1 << bits, np.float32)
-    seen = np.flatnonzero(counts.any(axis=0))
-    found[seen] = _split_evidence(counts[:, seen], np.bincount(labels, minlength=2)[:, None])
+    for seen in np.array_split(np.flatnonzero(counts.any(axis=0)), _PARTS):
+        found[seen] = _split_evidence(counts[:, seen], np.bincount(labels, minlength=2)[:, None])
     return found
 
 
-def of_pairs(chunks: Iterable[Ragged], labels: np.ndarray, bits: int) -> np.ndarray:
-    """For every word, the best evidence that a pair with it tells more than either word alone."""
+def of_pairs(chunks: Iterable[Ragged], labels: np.ndarray, bits: int, least: float) -> np.ndarray:
+    """For every word, the best evidence that a pair with it tells more than either word alone.
+
+    Evidence below ``least`` may be reported as less. A pair cannot tell more than either of its
+    words leaves open, so that spares counting the pairs of rare words and of those that tell alone.
+    """
     chunks, found = list(chunks), np.zeros(1 << bits, np.float32)
     alone = _text_counts(chunks, labels, bits)
-    pairs = (_near_pairs(words, bits) for words in chunks)
+    is_open = -_log_likelihood(alone) >= least
+    pairs = (_near_pairs(words, is_open, bits) for words in chunks)
     marked = [np.sort(own << 1 | label) for own, label in _with_labels(pairs, labels)]
-    # The pairs are counted one range at a time, which keeps the arrays of that step small.
-    edges = np.linspace(0, 2 << 2 * bits, _PAIR_PARTS + 1).astype(np.int64)
+    edges = np.linspace(0, 2 << 2 * bits, _PARTS + 1).astype(np.int64)
     for part in zip(*(np.split(own, np.searchsorted(own, edges[1:-1])) for own in marked)):
         codes, texts = np.unique(np.concatenate(part), return_counts=True)
         is_new = np.diff(codes >> 1, prepend=-1) != 0
@@ -44,13 +49,12 @@ def of_pairs(chunks: Iterable[Ragged], labels: np.ndarray, bits: int) -> np.ndar
     return found
 
 
-def _near_pairs(words: Ragged, bits: int) -> Ragged:
-    own, places = words.values.astype(np.int64), words.places()
+def _near_pairs(words: Ragged, is_open: np.ndarray, bits: int) -> Ragged:
+    own, places = np.where(is_open[words.values], words.values, np.int64(-1)), words.places()
     pairs = np.empty((len(own), _PAIR_REACH), np.int64)
     for distance, column in enumerate(pairs.T, start=1):
-        other = np.roll(own, distance)
-        unordered = np.minimum(own, other) << bits | np.maximum(own, other)
-        column[:] = np.where(places >= distance, unordered, -1)
+        other = np.where(places >= distance, np.roll(own, distance), -1)
+        column[:] = np.minimum(own, other) << bits | np.maximum(own, other)
     flat = Ragged(pairs.ravel(), words.bounds * _PAIR_REACH)
     return flat.where(flat.values >= 0)
 

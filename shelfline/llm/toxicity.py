@@ -47,6 +47,8 @@ _PRIOR_VARIANCE = 20
 # A parameter learns at half the rate with this log-likelihood ratio. Chance gives the first to
 # about one term in 5,000, and the second to one pair in 60 million.
 _EVEN_TERM_EVIDENCE, _EVEN_PAIR_EVIDENCE = 7.0, 16.0
+# With so much less than that, it does not learn at all.
+_RAMP = 4.6
 # Training assumes this share of further texts that are empty and clean, so a bland window is too.
 _EMPTY_SHARE = 0.02
 
@@ -87,7 +89,10 @@ def fit_toxicity_model(
     ``labels`` marks ids with 0 or 1; null and contradictory labels are ignored. Without any, as
     with an empty table, the model scores every text 0.5.
     """
-    return train(labelled_sample(docs, labels, label, max_rows, max_bytes))
+    model = train(labelled_sample(docs, labels, label, max_rows, max_bytes))
+    # Arrow would hold on to the sample's memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -126,7 +131,8 @@ def train(sample: Sample, rank: int = 8, steps: int = 150, seed: int = 0) -> Tox
     terms = (_flat(words.holding(weight_slots(words.values))) for words in chunks())
     weight_paces = _pace(evidence.of_terms(terms, sample.labels, _WEIGHT_BITS), _EVEN_TERM_EVIDENCE)
     stems = (words.holding(factor_slots(_longest_stems(words.values))) for words in chunks())
-    factor_paces = _pace(evidence.of_pairs(stems, sample.labels, _FACTOR_BITS), _EVEN_PAIR_EVIDENCE)
+    of_pairs = evidence.of_pairs(stems, sample.labels, _FACTOR_BITS, _EVEN_PAIR_EVIDENCE - _RAMP)
+    factor_paces = _pace(of_pairs, _EVEN_PAIR_EVIDENCE)
 
     rows = _joined([_sparse_rows(words, weight_paces > 0, factor_paces > 0) for words in chunks()])
     weighted, factored = np.flatnonzero(weight_paces), np.flatnonzero(factor_paces)
@@ -175,7 +181,9 @@ def _longest_stems(hashes: np.ndarray) -> np.ndarray:
 
 def _pace(strength: np.ndarray, even: float) -> np.ndarray:
     """A logistic step around the ``even`` evidence, lowered to be exactly 0 far below it."""
-    return (sigmoid(strength - even) - np.float32(0.01)).clip(0)
+    paces, learning = np.zeros_like(strength), np.flatnonzero(strength > even - _RAMP)
+    paces[learning] = (sigmoid(strength[learning] - even) - sigmoid(-_RAMP)).clip(0)
+    return paces
 
 
 def _sparse_rows(words: Ragged, has_weight: np.ndarray, has_factors: np.ndarray) -> _Rows:
