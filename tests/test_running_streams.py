@@ -9,7 +9,7 @@ import pytest
 
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming import runner
-from shelfline.streaming.crawl import stream_products
+from shelfline.streaming.crawl import stream_discovery, stream_products
 from shelfline.streaming.queues import stream_url_dedupe
 from tests.support import builders as build
 from tests.support.compare import column_of
@@ -52,7 +52,8 @@ def test_a_running_query_takes_each_file_that_arrives_after_its_start_once(spark
 
     (data / "detail_replies.parquet").mkdir(parents=True)
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(stream_products, spark, str(data), workspace.root, poll_seconds=0.1)
+        options = dict(poll_seconds=0.1, table="streamed_products")
+        running = pool.submit(stream_products, spark, str(data), workspace.root, **options)
         try:
             wait_for(lambda: running.done() or spark.streams.active)
             reply(1, "a")
@@ -61,6 +62,7 @@ def test_a_running_query_takes_each_file_that_arrives_after_its_start_once(spark
             wait_for(has_loaded(2))
             assert not running.done()
             spark.streams.active[0].processAllAvailable()
+            assert column_of(spark.table("streamed_products"), "name") == ["a", "b"]
         finally:
             for query in spark.streams.active:
                 query.stop()
@@ -73,6 +75,15 @@ def test_a_running_query_takes_each_file_that_arrives_after_its_start_once(spark
     assert column_of(stream_products(spark, str(data), workspace.root), "name") == list("abcd")
 
 
+def test_polling_jobs_end_once_they_are_idle_even_if_nothing_ever_came(spark, data, out_dir):
+    pace = dict(poll_seconds=0.1, idle_seconds=0.2)
+    (data / "listing_pages.parquet").mkdir(parents=True)
+    assert stream_discovery(spark, str(data), out_dir, **pace).isEmpty()
+    deliver(data, "queue_messages", 0, [pushed(n, "u", n) for n in range(3)])
+    passed = stream_url_dedupe(spark, str(data), out_dir, forget_seconds=600, **pace)
+    assert column_of(passed, "url") == ["u"] and not spark.streams.active
+
+
 def test_only_a_folder_can_be_followed(spark, make_tables):
     with pytest.raises(ValueError, match="only a folder"):
         stream_products(spark, make_tables().dir, poll_seconds=1)
