@@ -14,6 +14,7 @@ from shelfline.operators import feed_lines
 from shelfline.operators.inventory import run_inventory
 from shelfline.operators.joins import Lookup
 from shelfline.schemas import PRODUCT_FIELDS
+from shelfline.sources.compaction import run_layout
 from shelfline.sources.feed_files import (
     FeedFolder,
     FeedLedger,
@@ -21,6 +22,7 @@ from shelfline.sources.feed_files import (
     FeedSource,
     table_of_paths,
 )
+from shelfline.sources.run_table import run_number
 from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_table
 from shelfline.sources.warehouse import Warehouse, default_name
@@ -90,6 +92,37 @@ def warehouse_table_job(
     return run_inventory(spark.table(table))
 
 
+def warehouse_compact_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str | None = None,
+    feed_root: str | None = None,
+    file_mb: int = 256,
+    no_load: bool = False,
+) -> DataFrame:
+    """Load the named table, merge each scattered run into large files, and return the layout.
+
+    Every load adds files and a partition to its runs. A run with twice the files that it needs at
+    ``file_mb`` each is stored anew as one partition, sorted by url; other runs are not read. No row
+    changes and no file is deleted. ``no_load`` only merges what other jobs have put in ``out_dir``.
+
+    The result has each run's rows, counted through the name, and its partitions, files and bytes.
+    """
+    workspace = Workspace(spark, out_dir)
+    table = table or default_name(workspace)
+    warehouse = Warehouse(workspace, _LOADER, table)
+    if not no_load:
+        warehouse.start_from(read_table(spark, data_dir, "products"))
+        load_waiting_files(workspace, warehouse, _source(spark, data_dir, feed_root))
+    warehouse.compact(file_mb << 20)
+    counts = spark.table(table).groupBy("run_ts").agg(F.count("*").alias("row_count"))
+    layout = counts.join(run_layout(warehouse.table), run_number().eqNullSafe(F.col("run")))
+    return layout.selectExpr(
+        "run_ts", "row_count", "writes AS partitions", "files", "bytes", "is_compacted"
+    )
+
+
 def load_waiting_files(
     workspace: Workspace, warehouse: Warehouse, source: FeedSource, run_by_run: bool = False
 ) -> None:

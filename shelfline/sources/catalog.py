@@ -5,11 +5,15 @@ number of the write. Each partition points at the folder where that write left t
 added once the write is complete. So a reader needs none of this library and never sees half a
 write, a filter on ``run_ts`` prunes, and no row is copied: not on a load, and not when another
 session or metastore gets the name.
+
+A catalog cannot exchange several partitions for one in a single step. After a rewrite the entry is
+therefore built anew under a spare name, and then takes the old one's place. A query that starts in
+that instant finds no table; none ever finds a row twice or misses one.
 """
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,13 +21,13 @@ from pyspark.sql import functions as F
 
 from shelfline.session import unless_set
 from shelfline.sources.files import FileSystem
-from shelfline.sources.run_table import BUCKET_KEY, RunTable
-from shelfline.sources.store import Commit
+from shelfline.sources.run_table import BUCKET_KEY, RunFolder, RunTable
 from shelfline.tuning import HOT_BUCKET_BYTES
 
 log = logging.getLogger(__name__)
 
 _FOLDER_PROPERTY = "shelfline.folder"
+_REWRITE_PROPERTY = "shelfline.rewrite"
 # Otherwise Spark restates a partition's time in the session's zone, and then drops the zone.
 _KEEP_ZONE = {"spark.sql.legacy.skipTypeValidationOnAlterPartition": "true"}
 # A bucket is hot at so many times the mean size.
@@ -38,18 +42,20 @@ class CatalogEntry:
             raise ValueError(f"a table is named 'table' or 'database.table': {name!r}")
         self.name = ".".join(f"`{part}`" for part in name.split("."))
         self._spark, self._table, self._columns = table.spark, table, list(columns)
+        self._folder = FileSystem(table.spark, table.path).qualified(table.path)
         self._next_load: int | None = None
+        self._last_rewrite = 0
 
     def publish(self) -> None:
         """Create the entry if the catalog lacks it, and add the finished writes that it lacks.
 
         A name that stands for anything else is left alone, and raises ``ValueError``.
         """
-        if self._next_load is None:
-            self._next_load = self._open()
+        if self._next_load is None or self._last_rewrite < self._table.last_rewrite():
+            self._open()
         for commit in self._table.commits():
             if commit.number >= self._next_load:
-                self._add_partitions(commit)
+                self._add_partitions(self.name, self._table.run_folders(commit))
                 self._next_load = commit.number + 1
 
     def read(self) -> DataFrame:
@@ -59,48 +65,70 @@ class CatalogEntry:
 
     def has_hot_bucket(self) -> bool:
         """Whether one bucket is so large that the task which reads it would hold up the others."""
-        folders = [commit.folder for commit in self._table.commits()]
-        files = self._spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
+        files = self._table.live_files()
         sizes = files.groupBy(F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)).sum("length")
         largest, total = sizes.agg(F.max("sum(length)"), F.sum("sum(length)")).first()
         uneven = _HOT_BUCKET_FACTOR * (total or 0) / self._table.buckets
         return (largest or 0) > max(uneven, HOT_BUCKET_BYTES.of(self._spark))
 
-    def _open(self) -> int:
-        """Make sure of the entry, and return the first load that it may not hold in full."""
-        folder = FileSystem(self._spark, self._table.path).qualified(self._table.path)
-        if not self._spark.catalog.tableExists(self.name):
-            self._create(folder)
-            return 0
-        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if properties.get(_FOLDER_PROPERTY) != folder:
-            raise ValueError(f"{self.name} already names another table than the one in {folder}")
+    def _open(self) -> None:
+        """Make sure of an entry that follows all rewrites, and find the first load it may lack."""
+        properties, rewrite = self._properties(self.name), self._table.last_rewrite()
+        if int(properties.get(_REWRITE_PROPERTY, 0)) < rewrite:
+            self._rebuild()
+        elif not properties:
+            self._create(self.name)
         partitions = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return max((int(spec.rpartition("=")[2]) for (spec,) in partitions), default=0)
-
-    def _create(self, folder: str) -> None:
-        log.info("naming %s as %s", folder, self.name)
-        database, buckets = self.name.rpartition(".")[0], self._table.buckets
+        self._next_load = max((int(spec.rpartition("=")[2]) for (spec,) in partitions), default=0)
+        self._last_rewrite = rewrite
+
+    def _properties(self, name: str) -> dict[str, str]:
+        """The properties of an entry for this table; none if the name is free."""
+        if not self._spark.catalog.tableExists(name):
+            return {}
+        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if properties.get(_FOLDER_PROPERTY) != self._folder:
+            raise ValueError(f"{name} already names another table than the one in {self._folder}")
+        return properties
+
+    def _rebuild(self) -> None:
+        """Both entries are external, so dropping and renaming them touches no file."""
+        spare = f"{self.name.removesuffix('`')}__next`"
+        if self._properties(spare):
+            self._spark.sql(f"DROP TABLE {spare}")
+        self._create(spare)
+        self._add_partitions(spare, self._table.live_folders())
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._take_name(spare)
+
+    def _take_name(self, spare: str) -> None:
+        self._spark.sql(f"ALTER TABLE {spare} RENAME TO {self.name}")
+
+    def _create(self, name: str) -> None:
+        log.info("naming %s as %s", self._folder, name)
+        database, buckets = name.rpartition(".")[0], self._table.buckets
         if database:
             self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        fields = (self._table.schema[name] for name in self._columns)
+        fields = (self._table.schema[column] for column in self._columns)
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
         layout = f"CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) INTO {buckets} BUCKETS"
         self._spark.sql(
-            f"""CREATE TABLE {self.name} ({columns}, load int) USING parquet
+            f"""CREATE TABLE {name} ({columns}, load int) USING parquet
                 PARTITIONED BY (run_ts, load) {layout if buckets else ""}
-                LOCATION {_quoted(folder)}
-                TBLPROPERTIES ({_quoted(_FOLDER_PROPERTY)} = {_quoted(folder)})"""
+                LOCATION {_quoted(self._folder)}
+                TBLPROPERTIES (
+                    {_quoted(_FOLDER_PROPERTY)} = {_quoted(self._folder)},
+                    {_quoted(_REWRITE_PROPERTY)} = {self._table.last_rewrite()})"""
         )
 
-    def _add_partitions(self, commit: Commit) -> None:
+    def _add_partitions(self, name: str, folders: Iterable[RunFolder]) -> None:
         partitions = [
             f"PARTITION (run_ts = {_instant(run)}, load = {commit.number}) LOCATION {_quoted(path)}"
-            for run, path in self._table.run_folders(commit).items()
+            for commit, run, path in folders
         ]
         if partitions:
             with unless_set(self._spark, _KEEP_ZONE):
-                self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
+                self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
 
 
 def _instant(micros: int | None) -> str:

@@ -7,13 +7,18 @@ Each write has one folder per run, named by the run's start in microseconds sinc
 A reader of some runs thus opens no file of any other. In a bucketed table every write also deals
 its rows into the same number of files by a hash of the url. That shuffle is paid once, when rows
 are stored, and spares every later grouping by url its own.
+
+A ``rewrite`` is a write that holds all rows of some runs, and takes the place of their earlier
+folders. Its rows remember the write that brought them, so those folders are never needed again.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shelfline.sources.store import Commit, Table
 
@@ -21,6 +26,17 @@ BUCKET_KEY = "url"
 
 _BUCKETS_NOTE = "buckets"
 _NO_RUN = "__HIVE_DEFAULT_PARTITION__"
+_REWRITE = "rewrite"
+_FIRST_WRITE = "first_write"
+_WRITE_AND_RUN = r"/(\d+)\.[^/]*/run=([^/]*)/[^/]*$"
+
+
+class RunFolder(NamedTuple):
+    """Where one write left its rows of one run."""
+
+    commit: Commit
+    run: int | None
+    path: str
 
 
 def run_number() -> Column:
@@ -47,25 +63,84 @@ class RunTable(Table):
         if buckets and buckets != stored and (stored or self.exists()):
             raise ValueError(f"{path} is stored in {stored or 'no'} buckets, not in {buckets}")
         self.buckets = buckets or stored
+        self._listed: dict[Commit, list[RunFolder]] = {}
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        if self.last_rewrite():
+            return self.read_runs(commits, None)
         return self._read_folders([commit.folder for commit in commits])
 
-    def read_runs(self, commits: Sequence[Commit], runs: Collection[int | None]) -> DataFrame:
-        """The rows that some of the writes stored for some runs."""
-        folders = (self.run_folders(commit) for commit in commits)
-        return self._read_folders([own[run] for own in folders for run in own.keys() & runs])
-
-    def run_folders(self, commit: Commit) -> dict[int | None, str]:
-        """The folder of each run that a write holds."""
-        named = {f.rpartition("=")[2]: f for f in self._files.glob(f"{commit.folder}/run=*")}
-        return {None if run == _NO_RUN else int(run): folder for run, folder in named.items()}
+    def read_runs(
+        self, commits: Sequence[Commit], runs: Collection[int | None] | None
+    ) -> DataFrame:
+        """The rows that some of the writes stored for some runs, or all, wherever they lie now."""
+        numbers = {commit.number for commit in commits}
+        folders = [f for f in self.live_folders(commits) if runs is None or f.run in runs]
+        in_place = self._read_folders([f.path for f in folders if f.commit.number in numbers])
+        rewritten = [f.path for f in folders if f.commit.number not in numbers]
+        if not rewritten:
+            return in_place
+        moved = self._read_traced(rewritten).where(F.col(_FIRST_WRITE).isin(numbers))
+        return in_place.union(moved.drop(_FIRST_WRITE))
+
+    def run_folders(self, commit: Commit) -> list[RunFolder]:
+        """The folder of each run that a write holds. A finished write is listed only once."""
+        if commit not in self._listed:
+            named = {f.rpartition("=")[2]: f for f in self._files.glob(f"{commit.folder}/run=*")}
+            self._listed[commit] = [
+                RunFolder(commit, None if run == _NO_RUN else int(run), path)
+                for run, path in named.items()
+            ]
+        return self._listed[commit]
+
+    def live_folders(self, commits: Sequence[Commit] | None = None) -> list[RunFolder]:
+        """The folders that hold the table's rows now, or only those of some writes."""
+        wanted = set(self.live_commits() if commits is None else commits)
+        by_run: dict[int | None, list[RunFolder]] = {}
+        has_begun = False
+        for commit in self.commits():
+            has_begun |= commit in wanted
+            if has_begun and commit.mode == _REWRITE:
+                by_run |= {folder.run: [folder] for folder in self.run_folders(commit)}
+            elif commit in wanted:
+                for folder in self.run_folders(commit):
+                    by_run.setdefault(folder.run, []).append(folder)
+        return [folder for folders in by_run.values() for folder in folders]
+
+    def live_files(self) -> DataFrame:
+        """The ``path``, ``length``, ``write`` and ``run`` of each file in use. None is opened."""
+        folders = [folder.path for folder in self.live_folders()]
+        files = self.spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
+        write, run = (F.regexp_extract("path", _WRITE_AND_RUN, n).try_cast("long") for n in (1, 2))
+        return files.select("path", "length", write.alias("write"), run.alias("run"))
+
+    def rewrites(self) -> list[int]:
+        """The numbers of the finished rewrites, in order."""
+        return [commit.number for commit in self.commits() if commit.mode == _REWRITE]
+
+    def last_rewrite(self) -> int:
+        """The number of the latest rewrite, or 0."""
+        return max(self.rewrites(), default=0)
+
+    def rewrite(
+        self, runs: Collection[int | None], arrange: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Store some runs anew, all at once. ``arrange`` may move their rows, but changes none."""
+        rows = self._read_traced([f.path for f in self.live_folders() if f.run in runs])
+        own_write = F.regexp_extract("_metadata.file_path", _WRITE_AND_RUN, 1).cast("int")
+        traced = rows.withColumn(_FIRST_WRITE, F.coalesce(_FIRST_WRITE, own_write))
+        self._save(arrange(traced.withColumn("run", run_number())), self._next_folder(_REWRITE))
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
+    def _read_traced(self, folders: list[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(_FIRST_WRITE, IntegerType())])
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows = rows.withColumn("run", run_number())
+        if "run" not in rows.columns:
+            rows = rows.withColumn("run", run_number())
         if not self.buckets:
             self._writer(rows).partitionBy("run").save(folder)
             return

@@ -24,7 +24,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from shelfline.sources.files import JSON_TIMESTAMPS, FileSystem
 
 _LABEL = r"[\w-]*"
-_COMMITTED = re.compile(rf"(.*/(\d+)\.(append|replace)\.({_LABEL})\.\w+)/_SUCCESS")
+_COMMITTED = re.compile(rf"(.*/(\d+)\.(append|replace|rewrite)\.({_LABEL})\.\w+)/_SUCCESS")
 _WRITE_OPTIONS = {"parquet": {}, "json": {"timestampFormat": JSON_TIMESTAMPS}}
 
 
@@ -125,12 +125,14 @@ class Table:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
         self.schema = self.schema or rows.schema
-        commits = self.commits()
-        if label and any(commit.label == label for commit in commits):
+        if label and any(commit.label == label for commit in self.commits()):
             return
+        self._save(self._conform(rows), self._next_folder(mode, label))
+
+    def _next_folder(self, mode: str, label: str = "") -> str:
+        commits = self.commits()
         number = commits[-1].number + 1 if commits else 1
-        folder = f"{self.path}/{number:08d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
-        self._save(self._conform(rows), folder)
+        return f"{self.path}/{number:08d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         self._writer(rows).partitionBy(*self._partition_by).save(folder)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.operators.records import as_products
 from shelfline.schemas import PRODUCT_FIELDS, PRODUCT_SCHEMA
 from shelfline.sources.catalog import CatalogEntry
+from shelfline.sources.compaction import compact
 from shelfline.sources.files import FileSystem
 from shelfline.sources.run_table import RunTable, runs_in
 from shelfline.sources.store import Commit
@@ -29,6 +30,8 @@ _ORIGIN_TYPES = {
 _ORIGIN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _ORIGIN_TYPES.items())
 _SCHEMA = f"row_id bigint, run_ts timestamp, {_ORIGIN_SCHEMA}, {PRODUCT_SCHEMA}"
 _NAMED_COLUMNS = ["row_id", "run_ts", "file_path", *PRODUCT_FIELDS]
+# The id comes last, so that even the rows of one url can be dealt to several files.
+_COMPACT_ORDER = ["url", "row_id"]
 _INITIAL = "initial"
 _LAST_ID_NOTE = "last_row_id"
 
@@ -88,6 +91,15 @@ class Warehouse:
         signed = self._signature + (label or uuid.uuid4().hex)
         self._append(records.withColumn("row_id", row_id), signed)
 
+    def compact(self, file_bytes: int) -> None:
+        """Merge the runs that lie in far more files than they need. No row or ``row_id`` changes.
+
+        Every loader still finds its own rows afterwards, so loads go on as if nothing had happened.
+        """
+        compact(self.table, file_bytes, _COMPACT_ORDER)
+        self._last_row_id()
+        self._publish()
+
     def read(self) -> DataFrame:
         """All rows, fit for every operator that takes ``products``.
 
