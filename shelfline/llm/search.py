@@ -1,8 +1,9 @@
 """Exact ranked search by BM25, over posting lists in blocks of similar documents.
 
-The queries are taken in groups of bounded size, and each group goes through four steps:
+The queries are taken in groups of bounded size. Many groups share the first two steps, and so one
+scan of the texts; each goes through the other two by itself:
 
-1. Every document becomes a sparse vector over the group's terms. No other term can add to a score.
+1. Every document becomes a sparse vector over the queries' terms. No other term can add to a score.
 2. An aggregation of those vectors gives the statistics of the whole corpus.
 3. Each partition indexes its vectors, in segments of bounded size, and the index is stored. Within
    a segment, each term's list is clustered into blocks with a coordinatewise maximum as summary.
@@ -36,6 +37,8 @@ from shelfline.tuning import Setting
 
 # A group of queries holds at most so many bytes of text, plus its last query.
 QUERY_BYTES = Setting("spark.shelfline.search.queryBytes", 128 << 10)
+# So many groups share a scan. That bounds the terms which the scan's tasks look for.
+GROUPS_PER_SCAN = Setting("spark.shelfline.search.groupsPerScan", 64)
 # A segment's documents times the group's terms. A task holds that many 32-bit impacts.
 SEGMENT_CELLS = Setting("spark.shelfline.search.segmentCells", 1 << 24)
 
@@ -69,8 +72,20 @@ class Bm25(NamedTuple):
         return 1_000_000_000 * counts // (1000 * counts + damping)
 
 
+class _Corpus(NamedTuple):
+    """The documents as ``vectors`` over a ``vocabulary``, and the statistics of each term in it."""
+
+    vocabulary: pa.Array
+    vectors: DataFrame
+    holders: np.ndarray
+    weights: np.ndarray
+
+
 class _Plan(NamedTuple):
-    """A group's ``queries`` by number. ``ranks`` renumbers its terms from the commonest on."""
+    """A group's ``queries`` by number.
+
+    ``ranks`` renumbers the group's terms from the commonest on, and gives all others -1.
+    """
 
     queries: dict[int, Query]
     ranks: np.ndarray
@@ -100,9 +115,13 @@ def rank_documents(
     asked = _in_groups(wrap(queries, text), QUERY_BYTES.of(spark))
 
     hits = [spark.createDataFrame([], f"{_HIT_FIELDS}, place int").limit(0)]
-    for (group,) in asked.select("group").distinct().collect():
-        own = asked.where(F.col("group") == group).select("query", "text").toArrow()
-        hits.append(stage_table(_search_group(texts, own, top, scoring)))
+    scan = F.expr(f"`group` div {GROUPS_PER_SCAN.of(spark)}")
+    for (number,) in asked.select(scan).distinct().collect():
+        together = asked.where(scan == number).select("group", "query", "text").toArrow()
+        corpus = _scan(texts, _terms(together["text"].to_pylist())[0].unique(), scoring)
+        for group in together["group"].unique():
+            own = together.filter(pc.equal(together["group"], group))
+            hits.append(stage_table(_search_group(corpus, own, top)))
     outputs = {
         "rank": F.col("place"),
         "doc_id": F.nullif("id", F.lit(LAST_ID)),
@@ -125,22 +144,23 @@ def _in_groups(queries: DataFrame, group_bytes: int) -> DataFrame:
     return materialize(placed.select("row", "query", "text", group.alias("group")))
 
 
-def _search_group(texts: DataFrame, queries: pa.Table, top: int, scoring: Bm25) -> DataFrame:
-    words, bounds = _terms(queries["text"].to_pylist())
-    encoded = words.dictionary_encode()
-    vectors = stage_table(_count_terms(texts, encoded.dictionary))
-
+def _scan(texts: DataFrame, vocabulary: pa.Array, scoring: Bm25) -> _Corpus:
+    vectors = stage_table(_count_terms(texts, vocabulary))
     documents, total_length = vectors.selectExpr("count_if(length > 0)", "sum(length)").first()
-    holders = np.zeros(len(encoded.dictionary), np.int64)
+    holders = np.zeros(len(vocabulary), np.int64)
     counted = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     holders[counted["term"].to_numpy()] = counted["count"].to_numpy()
     weights = np.array([scoring.weight(documents, own) for own in holders.tolist()], np.int64)
-    asked = Ragged(encoded.indices.to_numpy(), bounds)
-    plan = _plan(queries["query"].to_pylist(), asked, holders, weights)
-    shared = broadcast_with_classes(texts.sparkSession, plan)
+    damping = scoring.damping(documents, total_length or 1).alias("damping")
+    return _Corpus(vocabulary, vectors.select("id", damping, "terms", "counts"), holders, weights)
+
 
-    damping = scoring.damping(documents, total_length or 1)
-    index = materialize(_index(vectors.where("size(terms) > 0"), damping, shared))
+def _search_group(corpus: _Corpus, queries: pa.Table, top: int) -> DataFrame:
+    words, bounds = _terms(queries["text"].to_pylist())
+    asked = Ragged(pc.index_in(words, corpus.vocabulary).to_numpy(), bounds)
+    plan = _plan(queries["query"].to_pylist(), asked, corpus.holders, corpus.weights)
+    shared = broadcast_with_classes(corpus.vectors.sparkSession, plan)
+    index = materialize(_index(corpus.vectors, shared))
     probed = _best_hits(index, shared, top, floors=None).where(F.col("place") == top)
     return _best_hits(index, shared, top, dict(probed.select("query", "score").collect()))
 
@@ -177,8 +197,10 @@ def _count_terms(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
 
 def _plan(numbers: list[int], asked: Ragged, holders: np.ndarray, weights: np.ndarray) -> _Plan:
     """A term's coordinates are itself and the next commoner terms that are asked for with it."""
-    by_rank = np.argsort(-holders, kind="stable")
-    ranks = np.argsort(by_rank)
+    used = np.unique(asked.values)
+    by_rank = used[np.argsort(-holders[used], kind="stable")]
+    ranks = np.full(len(holders), -1)
+    ranks[by_rank] = np.arange(len(used))
     weights = weights[by_rank]
     terms, repeats = asked.holding(ranks[asked.values]).tally()
     queries = map(Query, terms.rows(), terms.holding(weights[terms.values] * repeats).rows())
@@ -187,29 +209,40 @@ def _plan(numbers: list[int], asked: Ragged, holders: np.ndarray, weights: np.nd
     for own in terms.rows():
         for end, term in enumerate(own.tolist(), start=1):
             companions[term].append(own[:end][-_SUMMARY_TERMS:])
-    together = (np.unique(np.concatenate(companions[term])) for term in range(len(ranks)))
+    together = (np.unique(np.concatenate(companions[term])) for term in range(len(used)))
     nearest = [own[-_SUMMARY_TERMS:] for own in together]
     listed = np.concatenate([np.zeros(0, np.int64), *nearest])
     coordinates = Ragged(listed, bounds_of([len(own) for own in nearest]))
     return _Plan(dict(zip(numbers, queries)), ranks, weights, coordinates)
 
 
-def _index(vectors: DataFrame, damping: Column, shared: Broadcast) -> DataFrame:
+def _index(vectors: DataFrame, shared: Broadcast) -> DataFrame:
     """One row per segment."""
-    most_docs = max(SEGMENT_CELLS.of(vectors.sparkSession) // max(len(shared.value.ranks), 1), 1)
+    width = len(shared.value.weights)
+    most_docs = max(SEGMENT_CELLS.of(vectors.sparkSession) // max(width, 1), 1)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, ranks, weights, coordinates = shared.value
-        for docs in _segments(batches, most_docs):
+        for docs in _segments((_narrowed(batch, ranks) for batch in batches), most_docs):
             rows = pc.list_parent_indices(docs["terms"]).to_numpy()
             terms, counts = (docs[name].flatten().to_numpy() for name in ("terms", "counts"))
-            impacts = np.zeros((len(ranks), len(docs)), np.int32)
-            impacts[ranks[terms], rows] = Bm25.impacts(counts, docs["damping"].to_numpy()[rows])
+            impacts = np.zeros((width, len(docs)), np.int32)
+            impacts[terms, rows] = Bm25.impacts(counts, docs["damping"].to_numpy()[rows])
             segment = build_segment(docs["id"].to_numpy(), impacts, weights, coordinates)
             columns = [Ragged(values, bounds_of([len(values)])).to_arrow() for values in segment]
             yield pa.record_batch(columns, Segment._fields)
 
-    return vectors.withColumn("damping", damping).mapInArrow(build, SEGMENT_FIELDS)
+    return vectors.mapInArrow(build, SEGMENT_FIELDS)
+
+
+def _narrowed(vectors: pa.RecordBatch, ranks: np.ndarray) -> pa.RecordBatch:
+    """The vectors that hold any of a group's terms, with just those terms, given by their ranks."""
+    bounds = bounds_of(vectors["terms"].value_lengths().to_numpy())
+    terms, counts = (vectors[name].flatten().to_numpy() for name in ("terms", "counts"))
+    ranked = ranks[terms]
+    terms, counts = (Ragged(values, bounds).where(ranked >= 0) for values in (ranked, counts))
+    columns = [vectors["id"], vectors["damping"], terms.to_arrow(), counts.to_arrow()]
+    return pa.record_batch(columns, vectors.schema.names).filter(terms.sizes > 0)
 
 
 def _segments(batches: Iterator[pa.RecordBatch], most_docs: int) -> Iterator[pa.RecordBatch]:

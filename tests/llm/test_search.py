@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -66,6 +67,18 @@ def test_many_segments_and_groups_of_queries_miss_nothing(spark, settings):
     assert_ranked_exactly(spark, docs, list(enumerate(asked)), top=7)
 
 
+@pytest.mark.parametrize("groups_per_scan, scans", [(64, 1), (2, 2)])
+def test_groups_of_queries_share_a_scan(spark, settings, monkeypatch, groups_per_scan, scans):
+    settings({search.QUERY_BYTES.key: "400", search.GROUPS_PER_SCAN.key: str(groups_per_scan)})
+    monkeypatch.setattr(search, "_count_terms", Mock(wraps=search._count_terms))
+    chance = random.Random(2)
+    docs = [(n, " ".join(prose(chance, chance.randint(1, 40)))) for n in range(100)]
+    # Each query fills a group.
+    queries = [text.ljust(400) for text in (docs[3][1], "", "unknown", docs[7][1])]
+    assert_ranked_exactly(spark, docs, list(enumerate(queries)), top=5)
+    assert search._count_terms.call_count == scans
+
+
 def test_odd_texts_and_rows_on_both_sides(spark):
     texts = [*ODD_TEXTS, "ONE one_one é,É", "w1 w4 Ω-ω 12.5", "unasked"]
     docs = [*enumerate(texts), (3, "one"), (None, "one"), (None, None)]
