@@ -37,6 +37,8 @@ from shelfline.tuning import Setting
 DOCS_PER_TILE = Setting("spark.shelfline.minhash.tileRows", 256)
 # The buckets of a first half are formed inside one task if at most so many documents have it.
 DOCS_PER_HALF = Setting("spark.shelfline.minhash.halfRows", 50_000)
+# One task hands a text to about so many tiles at most.
+TILES_PER_TEXT = Setting("spark.shelfline.minhash.tilesPerText", 1024)
 
 _SIGNATURE_FIELDS = "n_shingles long, digest binary, firsts array<long>, seconds binary"
 _ORDINARY_SHINGLES = 2000
@@ -250,10 +252,24 @@ def _verified_links(
     weight = F.greatest(F.col("n_shingles") / _ORDINARY_SHINGLES, F.lit(1))
     share = weight / DOCS_PER_TILE.of(members.sparkSession)
     weighed = stage_table(members.withColumn("is_member", F.lit(True)))
-    tiles = in_tiles(weighed, "hub", ["id"], share).join(texts, "id")
+    tiles = _with_texts(in_tiles(weighed, "hub", ["id"], share), texts)
     return map_groups(tiles, ["hub", "tile"], verify, "id long, root long")
 
 
+def _with_texts(tiles: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join by ``id``. The hub of a large family is in all of its tiles, so its id is salted."""
+    most = TILES_PER_TEXT.of(tiles.sparkSession)
+    widespread = Lookup(tiles.groupBy("id").count().where(F.col("count") > most), ["id"], "count")
+    if widespread.is_empty:
+        return tiles.join(texts, "id")
+    salts = F.coalesce(F.ceil(F.col("count") / most), F.lit(1))
+    one_salt = F.pmod(F.xxhash64("hub", "tile"), salts).alias("salt")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    dealt = widespread.join(tiles, "left").select(*tiles.columns, one_salt)
+    copies = widespread.join(texts, "left").select(*texts.columns, every_salt)
+    return dealt.join(copies, ["id", "salt"]).drop("salt")
+
+
 def _overlaps(sets: Ragged, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The exact intersection sizes of two lists of sets, as a product of incidence matrices."""
     order = sets.values.argsort()
