@@ -20,7 +20,8 @@ from shelfline.sources.feed_files import (
     FeedLedger,
     FeedLineTable,
     FeedSource,
-    table_of_paths,
+    ResyncingLedger,
+    table_of_files,
 )
 from shelfline.sources.run_table import run_number
 from shelfline.sources.scratch import materialize
@@ -76,6 +77,7 @@ def warehouse_table_job(
     table: str | None = None,
     feed_root: str | None = None,
     buckets: int | None = None,
+    resync: bool = False,
 ) -> DataFrame:
     """Keep the products and each run's feeds in one named table; return its inventory by run.
 
@@ -83,12 +85,22 @@ def warehouse_table_job(
     SQL reads the table, and a filter on ``run_ts`` reads no other run. Files load as in
     :func:`feed_load_job`, a run at a time, and a late one joins its own run. In a new session the
     same call brings the name back, and rewrites no row. ``buckets`` stores a new table by url.
+
+    With ``resync`` the table follows corrections under ``feed_root``: the rows of a file that has
+    changed, or of a feed that was written anew, give way to the new ones in a single write. A file
+    that is now flawed is reported and keeps its old rows, as does one that is gone or empty.
     """
+    if resync and not feed_root:
+        raise ValueError("only files under a feed_root can be told to have changed")
     workspace = Workspace(spark, out_dir)
     table = table or default_name(workspace)
     warehouse = Warehouse(workspace, _LOADER, table, buckets)
     warehouse.start_from(read_table(spark, data_dir, "products"))
-    load_waiting_files(workspace, warehouse, _source(spark, data_dir, feed_root), run_by_run=True)
+    source = _source(spark, data_dir, feed_root)
+    if resync:
+        resync_files(workspace, warehouse, source)
+    else:
+        load_waiting_files(workspace, warehouse, source, run_by_run=True)
     return run_inventory(spark.table(table))
 
 
@@ -127,16 +139,29 @@ def load_waiting_files(
     workspace: Workspace, warehouse: Warehouse, source: FeedSource, run_by_run: bool = False
 ) -> None:
     """Validate the files that the ledger lacks, load the sound ones and report the others."""
-    spark, ledger = workspace.spark, FeedLedger(workspace, warehouse)
+    _load_through(FeedLedger(workspace, warehouse), workspace, source, run_by_run)
+
+
+def resync_files(workspace: Workspace, warehouse: Warehouse, source: FeedFolder) -> None:
+    """Load run by run, and take out the rows of the files that have changed or were replaced."""
+    ledger = ResyncingLedger(workspace, warehouse, source.replaced_editions())
+    _load_through(ledger, workspace, source, run_by_run=True)
+    ledger.withdraw_replaced()
+
+
+def _load_through(
+    ledger: FeedLedger, workspace: Workspace, source: FeedSource, run_by_run: bool
+) -> None:
+    spark, version = workspace.spark, F.max("version").alias("version")
     no_verdict = "0L AS lines", "0L AS bad_lines", "string(NULL) AS reason"
-    judged = [table_of_paths(spark, []).selectExpr("file_path", *no_verdict)]
-    for file_paths in ledger.waiting(source, run_by_run):
-        checked = materialize(feed_lines.check_lines(source.lines(file_paths)))
-        listed = checked.unionByName(table_of_paths(spark, file_paths), allowMissingColumns=True)
-        verdicts = Lookup(feed_lines.file_verdicts(listed), ["file_path"], "lines")
+    judged = [table_of_files(spark, {}).selectExpr("file_path", *no_verdict)]
+    for files in ledger.waiting(source, run_by_run):
+        checked = materialize(feed_lines.check_lines(source.lines(list(files))))
+        listed = checked.unionByName(table_of_files(spark, files), allowMissingColumns=True)
+        verdicts = Lookup(feed_lines.file_verdicts(listed, version), ["file_path"], "lines")
         is_sound = F.col("bad_lines") == 0
         ledger.load(verdicts.table.where(is_sound), verdicts.join(checked).where(is_sound))
-        judged.append(verdicts.table.where(~is_sound))
+        judged.append(verdicts.table.where(~is_sound).drop("version"))
     workspace.report(_REJECTED).replace(reduce(DataFrame.unionByName, judged))
 
 

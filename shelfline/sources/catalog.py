@@ -79,7 +79,7 @@ class CatalogEntry:
         elif not properties:
             self._create(self.name)
         partitions = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        self._next_load = max((int(spec.rpartition("=")[2]) for (spec,) in partitions), default=0)
+        self._next_load = max([rewrite, *(int(spec.rpartition("=")[2]) for (spec,) in partitions)])
         self._last_rewrite = rewrite
 
     def _properties(self, name: str) -> dict[str, str]:

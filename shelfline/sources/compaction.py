@@ -26,8 +26,9 @@ _EXCESS = 2
 def run_layout(table: RunTable) -> DataFrame:
     """For each ``run``, the ``writes`` and ``files`` that it lies in, and its ``bytes``.
 
-    ``is_compacted`` says that it was rewritten and has taken no rows since.
+    ``is_compacted`` says that it was merged and has not changed since.
     """
+    compactions = [commit.number for commit in table.rewrites() if not commit.label]
     return (
         table.live_files()
         .groupBy("run")
@@ -35,7 +36,7 @@ def run_layout(table: RunTable) -> DataFrame:
             F.count_distinct("write").alias("writes"),
             F.count("*").alias("files"),
             F.sum("length").alias("bytes"),
-            F.bool_and(F.col("write").isin(table.rewrites())).alias("is_compacted"),
+            F.bool_and(F.col("write").isin(compactions)).alias("is_compacted"),
         )
     )
 

@@ -6,7 +6,7 @@ anything is read, so a load costs what has newly arrived and not all that ever d
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from typing import Protocol
 
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.stamps import run_of_path, run_stamp
-from shelfline.sources.feeds import edition_of, is_published
+from shelfline.operators.joins import Lookup
+from shelfline.sources.feeds import Feed, edition_of, is_published
 from shelfline.sources.files import (
     FileSystem,
     from_folder_name,
@@ -22,17 +23,18 @@ from shelfline.sources.files import (
     source_file,
     to_folder_name,
 )
+from shelfline.sources.run_table import run_number, runs_in
 from shelfline.sources.scratch import new_folder, stage_table
 from shelfline.sources.warehouse import Warehouse
 from shelfline.sources.workspace import Workspace
 from shelfline.tuning import FILES_PER_LOAD
 
-LEDGER_SCHEMA = "file_path string, run_ts timestamp, lines bigint"
+LEDGER_SCHEMA = "file_path string, run_ts timestamp, lines bigint, version bigint"
 
 
 class FeedSource(Protocol):
     def files(self) -> DataFrame:
-        """The ``file_path`` of each file. No line is read."""
+        """Each ``file_path``, with a ``version`` if changes can be told. No line is read."""
 
     def lines(self, file_paths: Sequence[str]) -> DataFrame:
         """The ``file_path`` and raw ``line`` of just these files."""
@@ -48,18 +50,30 @@ class FeedFolder:
         self._spark, self._root = spark, root.rstrip("/")
 
     def files(self) -> DataFrame:
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listed = reader.load(glob_escaped(f"{self._root}/feeds")).select(self._file_path())
-        in_editions = listed.where(edition_of("file_path") != "")
-        feeds = in_editions.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct()
-        folders = [f"{self._root}/{folder}" for (folder,) in feeds.collect()]
-        return listed.where(is_published(self._spark, "file_path", folders))
+        """A file's version stands for its size and the time of its last change."""
+        listed = self._listing()
+        return listed.where(is_published(self._spark, "file_path", self._feeds_in(listed)))
+
+    def replaced_editions(self) -> set[str]:
+        """The editions that later ones have replaced. A file that is merely gone is not in one."""
+        feeds = (Feed(self._spark, folder) for folder in self._feeds_in(self._listing()))
+        return {edition for feed in feeds for edition in feed.replaced_editions()}
 
     def lines(self, file_paths: Sequence[str]) -> DataFrame:
         paths = [glob_escaped(f"{self._root}/{path}") for path in file_paths]
         lines = self._spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         return lines.select(self._file_path(), F.col("value").alias("line"))
 
+    def _listing(self) -> DataFrame:
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        version = F.xxhash64("length", "modificationTime").alias("version")
+        return reader.load(glob_escaped(f"{self._root}/feeds")).select(self._file_path(), version)
+
+    def _feeds_in(self, listed: DataFrame) -> list[str]:
+        in_editions = listed.where(edition_of("file_path") != "")
+        feeds = in_editions.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct()
+        return [f"{self._root}/{folder}" for (folder,) in feeds.collect()]
+
     def _file_path(self) -> Column:
         path = F.regexp_replace(source_file(), "^[^/]*:(//[^/]*)?", "")
         prefix = FileSystem(self._spark, self._root).absolute(self._root).rstrip("/") + "/"
@@ -73,12 +87,12 @@ class FeedLineTable:
         self._spark, self._lines = feed_lines.sparkSession, feed_lines
 
     def files(self) -> DataFrame:
-        return self._lines.select("file_path").distinct()
+        return self._lines.selectExpr("file_path", "bigint(NULL) AS version").distinct()
 
     def lines(self, file_paths: Sequence[str]) -> DataFrame:
         """Each file becomes a folder of parts, so that a huge one is still written in parallel."""
         in_range = F.col("file_path").between(min(file_paths), max(file_paths))
-        wanted = F.broadcast(table_of_paths(self._spark, file_paths))
+        wanted = F.broadcast(table_of_files(self._spark, dict.fromkeys(file_paths)))
         # To JSON, CR is the same white space as LF, but it does not end a line of the file.
         one_line = F.replace("line", F.lit("\n"), F.lit("\r"))
         landing = (
@@ -107,31 +121,81 @@ class FeedLedger:
     def read(self) -> DataFrame:
         """One row per loaded file. No product row is read for it."""
         loads = self._warehouse.labels()
-        return self._entries.read_commits([c for c in self._entries.commits() if c.label in loads])
+        counted = [commit for commit in self._entries.commits() if commit.label in loads]
+        start = max((n for n, commit in enumerate(counted) if commit.mode == "replace"), default=0)
+        return self._entries.read_commits(counted[start:])
 
     def load(self, files: DataFrame, records: DataFrame) -> None:
         """Append the ``records`` to the warehouse and enter their ``files``: both, or neither."""
         label = uuid.uuid4().hex
-        self._entries.append(files.withColumn("run_ts", run_of_path("file_path")), label)
+        self._entries.append(self._as_entries(files), label)
         self._warehouse.load(records, label=label)
 
-    def waiting(self, source: FeedSource, run_by_run: bool = False) -> Iterator[list[str]]:
-        """The paths of a source's files that are not loaded, in lists of bounded length.
+    def waiting(
+        self, source: FeedSource, run_by_run: bool = False
+    ) -> Iterator[dict[str, int | None]]:
+        """The paths and versions of a source's files that are not loaded, in parts of bounded size.
 
-        Older runs come first. With ``run_by_run``, no list holds files of two runs.
+        Older runs come first. With ``run_by_run``, no part holds files of two runs.
         """
         most = FILES_PER_LOAD.of(self._entries.spark)
         run = F.coalesce(run_stamp(run_of_path("file_path")), F.lit(""))
-        unloaded = source.files().join(self.read(), "file_path", "left_anti").withColumn("run", run)
+        unloaded = self._unloaded(source.files()).withColumn("run", run)
         for page in _pages(unloaded.withColumn("turn", F.concat_ws("/", "run", "file_path")), most):
             for _, files in groupby(page, key=lambda file: run_by_run and file.run):
-                yield [file.file_path for file in files]
+                yield {file.file_path: file.version for file in files}
+
+    def _unloaded(self, files: DataFrame) -> DataFrame:
+        return files.join(self.read(), "file_path", "left_anti")
+
+    def _as_entries(self, files: DataFrame) -> DataFrame:
+        with_runs = files.withColumn("run_ts", run_of_path("file_path"))
+        return with_runs.select(self._entries.schema.names)
+
+
+class ResyncingLedger(FeedLedger):
+    """A ledger under which a file's rows leave the warehouse when that file is outdated.
+
+    A file that has changed waits again, and its old rows go in the write that brings the new ones.
+    The rows of a replaced edition go in the next write to their run. Such a write stores the whole
+    ledger anew, which counts, as any entry does, only if the rows were committed.
+    """
+
+    def __init__(self, workspace: Workspace, warehouse: Warehouse, replaced_editions: set[str]):
+        super().__init__(workspace, warehouse)
+        self._is_replaced = edition_of("file_path").isin(sorted(replaced_editions))
+
+    def load(self, files: DataFrame, records: DataFrame) -> None:
+        entries, loaded = self._as_entries(files), self.read()
+        replaced = loaded.where(self._is_replaced & run_number().isin(list(runs_in(entries))))
+        changed = loaded.join(files, "file_path", "left_semi")
+        outdated = Lookup(replaced.unionByName(changed), ["file_path"], "lines")
+        if outdated.is_empty:
+            super().load(files, records)
+        else:
+            self._exchange(outdated, entries, records)
+
+    def withdraw_replaced(self) -> None:
+        """Take out the replaced editions whose successors had been loaded beside them."""
+        outdated = Lookup(self.read().where(self._is_replaced), ["file_path"], "lines")
+        if not outdated.is_empty:
+            self._exchange(outdated, self.read().limit(0), self._warehouse.loaded(runs=()))
+
+    def _exchange(self, outdated: Lookup, entries: DataFrame, records: DataFrame) -> None:
+        label = uuid.uuid4().hex
+        self._entries.replace(outdated.join(self.read(), "left_anti").unionByName(entries), label)
+        self._warehouse.exchange(outdated, records, label)
+
+    def _unloaded(self, files: DataFrame) -> DataFrame:
+        loaded = self.read().selectExpr("file_path AS loaded_path", "version AS loaded_version")
+        is_same = F.expr("file_path = loaded_path AND ifnull(version = loaded_version, true)")
+        return files.join(loaded, is_same, "left_anti")
 
 
-def table_of_paths(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
-    """A list of paths as rows. Unlike ``createDataFrame``, this needs no Python on executors."""
-    listed = F.from_json(F.lit(json.dumps(list(file_paths))), "array<string>")
-    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("file_path"))
+def table_of_files(spark: SparkSession, versions: Mapping[str, int | None]) -> DataFrame:
+    """Paths and versions as rows. Unlike ``createDataFrame``, this needs no Python on executors."""
+    listed = F.from_json(F.lit(json.dumps(versions)), "map<string, bigint>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("file_path", "version"))
 
 
 def _pages(rows: DataFrame, size: int) -> Iterator[list[Row]]:

@@ -50,6 +50,10 @@ class Feed:
             live = [edition] if mode == "replace" else [*live, edition]
         return live
 
+    def replaced_editions(self) -> set[str]:
+        """The ids of the editions that once counted, and no longer do."""
+        return {edition for _, _, edition in self._markers()} - set(self.editions())
+
     def publish(self, staged_files: Sequence[str], mode: str, edition: str) -> None:
         """Bring finished files into the folder, in any order, and only then let them count."""
         names = (f"edition-{edition}-{number:05d}.json" for number in range(len(staged_files)))

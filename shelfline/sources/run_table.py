@@ -10,6 +10,7 @@ are stored, and spares every later grouping by url its own.
 
 A ``rewrite`` is a write that holds all rows of some runs, and takes the place of their earlier
 folders. Its rows remember the write that brought them, so those folders are never needed again.
+Empty files under ``_rewritten`` name its runs, since one that lost all its rows gets no folder.
 """
 
 import uuid
@@ -63,7 +64,7 @@ class RunTable(Table):
         if buckets and buckets != stored and (stored or self.exists()):
             raise ValueError(f"{path} is stored in {stored or 'no'} buckets, not in {buckets}")
         self.buckets = buckets or stored
-        self._listed: dict[Commit, list[RunFolder]] = {}
+        self._listed: dict[str, dict[int | None, str]] = {}
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         if self.last_rewrite():
@@ -76,22 +77,17 @@ class RunTable(Table):
         """The rows that some of the writes stored for some runs, or all, wherever they lie now."""
         numbers = {commit.number for commit in commits}
         folders = [f for f in self.live_folders(commits) if runs is None or f.run in runs]
-        in_place = self._read_folders([f.path for f in folders if f.commit.number in numbers])
-        rewritten = [f.path for f in folders if f.commit.number not in numbers]
+        is_shared = len(numbers) < len(self.commits())
+        rewritten = [f.path for f in folders if is_shared and f.commit.mode == _REWRITE]
+        in_place = self._read_folders([f.path for f in folders if f.path not in rewritten])
         if not rewritten:
             return in_place
         moved = self._read_traced(rewritten).where(F.col(_FIRST_WRITE).isin(numbers))
         return in_place.union(moved.drop(_FIRST_WRITE))
 
     def run_folders(self, commit: Commit) -> list[RunFolder]:
-        """The folder of each run that a write holds. A finished write is listed only once."""
-        if commit not in self._listed:
-            named = {f.rpartition("=")[2]: f for f in self._files.glob(f"{commit.folder}/run=*")}
-            self._listed[commit] = [
-                RunFolder(commit, None if run == _NO_RUN else int(run), path)
-                for run, path in named.items()
-            ]
-        return self._listed[commit]
+        """The folder of each run that a write holds."""
+        return [RunFolder(commit, *own) for own in self._runs_under(commit.folder).items()]
 
     def live_folders(self, commits: Sequence[Commit] | None = None) -> list[RunFolder]:
         """The folders that hold the table's rows now, or only those of some writes."""
@@ -100,9 +96,10 @@ class RunTable(Table):
         has_begun = False
         for commit in self.commits():
             has_begun |= commit in wanted
-            if has_begun and commit.mode == _REWRITE:
-                by_run |= {folder.run: [folder] for folder in self.run_folders(commit)}
-            elif commit in wanted:
+            takes_over = has_begun and commit.mode == _REWRITE
+            if takes_over:
+                by_run |= {run: [] for run in self._runs_under(self._scope_of(commit.folder))}
+            if takes_over or commit in wanted:
                 for folder in self.run_folders(commit):
                     by_run.setdefault(folder.run, []).append(folder)
         return [folder for folders in by_run.values() for folder in folders]
@@ -114,22 +111,62 @@ class RunTable(Table):
         write, run = (F.regexp_extract("path", _WRITE_AND_RUN, n).try_cast("long") for n in (1, 2))
         return files.select("path", "length", write.alias("write"), run.alias("run"))
 
-    def rewrites(self) -> list[int]:
-        """The numbers of the finished rewrites, in order."""
-        return [commit.number for commit in self.commits() if commit.mode == _REWRITE]
+    def rewrites(self) -> list[Commit]:
+        """The finished rewrites, in order. Those that exchanged rows have a label."""
+        return [commit for commit in self.commits() if commit.mode == _REWRITE]
 
     def last_rewrite(self) -> int:
         """The number of the latest rewrite, or 0."""
-        return max(self.rewrites(), default=0)
+        return max((commit.number for commit in self.rewrites()), default=0)
 
     def rewrite(
         self, runs: Collection[int | None], arrange: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Store some runs anew, all at once. ``arrange`` may move their rows, but changes none."""
+        rows = self._traced_runs(runs).withColumn("run", run_number())
+        self._save_rewrite(arrange(rows), runs)
+
+    def exchange(
+        self,
+        commits: Sequence[Commit],
+        runs: Collection[int | None],
+        keep: Callable[[DataFrame], DataFrame],
+        added: DataFrame,
+        label: str,
+    ) -> None:
+        """In one write, add rows and ``keep`` only part of what some writes gave to some runs.
+
+        ``runs`` must include those of the added rows. The rows of all other writes stay.
+        """
+        stored = self._traced_runs(runs)
+        is_named = F.col(_FIRST_WRITE).isin([commit.number for commit in commits])
+        added = self._conform(added).withColumn(_FIRST_WRITE, F.lit(self.commits()[-1].number + 1))
+        rows = stored.where(~is_named).unionByName(keep(stored.where(is_named))).unionByName(added)
+        self._save_rewrite(rows, runs, label)
+
+    def _save_rewrite(self, rows: DataFrame, runs: Collection[int | None], label: str = "") -> None:
+        folder = self._next_folder(_REWRITE, label)
+        for run in runs:
+            self._files.touch(f"{self._scope_of(folder)}/run={_NO_RUN if run is None else run}")
+        self._save(rows, folder)
+
+    def _scope_of(self, folder: str) -> str:
+        return f"{self.path}/_rewritten/{folder.rpartition('/')[2]}"
+
+    def _runs_under(self, folder: str) -> dict[int | None, str]:
+        """The path of each run in a folder of a finished write, which is listed only once."""
+        if folder not in self._listed:
+            named = {path.rpartition("=")[2]: path for path in self._files.glob(f"{folder}/run=*")}
+            self._listed[folder] = {
+                None if run == _NO_RUN else int(run): path for run, path in named.items()
+            }
+        return self._listed[folder]
+
+    def _traced_runs(self, runs: Collection[int | None]) -> DataFrame:
+        """All rows of some runs, each with the number of the write that brought it."""
         rows = self._read_traced([f.path for f in self.live_folders() if f.run in runs])
         own_write = F.regexp_extract("_metadata.file_path", _WRITE_AND_RUN, 1).cast("int")
-        traced = rows.withColumn(_FIRST_WRITE, F.coalesce(_FIRST_WRITE, own_write))
-        self._save(arrange(traced.withColumn("run", run_number())), self._next_folder(_REWRITE))
+        return rows.withColumn(_FIRST_WRITE, F.coalesce(_FIRST_WRITE, own_write))
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)

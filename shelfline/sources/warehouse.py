@@ -1,12 +1,14 @@
-"""The append-only product table, stored by run and, on request, known to the catalog by name."""
+"""The product table, stored by run and, on request, known to the catalog by name."""
 
 import hashlib
 import uuid
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import Lookup
 from shelfline.operators.records import as_products
 from shelfline.schemas import PRODUCT_FIELDS, PRODUCT_SCHEMA
 from shelfline.sources.catalog import CatalogEntry
@@ -87,9 +89,18 @@ class Warehouse:
             origin = F.struct(*dict.fromkeys(["run_ts", *once_per])).alias("_origin")
             done = self.loaded(runs_in(records)).select(origin).distinct().hint("rebalance")
             records = records.select("*", origin).join(done, "_origin", "left_anti")
-        row_id = F.monotonically_increasing_id() + (self._last_row_id() + 1)
-        signed = self._signature + (label or uuid.uuid4().hex)
-        self._append(records.withColumn("row_id", row_id), signed)
+        self._append(self._numbered(records), self._signature + (label or uuid.uuid4().hex))
+
+    def exchange(self, files: Lookup, records: DataFrame, label: str) -> None:
+        """Take out this loader's rows of some ``files`` and append the records: both, or neither.
+
+        The lookup holds each file's ``file_path`` and ``run_ts``. Only the runs that change are
+        stored anew, and the rows that stay keep their ids.
+        """
+        runs = runs_in(files.table) | runs_in(records)
+        keep, added = partial(files.join, how="left_anti"), _as_stored(self._numbered(records))
+        self.table.exchange(self._own_commits(), runs, keep, added, self._signature + label)
+        self._finish_write()
 
     def compact(self, file_bytes: int) -> None:
         """Merge the runs that lie in far more files than they need. No row or ``row_id`` changes.
@@ -97,8 +108,7 @@ class Warehouse:
         Every loader still finds its own rows afterwards, so loads go on as if nothing had happened.
         """
         compact(self.table, file_bytes, _COMPACT_ORDER)
-        self._last_row_id()
-        self._publish()
+        self._finish_write()
 
     def read(self) -> DataFrame:
         """All rows, fit for every operator that takes ``products``.
@@ -123,8 +133,15 @@ class Warehouse:
     def _own_commits(self) -> list[Commit]:
         return [c for c in self.table.commits() if c.label.startswith(self._signature)]
 
+    def _numbered(self, records: DataFrame) -> DataFrame:
+        first_id = self._last_row_id() + 1
+        return records.withColumn("row_id", F.monotonically_increasing_id() + first_id)
+
     def _append(self, rows: DataFrame, label: str) -> None:
         self.table.append(_as_stored(rows), label)
+        self._finish_write()
+
+    def _finish_write(self) -> None:
         self._last_row_id()
         self._publish()
 
