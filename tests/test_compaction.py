@@ -1,10 +1,12 @@
 """Merging a run's small files changes no row, for any reader or loader, wherever it stops."""
 
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.jobs import sql_of
 from shelfline.operators import records
@@ -13,6 +15,7 @@ from shelfline.plans.warehouse.feed_loading import (
     warehouse_compact_job,
     warehouse_table_job,
 )
+from shelfline.session import OPEN_FILES
 from shelfline.sources.catalog import CatalogEntry
 from shelfline.sources.compaction import run_layout
 from shelfline.sources.run_table import RunTable
@@ -50,6 +53,36 @@ def live_files(warehouse):
     return {file for folder in folders for file in folder.glob("*.parquet")}
 
 
+@contextmanager
+def task_memory(spark):
+    """A list that gets the peak execution memory of each task that runs in the context."""
+    context, tag, peaks = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield peaks
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    for job in engine.statusTracker().getJobIdsForTag(tag):
+        for stage in context.statusTracker().getJobInfo(job).stageIds:
+            tasks = engine.statusStore().taskList(stage, 0, 1000)
+            metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+            peaks += [task.peakExecutionMemory() for task in metrics]
+
+
+def wordy(spark, products, count, tasks):
+    """So many products whose made-up descriptions take 16 KB each, but little in a file."""
+    ids = spark.range(count, numPartitions=tasks)
+    return ids.crossJoin(F.broadcast(products("a"))).withColumns(
+        {
+            "row_id": F.col("id"),
+            "url": F.expr("md5(string(id))"),
+            "description": F.expr("rpad(string(id), 16384, 'x')"),
+        }
+    )
+
+
 def test_the_job_keeps_every_run_whole(spark, tables, out_dir, name):
     layout = rows_of(warehouse_compact_job(spark, tables.dir, out_dir, name))
     assert any(row["is_compacted"] for row in layout)
@@ -109,6 +142,51 @@ def test_files_cover_separate_urls_and_share_a_hot_one(workspace, products):
     assert len(warehouse.table.rewrites()) == 1
 
 
+def test_no_task_holds_all_rows_of_a_large_file(spark, workspace, products, settings):
+    settings({"spark.shelfline.compaction.sortBytes": str(32 << 20)})
+    warehouse = Warehouse(workspace)
+    warehouse.load(wordy(spark, products, 16_384, tasks=8))
+    with task_memory(spark) as peaks:
+        warehouse.compact(LARGE)
+    assert 0 < max(peaks) < 160 << 20
+    (file,) = live_files(warehouse)
+    urls = pq.ParquetFile(file).read(["url"])["url"].to_pylist()
+    assert urls == sorted(set(urls)) and len(urls) == 16_384
+
+
+def test_the_first_copy_does_not_hold_the_rows_of_a_task(spark, workspace, products):
+    run = F.expr("timestamp_seconds(nullif(id % 4, 0))")
+    warehouse = Warehouse(workspace)
+    with task_memory(spark) as peaks:
+        warehouse.start_from(wordy(spark, products, 16_384, tasks=1).withColumn("run_ts", run))
+    assert max(peaks) < 160 << 20 and len(live_files(warehouse)) == 4
+    assert column_of(warehouse.read().groupBy("run_ts").count(), "count") == [4096] * 4
+    assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_files_made_of_slices_are_sorted_and_count_only_together(
+    spark, workspace, products, name, settings, monkeypatch
+):
+    warehouse = Warehouse(workspace, name=name)
+    urls = ["hot"] * 2000 + [uuid.uuid5(uuid.NAMESPACE_URL, str(n)).hex for n in range(2000)]
+    warehouse.load(products(urls, [0, None]).repartition(8))
+    before = sorted(rows_of(warehouse.loaded()), key=lambda row: row["row_id"])
+    file_bytes = sum(column_of(run_layout(warehouse.table), "bytes")) // 3 + 1
+    settings({"spark.shelfline.compaction.sortBytes": "200000"})
+    settings({"spark.sql.files.maxRecordsPerFile": "50"})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    with stopping(RunTable, "_writer", 2):
+        warehouse.compact(file_bytes)
+    assert not Warehouse(workspace).table.rewrites()
+
+    warehouse.compact(file_bytes)
+    assert sorted(rows_of(warehouse.loaded()), key=lambda row: row["row_id"]) == before
+    assert spark.table(name).count() == 8000
+    for folder in {file.parent for file in live_files(warehouse)}:
+        files = sorted(pq.ParquetFile(f).read()["url"].to_pylist() for f in folder.glob("part-*"))
+        assert len(files) == 2 and [url for file in files for url in file] == sorted(urls)
+
+
 @pytest.mark.parametrize(
     "owner, step, call",
     [
